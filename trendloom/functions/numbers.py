@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # The number syntaxes that the file formats accept.
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
+JSON_NUMBER = rf"{PLAIN_NUMBER}(?:[eE][+-]?[0-9]++)?"
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
@@ -27,13 +28,11 @@ def parse_truncated(text: Column, data_type: str, syntax: str = DECIMAL_NUMBER)
     The digits never pass through a double, so 64-bit ids stay exact.
     """
     magnitude = F.abs(text.try_cast("double"))
-    has_exponent = text.contains("e") | text.contains("E")
-    whole = (
-        F.when(magnitude < 1, 0)
-        .when(~has_exponent, F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(magnitude < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
-    )
-    return F.when(written_as(text, syntax), whole.try_cast(data_type))
+    unusual = F.when(magnitude < 1, 0).when(magnitude < 1e19, text.try_cast("decimal(38,19)"))
+    whole = F.when(
+        written_as(text, PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")
+    ).when(written_as(text, syntax), unusual.try_cast("bigint"))
+    return whole.try_cast(data_type)
 
 
 def lenient_int(value: Column) -> Column:

@@ -23,9 +23,9 @@ from trendloom.news.mentions import (
 from trendloom.news.post_dumps import read_post_dumps
 from trendloom.operators.lineage import materialise
 from trendloom.quality.keys import load_report
+from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.mentions import count_mentions
 from trendloom.recognition.queries import listed_names
-from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.session import work_folder
 from trendloom.sources import csv_files
 from trendloom.sources.archive import restore_files
@@ -63,6 +63,23 @@ def land_sources(spark: SparkSession, data_dir: str) -> str:
     return root
 
 
+def clean_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the year's complete headlines, with their date parts as integers."""
+    return titles.clean_source(titles.news_source(read_table(spark, data_dir, "news_articles")))
+
+
+def clean_social(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the year's complete, well-discussed posts, dated in UTC."""
+    return titles.clean_source(titles.social_source(read_table(spark, data_dir, "social_posts")))
+
+
+def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the merged titles over as CSV, and read them with no schema but the inferred one."""
+    folder = work_folder(spark, "extract")
+    csv_files.write_csv(merged_titles(spark, data_dir), folder)
+    return csv_files.read_inferred(spark, folder)
+
+
 def merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean one year's headlines and well-discussed posts from CSV into one dated dataset."""
     root = land_sources(spark, data_dir)
@@ -131,9 +148,33 @@ def retag_after_gazetteer_update(
     return changed_counts(before, count_mentions(read_mentions(dataset)))
 
 
+def _tagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.tagged_mentions(read_table(spark, data_dir, "tagged_titles"))
+
+
+def dim_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagged archive's title dimension: each cleaned title with a mention, and its id."""
+    return star.build_star(_tagged_mentions(spark, data_dir))["dim_title"]
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagged archive's date dimension: each date with a mention, and its id."""
+    return star.build_star(_tagged_mentions(spark, data_dir))["dim_date"]
+
+
+def dim_ner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagged archive's entity dimension: an id per entity, with its cleaned text."""
+    return star.build_star(_tagged_mentions(spark, data_dir))["dim_ner"]
+
+
+def fact_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagged archive's fact: the three dimension ids of every mention."""
+    return star.build_star(_tagged_mentions(spark, data_dir))["fact_news"]
+
+
 def _export_tagged_star(spark: SparkSession, data_dir: str) -> str:
     root = work_folder(spark, "news")
-    stages.export_stage(star.tagged_mentions(read_table(spark, data_dir, "tagged_titles")), root)
+    stages.export_stage(_tagged_mentions(spark, data_dir), root)
     return root
 
 

@@ -7,8 +7,7 @@ from trendloom.plays import dimensions, facts
 from trendloom.plays.staging import stage_files
 from trendloom.plays.tables import ARTISTS, PLAYS_TABLES, SONGS, USERS
 from trendloom.quality.keys import require_no_null_keys
-from trendloom.session import map_concurrently, scoped_settings
-from trendloom.sources.json_records import JSON_SETTINGS
+from trendloom.session import map_concurrently
 from trendloom.sources.warehouse import Warehouse
 
 # The folder under the root from which each staging table is filled.
@@ -43,13 +42,10 @@ def run_plays_warehouse(
 
 
 def _stage(warehouse: Warehouse, root: str) -> None:
-    # Set around both loads, so that the first to end does not take the settings from the other.
-    with scoped_settings(warehouse.spark, JSON_SETTINGS):
-        map_concurrently(
-            warehouse.spark,
-            lambda name: stage_files(warehouse, name, f"{root}/{LANDING[name]}"),
-            LANDING,
-        )
+    def stage(name: str) -> int:
+        return stage_files(warehouse, name, f"{root}/{LANDING[name]}")
+
+    map_concurrently(warehouse.spark, stage, LANDING)
 
 
 def _load_fact(warehouse: Warehouse) -> None:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import DECIMAL_NUMBER, JSON_NUMBER, parse_truncated
-from trendloom.session import scoped_settings
-from trendloom.sources.json_records import JSON_SETTINGS, pick_values, read_paths_file
+from trendloom.sources.json_records import pick_values, read_paths_file
 from trendloom.sources.lines import CsvDialect, read_lines
 from trendloom.sources.warehouse import Table, Warehouse
 
@@ -37,8 +36,7 @@ def stage_files(
         records = csv_records(lines, table, dialect)
     else:
         raise ValueError(f"Cannot stage {file_type!r} files; use 'json' or 'csv'")
-    with scoped_settings(spark, JSON_SETTINGS):
-        return warehouse.load_accepted(name, records)
+    return warehouse.load_accepted(name, records)
 
 
 def json_records(lines: DataFrame, table: Table, paths: Sequence[str] | None = None) -> DataFrame:
@@ -47,10 +45,7 @@ def json_records(lines: DataFrame, table: Table, paths: Sequence[str] | None = N
         paths = [f"$.{name}" for name in table.columns]
     if len(paths) != len(table.fields):
         raise ValueError(f"{table.name} needs {len(table.fields)} JSON paths, not {len(paths)}")
-    text_paths, number_paths = {}, {}
-    for field, path in zip(table.fields, paths):
-        (text_paths if field.data_type == "string" else number_paths)[field.name] = path
-    texts = pick_values(lines, text_paths, number_paths)
+    texts = pick_values(lines, dict(zip(table.columns, paths)))
     reason = F.when(~F.col("is_record"), "not exactly one JSON object")
     return _with_numbers(texts.withColumn("reason", reason).drop("is_record"), table, JSON_NUMBER)
 

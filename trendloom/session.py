@@ -80,6 +80,12 @@ def map_concurrently(
 
     All of them have ended by the time this returns or raises.
     """
+
+    def run(item: Item) -> Result:
+        # Expressions read SQL settings from their thread's active session, and a new one has none.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action(item)
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
     return [future.result() for future in running]

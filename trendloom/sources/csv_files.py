@@ -30,10 +30,15 @@ def _dialect(quote: str, line_end: str) -> dict[str, str | bool]:
 
 
 def _reader(spark: SparkSession, quote: str, line_end: str) -> DataFrameReader:
-    # Spark turns any field equal to ``nullValue`` into null, even a quoted one. With a value
-    # that no file holds, only unquoted empty fields are null.
     return spark.read.options(
-        **_dialect(quote, line_end), multiLine=True, nullValue=unique_name("null"), emptyValue=""
+        **_dialect(quote, line_end),
+        multiLine=True,
+        # Any field equal to this becomes null, even a quoted one. With a value that no file
+        # holds, only unquoted empty fields are null.
+        nullValue=unique_name("null"),
+        emptyValue="",
+        # By default this is NUL, which the parser then drops from fields that hold a quote.
+        charToEscapeQuoteEscaping=quote,
     )
 
 

@@ -1,24 +1,29 @@
 """Values picked out of JSON lines by path, parsing each line once."""
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
 
 from trendloom.session import unique_name
 from trendloom.sources import files
 
-# Without this setting Spark refuses an object that repeats a key; with it the last one counts.
-JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
+
+# A path's top-level key, as ``.key`` or ``['key']``, and the steps that follow it.
+JSON_PATH = re.compile(r"""\$(?:\.([^.\[]+)|\[['"](.+?)['"]\])(.*)""")
 
 
 def read_paths_file(spark: SparkSession, path: str) -> list[str]:
     """The paths in a file of the form ``{"jsonpaths": ["$.track.title", "$.http[0]"]}``."""
-    paths = json.loads(files.read_text(spark, path))["jsonpaths"]
-    if not all(isinstance(json_path, str) and json_path.startswith("$") for json_path in paths):
-        raise ValueError(f"Every path in {path} must start with '$'")
-    return paths
+    return json.loads(files.read_text(spark, path))["jsonpaths"]
 
 
 def write_paths_file(spark: SparkSession, path: str, json_paths: Sequence[str]) -> None:
@@ -26,36 +31,47 @@ def write_paths_file(spark: SparkSession, path: str, json_paths: Sequence[str])
     files.write_text(spark, path, json.dumps({"jsonpaths": list(json_paths)}, indent=2))
 
 
-def pick_values(
-    lines: DataFrame, text_paths: Mapping[str, str], number_paths: Mapping[str, str]
-) -> DataFrame:
+def pick_values(lines: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Add a text column for each path, and ``is_record``: whether ``line`` is one JSON object.
 
     Keys are matched by exact case. A path that leads nowhere, or to null, gives null. Strings
-    come unescaped. Other values come as their JSON text, except that for ``number_paths`` a
-    number keeps all its digits but not necessarily its spelling.
+    come unescaped, and other values as JSON text.
     """
+    steps = {name: _split_path(path) for name, path in paths.items()}
+    keys = list(dict.fromkeys(key for key, _ in steps.values()))
+    nested = {key for key, rest in steps.values() if rest}
+
     # Spark ignores whatever follows the first JSON value. Inside an array, the line is followed
     # directly by the end mark only if it is exactly one value.
     end_mark = unique_name("end")
-    wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',"{end_mark}"]'))
-
-    def at(path: str, data_type: str = "string") -> Column:
-        return F.try_variant_get("parsed", path.replace("$", "$[0]", 1), data_type)
+    wrapped = F.concat(F.lit('{"values":['), "line", F.lit(f',{{"{end_mark}":""}}]}}'))
+    record, by_position = StructType(), StructType()
+    for place, key in enumerate([*keys, end_mark]):
+        data_type = VariantType() if key in nested else StringType()
+        record.add(key, data_type)
+        by_position.add(f"key_{place}", data_type)
+    schema = StructType().add("values", ArrayType(record)).add("malformed", StringType())
 
-    def text_at(path: str) -> Column:
-        is_plain = F.schema_of_variant(at(path, "variant")).isin("STRING", "VOID")
-        return F.when(is_plain, at(path)).when(~is_plain, F.get_json_object("line", path))
+    def value_at(key: str, rest: str) -> Column:
+        value = F.get("values", 0)[f"key_{keys.index(key)}"]
+        return F.try_variant_get(value, f"${rest}", "string") if key in nested else value
 
-    is_one_value = F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(end_mark)
+    is_record = (
+        F.col("parsed.malformed").isNull()
+        & F.get("values", 0).isNotNull()
+        & F.get("values", 1)[f"key_{len(keys)}"].isNotNull()
+    )
+    # Fields are renamed by position because Spark would look their names up without case.
     return (
-        lines.withColumn("parsed", F.try_parse_json(wrapped))
-        .withColumns(
-            {
-                "is_record": is_one_value & F.col("line").rlike(r"\A\s*\{"),
-                **{name: text_at(path) for name, path in text_paths.items()},
-                **{name: at(path) for name, path in number_paths.items()},
-            }
-        )
-        .drop("parsed")
+        lines.withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON))
+        .withColumn("values", F.col("parsed.values").cast(ArrayType(by_position)))
+        .withColumns({"is_record": is_record, **{name: value_at(*steps[name]) for name in steps}})
+        .drop("parsed", "values")
     )
+
+
+def _split_path(path: str) -> tuple[str, str]:
+    parts = JSON_PATH.fullmatch(path)
+    if not parts:
+        raise ValueError(f"{path!r} is not a JSON path like '$.track.title'")
+    return parts[1] or parts[2], parts[3]
