@@ -60,3 +60,8 @@ def floor_to(value: Column, step: int) -> Column:
 def wide(count: Column) -> Column:
     """A count as a 38-digit decimal, for exact products that would overflow 64 bits."""
     return count.cast("decimal(38,0)")
+
+
+def array_sum(values: Column) -> Column:
+    """The sum of a list of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

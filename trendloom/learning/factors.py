@@ -4,24 +4,26 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# ALS exchanges factors between all pairs of blocks, so it runs best on few, large ones.
+MIN_CELLS_PER_BLOCK = 10_000
+MAX_CELLS_PER_BLOCK = 10_000_000
 
-def factorise(
-    cells: DataFrame,
-    row: str,
-    column: str,
-    value: str,
-    rank: int,
-    iterations: int,
-    penalty: float,
-    seed: int = 1,
+
+def strongest_factors(
+    cells: DataFrame, rank: int, iterations: int, penalty: float, seed: int = 1
 ) -> DataFrame:
-    """Factorise a sparse matrix by implicit-feedback ALS, and give each row's strongest factor.
+    """Factorise stored ``(row, column, value)`` cells by implicit-feedback ALS.
 
-    ALS needs 32-bit ids, so rows and columns are hashed and the result is ``(row_hash, factor,
-    loading)``, to be joined on ``hash(row)``. Keys whose hashes collide share one result.
+    Gives each distinct row key with its strongest ``factor`` and its ``loading`` on it. ALS needs
+    32-bit ids, so keys are hashed; the rare ones whose hashes collide share one result.
     """
-    blocks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    learner = ALS(
+    row, column, value = cells.columns
+    keys, size = cells.select(row).distinct(), cells.count()
+    if not size:
+        return keys.withColumns({"factor": F.lit(0), "loading": F.lit(0.0)})
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    blocks = max(min(cores, size // MIN_CELLS_PER_BLOCK + 1), size // MAX_CELLS_PER_BLOCK)
+    model = ALS(
         rank=rank,
         maxIter=iterations,
         regParam=penalty,
@@ -30,11 +32,10 @@ def factorise(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    )
-    model = learner.fit(cells.select(F.hash(row), F.hash(column), value).toDF("user", "item", "rating"))
+    ).fit(cells.select(F.hash(row), F.hash(column), value).toDF("user", "item", "rating"))
     loading = F.array_max("features")
-    return model.userFactors.select(
-        F.col("id").alias("row_hash"),
+    return keys.join(model.userFactors, F.hash(row) == F.col("id")).select(
+        row,
         (F.array_position("features", loading) - 1).cast("int").alias("factor"),
         loading.cast("double").alias("loading"),
     )

@@ -12,8 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.numbers import array_sum
 from trendloom.operators.lineage import materialise_with_totals
-from trendloom.recognition.mentions import ENTITY, count_mentions
+from trendloom.recognition.mentions import ENTITY
+from trendloom.session import ship_with_tasks
+from trendloom.trends.series import counts_in_weeks, weekly_histories
+
+ship_with_tasks(__name__)
 
 HALF_LIVES_IN_WEEKS = (4, 8, 16, 32)
 BACKTESTS = 3
@@ -29,29 +34,23 @@ def forecast_weeks(
     Each row also has the ``actual`` count, which the forecast never sees, and a plain
     ``baseline``: the mean of the last eight weeks.
     """
-    week = F.floor(F.datediff("date", F.lit(first_day)) / 7).cast("int").alias("week")
-    established = (
-        count_mentions(mentions, week)
-        .groupBy(*ENTITY)
-        .agg(
-            F.sum(F.when(F.col("week") < 0, F.col("mentions"))).alias("past"),
-            F.min("week").alias("first_week"),
-            F.map_from_entries(F.collect_list(F.struct("week", "mentions"))).alias("by_week"),
-        )
-        .where(F.col("past") >= min_mentions)
+    histories = weekly_histories(
+        mentions,
+        first_day,
+        F.sum(F.when(F.col("week") < 0, F.col("mentions"))).alias("past"),
+        F.min("week").alias("first_week"),
     )
-    # Weeks before the archive begins are unknown, not empty. The median ignores stray early dates.
+    # Weeks before the archive begins are unknown, not empty. A median ignores stray early dates.
     entities, totals = materialise_with_totals(
-        established, begins=F.percentile_approx("first_week", 0.5)
+        histories.where(F.col("past") >= min_mentions), begins=F.floor(F.median("first_week"))
     )
     begins = max(totals["begins"] or -1, -HISTORY_WEEKS)
     half_life = _best_half_life(entities, begins, weeks)
-    recent = F.aggregate(_counts(-BASELINE_WEEKS, -1), F.lit(0.0), lambda total, count: total + count)
     forecasts = entities.select(
         *ENTITY,
-        _counts(0, weeks - 1).alias("actuals"),
-        (recent / BASELINE_WEEKS).alias("baseline"),
-        _fading_median(_counts(begins, -1), F.lit(half_life)).alias("forecast"),
+        counts_in_weeks(0, weeks - 1).alias("actuals"),
+        (array_sum(counts_in_weeks(-BASELINE_WEEKS, -1)) / BASELINE_WEEKS).alias("baseline"),
+        _forecast(counts_in_weeks(begins, -1), F.lit(half_life)).alias("forecast"),
     )
     by_week = forecasts.select("*", F.posexplode("actuals").alias("ahead", "actual"))
     week_start = F.date_add(F.lit(first_day), 7 * F.col("ahead")).alias("week")
@@ -65,35 +64,28 @@ def _best_half_life(entities: DataFrame, begins: int, weeks: int) -> int:
     origin = F.col("origin")
     errors = (
         entities.withColumn("origin", F.explode(F.lit(origins)))
+        .withColumn("history", counts_in_weeks(begins, origin - 1))
         .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES_IN_WEEKS))))
-        .withColumn("guess", _fading_median(_counts(begins, origin - 1), F.col("half_life")))
-        .withColumn("truth", F.explode(_counts(origin, origin + weeks - 1)))
+        .withColumn("guess", _forecast(F.col("history"), F.col("half_life")))
+        .withColumn("truth", F.explode(counts_in_weeks(origin, origin + weeks - 1)))
         .groupBy("half_life")
         .agg(F.sum(F.abs(F.col("guess") - F.col("truth"))).alias("error"))
     )
     return errors.orderBy("error", "half_life").first()["half_life"]
 
 
-def _counts(first_week: Column | int, last_week: Column | int) -> Column:
-    """An entity's counts for a range of weeks, with 0 for empty ones."""
-    return F.transform(
-        F.sequence(F.lit(first_week), F.lit(last_week)),
-        lambda week: F.coalesce(F.try_element_at("by_week", week), F.lit(0)),
-    )
-
+def _forecast(history: Column, half_life: Column) -> Column:
+    return F.arrow_udf(_fading_medians, "double")(history, half_life)
 
-def _fading_median(history: Column, half_life: Column) -> Column:
-    @F.arrow_udf("double")
-    def fading_median(histories: pa.Array, half_lives: pa.Array) -> pa.Array:
-        lengths = histories.value_lengths().to_numpy()
-        ages = np.arange(lengths.max(initial=1))[::-1]
-        known = ages < lengths[:, None]
-        counts = np.zeros(known.shape)
-        counts[known] = histories.flatten().to_numpy()
-        weights = known * 0.5 ** (ages / half_lives.to_numpy()[:, None])
-        order = counts.argsort(axis=1)
-        passed = np.take_along_axis(weights, order, axis=1).cumsum(axis=1)
-        middle = (passed < passed[:, -1:] / 2).sum(axis=1, keepdims=True)
-        return pa.array(np.take_along_axis(np.sort(counts, axis=1), middle, axis=1).ravel())
 
-    return fading_median(history, half_life)
+def _fading_medians(histories: pa.Array, half_lives: pa.Array) -> pa.Array:
+    """The weighted median of each history, its weights halving with every half-life of age."""
+    lengths = histories.value_lengths().to_numpy()
+    ages = np.arange(lengths.max(initial=1))[::-1]
+    known = ages < lengths[:, None]
+    counts = np.zeros(known.shape)
+    counts[known] = histories.flatten().to_numpy()
+    weights = known * 0.5 ** (ages / half_lives.to_numpy()[:, None])
+    passed = np.take_along_axis(weights, counts.argsort(axis=1), axis=1).cumsum(axis=1)
+    middle = (passed < passed[:, -1:] / 2).sum(axis=1, keepdims=True)
+    return pa.array(np.take_along_axis(np.sort(counts, axis=1), middle, axis=1).ravel())

@@ -13,12 +13,11 @@ from trendloom.learning.forecast import forecast_weeks
 from trendloom.learning.recommender import recommend
 from trendloom.learning.shapes import cluster_shapes, year_shapes
 from trendloom.learning.tagger import load_tagger, train_tagger
-from trendloom.learning.title_scores import fit_discussion_scorer, fit_prefilter, is_discussed
+from trendloom.learning.title_scores import fit_discussion_scorer, fit_prefilter
 from trendloom.learning.topics import monthly_topics
 from trendloom.news.mentions import MENTION_COLUMNS, find_mentions
 from trendloom.news.queries import merged_titles
-from trendloom.news.titles import DEFAULT_YEAR
-from trendloom.operators.lineage import spread
+from trendloom.news.titles import DEFAULT_YEAR, is_discussed
 from trendloom.plays.facts import plays
 from trendloom.recognition.mentions import ENTITY, dated_mentions, explode_mentions
 from trendloom.recognition.queries import listed_names
@@ -30,11 +29,15 @@ PLAYS_CUTOFF = datetime.datetime(2016, 2, 1)
 FORECAST_FROM = datetime.date(2016, 12, 5)
 
 
+def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tagged_titles")
+
+
 def _earlier_and_later(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The tagged titles before the cut-off, and the later ones without their tags."""
-    tagged = read_table(spark, data_dir, "tagged_titles").dropna(subset=["title", "ner", "published"])
+    tagged = _tagged(spark, data_dir).dropna(subset=["title", "ner", "published"])
     is_earlier = F.col("published") < time_literal(TITLES_CUTOFF)
-    return spread(tagged.where(is_earlier)), spread(tagged.where(~is_earlier).select("tag_id", "title"))
+    return tagged.where(is_earlier), tagged.where(~is_earlier).select("tag_id", "title")
 
 
 def learned_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +58,8 @@ def extract_entities_pretrained_model(
     """
     if model_path is None:
         model_path = work_folder(spark, "tagger")
-        archive = read_table(spark, data_dir, "tagged_titles").dropna(subset=["title", "ner"])
-        train_tagger(spread(archive), model_path)
-    titles = spread(merged_titles(spark, data_dir))
+        train_tagger(_tagged(spark, data_dir), model_path)
+    titles = merged_titles(spark, data_dir)
     return find_mentions(titles, load_tagger(spark, model_path)).select(*MENTION_COLUMNS)
 
 
@@ -70,7 +72,7 @@ def learned_title_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_discussed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from its title whether a new post will be discussed, next to what happened."""
     posts = read_table(spark, data_dir, "social_posts")
-    posts = spread(posts.dropna(subset=["title", "num_comments", "created_utc"]))
+    posts = posts.dropna(subset=["title", "num_comments", "created_utc"])
     is_earlier = F.col("created_utc") < seconds_since_epoch(TITLES_CUTOFF)
     later = posts.where(~is_earlier).withColumn("discussed", is_discussed()).drop("num_comments")
     return fit_discussion_scorer(posts.where(is_earlier))(later)
@@ -78,12 +80,12 @@ def predict_discussed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each established entity's mentions for four weeks, next to what happened."""
-    return forecast_weeks(dated_mentions(read_table(spark, data_dir, "tagged_titles")), FORECAST_FROM)
+    return forecast_weeks(dated_mentions(_tagged(spark, data_dir)), FORECAST_FROM)
 
 
 def cluster_trend_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group entities by the shape of their year, such as rising, fading or seasonal."""
-    mentions = dated_mentions(read_table(spark, data_dir, "tagged_titles"))
+    mentions = dated_mentions(_tagged(spark, data_dir))
     return cluster_shapes(year_shapes(mentions, DEFAULT_YEAR))
 
 

@@ -6,76 +6,77 @@ per group and not once per listener, and the work grows with the plays, not with
 artists.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.learning.factors import factorise
+from trendloom.learning.factors import strongest_factors
 from trendloom.operators.joins import lookup_join
-from trendloom.operators.lineage import materialise, materialise_with_totals
+from trendloom.operators.lineage import materialise
 from trendloom.operators.ranking import top_per_group
 
 # A group's shares are smoothed as if it had this many more members of average taste.
 AVERAGE_MEMBERS = 5
 
-SHORTLIST_LENGTH = 200
+SHORTLIST_LENGTH = 900
 
 
 def recommend(plays: DataFrame, size: int = 10, groups: int = 16) -> DataFrame:
-    """For each user, the ``size`` best-scoring artists in ``plays`` that the user has not played."""
-    heard, totals = materialise_with_totals(
+    """For each user, the ``size`` best-scoring artists in ``plays`` that the user has not played.
+
+    Nearly all users find them on their group's shortlist. The few who have played their way
+    through it are given the group's whole ranking, so the result is the same either way.
+    """
+    heard = materialise(
         plays.dropna(subset=["userid", "artist"])
         .groupBy("userid", "artist")
-        .agg(F.log1p(F.count("*")).alias("liking")),
-        pairs=F.count("*"),
+        .agg(F.log1p(F.count("*")).alias("liking"))
     )
-    listeners = heard.groupBy("userid").agg(F.count("*").alias("artists_heard"))
-    if totals["pairs"]:
-        tastes = factorise(heard, "userid", "artist", "liking", groups, iterations=5, penalty=0.1)
-        listeners = listeners.withColumn("row_hash", F.hash("userid")).join(tastes, "row_hash")
-    else:
-        listeners = listeners.withColumn("factor", F.lit(0))
-    listeners, totals = materialise_with_totals(
-        listeners.select("userid", "artists_heard", F.col("factor").alias("taste")), users=F.count("*")
+    tastes = strongest_factors(heard, groups, iterations=5, penalty=0.1)
+    listeners = materialise(
+        heard.groupBy("userid")
+        .agg(F.count("*").cast("int").alias("artists_heard"))
+        .join(tastes.select("userid", F.col("factor").alias("taste")), "userid")
     )
-    scores = materialise(_scores_by_taste(heard, listeners, totals["users"]))
-    fresh = _candidates(listeners, scores, size).join(heard, ["userid", "artist"], "left_anti")
-    top = top_per_group(fresh, ["userid"], [F.desc("score"), "artist"], size)
-    return top.select("userid", "rank", "artist", "score")
-
-
-def _scores_by_taste(heard: DataFrame, listeners: DataFrame, users: int) -> DataFrame:
-    """``(taste, artist, score)`` for every taste group and artist."""
-    members = dict(listeners.groupBy("taste").count().collect()) or {0: 0}
-    average_fans = AVERAGE_MEMBERS * F.count("*") / max(users, 1)
-    scores = [
-        F.struct(
-            F.lit(taste).alias("taste"),
-            ((F.count_if(F.col("taste") == taste) + average_fans) / (count + AVERAGE_MEMBERS)).alias(
-                "score"
-            ),
-        )
-        for taste, count in members.items()
-    ]
-    by_artist = lookup_join(heard, listeners, ["userid"]).groupBy("artist")
-    return by_artist.agg(F.array(*scores).alias("scores")).select("artist", F.inline("scores"))
-
-
-def _candidates(listeners: DataFrame, scores: DataFrame, size: int) -> DataFrame:
-    """For each user, enough of the group's best artists to hold ``size`` unheard ones.
-
-    That takes at most ``size`` more than the user has heard. For nearly all users the group's
-    shortlist is long enough; the few who have heard more are given the group's whole ranking.
-    """
-    needed = F.col("artists_heard") + size
-    best = top_per_group(scores, ["taste"], [F.desc("score"), "artist"], SHORTLIST_LENGTH)
-    shortlists = best.groupBy("taste").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "artist", "score"))).alias("shortlist")
+    scores = materialise(_scores_by_taste(heard, listeners))
+
+    def best_unheard(candidates: DataFrame) -> DataFrame:
+        unheard = candidates.join(heard, ["userid", "artist"], "left_anti")
+        return _best(unheard, "userid", size).select("userid", "rank", "artist", "score")
+
+    shortlisted = materialise(best_unheard(_shortlists(listeners, scores, size)))
+    served = shortlisted.where(F.col("rank") == size).select("userid")
+    exhausted = listeners.join(served, "userid", "left_anti")
+    return shortlisted.join(served, "userid").unionByName(
+        best_unheard(lookup_join(scores, exhausted, ["taste"]))
     )
-    light = (
-        listeners.where(needed <= SHORTLIST_LENGTH)
-        .join(F.broadcast(shortlists), "taste")
-        .select("userid", F.inline(F.slice("shortlist", 1, needed.cast("int"))))
+
+
+def _best(scored: DataFrame, owner: str, size: int) -> DataFrame:
+    return top_per_group(scored, [owner], [F.desc("score"), "artist"], size)
+
+
+def _scores_by_taste(heard: DataFrame, listeners: DataFrame) -> DataFrame:
+    """``(artist, taste, score)`` for every artist and taste group."""
+    members = dict(listeners.groupBy("taste").count().collect()) or {0: 1}
+    average_fans = AVERAGE_MEMBERS * F.count("*") / sum(members.values())
+
+    def score_in(taste: int) -> Column:
+        fans = F.count_if(F.col("taste") == taste) + average_fans
+        share = fans / (members[taste] + AVERAGE_MEMBERS)
+        return F.struct(F.lit(taste).alias("taste"), share.alias("score"))
+
+    return (
+        lookup_join(heard, listeners, ["userid"])
+        .groupBy("artist")
+        .agg(F.array(*map(score_in, members)).alias("scores"))
+        .select("artist", F.inline("scores"))
     )
-    heavy = lookup_join(scores, listeners.where(needed > SHORTLIST_LENGTH), ["taste"])
-    columns = ["userid", "artist", "score"]
-    return light.select(*columns).unionByName(heavy.select(*columns))
+
+
+def _shortlists(listeners: DataFrame, scores: DataFrame, size: int) -> DataFrame:
+    """For each user, as much of the group's shortlist as must hold ``size`` unheard artists."""
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "artist", "score")))
+    lists = _best(scores, "taste", SHORTLIST_LENGTH).groupBy("taste").agg(ranked.alias("artists"))
+    enough = F.slice("artists", 1, F.col("artists_heard") + size)
+    # The broadcast is one list of bounded length per taste group.
+    return listeners.join(F.broadcast(lists), "taste").select("userid", F.inline(enough))

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.numbers import array_sum
 from trendloom.operators.lineage import materialise
 from trendloom.recognition.mentions import ENTITY
 
@@ -41,7 +42,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 1) -> DataF
     mean_shape = F.array(*[F.avg(F.element_at("shape", month)) for month in MONTHS])
     centres = assigned.groupBy("cluster").agg(mean_shape.alias("centre"))
     squares = F.zip_with("shape", "centre", lambda own, mean: F.pow(own - mean, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = F.sqrt(array_sum(squares))
     # There is one centre per cluster, so the broadcast is a handful of rows.
     placed = assigned.join(F.broadcast(centres), "cluster")
     return placed.select(*assigned.columns, distance.alias("distance"))

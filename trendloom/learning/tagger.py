@@ -2,10 +2,12 @@
 
 Each token is classed as outside a name, or as beginning or continuing a name of some label. The
 classifier is naive Bayes over the token, its neighbours and their letter case, so it also finds
-names that it has never seen. Training is a single counting pass. Features are hashed, which bounds
-the model at ``len(TEMPLATES) * BUCKETS`` counts per class however much text it is trained on.
+names that it has never seen. Training is a single grouped count. Features are hashed, which bounds
+the model at ``TEMPLATES * BUCKETS`` counts per class however much text it is trained on.
 """
 
+import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -14,135 +16,110 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.recognition import Recogniser
-from trendloom.recognition.gazetteer import MATCHES
+from trendloom.recognition import ARROW_MATCHES, MATCHES, Recogniser, no_matches
 from trendloom.recognition.mentions import names_in
+from trendloom.session import ship_with_tasks
 
-BUCKETS = 2**16
-MAX_CLASSES = 101
-OUTSIDE = "O"
+ship_with_tasks(__name__)
+
+TEMPLATES = 5
+BUCKETS = 65_521
+MAX_LABELS = 50
+OUTSIDE, BEGINS, CONTINUES = "O", "B-", "I-"
 
 # A word or a single other character, with the white space before it.
-PIECE = r"\s*+(?:[\p{L}\p{M}\p{N}]++|\S)"
+TOKEN = r"\s*+(?:[\p{L}\p{M}\p{N}]++|\S)"
 SPACES = " \t\n\v\f\r"
 
-# What each feature looks at: words and letter cases, by their offset from the token.
-TEMPLATES = (
-    (("words", 0),),
-    (("words", -1),),
-    (("words", 1),),
-    (("words", 0), ("cases", 0)),
-    (("cases", -1), ("cases", 0), ("cases", 1)),
-)
+# The letter cases of a token; 0 stands for the edge of the text.
+LOWER, UPPER, MIXED, DIGITS, MARK = range(1, 6)
 
 
 def train_tagger(tagged: DataFrame, path: str) -> None:
     """Learn from titles and their ``ner`` lists, and save the model as a new table at ``path``."""
-    titles = _with_tokens(tagged.select("title", names_in().alias("names")), "title")
-    piece = F.get("pieces", "place")
-    head = F.array_join(F.slice("pieces", 1, F.col("place") + 1), "")
-    start = F.length(head) - F.length(F.btrim(piece, F.lit(SPACES))) + 1
-    tokens = titles.select("*", F.posexplode_outer("words").alias("place", "word"))
-    (
-        tokens.dropna(subset="place")
-        .withColumn("start", start)
-        .select(
-            _token_class(F.col("start")).alias("token_class"),
-            _features(F.col("place")).alias("features"),
-        )
-        .select("token_class", F.explode_outer("features").alias("feature"))
-        .groupBy("token_class", "feature")
-        .count()
-        .write.parquet(path)
+    examples = tagged.dropna(subset=["title", "ner"]).select(
+        _tokens(F.col("title")).alias("tokens"), names_in().alias("names")
     )
+    counts = examples.mapInArrow(_count_features, "token_class string, feature bigint, n bigint")
+    counts.groupBy("token_class", "feature").agg(F.sum("n").alias("n")).write.parquet(path)
 
 
 def load_tagger(spark: SparkSession, path: str) -> Recogniser:
     """The recogniser for a saved model. Its matches have a ``start`` and never overlap."""
-    counts = spark.read.schema("token_class string, feature int, count bigint").parquet(path)
-    classes = sorted(row[0] for row in counts.select("token_class").distinct().take(MAX_CLASSES + 1))
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"The model at {path} has more than {MAX_CLASSES // 2} labels")
+    counts = spark.read.parquet(path)
+    max_classes = 2 * MAX_LABELS + 1
+    listed = counts.select("token_class").distinct().take(max_classes + 1)
+    classes = sorted(row.token_class for row in listed)
+    if len(classes) > max_classes:
+        raise ValueError(f"The model at {path} has more than {MAX_LABELS} labels")
     if not classes:
-        return lambda rows, column: rows.withColumn("ner", F.array().cast(MATCHES))
-    shared = spark.sparkContext.broadcast(_log_probabilities(counts.toArrow(), classes))
-
-    def join_tokens(pieces: list[str], token_classes: Iterator[str]) -> list[tuple[str, str, int]]:
-        names, in_name = [], False
-        for piece, end, token_class in zip(pieces, accumulate(map(len, pieces)), token_classes):
-            if in_name and token_class.startswith("I-"):
-                names[-1] = (names[-1][0] + piece, *names[-1][1:])
-            elif token_class != OUTSIDE:
-                token = piece.lstrip(SPACES)
-                names.append((token, token_class[2:], end - len(token)))
-            in_name = token_class != OUTSIDE
-        return names
+        return lambda rows, column: rows.withColumn("ner", no_matches())
+    model = spark.sparkContext.broadcast(_log_probabilities(counts.toArrow(), classes))
 
     @F.arrow_udf(MATCHES)
-    def classify(pieces: pa.Array, features: pa.Array) -> pa.Array:
-        priors, likelihoods = shared.value
-        by_token = features.flatten().to_numpy().reshape(-1, len(TEMPLATES))
-        best = sum((likelihoods[column] for column in by_token.T), priors).argmax(axis=1)
+    def tag(texts: pa.Array) -> pa.Array:
+        priors, likelihoods = model.value
+        best = sum((likelihoods[feature] for feature in _features(texts)), priors).argmax(axis=1)
         token_classes = (classes[index] for index in best.tolist())
-        found = [join_tokens(text, token_classes) for text in pieces.to_pylist()]
-        match = pa.struct({"text": pa.string(), "label": pa.string(), "start": pa.int32()})
-        return pa.array(found, pa.list_(match))
-
-    def recognise(rows: DataFrame, column: str) -> DataFrame:
-        features = F.flatten(F.transform("words", lambda _, place: _features(place)))
-        tagged = _with_tokens(rows, column).withColumn("ner", classify("pieces", features))
-        return tagged.drop("pieces", "words", "cases")
+        names = [_join_tokens(tokens, token_classes) for tokens in texts.to_pandas()]
+        return pa.array(names, ARROW_MATCHES)
 
-    return recognise
+    return lambda rows, column: rows.withColumn("ner", tag(_tokens(F.col(column))))
 
 
-def _with_tokens(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``pieces``, the lower-cased ``words`` in them, and each one's letter case in context.
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), 0)
 
-    A capital says little where all words have one, so ``cases`` also tell the text's own style.
-    """
 
-    def letter_case(piece: Column) -> Column:
-        is_lower, is_upper = piece == F.lower(piece), piece == F.upper(piece)
-        uncased = F.when(piece.rlike(r"\p{N}"), "9").otherwise(".")
-        return F.when(is_lower, F.when(is_upper, uncased).otherwise("x")).otherwise(
-            F.when(is_upper, "X").otherwise("Xx")
-        )
-
-    text = F.coalesce(column, F.lit(""))
-    lower_words = F.size("cases") - F.size(F.array_remove("cases", "x"))
-    style = F.when(text == F.lower(text), "lower ").when(lower_words > 1, "prose ").otherwise("title ")
-    return (
-        rows.withColumn("pieces", F.regexp_extract_all(text, F.lit(PIECE), 0))
-        .withColumn("words", F.transform("pieces", lambda p: F.lower(F.btrim(p, F.lit(SPACES)))))
-        .withColumn("cases", F.transform("pieces", letter_case))
-        .withColumn("cases", F.zip_with(F.array_repeat(style, F.size("cases")), "cases", _concat))
-    )
+def _letter_case(word: str) -> int:
+    if word.lower() == word.upper():
+        return DIGITS if word.isdigit() else MARK
+    return LOWER if word.islower() else UPPER if word.isupper() else MIXED
 
 
-def _concat(left: Column, right: Column) -> Column:
-    return F.concat(left, right)
+def _features(texts: pa.ListArray) -> np.ndarray:
+    """For all tokens of a batch of texts, one row of feature numbers per template."""
+    tokens, text_of = texts.flatten().dictionary_encode(), texts.value_parent_indices().to_numpy()
+    vocabulary = [token.lstrip(SPACES) for token in tokens.dictionary.to_pylist()]
+    described = [(zlib.crc32(word.lower().encode()), _letter_case(word)) for word in vocabulary]
+    word, case = np.array(described, np.int64).reshape(-1, 2)[tokens.indices.to_numpy()].T
 
+    def neighbour(values: np.ndarray, step: int) -> np.ndarray:
+        in_same_text = np.roll(np.append(text_of, -1), -step)[:-1] == text_of
+        return np.roll(values, -step) * in_same_text
 
-def _features(place: Column) -> Column:
-    """The feature numbers of the token at ``place``: one bucket in each template's own range."""
-    features = []
-    for number, template in enumerate(TEMPLATES):
-        seen = [F.coalesce(F.get(array, place + offset), F.lit("")) for array, offset in template]
-        features.append(number * BUCKETS + F.pmod(F.hash(*seen), F.lit(BUCKETS)))
-    return F.array(*features)
+    # A capital says little in a text where all words have one, and its absence where none has.
+    has_capitals = np.bincount(text_of, np.isin(case, (UPPER, MIXED))) > 0
+    is_prose = np.bincount(text_of, case == LOWER) > 1
+    style = (has_capitals * (1 + is_prose))[text_of]
+    cases_around = 1000 * style + 100 * neighbour(case, -1) + 10 * case + neighbour(case, 1)
+    templates = [word, neighbour(word, -1), neighbour(word, 1), 10 * word + case, cases_around]
+    return np.stack(templates) % BUCKETS + BUCKETS * np.arange(TEMPLATES)[:, None]
 
 
-def _token_class(start: Column) -> Column:
-    """The true class of the token at ``start``. Tags have no offsets, so names are searched for."""
+def _true_classes(tokens: list[str], names: list[dict]) -> list[str]:
+    """The class of each token. Tags have no offsets, so each is sought after the one before."""
+    text, ends = "".join(tokens), list(accumulate(map(len, tokens)))
+    classes, searched_to = [OUTSIDE] * len(tokens), 0
+    for name in names:
+        written = name["text"].strip()
+        start = text.find(written, searched_to)
+        if written and start >= 0:
+            searched_to = start + len(written)
+            first, last = bisect_right(ends, start), bisect_left(ends, searched_to)
+            classes[first] = BEGINS + name["label"]
+            classes[first + 1 : last + 1] = [CONTINUES + name["label"]] * (last - first)
+    return classes
 
-    def class_by(name: Column) -> Column:
-        length, first = F.length(name["text"]), F.instr(F.col("title"), name["text"])
-        begins = (length > 0) & (F.substr("title", start, length) == name["text"])
-        continues = (first > 0) & (start > first) & (start < first + length)
-        return F.concat(F.when(continues, "I-").when(begins, "B-"), name["label"])
 
-    return F.coalesce(F.array_max(F.transform("names", class_by)), F.lit(OUTSIDE))
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        by_text = map(_true_classes, batch["tokens"].to_pandas(), batch["names"].to_pandas())
+        classes = pa.array([one for text in by_text for one in text], pa.string())
+        for feature in _features(batch["tokens"]):
+            seen = pa.table({"token_class": classes, "feature": feature})
+            counts = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 
 def _log_probabilities(counts: pa.Table, classes: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,11 +128,24 @@ def _log_probabilities(counts: pa.Table, classes: list[str]) -> tuple[np.ndarray
     Witten-Bell smoothing expects new values where a class has shown many different ones. That is
     why an unknown word is more likely part of a name than not.
     """
-    seen = np.zeros((len(TEMPLATES) * BUCKETS, len(classes)), np.float32)
-    columns = np.searchsorted(classes, counts["token_class"].to_pylist())
-    seen[counts["feature"].to_numpy(), columns] = counts["count"].to_numpy()
-    seen = seen.reshape(len(TEMPLATES), BUCKETS, len(classes))
+    seen = np.zeros((TEMPLATES * BUCKETS, len(classes)), np.float32)
+    columns = np.searchsorted(classes, counts["token_class"].to_numpy())
+    seen[counts["feature"].to_numpy(), columns] = counts["n"].to_numpy()
+    seen = seen.reshape(TEMPLATES, BUCKETS, len(classes))
     tokens = seen.sum(axis=1, keepdims=True)
     kinds = (seen > 0).sum(axis=1, keepdims=True, dtype=np.float32)
     likelihoods = np.log((seen + kinds / BUCKETS) / (tokens + kinds))
     return np.log(tokens[0, 0]), likelihoods.reshape(-1, len(classes)).astype(np.float16)
+
+
+def _join_tokens(tokens: list[str], classes: Iterator[str]) -> list[tuple[str, str, int]]:
+    """One text's names as ``(text, label, start)``, taking one of ``classes`` per token."""
+    names, in_name = [], False
+    for token, end, token_class in zip(tokens, accumulate(map(len, tokens)), classes):
+        if in_name and token_class.startswith(CONTINUES):
+            names[-1] = (names[-1][0] + token, *names[-1][1:])
+        elif token_class != OUTSIDE:
+            word = token.lstrip(SPACES)
+            names.append((word, token_class[len(BEGINS) :], end - len(word)))
+        in_name = token_class != OUTSIDE
+    return names

@@ -8,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.news.titles import COMMENTS_ABOVE
+from trendloom.news.titles import is_discussed
+from trendloom.operators.lineage import materialise_with_totals
 from trendloom.recognition.mentions import names_in
 
 FEATURES = 2**15
@@ -18,14 +19,26 @@ WORD = r"[\p{L}\p{M}\p{N}]++|\S"
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def fit_scorer(titles: DataFrame, outcome: Column, penalty: float, iterations: int) -> Scorer:
-    """Learn to predict the boolean ``outcome``. The L2 ``penalty`` weighs as so many rows."""
-    examples = _with_features(titles.select("title", outcome.cast("double").alias("label")))
-    rows, rate = examples.agg(F.count("*"), F.avg("label")).first()
-    if rate in (None, 0, 1):
-        return lambda unseen: unseen.withColumn("score", F.lit(0.5 if rate is None else rate))
-    learner = LogisticRegression(regParam=penalty / rows, maxIter=iterations, standardization=False)
-    model = learner.fit(examples)
+def fit_scorer(titles: DataFrame, outcome: Column, penalty: float, iterations: int = 25) -> Scorer:
+    """Learn to predict the boolean ``outcome``. The L2 ``penalty`` weighs as so many rows.
+
+    Copies of a title become one weighted example.
+    """
+    counted = titles.groupBy("title", outcome.cast("double").alias("label")).count()
+    examples, totals = materialise_with_totals(
+        _with_features(counted).select("features", "label", "count"),
+        rows=F.sum("count"),
+        positives=F.sum(F.col("count") * F.col("label")),
+    )
+    rate = totals["positives"] / totals["rows"] if totals["rows"] else 0.0
+    if rate in (0, 1):
+        return lambda unseen: unseen.withColumn("score", F.lit(rate))
+    model = LogisticRegression(
+        weightCol="count",
+        regParam=penalty / totals["rows"],
+        maxIter=iterations,
+        standardization=False,
+    ).fit(examples)
 
     def score(unseen: DataFrame) -> DataFrame:
         chance = vector_to_array(F.col("probability"))[1].alias("score")
@@ -35,12 +48,14 @@ def fit_scorer(titles: DataFrame, outcome: Column, penalty: float, iterations: i
 
 
 def _with_features(titles: DataFrame) -> DataFrame:
-    """Hash each title's lower-cased words, and one term for every word that has a capital."""
+    """Hash each title's lower-cased words, plus a term per inner capital and per long word.
+
+    Known words can offset those two terms and unknown ones cannot, so new names raise a score.
+    """
     title = F.col("title")
-    words = F.regexp_extract_all(F.lower(title), F.lit(WORD), 0)
-    capital = F.when(title.rlike(r" \p{Ll}"), "capital in prose").otherwise("capital in title case")
+    capital = F.when(title.rlike(r" \p{Ll}"), "capital in prose").otherwise("capital everywhere")
     terms = F.concat(
-        words,
+        F.regexp_extract_all(F.lower(title), F.lit(WORD), 0),
         F.array_repeat(capital, F.regexp_count(title, F.lit(r"\S \p{Lu}"))),
         F.array_repeat(F.lit("long word"), F.regexp_count(title, F.lit(r"\p{L}{4,}+"))),
     )
@@ -56,17 +71,12 @@ def fit_prefilter(tagged: DataFrame, recall: float = 0.95) -> Scorer:
     """
     has_name = F.size(names_in()) > 0
     calibrates = F.pmod(F.xxhash64("title"), F.lit(5)) == 0
-    scorer = fit_scorer(tagged.where(~calibrates), has_name, penalty=1.0, iterations=25)
-    named = scorer(tagged.where(calibrates & has_name).select("title"))
+    scorer = fit_scorer(tagged.where(~calibrates), has_name, penalty=1.0)
+    named = scorer(tagged.where(calibrates & has_name).select("title").distinct())
     threshold = named.agg(F.percentile_approx("score", 1 - recall)).first()[0] or 0.0
     return lambda titles: scorer(titles).withColumn("keep", F.col("score") >= threshold)
 
 
-def is_discussed(comments_above: int = COMMENTS_ABOVE) -> Column:
-    """Whether a post has passed the comment threshold."""
-    return F.col("num_comments") > comments_above
-
-
 def fit_discussion_scorer(posts: DataFrame) -> Scorer:
     """Learn from past posts which titles will be discussed."""
-    return fit_scorer(posts, is_discussed(), penalty=15.0, iterations=25)
+    return fit_scorer(posts, is_discussed(), penalty=15.0)

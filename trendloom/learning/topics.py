@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.text import words
 from trendloom.functions.times import month_start
-from trendloom.learning.factors import factorise
+from trendloom.learning.factors import strongest_factors
 from trendloom.news.titles import title_date
 from trendloom.operators.joins import lookup_join
 from trendloom.operators.lineage import materialise, materialise_with_totals
@@ -80,24 +80,18 @@ def _documents(titles: DataFrame, recogniser: Recogniser) -> DataFrame:
 
 def _topic_words(documents: DataFrame, topics: int) -> DataFrame:
     """``(word, topic, weight)`` for the words that belong to a theme."""
-    pairs = documents.withColumn("word", F.explode("words")).withColumn("entity", F.explode("entities"))
-    counts, totals = materialise_with_totals(pairs.groupBy("word", "entity").count(), all=F.sum("count"))
+    occurrences = documents.withColumn("word", F.explode("words"))
+    pairs = occurrences.withColumn("entity", F.explode("entities")).groupBy("word", "entity")
+    counts, totals = materialise_with_totals(pairs.count(), all=F.sum("count"))
     cells = counts
     for key in ("word", "entity"):
         margin = counts.groupBy(key).agg(F.sum("count").alias(f"{key}_count"))
         cells = lookup_join(cells, margin, [key])
     by_chance = F.col("word_count") / (totals["all"] or 1) * F.col("entity_count")
     strength = F.log((F.col("count") + 1) / (by_chance + 1)) - math.log(MIN_LIFT)
-    cells, totals = materialise_with_totals(
-        cells.select("word", "entity", strength.alias("strength")).where(F.col("strength") > 0),
-        cells=F.count("*"),
-    )
-    vocabulary = cells.select("word").distinct()
-    if not totals["cells"]:
-        return vocabulary.withColumns({"topic": F.lit(NO_TOPIC), "weight": F.lit(0.0)})
-    factors = factorise(cells, "word", "entity", "strength", topics, iterations=8, penalty=0.05)
-    themed = vocabulary.withColumn("row_hash", F.hash("word")).join(factors, "row_hash")
-    return themed.select("word", "factor", "loading").toDF("word", "topic", "weight")
+    strong = cells.select("word", "entity", strength.alias("strength")).where(F.col("strength") > 0)
+    factors = strongest_factors(materialise(strong), topics, iterations=8, penalty=0.05)
+    return factors.toDF("word", "topic", "weight")
 
 
 def _assign(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -81,10 +81,13 @@ def recognise_stage(
     of_interest: Column | None = None,
     cap: int | None = None,
 ) -> None:
-    """Find the mentions in the merged titles, replacing all earlier ones."""
+    """Find the mentions in the merged titles, replacing all earlier ones.
+
+    Titles are stored by day already, so without a cap this is one pass with no shuffle.
+    """
     titles = titles_dataset(spark, root).read()
-    mentions = find_mentions(titles, recogniser, excluded, of_interest, cap)
-    mentions_dataset(spark, root).write(to_stored(mentions), overwrite=True)
+    mentions = to_stored(find_mentions(titles, recogniser, excluded, of_interest, cap))
+    mentions_dataset(spark, root).write(mentions, overwrite=True, regroup=cap is not None)
 
 
 def export_stage(mentions: DataFrame, root: str, single_file: bool = False) -> None:

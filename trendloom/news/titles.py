@@ -46,10 +46,15 @@ def news_source(news: DataFrame) -> TitleSource:
     return TitleSource("news", news, "title", DATE_PARTS, parts)
 
 
+def is_discussed(comments_above: int = COMMENTS_ABOVE) -> Column:
+    """Whether a post has passed the comment threshold."""
+    return F.col("num_comments") > comments_above
+
+
 def social_source(posts: DataFrame, comments_above: int = COMMENTS_ABOVE) -> TitleSource:
     """Well-discussed posts, dated by their epoch seconds in UTC."""
     parts = date_parts(from_epoch_seconds(F.col("created_utc")))
-    discussed = F.col("num_comments") > comments_above
+    discussed = is_discussed(comments_above)
     return TitleSource("social", posts, "title", ["created_utc"], parts, discussed)
 
 

@@ -74,18 +74,19 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
     return scores.drop("strength")
 
 
-def communities(graph: Graph, min_gain: float = 0.05, max_sweeps: int = 10) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 0.1, max_sweeps: int = 10) -> DataFrame:
     """``(node, community)``: groups of high modularity, found by moving nodes between them.
 
     All nodes move at once, each to the neighbouring community that raises modularity most. They
     may only move to a heavier community, which keeps neighbours from swapping places for ever.
-    Each sweep also measures the one before it; the search ends when that gained under ``min_gain``.
+    Each sweep also measures the one before it, and the search ends once that raised modularity by
+    less than the fraction ``min_gain``.
     """
     members = graph.nodes.select("node", "strength", F.col("node").alias("community"))
     modularity = -1.0
     for _ in range(max_sweeps if graph.node_count else 0):
         members, totals = materialise_with_totals(_sweep(graph, members), before=F.sum("share"))
-        if totals["before"] - modularity < min_gain:
+        if totals["before"] - modularity <= min_gain * abs(modularity):
             break
         modularity = totals["before"]
     return members.select("node", "community")

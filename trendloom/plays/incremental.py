@@ -26,17 +26,17 @@ def append_period(
     A run is stored whole or not at all, and retrying a finished one does nothing. Seconds that
     another run has loaded are skipped, so periods that overlap double nothing either.
     """
+    if warehouse.has_batch(BATCHED_SONGPLAYS.name, run_no):
+        return
     first = 0 if start is None else seconds_since_epoch(start)
     last = LAST_SECOND if end is None else seconds_since_epoch(end) - 1
     in_period = events.where(F.col("ts").between(first * 1000, last * 1000 + 999))
     bounds = [from_epoch_seconds(F.lit(second)) for second in (first, last)]
     loaded = warehouse.read(BATCHED_SONGPLAYS.name).where(F.col("start_time").between(*bounds))
-    rows = lookup_join(
-        facts.songplays(in_period, catalog),
-        loaded.select("start_time").distinct(),
-        ["start_time"],
-        "left_anti",
-    )
+    rows = facts.songplays(in_period, catalog)
+    if not loaded.isEmpty():
+        loaded_seconds = loaded.select("start_time").distinct()
+        rows = lookup_join(rows, loaded_seconds, ["start_time"], "left_anti")
     warehouse.append_once(BATCHED_SONGPLAYS.name, run_no, rows.select(*SONGPLAYS.columns))
 
 

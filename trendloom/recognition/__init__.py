@@ -7,6 +7,19 @@ an empty list.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Recogniser = Callable[[DataFrame, str], DataFrame]
+
+# Entities that also have their ``start`` in the text, in code points from 0.
+MATCHES = "array<struct<text: string, label: string, start: int>>"
+ARROW_MATCHES = pa.list_(
+    pa.struct({"text": pa.string(), "label": pa.string(), "start": pa.int32()})
+)
+
+
+def no_matches() -> Column:
+    """An empty list of ``MATCHES``."""
+    return F.array().cast(MATCHES)

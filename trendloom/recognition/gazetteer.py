@@ -8,8 +8,6 @@ A gazetteer of moderate size is broadcast and texts are matched where they lie,
 One of any size can be matched by a join, with the same result.
 """
 
-from collections.abc import Iterator
-
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +16,10 @@ from pyspark.sql import functions as F
 from trendloom.functions.keys import surrogate_key
 from trendloom.functions.text import is_filled
 from trendloom.operators.joins import lookup_join
-from trendloom.recognition import Recogniser
+from trendloom.recognition import ARROW_MATCHES, MATCHES, Recogniser, no_matches
+from trendloom.session import ship_with_tasks
 
-MATCHES = "array<struct<text: string, label: string, start: int>>"
+ship_with_tasks(__name__)
 
 # Bytes of phrases and labels up to which the automaton stays near 100 MB per Python worker.
 MAX_BROADCAST_BYTES = 3_000_000
@@ -41,7 +40,7 @@ def gazetteer_recogniser(
     entries = _entries(gazetteer)
     size = entries.agg(F.sum(F.octet_length("phrase") + F.octet_length("label"))).first()[0]
     if size is None:
-        return lambda rows, column: rows.withColumn("ner", _no_matches())
+        return lambda rows, column: rows.withColumn("ner", no_matches())
     if size <= max_broadcast_bytes:
         return _broadcast_recogniser(entries)
     return lambda rows, column: _match_by_join(rows, column, labelled_phrases(gazetteer))
@@ -52,10 +51,6 @@ def _entries(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.where(usable).select("phrase", "label")
 
 
-def _no_matches() -> Column:
-    return F.array().cast(MATCHES)
-
-
 def _broadcast_recogniser(entries: DataFrame) -> Recogniser:
     listed = entries.toArrow().to_pydict()
     automaton = ahocorasick.Automaton()
@@ -65,30 +60,29 @@ def _broadcast_recogniser(entries: DataFrame) -> Recogniser:
     automaton.make_automaton()
     shared = entries.sparkSession.sparkContext.broadcast(automaton)
 
-    def matches(text: str, phrases: ahocorasick.Automaton) -> list[tuple[str, str, int]]:
-        candidates = []
-        for last, (phrase, label) in phrases.iter(text):
-            start, end = last + 1 - len(phrase), last + 1
-            if not (start and text[start - 1].isalnum() or text[end : end + 1].isalnum()):
-                candidates.append((start, -end, phrase, label))
-        kept, free_from = [], 0
-        for start, _, phrase, label in sorted(candidates):
-            if start >= free_from:
-                kept.append((phrase, label, start))
-                free_from = start + len(phrase)
-        return kept
-
     @F.arrow_udf(MATCHES)
-    def match_phrases(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        phrases = shared.value
-        match = pa.struct({"text": pa.string(), "label": pa.string(), "start": pa.int32()})
-        for texts in batches:
-            found = [matches(text or "", phrases) for text in texts.to_pylist()]
-            yield pa.array(found, pa.list_(match))
+    def match_phrases(texts: pa.Array) -> pa.Array:
+        phrases, distinct = shared.value, texts.fill_null("").dictionary_encode()
+        found = [_match_text(text, phrases) for text in distinct.dictionary.to_pylist()]
+        return pa.array(found, ARROW_MATCHES).take(distinct.indices)
 
     return lambda rows, column: rows.withColumn("ner", match_phrases(column))
 
 
+def _match_text(text: str, phrases: ahocorasick.Automaton) -> list[tuple[str, str, int]]:
+    candidates = []
+    for last, (phrase, label) in phrases.iter(text):
+        start, end = last + 1 - len(phrase), last + 1
+        if not (text[max(start - 1, 0) : start].isalnum() or text[end : end + 1].isalnum()):
+            candidates.append((start, -end, phrase, label))
+    kept, free_from = [], 0
+    for start, _, phrase, label in sorted(candidates):
+        if start >= free_from:
+            kept.append((phrase, label, start))
+            free_from = start + len(phrase)
+    return kept
+
+
 def _match_by_join(rows: DataFrame, column: str, phrases: DataFrame) -> DataFrame:
     """Match each distinct text once by joining its token n-grams to the phrases."""
     keyed = rows.withColumn("text_id", surrogate_key(F.col(column)))
@@ -102,7 +96,7 @@ def _match_by_join(rows: DataFrame, column: str, phrases: DataFrame) -> DataFram
         .agg(_without_overlaps(F.sort_array(F.collect_list(candidate))).alias("ner"))
     )
     tagged = lookup_join(keyed.drop("ner"), found, ["text_id"], "left").drop("text_id")
-    return tagged.withColumn("ner", F.coalesce("ner", _no_matches()))
+    return tagged.withColumn("ner", F.coalesce("ner", no_matches()))
 
 
 def _whole_word_spans(texts: DataFrame, sizes: list[int]) -> DataFrame:
@@ -141,4 +135,4 @@ def _without_overlaps(candidates: Column) -> Column:
         )
         return F.when(overlaps, kept).otherwise(F.array_append(kept, match))
 
-    return F.aggregate(candidates, _no_matches(), keep_if_free)
+    return F.aggregate(candidates, no_matches(), keep_if_free)

@@ -16,7 +16,7 @@ def model_recogniser(load_model: ModelLoader) -> Recogniser:
     """A recogniser for any model that maps one text to its ``(text, label)`` pairs.
 
     ``load_model`` runs on the executors, once per task, so a costly model is neither shipped nor
-    loaded per row. Texts reach it whole, in Arrow batches, and never as null.
+    loaded per row. Texts reach it whole, never as null, and once per batch however often repeated.
     """
 
     @F.arrow_udf("array<struct<text: string, label: string>>")
@@ -26,11 +26,12 @@ def model_recogniser(load_model: ModelLoader) -> Recogniser:
         for texts in batches:
             if model is None:
                 model = load_model()
+            distinct = texts.dictionary_encode(null_encoding="encode")
             found = [
                 [] if text is None else [tuple(entity) for entity in model(text)]
-                for text in texts.to_pylist()
+                for text in distinct.dictionary.to_pylist()
             ]
-            yield pa.array(found, entities)
+            yield pa.array(found, entities).take(distinct.indices)
 
     return lambda rows, column: rows.withColumn("ner", apply_model(column))
 

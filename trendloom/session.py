@@ -1,5 +1,6 @@
 """Session helpers: a local session, shared work folders and concurrent actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -57,6 +58,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them.
+
+    Executors then need only the third-party packages, not a copy of this library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the caller's values back afterwards."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import from_epoch_seconds, month_start
-from trendloom.news.titles import COMMENTS_ABOVE
+from trendloom.news.titles import COMMENTS_ABOVE, is_discussed
 from trendloom.recognition.mentions import ENTITY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -43,7 +43,7 @@ def comment_quantiles(
         .groupBy("month")
         .agg(
             F.count("*").alias("posts"),
-            F.count_if(comments > comments_above).alias(f"above_{comments_above}"),
+            F.count_if(is_discussed(comments_above)).alias(f"above_{comments_above}"),
             estimates.alias("estimates"),
         )
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(QUANTILES)})

@@ -42,14 +42,14 @@ class BatchTable:
         """The number after that of the last finished batch; 0 for an empty table."""
         return max(self.batches(), default=-1) + 1
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        """Store ``rows`` as this batch, unless it is there already."""
-        if self.has(batch):
-            return
-        if self.partition_by:
-            write_partitioned(rows, self._folder(batch), self.partition_by, "overwrite")
-        else:
-            rows.write.mode("overwrite").parquet(self._folder(batch))
+    def write(self, batch: int, rows: DataFrame, regroup: bool = False) -> None:
+        """Store ``rows`` as this batch, unless it is there already.
+
+        Ask to ``regroup`` them if each task would otherwise write to many partitions.
+        """
+        if not self.has(batch):
+            folder = self._folder(batch)
+            write_partitioned(rows, folder, self.partition_by, "overwrite", regroup=regroup)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` one, with their ``batch``."""

@@ -1,7 +1,7 @@
 """Parquet datasets with one folder per calendar period."""
 
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,9 @@ from trendloom.sources import files
 BY_DAY = ("year", "month", "day")
 BY_MONTH = ("year", "month")
 
+# Repeated rows take almost no bytes, so without this a tiny file could hold hours of later work.
+MAX_ROWS_PER_FILE = 1_000_000
+
 
 def parallel_file_creation(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep all cores busy in a write whose cost lies in its many files, not in its bytes."""
@@ -20,17 +23,24 @@ def parallel_file_creation(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, dynamic: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    mode: str,
+    dynamic: bool = False,
+    regroup: bool = True,
 ) -> None:
     """Write well-sized files: one for a small partition, and many in parallel for a hot one.
 
-    A ``dynamic`` overwrite replaces only the partitions that occur in ``rows``.
+    A ``dynamic`` overwrite replaces only the partitions that occur in ``rows``. There is no need
+    to ``regroup`` rows by a shuffle if each task already holds only a few partitions.
     """
-    with parallel_file_creation(rows.sparkSession):
+    with parallel_file_creation(rows.sparkSession) if regroup else nullcontext():
         (
-            rows.hint("rebalance", *partition_by)
+            (rows.hint("rebalance", *partition_by) if regroup else rows)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
             .partitionBy(*partition_by)
             .parquet(path)
         )
@@ -54,10 +64,10 @@ class PartitionedDataset:
         folders = ["/".join(map(str, partition)) for partition in partitions]
         return F.concat_ws("/", *self.partition_by).isin(folders)
 
-    def write(self, rows: DataFrame, overwrite: bool = False) -> None:
+    def write(self, rows: DataFrame, overwrite: bool = False, regroup: bool = True) -> None:
         """Create the dataset. An existing one is an error, unless told to ``overwrite`` it."""
         mode = "overwrite" if overwrite else "errorifexists"
-        write_partitioned(rows, self.path, self.partition_by, mode)
+        write_partitioned(rows, self.path, self.partition_by, mode, regroup=regroup)
 
     def replace(self, partitions: Iterable[tuple[int, ...]], rows: DataFrame) -> None:
         """Make ``rows`` the content of these partitions and leave all others untouched.

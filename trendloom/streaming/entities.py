@@ -41,7 +41,7 @@ class PostMentions(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         found = find_mentions(rows, self.recogniser)
-        self.mentions.write(batch, found.select("title", "date", *ENTITY))
+        self.mentions.write(batch, found.select("title", "date", *ENTITY), regroup=True)
 
     def read(self) -> DataFrame:
         return self.mentions.read().select("title", "date", *ENTITY)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import wide
 from trendloom.functions.times import epoch_micros, in_micros
-from trendloom.news.titles import COMMENTS_ABOVE
+from trendloom.news.titles import COMMENTS_ABOVE, is_discussed
 from trendloom.operators.lineage import materialise_with_totals
 from trendloom.operators.ranking import histogram_median, value_histogram
 from trendloom.operators.sequences import as_of_join
@@ -78,7 +78,7 @@ def comment_engagement(
     comments, frequency = F.col("num_comments"), F.col("frequency")
     usable = posts.where(F.col("title").isNotNull() & (comments >= 0))
     named = explode_entities(recogniser(usable, "title"))
-    discussed = F.sum(F.when(comments > comments_above, frequency).otherwise(0))
+    discussed = F.sum(F.when(is_discussed(comments_above), frequency).otherwise(0))
     return (
         value_histogram(named, ENTITY, "num_comments")
         .groupBy(*ENTITY)

@@ -1,13 +1,19 @@
 """Entities whose weekly attention rises and falls together."""
 
 import datetime
+import math
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.recognition.mentions import ENTITY, count_mentions
+from trendloom.recognition.mentions import ENTITY
+from trendloom.session import ship_with_tasks
+from trendloom.trends.series import counts_in_weeks, weekly_histories
+
+ship_with_tasks(__name__)
 
 PAIRS = "text_a string, label_a string, text_b string, label_b string, correlation double"
 
@@ -22,56 +28,37 @@ def comoving_pairs(
     min_mentions: int = 5,
     one_mention_in: int = 10_000,
 ) -> DataFrame:
-    """All pairs of notable entities whose weekly counts correlate at ``min_correlation`` or more.
+    """The pairs of notable entities whose weekly counts correlate at ``min_correlation`` or more.
 
     A notable entity has at least ``one_mention_in`` so many, so there cannot be more of them than
     that at any data size. Their series are hashed into blocks, each pair of blocks is one small
     matrix product, and only the qualifying pairs become rows.
     """
-    day = F.datediff("date", F.lit(first_day))
-    in_span = mentions.where(day.between(0, 7 * weeks - 1))
-    entities = (
-        count_mentions(in_span, F.floor(day / 7).alias("week"))
-        .groupBy(*ENTITY)
-        .agg(
-            F.sum("mentions").alias("total"),
-            F.map_from_entries(F.collect_list(F.struct("week", "mentions"))).alias("by_week"),
-        )
-    )
+    in_span = mentions.where(F.datediff("date", F.lit(first_day)).between(0, 7 * weeks - 1))
+    entities = weekly_histories(in_span, first_day, F.sum("mentions").alias("total"))
     total, all_mentions = F.col("total"), entities.select(F.sum("total")).scalar()
-    series = F.transform(
-        F.sequence(F.lit(0), F.lit(weeks - 1)),
-        lambda week: F.coalesce(F.try_element_at("by_week", week), F.lit(0)),
-    )
-    blocks = -(-one_mention_in // ENTITIES_PER_BLOCK)
     notable = entities.where((total >= min_mentions) & (total * one_mention_in >= all_mentions))
+
+    blocks = math.ceil(one_mention_in / ENTITIES_PER_BLOCK)
     tiled = notable.select(
         *ENTITY,
-        series.alias("series"),
-        F.pmod(F.xxhash64(*ENTITY), F.lit(blocks)).alias("block"),
+        counts_in_weeks(0, weeks - 1).alias("series"),
+        F.pmod(F.hash(*ENTITY), F.lit(blocks)).alias("block"),
     ).withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tile = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
+    return tiled.groupBy(*tile).applyInArrow(partial(_correlate, minimum=min_correlation), PAIRS)
 
-    def correlate(key: tuple[int, int], tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.iloc[sorted(range(len(tile)), key=list(zip(tile.text, tile.label)).__getitem__)]
-        counts = np.stack(tile["series"].to_list()).astype(float)
-        centred = counts - counts.mean(axis=1, keepdims=True)
-        norms = np.linalg.norm(centred, axis=1, keepdims=True)
-        units = centred / np.where(norms > 0, norms, np.nan)
-        correlations = units @ units.T
-        a, b = np.nonzero(np.triu(correlations >= min_correlation, 1))
-        block = tile["block"].to_numpy()
-        belongs_here = (key[0] == key[1]) | (block[a] != block[b])
-        a, b = a[belongs_here], b[belongs_here]
-        texts, labels = tile["text"].to_numpy(), tile["label"].to_numpy()
-        return pd.DataFrame(
-            {
-                "text_a": texts[a],
-                "label_a": labels[a],
-                "text_b": texts[b],
-                "label_b": labels[b],
-                "correlation": np.minimum(correlations[a, b], 1.0),
-            }
-        )
 
-    tile_key = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    return tiled.groupBy(*tile_key).applyInPandas(correlate, PAIRS)
+def _correlate(tile: pa.Table, *, minimum: float) -> pa.Table:
+    """The correlated pairs between a tile's two blocks, the smaller entity first."""
+    tile = tile.sort_by([(name, "ascending") for name in ENTITY])
+    counts = np.stack(tile["series"].to_numpy())
+    centred = counts - counts.mean(axis=1, keepdims=True)
+    norms = np.linalg.norm(centred, axis=1, keepdims=True)
+    units = centred / np.where(norms > 0, norms, np.nan)
+    correlations = np.minimum(units @ units.T, 1.0)
+    belongs_here = tile["partner"].to_numpy()[:, None] == tile["block"].to_numpy()
+    a, b = np.nonzero(np.triu(belongs_here & (correlations >= minimum), 1))
+    sides = {"a": a, "b": b}
+    names = {f"{name}_{side}": tile[name].take(sides[side]) for side in sides for name in ENTITY}
+    return pa.table({**names, "correlation": correlations[a, b]})

@@ -25,12 +25,13 @@ def typical_words(
     word_titles = titles.select(word).groupBy("word").agg(F.count("*").alias("word_titles"))
     named = explode_entities(titles)
     frequent = named.groupBy(*ENTITY).count().where(F.col("count") >= min_titles)
+    # Tested together with the count, names are split once per pair and not once per occurrence.
+    is_own_word = F.array_contains(words(F.col("text"), MIN_WORD_LENGTH), F.col("word"))
     pairs = (
-        named.withColumn("words", F.array_except("words", words(F.col("text"), MIN_WORD_LENGTH)))
-        .select(*ENTITY, word)
+        named.select(*ENTITY, word)
         .groupBy(*ENTITY, "word")
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together)
+        .where(F.when(F.col("together") < min_together, False).otherwise(~is_own_word))
     )
     scored = lookup_join(lookup_join(pairs, frequent, ENTITY, "left_semi"), word_titles, ["word"])
     scored = scored.withColumn("score", F.pow("together", 2) / F.col("word_titles"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import lookup_join
+from trendloom.operators.lineage import materialise
 from trendloom.operators.ranking import most_frequent
 from trendloom.recognition.mentions import ENTITY, count_mentions
 
@@ -46,7 +47,8 @@ def alias_key(text: Column) -> Column:
 
 def merge_aliases(mentions: DataFrame) -> DataFrame:
     """Map every entity to the most mentioned spelling that has its :func:`alias_key` and label."""
-    entities = count_mentions(mentions).withColumn("alias_key", alias_key(F.col("text")))
+    counts = count_mentions(mentions)
+    entities = materialise(counts.withColumn("alias_key", alias_key(F.col("text"))))
     groups = entities.groupBy("alias_key", "label").agg(
         most_frequent("text", "mentions").alias("canonical_text"),
         F.sum("mentions").alias("group_mentions"),

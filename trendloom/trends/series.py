@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import wide
@@ -11,6 +11,24 @@ from trendloom.recognition.mentions import ENTITY, count_mentions
 from trendloom.trends.rankings import monthly_counts
 
 
+def weekly_histories(mentions: DataFrame, first_day: datetime.date, *measures: Column) -> DataFrame:
+    """One row per entity, with a map of its counts ``by_week``; week 0 starts on ``first_day``.
+
+    ``measures`` are further aggregates over the entity's ``week`` and ``mentions`` rows.
+    """
+    week = F.floor(F.datediff("date", F.lit(first_day)) / 7).cast("int").alias("week")
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", "mentions"))).alias("by_week")
+    return count_mentions(mentions, week).groupBy(*ENTITY).agg(by_week, *measures)
+
+
+def counts_in_weeks(first_week: Column | int, last_week: Column | int) -> Column:
+    """A range of one of the :func:`weekly_histories` as a list, with 0 for empty weeks."""
+    return F.transform(
+        F.sequence(F.lit(first_week), F.lit(last_week)),
+        lambda week: F.coalesce(F.try_element_at("by_week", week), F.lit(0)),
+    )
+
+
 def _year_span(year: int) -> tuple[datetime.date, datetime.date]:
     return datetime.date(year, 1, 1), datetime.date(year, 12, 31)
 
