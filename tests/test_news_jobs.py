@@ -52,6 +52,9 @@ def test_a_failed_run_stops_and_can_be_resumed_or_repeated(spark, root, tmp_path
     with pytest.raises(RuntimeError, match="model unavailable"):
         run_news_warehouse(spark, root, schema, broken)
     assert (tmp_path / "titles").exists() and not (tmp_path / "exports").exists()
+    for too_late in ("export", "load"):
+        with pytest.raises(FileNotFoundError, match="missing or incomplete"):
+            run_news_warehouse(spark, root, schema, recogniser, start_at=too_late)
 
     for start_at in ("recognise", "load", None):
         warehouse = run_news_warehouse(spark, root, schema, recogniser, start_at=start_at)

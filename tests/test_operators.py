@@ -4,6 +4,7 @@ import statistics
 from collections import Counter
 from itertools import combinations, groupby
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.brute_force import component_roots
 from tests.support import frame, physical_plan, rows_of
 from trendloom.operators import sequences
 from trendloom.operators.components import connected_components
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.operators.pairs import explode_pairs, spread_lists
 from trendloom.operators.ranking import histogram_median, top_per_group, value_histogram
 from trendloom.session import scoped_settings
@@ -41,6 +42,19 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
     assert "skew=true" in physical_plan(hot)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_nulls_without_changing_the_rows(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
+    facts = spark.range(9_000, numPartitions=12).select(key)
+    lookup = spark.range(6_000).selectExpr("id % 5000 AS key", "id AS value")
+    settings = {**CLUSTER_IN_MINIATURE, "spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, settings):
+        joined = salted_join(facts, lookup, ["key"], how).select("*", F.spark_partition_id())
+        rows = rows_of(joined)
+    assert Counter(row[:-1] for row in rows) == Counter(rows_of(facts.join(lookup, "key", how)))
+    assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 5
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("group", F.col("id") % 2)
     top = top_per_group(rows, ["group"], [F.desc("id")], 2)

@@ -1,13 +1,13 @@
 """Text cleaning and word splitting."""
 
-import operator
 import string
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendloom.functions.logic import any_of
+
 # What the star schema removes: runs of characters outside U+0020-U+005F and a-z. Entity names
 # lose every such run; titles lose only runs that stand between slashes, with the slashes.
 SPECIAL_CHARACTERS = r"[^\x20-\x5Fa-z]+"
@@ -39,8 +39,7 @@ def fold_ascii(text: Column) -> Column:
 def contains_any(text: Column, keywords: Iterable[str]) -> Column:
     """Whether a text holds one of the keywords anywhere, whatever the case of A to Z."""
     folded = fold_ascii(text)
-    found = (folded.contains(fold_ascii(F.lit(keyword))) for keyword in keywords)
-    return reduce(operator.or_, found, F.lit(False))
+    return any_of(folded.contains(fold_ascii(F.lit(keyword))) for keyword in keywords)
 
 
 def words(text: Column, min_length: int = 1) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendloom.functions.numbers import written_as
 
 EPOCH = datetime.datetime(1970, 1, 1)
+DAY = datetime.timedelta(days=1)
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
 FIRST_SECOND = -62_135_596_800

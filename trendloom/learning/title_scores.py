@@ -63,7 +63,7 @@ def _with_features(titles: DataFrame) -> DataFrame:
     return hasher.transform(titles.withColumn("terms", terms))
 
 
-def fit_prefilter(tagged: DataFrame, recall: float = 0.95) -> Scorer:
+def fit_prefilter(tagged: DataFrame, recall: float = 0.98) -> Scorer:
     """Learn which titles hold a name. The result also adds ``keep``: worth recognising or not.
 
     The model learns from four fifths of the tagged titles. The other fifth shows how it scores

@@ -9,7 +9,7 @@ from trendloom.functions.times import epoch_micros, from_epoch_micros, in_micros
 from trendloom.functions.numbers import floor_to
 from trendloom.network.links import entity_sets, shorten_long_lists
 from trendloom.operators.components import connected_components
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.operators.lineage import materialise
 from trendloom.operators.pairs import explode_pairs, spread_lists
 from trendloom.operators.sequences import bucket_spans, chain_spans
@@ -44,7 +44,8 @@ def thread_stories(
     )
     by_episode = lookup_join(placed.select("entities", "bucket", "story_id"), stories, ["story_id"])
     bucketed = titles.withColumn("bucket", floor_to(F.col("micros"), gap))
-    return lookup_join(bucketed, by_episode, ["entities", "bucket"]).select("tag_id", *stories.columns)
+    threaded = salted_join(bucketed, by_episode, ["entities", "bucket"])
+    return threaded.select("tag_id", *stories.columns)
 
 
 def _episode_links(episodes: DataFrame, gap: int) -> DataFrame:

@@ -45,9 +45,14 @@ def to_stored(mentions: DataFrame, run_no: int = 0) -> DataFrame:
     return mentions.select("title", "date", entity, F.lit(run_no).alias("run_no"), *DATE_PARTS)
 
 
+def from_stored(stored: DataFrame) -> DataFrame:
+    """Stored mentions with the entity as ``text`` and ``label`` again."""
+    return stored.select("title", "date", "ner.*", *DATE_PARTS, "run_no")
+
+
 def read_mentions(dataset: PartitionedDataset) -> DataFrame:
-    """The stored mentions, with the entity as ``text`` and ``label`` again."""
-    return dataset.read().select("title", "date", "ner.*", *DATE_PARTS, "run_no")
+    """All the mentions of a dataset."""
+    return from_stored(dataset.read())
 
 
 def refresh_day(

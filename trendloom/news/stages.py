@@ -23,7 +23,7 @@ from trendloom.news.titles import (
 from trendloom.recognition import Recogniser
 from trendloom.recognition.mentions import NUMERIC_LABELS
 from trendloom.session import map_concurrently
-from trendloom.sources import csv_files
+from trendloom.sources import csv_files, files
 from trendloom.sources.partitioned import BY_DAY, PartitionedDataset
 from trendloom.sources.tables import SCHEMAS
 from trendloom.sources.warehouse import Table, Warehouse
@@ -85,7 +85,7 @@ def recognise_stage(
 
     Titles are stored by day already, so without a cap this is one pass with no shuffle.
     """
-    titles = titles_dataset(spark, root).read()
+    titles = titles_dataset(spark, root).read_complete()
     mentions = to_stored(find_mentions(titles, recogniser, excluded, of_interest, cap))
     mentions_dataset(spark, root).write(mentions, overwrite=True, regroup=cap is not None)
 
@@ -104,6 +104,7 @@ def export_stage(mentions: DataFrame, root: str, single_file: bool = False) -> N
 def read_export(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """One exported table, read by position into its declared types."""
     folder = f"{root}/exports/{table.name}"
+    files.require_complete(spark, folder)
     return csv_files.read_by_position(spark, folder, table.schema, EXPORT_QUOTE)
 
 

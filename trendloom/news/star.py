@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.keys import surrogate_key
 from trendloom.functions.text import clean_entity_text, clean_title
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import hot_keys, lookup_join
 from trendloom.recognition.mentions import ENTITY, explode_mentions
 from trendloom.sources.warehouse import Field, Table
 
@@ -69,10 +69,11 @@ def fact_rows(keys: DataFrame) -> DataFrame:
 
 def look_up_fact_rows(keys: DataFrame, dimensions: Star) -> DataFrame:
     """One fact row per mention, with the ids that existing ``dimensions`` hold, however made."""
+    rows = keys
     for name, (key, columns) in DIMENSIONS.items():
         ids = dimensions[name].select(*columns, F.col("id").alias(key))
-        keys = lookup_join(keys, ids, columns, "left")
-    return keys.select(*FACT_KEYS)
+        rows = lookup_join(rows, ids, columns, "left", hot_keys(keys, ids, columns))
+    return rows.select(*FACT_KEYS)
 
 
 def build_star(mentions: DataFrame) -> Star:
@@ -84,10 +85,11 @@ def build_star(mentions: DataFrame) -> Star:
 
 def join_star(star: Star, *dimensions: str) -> DataFrame:
     """Every fact row with the columns of the named dimensions."""
-    rows = star[FACT_NEWS.name]
+    rows = facts = star[FACT_NEWS.name]
     for name in dimensions:
         key, _ = DIMENSIONS[name]
-        rows = lookup_join(rows, star[name].withColumnRenamed("id", key), [key], "left")
+        dimension = star[name].withColumnRenamed("id", key)
+        rows = lookup_join(rows, dimension, [key], "left", hot_keys(facts, dimension, [key]))
     return rows
 
 

@@ -1,6 +1,5 @@
 """Cleaning sources of dated titles and merging them into one dataset."""
 
-import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendloom.functions.logic import all_of
 from trendloom.functions.numbers import lenient_int
 from trendloom.functions.text import is_filled
 from trendloom.functions.times import (
@@ -108,7 +108,7 @@ def _count_survivors(source: TitleSource, year: int) -> DataFrame:
     }
     survives, counts = F.lit(True), []
     for step, tests in steps.items():
-        survives = reduce(operator.and_, tests, survives)
+        survives = all_of([survives, *tests])
         counts.append(F.count_if(survives).alias(step))
     typed = source.rows.withColumns({f"typed_{part}": source.parts[part] for part in DATE_PARTS})
     return typed.agg(F.lit(source.name).alias("source"), *counts)

@@ -5,9 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it holds one in so many rows, so there are never more hot keys than this.
+MAX_HOT_KEYS = 200
+
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, to a ``lookup`` with few rows per key.
 
@@ -17,11 +24,49 @@ def lookup_join(
     keys, before or after, would silently rule that out. Joining on the keys' hash as well gives
     the join shuffles of its own, so the split is always available.
 
-    The key columns must have the same types on both sides.
+    Keys that :func:`hot_keys` has found ``hot`` are salted besides. The key columns must have the
+    same types on both sides, and ``how`` is an inner or a left join of any kind.
     """
-    key_hash = F.xxhash64(*on)
+    if how != "inner" and not how.startswith("left"):
+        raise ValueError(f"A lookup is an inner or left join, not {how!r}")
+    fact_bucket = lookup_bucket = F.hash(*on)
+    if hot:
+        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot, all_salts = F.hash(*on).isin(*hot), F.sequence(F.lit(0), F.lit(salts - 1))
+        # The task's number also separates exact copies, and a retried task gets the same one.
+        fact_bucket = F.when(is_hot, F.spark_partition_id() % salts).otherwise(fact_bucket)
+        lookup_bucket = F.explode(F.when(is_hot, all_salts).otherwise(F.array(lookup_bucket)))
     return (
-        facts.withColumn("key_hash", key_hash)
-        .join(lookup.withColumn("key_hash", key_hash), ["key_hash", *on], how)
-        .drop("key_hash")
+        facts.withColumn("key_bucket", fact_bucket)
+        .join(lookup.withColumn("key_bucket", lookup_bucket), ["key_bucket", *on], how)
+        .drop("key_bucket")
     )
+
+
+def hot_keys(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys to salt in a join, from one pass over the facts' key columns.
+
+    The pass is saved if either side is so small that Spark would broadcast it.
+    """
+    if _fits_broadcast(lookup) or _fits_broadcast(facts):
+        return []
+    leaders = F.call_function("approx_top_k", F.hash(*on), F.lit(MAX_HOT_KEYS))
+    rows, counts = facts.agg(F.count("*"), leaders).first()
+    return [key_hash for key_hash, count in counts if count * MAX_HOT_KEYS >= rows]
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup_join` for raw facts, which first finds their hot keys and salts them.
+
+    Adaptive execution judges partitions by their compressed size, and so underrates a key whose
+    rows are mostly copies of each other. Facts that were aggregated first have no such copies.
+    """
+    return lookup_join(facts, lookup, on, how, hot_keys(facts, lookup, on))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimate <= settings.autoBroadcastJoinThreshold()

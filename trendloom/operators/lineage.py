@@ -1,7 +1,5 @@
 """Control over where a plan is cut and how widely it runs."""
 
-from typing import Any
-
 from pyspark.sql import Column, DataFrame
 
 from trendloom.session import work_folder
@@ -19,7 +17,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialise_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialise_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """:func:`materialise`, and the named aggregates over all the stored rows."""
     stored = materialise(rows)
     return stored, dict(zip(totals, stored.agg(*totals.values()).collect()[0]))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import floor_to
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import salted_join
 
 
 def value_runs(
@@ -124,7 +124,7 @@ def as_of_join(
         .where(moment - F.col("event_time") <= tolerance)
         .select(*keys, time, event_id, "event_time")
     )
-    return lookup_join(probes, answers, [*keys, time], "left")
+    return salted_join(probes, answers, [*keys, time], "left")
 
 
 def count_following(
@@ -178,7 +178,7 @@ def count_following(
             F.max("last_event").alias("last_event"),
         )
     )
-    return lookup_join(probes, answers, [*keys, time])
+    return salted_join(probes, answers, [*keys, time])
 
 
 def _rows_before(window):

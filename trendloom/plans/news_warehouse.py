@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from trendloom.news import stages
-from trendloom.news.mentions import read_mentions
+from trendloom.news.mentions import from_stored
 from trendloom.news.star import STAR_TABLES
 from trendloom.news.titles import COMMENTS_ABOVE, DEFAULT_YEAR
 from trendloom.plans.stages import run_in_order
@@ -29,7 +29,7 @@ def run_news_warehouse(
     steps = {
         "merge": lambda: stages.merge_stage(spark, root, year, comments_above, overwrite=True),
         "recognise": lambda: stages.recognise_stage(spark, root, recogniser),
-        "export": lambda: stages.export_stage(read_mentions(mentions), root),
+        "export": lambda: stages.export_stage(from_stored(mentions.read_complete()), root),
         "load": lambda: stages.load_stage(warehouse, root),
     }
     run_in_order(steps, start_at)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import whole_number
 from trendloom.functions.times import LAST_SECOND, from_epoch_seconds, whole_seconds
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import salted_join
 from trendloom.plays.tables import SONGPLAYS
 
 # The log has no song ids. It names a song by title, artist and length in whole seconds.
@@ -68,7 +68,7 @@ def match_songs(events: DataFrame, catalog: DataFrame, mode: str = "truncate") -
     """
     keyed = events.withColumn("seconds", whole_number(F.col("length"), mode))
     records = song_ids(catalog, mode).withColumn("is_matched", F.lit(True))
-    return lookup_join(keyed, records, SONG_KEY, "left").fillna(False, ["is_matched"])
+    return salted_join(keyed, records, SONG_KEY, "left").fillna(False, ["is_matched"])
 
 
 def matched_plays(events: DataFrame, catalog: DataFrame, mode: str = "truncate") -> DataFrame:

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.functions.times import LAST_SECOND, from_epoch_seconds, seconds_since_epoch
+from trendloom.functions.times import LAST_SECOND, seconds_since_epoch
 from trendloom.operators.joins import lookup_join
 from trendloom.plays import facts
 from trendloom.plays.tables import BATCHED_SONGPLAYS, SONGPLAYS
@@ -30,14 +30,13 @@ def append_period(
         return
     first = 0 if start is None else seconds_since_epoch(start)
     last = LAST_SECOND if end is None else seconds_since_epoch(end) - 1
-    in_period = events.where(F.col("ts").between(first * 1000, last * 1000 + 999))
-    bounds = [from_epoch_seconds(F.lit(second)) for second in (first, last)]
-    loaded = warehouse.read(BATCHED_SONGPLAYS.name).where(F.col("start_time").between(*bounds))
-    rows = facts.songplays(in_period, catalog)
+    in_period = F.col("ts").between(first * 1000, last * 1000 + 999)
+    rows = facts.matched_plays(events.where(in_period), catalog)
+    loaded = warehouse.read(BATCHED_SONGPLAYS.name).where(in_period)
     if not loaded.isEmpty():
         loaded_seconds = loaded.select("start_time").distinct()
         rows = lookup_join(rows, loaded_seconds, ["start_time"], "left_anti")
-    warehouse.append_once(BATCHED_SONGPLAYS.name, run_no, rows.select(*SONGPLAYS.columns))
+    warehouse.append_once(BATCHED_SONGPLAYS.name, run_no, rows.select(*BATCHED_SONGPLAYS.columns))
 
 
 def hourly_report(warehouse: Warehouse) -> DataFrame:

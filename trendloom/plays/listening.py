@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import whole_number
 from trendloom.functions.times import day_of_week, from_epoch_millis, week_start
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.operators.ranking import top_per_group
 from trendloom.plays.facts import SONG_KEY, has_user_and_time, is_song_start, plays, song_ids
 
@@ -21,7 +21,7 @@ def weekly_chart(events: DataFrame, catalog: DataFrame, size: int = 10) -> DataF
     keyed = plays(events).withColumn("seconds", whole_number(F.col("length")))
     identified = song_ids(catalog).drop("artistid").dropna().distinct()
     totals = (
-        lookup_join(keyed, identified, SONG_KEY)
+        salted_join(keyed, identified, SONG_KEY)
         .groupBy(week_start(F.col("start_time")).alias("week"), "songid", "userid")
         .agg(F.count_distinct("start_time").alias("listens"))
         .groupBy("week", "songid")

@@ -69,8 +69,11 @@ SONGPLAYS = Table(
     key=("playid",),
 )
 
-# The same fact for scheduled runs, which each add a partition of their own.
-BATCHED_SONGPLAYS = replace(SONGPLAYS, batched=True)
+# The same fact for scheduled runs, which each add a partition of their own. It also keeps the
+# event's ``ts``, because Spark skips Parquet data by integers but not by zoneless timestamps.
+BATCHED_SONGPLAYS = replace(
+    SONGPLAYS, fields=(*SONGPLAYS.fields, Field("ts", "bigint")), batched=True
+)
 
 USERS = Table(
     "users",

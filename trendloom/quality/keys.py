@@ -1,12 +1,12 @@
 """Checks on table keys, which the warehouse declares but does not enforce."""
 
-import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.logic import all_of
 from trendloom.sources.warehouse import Warehouse
 
 # Tables by name, each with its key columns.
@@ -55,7 +55,7 @@ def _audit_table(name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     def or_zero(measure: Column) -> Column:
         return F.coalesce(measure, F.lit(0))
 
-    has_key = reduce(operator.and_, [F.col(key).isNotNull() for key in keys])
+    has_key = all_of(F.col(key).isNotNull() for key in keys)
     copies = F.when(has_key, F.col("count"))
     per_key = rows.groupBy(*keys).count()
     return per_key.agg(

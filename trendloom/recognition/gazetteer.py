@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.keys import surrogate_key
 from trendloom.functions.text import is_filled
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.recognition import ARROW_MATCHES, MATCHES, Recogniser, no_matches
 from trendloom.session import ship_with_tasks
 
@@ -95,7 +95,7 @@ def _match_by_join(rows: DataFrame, column: str, phrases: DataFrame) -> DataFram
         .groupBy("text_id")
         .agg(_without_overlaps(F.sort_array(F.collect_list(candidate))).alias("ner"))
     )
-    tagged = lookup_join(keyed.drop("ner"), found, ["text_id"], "left").drop("text_id")
+    tagged = salted_join(keyed.drop("ner"), found, ["text_id"], "left").drop("text_id")
     return tagged.withColumn("ner", F.coalesce("ner", no_matches()))
 
 

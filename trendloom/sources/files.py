@@ -19,6 +19,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_complete(spark: SparkSession, folder: str) -> None:
+    """Refuse the output of a write that never ran or was interrupted."""
+    if not is_complete(spark, folder):
+        raise FileNotFoundError(f"{folder} is missing or incomplete; run the stage that writes it")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, folder)

@@ -59,6 +59,11 @@ class PartitionedDataset:
         """All rows, with the partition columns last."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_complete(self) -> DataFrame:
+        """:meth:`read`, refusing a dataset whose :meth:`write` did not run to its end."""
+        files.require_complete(self.spark, self.path)
+        return self.read()
+
     def lies_in(self, partitions: Iterable[tuple[int, ...]]) -> Column:
         """Whether a row belongs to one of these partitions, each given by its values."""
         folders = ["/".join(map(str, partition)) for partition in partitions]

@@ -2,5 +2,5 @@
 
 With no limit on lateness there can be no watermark, and state held by Spark would grow with the
 whole history. Jobs whose state grows like that keep it in Parquet batch tables instead, and each
-micro-batch reads back only the span of time that its own rows touch.
+micro-batch reads back only the spans of time that its own rows touch.
 """

@@ -2,16 +2,18 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.keys import surrogate_key
+from trendloom.functions.logic import any_of
+from trendloom.functions.numbers import floor_to
 from trendloom.functions.text import is_filled
-from trendloom.functions.times import epoch_micros, from_epoch_micros, in_micros
-from trendloom.operators.joins import lookup_join
+from trendloom.functions.times import DAY, epoch_micros, from_epoch_micros, in_micros
+from trendloom.operators.joins import salted_join
 from trendloom.operators.sequences import count_following
 from trendloom.sources.batches import current_rows
-from trendloom.streaming.job import StreamJob, span_of
+from trendloom.streaming.job import StreamJob, touched_spans
 
 
 class HeadlineEchoes(StreamJob):
@@ -21,12 +23,7 @@ class HeadlineEchoes(StreamJob):
     copies; this job stores both sides and recounts the news rows that a batch can affect.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        within: datetime.timedelta = datetime.timedelta(hours=24),
-    ):
+    def __init__(self, spark: SparkSession, root: str, within: datetime.timedelta = DAY):
         super().__init__(spark, root)
         self.horizon = in_micros(within)
         self.sightings = self._table(
@@ -51,14 +48,15 @@ class HeadlineEchoes(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         self.sightings.write(batch, rows)
         arrived = self.sightings.read_batch(batch)
-        span = span_of(arrived, "micros")
-        if span is None:
-            return
-        (first, last), micros = span, F.col("micros")
-        in_reach = micros.between(first - self.horizon, last + self.horizon)
-        stored = self.sightings.read(before=batch + 1).where(in_reach)
-        related = lookup_join(stored, arrived.select("headline").distinct(), ["headline"])
-        news = related.where(F.col("is_news") & (micros <= last))
+        micros = F.col("micros")
+        spans = touched_spans(arrived, "micros", floor_to(micros, in_micros(DAY)))
+
+        def near_batch(before: int, after: int) -> Column:
+            return any_of(micros.between(first - before, last + after) for first, last in spans)
+
+        stored = self.sightings.read(before=batch + 1).where(near_batch(self.horizon, self.horizon))
+        related = salted_join(stored, arrived.select("headline").distinct(), ["headline"])
+        news = related.where(F.col("is_news") & near_batch(self.horizon, 0))
         posts = related.where(~F.col("is_news"))
         recounted = count_following(news, posts, ["headline"], "micros", self.horizon).select(
             "tag_id",

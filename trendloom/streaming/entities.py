@@ -1,11 +1,11 @@
 """Live jobs over titles: mentions, trending windows, alerts and the entity table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.keys import surrogate_key
-from trendloom.functions.times import time_literal
+from trendloom.functions.logic import any_of
 from trendloom.news.mentions import find_mentions
 from trendloom.news.titles import DEFAULT_YEAR, clean_source, social_source
 from trendloom.operators.ranking import top_per_group
@@ -13,7 +13,7 @@ from trendloom.recognition import Recogniser
 from trendloom.recognition.mentions import ENTITY, count_mentions, dated_mentions, explode_mentions
 from trendloom.session import scoped_settings
 from trendloom.sources.batches import current_rows
-from trendloom.streaming.job import StreamJob, span_of
+from trendloom.streaming.job import StreamJob, touched_spans
 
 # Keep Spark's own state on disk, and checkpoint only what each batch changed.
 STATE_ON_DISK = {
@@ -24,6 +24,10 @@ STATE_ON_DISK = {
 }
 
 
+def _on_dates_of(rows: DataFrame, date: str) -> Column:
+    return any_of(F.col(date).between(*span) for span in touched_spans(rows, date, date))
+
+
 class PostMentions(StreamJob):
     """Appends the mentions in one year's well-discussed posts to a dataset partitioned by day."""
 
@@ -50,7 +54,7 @@ class PostMentions(StreamJob):
 class TrendingWindows(StreamJob):
     """Keeps mention counts per entity and sliding window. Late rows correct their own windows."""
 
-    KEY = ("window_start", "window_end", *ENTITY)
+    KEY = ("window_start", "window_end", "start_date", *ENTITY)
 
     def __init__(
         self, spark: SparkSession, root: str, length: str = "24 hours", slide: str = "6 hours"
@@ -60,29 +64,25 @@ class TrendingWindows(StreamJob):
         self.slide = slide
         self.counts = self._table(
             "window_counts",
-            "window_start timestamp_ntz, window_end timestamp_ntz, text string, label string, "
-            "mentions bigint",
+            "window_start timestamp_ntz, window_end timestamp_ntz, start_date date, "
+            "text string, label string, mentions bigint",
         )
 
     def prepare(self, tagged: DataFrame) -> DataFrame:
-        return dated_mentions(tagged).select("published", *ENTITY)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        span = span_of(rows, "published")
-        if span is None:
-            return
-        first, last = map(time_literal, span)
-        touched = (F.col("window_end") > first) & (F.col("window_start") <= last)
-        stored = self.counts.read(before=batch).where(touched).drop("batch")
-        windowed = rows.withColumn("window", F.window("published", self.length, self.slide))
-        arrived = windowed.select(
+        window = F.window("published", self.length, self.slide)
+        windowed = dated_mentions(tagged).withColumn("window", window)
+        return windowed.select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
+            F.col("window.start").cast("date").alias("start_date"),
             *ENTITY,
         )
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        stored = self.counts.read(before=batch).where(_on_dates_of(rows, "start_date"))
         # Counts only grow, so the greatest one stored for a key is its current one.
         updated = (
-            stored.unionByName(arrived, allowMissingColumns=True)
+            stored.unionByName(rows, allowMissingColumns=True)
             .groupBy(*self.KEY)
             .agg(
                 F.count_if(F.col("mentions").isNull()).alias("added"),
@@ -123,10 +123,7 @@ class EntityAlerts(StreamJob):
         return dated_mentions(tagged).select(*self.KEY, "tag_id", "received")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        span = span_of(rows, "date")
-        if span is None:
-            return
-        stored = self.counted.read(before=batch).where(F.col("date").between(*span))
+        stored = self.counted.read(before=batch).where(_on_dates_of(rows, "date"))
         numbered = (
             top_per_group(rows, self.KEY, ["received", "tag_id"], self.threshold)
             .join(count_mentions(stored, "date"), list(self.KEY), "left")

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.sources.batches import BatchTable
 
+MAX_SPANS = 8
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables under one ``root``.
@@ -52,10 +55,14 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
 
-def span_of(rows: DataFrame, time: Column | str) -> tuple | None:
-    """The least and greatest ``time`` in a micro-batch, or None if it has no rows.
+def touched_spans(rows: DataFrame, time: str, day: Column | str) -> list[tuple]:
+    """A few ``(first, last)`` ranges that cover every ``time`` in a micro-batch.
 
-    As a filter on a stored table, the span lets Parquet statistics skip the unrelated history.
+    As a filter on a stored table they let Parquet statistics skip the unrelated history, which
+    works for integers and dates but not for zoneless timestamps. The ranges are cut at the widest
+    gaps between days, so that one very late row does not bring in everything since.
     """
-    first, last = rows.agg(F.min(time), F.max(time)).first()
-    return None if first is None else (first, last)
+    days = sorted(row[1:] for row in rows.groupBy(day).agg(F.min(time), F.max(time)).collect())
+    widest_first = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
+    cuts = sorted({0, *widest_first[: MAX_SPANS - 1], len(days)})
+    return [(days[start][0], days[end - 1][1]) for start, end in pairwise(cuts)]

@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.keys import row_digest
-from trendloom.functions.times import from_epoch_millis, in_millis
+from trendloom.functions.logic import any_of
+from trendloom.functions.numbers import floor_to
+from trendloom.functions.times import DAY, from_epoch_millis, in_millis
 from trendloom.operators.sequences import bucket_spans, chain_spans
 from trendloom.plays import facts
 from trendloom.plays.tables import SONGPLAYS
-from trendloom.sources.batches import BatchTable, current_rows
-from trendloom.streaming.job import StreamJob, span_of
+from trendloom.sources.batches import current_rows
+from trendloom.streaming.job import StreamJob, touched_spans
 
 
-def _unseen(rows: DataFrame, seen: BatchTable, batch: int, span: tuple, key: list[str]) -> DataFrame:
-    """One row for each ``key`` that no earlier batch stored. Copies of a row share its ``ts``."""
-    earlier = seen.read(before=batch).where(F.col("ts").between(*span))
-    return rows.distinct().join(earlier, key, "left_anti")
+def _spans_of(events: DataFrame) -> list[tuple]:
+    return touched_spans(events, "ts", floor_to(F.col("ts"), in_millis(DAY)))
+
+
+def _unseen(rows: DataFrame, earlier: DataFrame, spans: list[tuple], key: list[str]) -> DataFrame:
+    """One row for each ``key`` that is not in ``earlier``. Copies of a row share its ``ts``."""
+    same_times = earlier.where(any_of(F.col("ts").between(*span) for span in spans))
+    return rows.distinct().join(same_times, key, "left_anti")
 
 
 class LiveSongplays(StreamJob):
@@ -35,10 +41,8 @@ class LiveSongplays(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        span = span_of(rows, "ts")
-        if span is None:
-            return
-        matched = facts.matched_plays(_unseen(rows, self.fact, batch, span, ["event"]), self.catalog)
+        unseen = _unseen(rows, self.fact.read(before=batch), _spans_of(rows), ["event"])
+        matched = facts.matched_plays(unseen, self.catalog)
         self.fact.write(batch, matched.select(*SONGPLAYS.columns, "ts", "event"))
 
     def read(self) -> DataFrame:
@@ -71,16 +75,14 @@ class ListeningSpells(StreamJob):
         return facts.plays(events).select("userid", "ts")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        span = span_of(rows, "ts")
-        if span is None:
-            return
-        self.plays.write(batch, _unseen(rows, self.plays, batch, span, ["userid", "ts"]))
-        fragments = bucket_spans(
-            self.plays.read_batch(batch), ["userid"], "ts", self.max_gap, F.count("*").alias("plays")
-        )
+        spans, gap = _spans_of(rows), self.max_gap
+        unseen = _unseen(rows, self.plays.read(before=batch), spans, ["userid", "ts"])
+        self.plays.write(batch, unseen)
+        new_plays = self.plays.read_batch(batch)
+        fragments = bucket_spans(new_plays, ["userid"], "ts", gap, F.count("*").alias("plays"))
         # A spell's ``last`` never falls, so this filter cannot hide the latest row of a key.
-        in_reach = (F.col("last") >= span[0] - self.max_gap) & (
-            F.col("first") <= span[1] + self.max_gap
+        in_reach = any_of(
+            (F.col("last") >= first - gap) & (F.col("first") <= last + gap) for first, last in spans
         )
         carried = self._live(self.spells.read(before=batch).where(in_reach))
         self.spells.write(batch, self._changes(carried, fragments.drop("bucket")))

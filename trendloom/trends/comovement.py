@@ -2,7 +2,6 @@
 
 import datetime
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,10 +45,10 @@ def comoving_pairs(
         F.pmod(F.hash(*ENTITY), F.lit(blocks)).alias("block"),
     ).withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     tile = [F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")]
-    return tiled.groupBy(*tile).applyInArrow(partial(_correlate, minimum=min_correlation), PAIRS)
+    return tiled.groupBy(*tile).applyInArrow(lambda rows: _correlate(rows, min_correlation), PAIRS)
 
 
-def _correlate(tile: pa.Table, *, minimum: float) -> pa.Table:
+def _correlate(tile: pa.Table, minimum: float) -> pa.Table:
     """The correlated pairs between a tile's two blocks, the smaller entity first."""
     tile = tile.sort_by([(name, "ascending") for name in ENTITY])
     counts = np.stack(tile["series"].to_numpy())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.text import clean_entity_text
 from trendloom.functions.times import month_start, week_start
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.operators.ranking import most_frequent, top_per_group, value_histogram
 from trendloom.recognition.mentions import ENTITY, count_mentions
 
@@ -76,7 +76,7 @@ def peak_titles(mentions: DataFrame, size: int = 3, min_mentions: int = 5) -> Da
         .where(F.col("total") >= min_mentions)
     )
     titled = mentions.where(F.col("title").isNotNull())
-    on_peak_day = lookup_join(titled, peaks, [*ENTITY, "date"], "left_semi")
+    on_peak_day = salted_join(titled, peaks, [*ENTITY, "date"], "left_semi")
     counts = count_mentions(
         on_peak_day, F.col("date").alias("peak_date"), F.trim("title").alias("title")
     )
