@@ -1,4 +1,4 @@
-"""Rows at the edges of every rule. All of them, the damaged lines too, are made up for the tests."""
+"""Rows at the edges of every rule. All are made up for the tests, the damaged lines too."""
 
 import datetime
 import json
@@ -57,11 +57,12 @@ AWKWARD_TITLES = [
     " \tPort Vel Courier ",
     "Vel,Vel;Velvet 5Vel Vel_ \U0001d400Vel \U0001f600Vel",
     'Vel said "no"\r\nand `left`\rwith Zürich\\',
-    "Zürich, Zrich, Zürich and 東京 /é/ BALLOT",
+    "Zürich, Zrich, Zu\u0308rich and 東京 /é/ BALLOT",
     "A.B. Inc.A.B. Inc. (Odd) x(Odd) on Vel Day",
     "Vel SUMMİT",
 ]
-DATE_PARTS = ["3.7", " 3\t", "+3", "3e0", ".3e1", "3.", "-0.5", "13", "1e10", "0x3", "3d", "٣", "", None]
+LOOSE_NUMBERS = ["3.7", " 3\t", "+3", "3e0", ".3e1", "3.", "-0.5", "13"]
+BAD_NUMBERS = ["1e10", "0x3", "3d", "\u0663", "", None]
 POST_TIMES = [NEW_YEAR - 1, NEW_YEAR, 1_476_577_800, 1_483_228_799, -1, 2**62, -(2**63), None]
 BAD_LENGTHS = [None, NAN, INFINITY, 1e18, -0.0, 0.0, 218.5, 219.0]
 T0 = (NEW_YEAR + 14 * 86_400 + 17 * 3_600) * 1000
@@ -95,7 +96,7 @@ ODD_JSON = [
 BY_TABLE = {
     "news_articles": [
         *[("2016", "2", day, title) for title in AWKWARD_TITLES for day in ("29", "30")],
-        *[("2016", part, "1", "Vel") for part in DATE_PARTS],
+        *[("2016", part, "1", "Vel") for part in LOOSE_NUMBERS + BAD_NUMBERS],
         *[("2016", "12", "29", "Vel")] * 2,
         ("year", "month", "day", "title"),
         (None, None, None, None),
@@ -135,7 +136,7 @@ BY_TABLE = {
         tagged(-6, "Ada Quill", title=" a/é/b ", published=NOON - hours(72)),
         tagged(-7, "Ada Quill", title="ab", source="social"),
         tagged(-8, "Ada Quil", "Ada Quills", "Ida Quill", "Ada Qiull", "Ada Qu\U0001f600ll"),
-        tagged(-9, "The  ADA Quill’s ", "the the ada quill", "Adé", "ADÉ", "the 's"),
+        tagged(-9, "The  ADA\u00a0Quill’s ", "the the ada quill", "Ade\u0301", "ADÉ", "the 's"),
         tagged(-10, "Bo", "Cy", published=SKIPPED_HOUR, received=SKIPPED_HOUR + hours(30.5)),
         tagged(-11, "Bo", "Cy", published=SKIPPED_HOUR, received=SKIPPED_HOUR + hours(900)),
         *[
@@ -148,12 +149,12 @@ BY_TABLE = {
     "documents": [
         (-1, None),
         (-2, ""),
-        (-3, "McX iPhone Ada  Quill, Ada Quill\nÉa Ωb C3PO ǅa Áb \U0001d400x Yz"),
+        (-3, "McX iPhone Ada  Quill, Ada Quill\nÉa Ωb C3PO ǅa A\u0301b \U0001d400x Yz"),
     ],
     "play_log": [
         *[play(ts) for ts in (None, 0, -1, -1001, 1, 253_402_300_799_999, 253_402_300_800_000)],
         *[play(T0 + step, length=length) for step, length in enumerate(BAD_LENGTHS)],
-        *[play(T0, 2, level=level, firstname=level) for level in (None, "", "paid", "free", "free")],
+        *[play(T0, 2, level=level, firstname=level) for level in (None, "", "paid", "free") * 2],
         *[play(T0 + later, 3) for later in (-1, 0, 1_800_000, 3_600_001, 10_800_000)],
         *[play(T0 + 700_000 * step, 4, level="ab"[step % 7 > 4]) for step in range(30)],
         *[play(T0, 5, song=song) for song in ("Late", "No ids", "Edge ", None, "x" * 257)],

@@ -63,7 +63,7 @@ def _same_value(actual: object, expected: object) -> bool:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Check that two results have the same columns, scalar types and rows, in any row order."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, actual.column_names
     for got, wanted in zip(actual.schema, expected.schema):
         assert pa.types.is_nested(got.type) or got.type == wanted.type, (got, wanted)
     for got, wanted in zip(rows_of(actual), rows_of(expected)):

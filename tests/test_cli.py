@@ -34,6 +34,7 @@ def test_stage_both_sources_then_append_an_hour(spark, tmp_path):
     events, songs = land(tmp_path / "a", event), land(tmp_path / "b", "1;A1;Odds;;;;S1;Edge;2.1;0")
 
     main(["stage", *target, "staging_events", events])
-    main(["stage", *target, "staging_songs", songs, "--type=csv", "--delimiter=;", "--header-lines=0"])
+    dialect = ["--type=csv", "--delimiter=;", "--header-lines=0"]
+    main(["stage", *target, "staging_songs", songs, *dialect])
     main(["append", *target, "1", "--start=2016-01-15T17:00", "--end=2016-01-15T18:00"])
     assert rows_of(spark.table(f"{target[1]}.songplays").select("songid", "batch")) == [("S1", 1)]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import frame
 from trendloom.functions import keys, numbers, text, times
 
+NUMBER_TEXT = st.from_regex(r"[+-]?[0-9]{1,20}(\.[0-9]{0,6})?(e[+-]?[0-9])?", fullmatch=True)
+
 
 def evaluate(spark, function, values, data_type="string") -> list:
     rows = frame(spark, [(value,) for value in values], f"value {data_type}")
@@ -27,11 +29,12 @@ def test_lenient_int_cuts_numbers_and_nulls_junk(spark):
     assert_maps(spark, numbers.lenient_int, {**numeric, **junk, "1e-999999999": 0})
 
 
-@given(st.lists(st.from_regex(r"[+-]?[0-9]{1,20}(\.[0-9]{0,6})?(e[+-]?[0-9])?", fullmatch=True), min_size=50))
+@given(st.lists(NUMBER_TEXT, min_size=50))
 def test_parse_truncated_is_exact(spark, texts):
     wholes = [int(Decimal(number)) for number in texts]
     expected = [whole if -(2**63) <= whole < 2**63 else None for whole in wholes]
-    assert evaluate(spark, lambda value: numbers.parse_truncated(value, "bigint"), texts) == expected
+    parsed = evaluate(spark, lambda value: numbers.parse_truncated(value, "bigint"), texts)
+    assert parsed == expected
 
 
 def test_whole_number_in_both_modes(spark):
@@ -81,8 +84,8 @@ def test_entity_text_keeps_ascii_punctuation(spark):
 
 
 def test_only_a_to_z_is_folded(spark):
-    assert_maps(spark, text.fold_ascii, {"VOTE": "vote", "ÉTÉ K": "ÉtÉ K"})
-    assert_maps(spark, lambda value: text.words(value, 4), {"The ÉLAN of X-rays": ["Élan", "rays"]})
+    assert_maps(spark, text.fold_ascii, {"VOTE": "vote", "ÉTÉ \u212a": "ÉtÉ \u212a"})
+    assert_maps(spark, lambda value: text.words(value, 4), {"ÉLAN of X-rays": ["Élan", "rays"]})
 
 
 def test_surrogate_keys_keep_values_apart(spark):

@@ -1,6 +1,5 @@
 """Learned jobs: accuracy on held-out rows, and the rules that their output must keep."""
 
-import datetime
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -15,7 +14,7 @@ from trendloom.learning import queries, recommender
 from trendloom.learning.forecast import forecast_weeks
 from trendloom.learning.shapes import cluster_shapes
 from trendloom.learning.topics import monthly_topics
-from trendloom.plain_sql import expand, statement
+from trendloom.plain_sql import statement
 from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.mentions import dated_mentions
 from trendloom.sources.tables import read_table
@@ -57,7 +56,8 @@ def test_tagger_gives_true_offsets_without_overlaps(spark, odd_tables):
 
 
 def test_a_pretrained_tagger_finds_the_listed_names_in_other_text(spark, tables):
-    found = Counter(row[:3] for row in rows_of(queries.extract_entities_pretrained_model(spark, tables)))
+    mentions = queries.extract_entities_pretrained_model(spark, tables)
+    found = Counter(row[:3] for row in rows_of(mentions))
     listed = Counter(row[:3] for row in rows_of(run_sql(statement("entity_mentions"), tables)))
     assert (found & listed).total() > 0.8 * listed.total()
 
@@ -73,18 +73,14 @@ def test_prefilter_keeps_titles_with_names_and_skips_the_others(spark, tables):
 
 def test_discussed_posts_outscore_the_others(spark, tables):
     scored = queries.predict_discussed_posts(spark, tables).toPandas()
-    discussed, quiet = (scored["score"][scored["discussed"] == flag].to_numpy() for flag in (True, False))
+    quiet, discussed = (scores.to_numpy() for _, scores in scored.groupby("discussed")["score"])
     assert (np.sign(discussed[:, None] - quiet).mean() + 1) / 2 >= 0.6
     assert (scored.groupby("title")["score"].nunique() == 1).all()
 
 
 def test_every_later_odd_row_is_scored(spark, odd_tables):
-    sql = """
-        SELECT row_label, title, created_utc, num_comments > 10 AS discussed FROM social_posts
-        WHERE created_utc >= 1475280000 AND title IS NOT NULL AND discussed IS NOT NULL
-    """
     posts = queries.predict_discussed_posts(spark, odd_tables).where("score BETWEEN 0 AND 1")
-    assert_same_rows(posts.drop("score"), run_sql(sql, odd_tables))
+    assert_same_rows(posts.drop("score"), run_sql(statement("later_post_outcomes"), odd_tables))
     titles = queries.learned_title_prefilter(spark, odd_tables).dropna()
     assert titles.count() == len(earlier_and_later(odd_tables)[1])
 
@@ -96,17 +92,12 @@ def test_forecast_beats_its_baseline(spark, tables):
 
 
 def test_forecast_reports_true_counts_and_never_sees_them(spark, odd_tables):
-    sql = """
-        SELECT text, label, week, count(*) FILTER (date - week BETWEEN 0 AND 6) AS actual,
-               count(*) FILTER (DATE '2016-12-05' - date BETWEEN 1 AND 56) / 8 AS baseline
-        FROM (SELECT *, DATE '2016-12-05' + unnest([0, 7, 14, 21]) AS week FROM {{tagged_mentions}})
-        GROUP BY text, label, week
-        HAVING count(*) FILTER (date < DATE '2016-12-05') >= 10
-    """
     weeks = queries.forecast_entity_mentions(spark, odd_tables)
-    assert_same_rows(weeks.drop("forecast"), run_sql(expand(sql), odd_tables))
+    counts = run_sql(statement("weekly_actuals_and_baselines"), odd_tables)
+    assert_same_rows(weeks.drop("forecast"), counts)
     mentions = dated_mentions(read_table(spark, odd_tables, "tagged_titles"))
-    blind = forecast_weeks(mentions.where(F.col("date") < queries.FORECAST_FROM), queries.FORECAST_FROM)
+    past = mentions.where(F.col("date") < queries.FORECAST_FROM)
+    blind = forecast_weeks(past, queries.FORECAST_FROM)
     assert rows_of(blind.drop("actual")) == rows_of(weeks.drop("actual"))
 
 
@@ -149,12 +140,9 @@ def test_topics_recover_planted_themes(spark):
 
 
 def test_every_dated_title_has_one_topic(spark, odd_tables):
-    sql = """
-        SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS titles, 1e0 AS share
-        FROM {{titles_by_source}} WHERE date IS NOT NULL GROUP BY 1
-    """
     totals = queries.title_topics(spark, odd_tables).groupBy("month").sum("titles", "share")
-    assert_same_rows(totals.toDF("month", "titles", "share"), run_sql(expand(sql), odd_tables))
+    expected = run_sql(statement("monthly_title_totals"), odd_tables)
+    assert_same_rows(totals.toDF("month", "titles", "share"), expected)
 
 
 def check_recommendations(found: list[tuple], heard: dict[int, set]) -> None:
@@ -168,9 +156,8 @@ def check_recommendations(found: list[tuple], heard: dict[int, set]) -> None:
 
 
 def test_recommendations_beat_popularity(spark, tables):
-    sql = "SELECT DISTINCT ts < 1454284800000, userid, artist FROM {{plays}} WHERE artist NOTNULL"
     heard, later = defaultdict(set), defaultdict(set)
-    for is_earlier, userid, artist in rows_of(run_sql(expand(sql), tables)):
+    for is_earlier, userid, artist in rows_of(run_sql(statement("artists_heard"), tables)):
         (heard if is_earlier else later)[userid].add(artist)
     found = rows_of(queries.recommend_artists(spark, tables))
     check_recommendations(found, heard)

@@ -25,7 +25,8 @@ def test_influence_rank(spark, odd_tables, monkeypatch, max_broadcast_nodes):
         }
     ranked = rows_of(queries.entity_influence_rank(spark, odd_tables))
     assert len(ranked) == len(links)
-    assert {row[:2]: row[2:4] for row in ranked} == {e: (len(o), o.total()) for e, o in links.items()}
+    degrees = {entity: (len(others), others.total()) for entity, others in links.items()}
+    assert {row[:2]: row[2:4] for row in ranked} == degrees
     assert {row[:2]: row[4] for row in ranked} == pytest.approx(scores, rel=1e-9)
 
 
@@ -45,7 +46,8 @@ def test_hops(spark, odd_tables):
 
 
 def test_story_threads(spark, odd_tables):
-    rows = [row for row in tagged_rows(odd_tables) if row["published"] and len(set(row["names"])) > 1]
+    dated = [row for row in tagged_rows(odd_tables) if row["published"]]
+    rows = [row for row in dated if len(set(row["names"])) > 1]
     roots = component_roots(
         (one["tag_id"], other["tag_id"])
         for one, other in combinations(rows, 2)

@@ -28,10 +28,17 @@ def gazetteer(spark, *phrases: str):
 
 @pytest.fixture
 def root(spark, tmp_path):
-    news = [("2016", "1.0", "1", " Vel and Vel"), ("2016", "2", "30", "Vel"), ("2015", "1", "1", "Old")]
-    posts = [("0", 11, "Vel", NEW_YEAR), ("1", 10, "Quiet", NEW_YEAR), ("2", 5, "Older", NEW_YEAR - 1)]
-    sources = frame(spark, news, "news_articles"), frame(spark, posts, "social_posts")
-    stages.deliver_sources(sources[0].select("title", "day", "year", "month"), sources[1], str(tmp_path))
+    news = frame(
+        spark,
+        [(" Vel, Vel", "1", "1.0", "2016"), ("Vel", "30", "2", "2016"), ("Old", "1", "1", "2015")],
+        "title string, day string, month string, year string",
+    )
+    posts = frame(
+        spark,
+        [("0", 11, "Vel", NEW_YEAR), ("1", 10, "Quiet", NEW_YEAR), ("2", 5, "Older", NEW_YEAR - 1)],
+        "social_posts",
+    )
+    stages.deliver_sources(news, posts, str(tmp_path))
     return str(tmp_path)
 
 
@@ -71,7 +78,8 @@ def test_skipped_titles_never_reach_the_recogniser(spark, limits):
         return lambda title: [({"a": "A", "b": "B"}[title], "ORG")]
 
     rows = [(2016, 1, 3, "skipped"), (2016, 1, 2, " b"), (2016, 1, 1, "a")]
-    mentions = find_mentions(frame(spark, rows, TITLES).repartition(3), model_recogniser(load), **limits)
+    titles = frame(spark, rows, TITLES).repartition(3)
+    mentions = find_mentions(titles, model_recogniser(load), **limits)
     assert rows_of(mentions.select("text")) == [("A",), ("B",)]
 
 
@@ -104,7 +112,11 @@ def test_retagging_handles_added_and_removed_phrases_and_spares_other_days(spark
 
 
 def test_computed_ids_equal_looked_up_ids_without_a_shuffle(spark):
-    rows = [("a/é/b", FIRST, "Zürich", "GPE"), ("ab", FIRST, "Zrich", "GPE"), (None, None, "", "ORG")]
+    rows = [
+        ("a/é/b", FIRST, "Zürich", "GPE"),
+        ("ab", FIRST, "Zrich", "GPE"),
+        (None, None, "", "ORG"),
+    ]
     mentions = frame(spark, rows * 2, MENTIONS)
     tables = star.build_star(mentions)
     keys = star.natural_keys(mentions.repartition(5))

@@ -67,7 +67,8 @@ def test_median_from_a_histogram(spark, rows):
     rows = rows + rows[:7]
     histogram = value_histogram(frame(spark, rows, TIMED), ["key"], "time")
     medians = dict(histogram.groupBy("key").agg(histogram_median("time")).collect())
-    assert medians == {key: statistics.median(t for k, t, _ in rows if k == key) for key, _, _ in rows}
+    by_key = groupby(sorted(rows), key=lambda row: row[0])
+    assert medians == {key: statistics.median(row[1] for row in of_key) for key, of_key in by_key}
 
 
 @given(TIMED_ROWS, st.sampled_from([7, 1, 30]))
@@ -90,7 +91,8 @@ def test_as_of_join(spark, probes, events):
         expected.append((key, time, *max(near, default=(None, None))))
     left, right = frame(spark, probes, TIMED).drop("value"), frame(spark, events, TIMED)
     joined = sequences.as_of_join(left, right, ["key"], "time", "value", tolerance=4)
-    assert Counter(rows_of(joined.select("key", "time", "event_time", "value"))) == Counter(expected)
+    found = rows_of(joined.select("key", "time", "event_time", "value"))
+    assert Counter(found) == Counter(expected)
 
 
 @given(TIMED_ROWS, TIMED_ROWS)

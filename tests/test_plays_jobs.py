@@ -62,7 +62,10 @@ def test_staging_refuses_other_file_types_and_short_mappings(spark, tmp_path):
 
 
 def test_the_gate_names_each_failed_table_and_passes_empty_ones(spark):
-    checks = {"log": (log(spark, play(1, None), {}), ["userid", "ts"]), "empty": (log(spark), ["ts"])}
+    checks = {
+        "log": (log(spark, play(1, None), {}), ["userid", "ts"]),
+        "empty": (log(spark), ["ts"]),
+    }
     with pytest.raises(QualityError, match="in log.ts: 1, log.userid: 2$"):
         require_no_null_keys(checks)
     require_no_null_keys({"empty": checks["empty"]})
@@ -89,7 +92,8 @@ def test_deliveries_repair_only_unmatched_plays_and_only_once(spark, tmp_path):
     fact = RepairableSongplays(spark, str(tmp_path))
     with pytest.raises(ValueError, match="Load the fact first"):
         fact.rematch(1, catalog(spark))
-    fact.load(log(spark, *[play(T0, song=song) for song in "abcd"]), catalog(spark, record(title="a")))
+    events = log(spark, *[play(T0, song=song) for song in "abcd"])
+    fact.load(events, catalog(spark, record(title="a")))
     for delivery_no, titles in [(1, "ab"), (1, "ab"), (2, "bc")]:
         records = [record(title=title, song_id=f"late {delivery_no}") for title in titles]
         fact.rematch(delivery_no, catalog(spark, *records))

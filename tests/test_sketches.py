@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql
-from trendloom.plain_sql import expand
+from trendloom.plain_sql import statement
 from trendloom.sketches import queries
 from trendloom.sketches.distinct import daily_summaries, estimate_periods
 from trendloom.sketches.frequencies import heavy_entities
@@ -26,14 +26,8 @@ def many_mentions(spark, text):
 
 
 def test_distinct_entities_and_titles(spark, odd_tables):
-    sql = """
-        SELECT period, count(*), count(DISTINCT (text, label)), count(DISTINCT title)
-        FROM (SELECT *, unnest([CAST(date AS VARCHAR), strftime(date, '%Y-%m'), '(all)']) AS period
-              FROM {{tagged_mentions}} WHERE date IS NOT NULL)
-        GROUP BY period
-    """
     estimated = rows_of(queries.approx_distinct_entities(spark, odd_tables))
-    assert_close(estimated, rows_of(run_sql(expand(sql), odd_tables)))
+    assert_close(estimated, rows_of(run_sql(statement("exact_distinct_entities"), odd_tables)))
 
 
 def test_entities_seen_on_several_days_count_once(spark):
@@ -43,24 +37,12 @@ def test_entities_seen_on_several_days_count_once(spark):
 
 
 def test_active_listeners(spark, odd_tables):
-    sql = """
-        WITH played AS (SELECT CAST(start_time AS DATE) AS played_on, userid FROM {{plays}}),
-        dates AS (SELECT played_on AS date, count(*) AS plays FROM played GROUP BY 1)
-        SELECT date, plays, count(DISTINCT userid) FILTER (played_on = date),
-               count(DISTINCT userid) FILTER (date - played_on < 7), count(DISTINCT userid)
-        FROM dates JOIN played ON date - played_on BETWEEN 0 AND 27
-        GROUP BY date, plays
-    """
     estimated = rows_of(queries.approx_active_listeners(spark, odd_tables))
-    assert_close(estimated, rows_of(run_sql(expand(sql), odd_tables)))
+    assert_close(estimated, rows_of(run_sql(statement("exact_active_listeners"), odd_tables)))
 
 
 def test_heavy_entities_are_exact_in_small_months(spark, odd_tables):
-    sql = """
-        SELECT month, text, label, mentions, sum(mentions) OVER (PARTITION BY month)
-        FROM {{monthly_mentions}}
-    """
-    exact = rows_of(run_sql(expand(sql), odd_tables))
+    exact = rows_of(run_sql(statement("exact_monthly_counts"), odd_tables))
     found = set(rows_of(queries.approx_heavy_entities(spark, odd_tables)))
     assert {row for row in exact if 100 * row[3] >= row[4]} <= found
     assert found <= {row for row in exact if 200 * row[3] >= row[4]}
@@ -75,11 +57,7 @@ def test_heavy_entities_among_more_names_than_counters(spark):
 
 
 def test_comment_quantiles(spark, odd_tables):
-    sql = """
-        SELECT CAST(date_trunc('month', created) AS DATE), list(num_comments)
-        FROM {{dated_posts}} WHERE created IS NOT NULL AND num_comments >= 0 GROUP BY 1
-    """
-    by_month = dict(rows_of(run_sql(expand(sql), odd_tables)))
+    by_month = dict(rows_of(run_sql(statement("comment_counts_by_month"), odd_tables)))
     found = rows_of(queries.approx_comment_quantiles(spark, odd_tables))
     assert sorted(row[0] for row in found) == sorted(by_month)
     for month, posts, discussed, *estimates in found:

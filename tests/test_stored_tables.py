@@ -61,7 +61,8 @@ def test_loads_go_by_position_and_replace_or_append(spark):
     warehouse.load("people", people(spark, (1, "a"), (2, None)), "append")
     assert warehouse.read("people").dtypes == [("id", "int"), ("name", "string")]
     assert rows_of(warehouse.read("people")) == [(1, "a"), (1, "a"), (2, None)]
-    warehouse.load("people", people(spark, (3, "z"), (5, "b"), (4, "b")), limit=1, order_by=["name"])
+    tied = people(spark, (3, "z"), (5, "b"), (4, "b"))
+    warehouse.load("people", tied, limit=1, order_by=["name"])
     assert rows_of(warehouse.read("people")) == [(4, "b")]
 
 

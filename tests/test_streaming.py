@@ -29,7 +29,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job_class, table, sql", JOBS, ids=[job[2] for job in JOBS])
-def test_scattered_rows_and_a_crash_change_nothing(spark, odd_tables, tmp_path, job_class, table, sql):
+def test_scattered_rows_and_a_crash_change_nothing(
+    spark, odd_tables, tmp_path, job_class, table, sql
+):
     folder, rows = str(tmp_path / "feed"), read_table(spark, odd_tables, table)
 
     def new_job():
@@ -40,8 +42,10 @@ def test_scattered_rows_and_a_crash_change_nothing(spark, odd_tables, tmp_path,
         return job_class(spark, str(tmp_path))
 
     def start(job):
-        tests = ["source = 'news'", "source = 'social'"] if job_class is HeadlineEchoes else ["true"]
-        return job.start(*[read_feed(spark, folder, table).where(test) for test in tests])
+        if job_class is HeadlineEchoes:
+            sides = [F.col("source") == source for source in ("news", "social")]
+            return job.start(*[read_feed(spark, folder, table).where(side) for side in sides])
+        return job.start(read_feed(spark, folder, table))
 
     if job_class is EntityAlerts:
         deliveries = split_by_arrival(rows, epoch_micros(F.col("received")), 3)

@@ -16,7 +16,7 @@ from trendloom.sources.archive import restore_files
 from trendloom.sources.json_records import pick_values
 from trendloom.sources.lines import CsvDialect, read_lines
 
-TRICKY_TEXT = st.none() | st.text(alphabet='`",\\N#\n\r\t é\0﻿\U0001f600', max_size=6)
+TRICKY_TEXT = st.none() | st.text(alphabet='`",\\N#\n\r\t é\0\ufeff\U0001f600', max_size=6)
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -24,12 +24,19 @@ TRICKY_TEXT = st.none() | st.text(alphabet='`",\\N#\n\r\t é\0﻿\U0001f600', ma
 @example([("a", "b"), ("a", "b"), *zip(AWKWARD_TITLES, AWKWARD_TITLES)])
 def test_csv_carries_any_text(spark, tmp_path, single_file, pairs):
     rows = frame(spark, pairs, "a string, b string")
-    csv_files.write_csv(rows.repartition(3), str(tmp_path / "out"), "`", single_file=single_file)
+    csv_files.write_csv(rows.repartition(3), str(tmp_path / "out"), "`", True, single_file)
     read = csv_files.read_by_position(spark, str(tmp_path / "out"), rows.schema, "`")
     assert rows_of(read) == rows_of(rows)
     assert len(list(tmp_path.glob("out/*.csv"))) == (1 if single_file else 3)
 
 
+def test_an_export_never_replaces_files_that_are_not_an_export(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_files.write_csv(spark.range(1), str(tmp_path), overwrite=True)
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "first.csv").write_text('year,title\n2016,"two\nlines"\n')
     (tmp_path / "second +1.csv").write_bytes(b"title,extra,year\r\nswapped,x,2015\r\n")
@@ -50,7 +57,10 @@ def test_headers_are_skipped_once_per_file_however_it_is_split(spark, tmp_path):
     (tmp_path / "deep" / "long.txt").write_text("".join(f"{number}\n" for number in range(900)))
     (tmp_path / "short.txt").write_text("header\n")
     (tmp_path / "tiny.txt").write_text("h\n\nh\n")
-    small_blocks = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with scoped_settings(spark, small_blocks):
         lines = [row.line for row in read_lines(spark, str(tmp_path), header_lines=2).collect()]
     assert sorted(lines) == sorted(["h", *map(str, range(2, 900))])
@@ -58,7 +68,8 @@ def test_headers_are_skipped_once_per_file_however_it_is_split(spark, tmp_path):
 
 def test_a_long_archived_file_is_restored_in_pieces_with_headers(spark, tmp_path):
     lines = archived("songs/a.csv", "first", "second", *map(str, range(20))) + archived("x/b", "no")
-    restore_files(frame(spark, lines, "csv_lines"), "songs/", str(tmp_path / "out"), 2, lines_per_file=8)
+    archive = frame(spark, lines, "csv_lines")
+    restore_files(archive, "songs/", str(tmp_path / "out"), 2, lines_per_file=8)
     pieces = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("part-*"))]
     assert [piece[:2] for piece in pieces] == [["first", "second"]] * 3
     assert [line for piece in pieces for line in piece[2:]] == list(map(str, range(20)))
@@ -91,9 +102,13 @@ def test_a_line_is_a_record_exactly_if_it_is_one_json_object(spark):
             return False
 
     good = '{"a":"x\\n","b":{"c":[1.5,{"d":"y"}]},"e":[true,"z"],"f":-10}'
-    cuts = range(len(good) + 1)
-    lines = {good[:cut] + junk + good[cut + gone :] for cut in cuts for junk in ['', *'{}[]",:\\0\t'] for gone in (0, 1, 99)}
-    picked = pick_values(frame(spark, [(line,) for line in lines], "line string"), {"a": "$.a", "c": "$.b.c[0]"})
+    damaged = {
+        (good[:cut] + junk + good[cut + gone :],)
+        for cut in range(len(good) + 1)
+        for junk in ["", *'{}[]",:\\0\t']
+        for gone in (0, 1, len(good))
+    }
+    picked = pick_values(frame(spark, damaged, "line string"), {"a": "$.a", "c": "$.b.c[0]"})
     assert [row.line for row in picked.collect() if row.is_record != is_object(row.line)] == []
 
 

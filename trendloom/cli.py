@@ -37,7 +37,7 @@ def _recogniser(spark: SparkSession, args: argparse.Namespace) -> Recogniser:
 
 def _scheduled_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     tables = (STAGING_EVENTS, STAGING_SONGS, BATCHED_SONGPLAYS)
-    return Warehouse(spark, args.schema, f"{args.root}/warehouse", tables)
+    return Warehouse(spark, args.schema, f"{args.root}/scheduled", tables)
 
 
 def news(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -118,7 +118,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         classes = pa.array([one for text in by_text for one in text], pa.string())
         for feature in _features(batch["tokens"]):
             seen = pa.table({"token_class": classes, "feature": feature})
-            counts = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])
+            groups = seen.group_by(seen.column_names, use_threads=False)
+            counts = groups.aggregate([([], "count_all")])
             yield from counts.rename_columns({"count_all": "n"}).to_batches()
 
 

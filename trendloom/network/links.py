@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendloom.operators.joins import lookup_join
 from trendloom.operators.pairs import STRIP_LENGTH, explode_pairs, spread_lists
-from trendloom.recognition.mentions import names_in
+from trendloom.recognition.mentions import ENTITY, names_in
 
 
 def entity_sets(tagged: DataFrame) -> DataFrame:
@@ -53,5 +53,5 @@ def cooccurrence(tagged: DataFrame, min_together: int = 2) -> DataFrame:
     for side in "ab":
         pairs = lookup_join(pairs, counts.toDF(side, f"titles_{side}"), [side])
     lift = F.col("together") / F.col("titles_a") * named_titles / F.col("titles_b")
-    names = [F.col(side)[part].alias(f"{part}_{side}") for side in "ab" for part in ("text", "label")]
+    names = [F.col(side)[part].alias(f"{part}_{side}") for side in "ab" for part in ENTITY]
     return pairs.select(*names, "together", "titles_a", "titles_b", lift.alias("lift"))

@@ -5,8 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.functions.times import epoch_micros, from_epoch_micros, in_micros
 from trendloom.functions.numbers import floor_to
+from trendloom.functions.times import epoch_micros, from_epoch_micros, in_micros
 from trendloom.network.links import entity_sets, shorten_long_lists
 from trendloom.operators.components import connected_components
 from trendloom.operators.joins import lookup_join, salted_join
@@ -61,8 +61,10 @@ def _episode_links(episodes: DataFrame, gap: int) -> DataFrame:
     chain = Window.partitionBy("a", "b", "chain")
     anchors = (
         chain_spans(spans, ["a", "b"], gap)
-        .withColumns({"least": F.min("least").over(chain), "episodes": F.sum("episodes").over(chain)})
+        .withColumn("least", F.min("least").over(chain))
+        .withColumn("episodes", F.sum("episodes").over(chain))
         .where(F.col("episodes") > 1)
         .select("a", "b", "bucket", "least")
     )
-    return lookup_join(pairs, anchors, ["a", "b", "bucket"]).select("episode", "least").toDF("a", "b")
+    anchored = lookup_join(pairs, anchors, ["a", "b", "bucket"])
+    return anchored.select("episode", "least").toDF("a", "b")

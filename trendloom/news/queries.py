@@ -224,5 +224,5 @@ def scan_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all posts in the warehouse's CSV dialect and read them back unchanged."""
     posts, folder = read_table(spark, data_dir, "social_posts"), work_folder(spark, "export")
-    csv_files.write_csv(posts, folder, stages.EXPORT_QUOTE)
+    stages.export_table(posts, folder)
     return csv_files.read_by_position(spark, folder, posts.schema, stages.EXPORT_QUOTE)

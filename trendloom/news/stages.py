@@ -53,9 +53,7 @@ def deliver_sources(news: DataFrame, posts: DataFrame, root: str) -> None:
     """Land two tables as the CSV files that :func:`merge_stage` reads."""
     deliveries = {f"{root}/landing/news": news, f"{root}/landing/posts": posts}
     map_concurrently(
-        news.sparkSession,
-        lambda folder: csv_files.write_csv(deliveries[folder], folder, mode="errorifexists"),
-        deliveries,
+        news.sparkSession, lambda path: csv_files.write_csv(deliveries[path], path), deliveries
     )
 
 
@@ -90,13 +88,17 @@ def recognise_stage(
     mentions_dataset(spark, root).write(mentions, overwrite=True, regroup=cap is not None)
 
 
+def export_table(rows: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Write a table in the warehouse's CSV dialect, replacing an earlier export."""
+    csv_files.write_csv(rows, folder, EXPORT_QUOTE, overwrite=True, single_file=single_file)
+
+
 def export_stage(mentions: DataFrame, root: str, single_file: bool = False) -> None:
     """Lay ``mentions`` out as a star and export its four tables, replacing earlier exports."""
     star = build_star(mentions)
 
     def export(name: str) -> None:
-        folder = f"{root}/exports/{name}"
-        csv_files.write_csv(star[name], folder, EXPORT_QUOTE, single_file=single_file)
+        export_table(star[name], f"{root}/exports/{name}", single_file)
 
     map_concurrently(mentions.sparkSession, export, star)
 

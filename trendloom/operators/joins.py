@@ -60,7 +60,7 @@ def salted_join(
 ) -> DataFrame:
     """:func:`lookup_join` for raw facts, which first finds their hot keys and salts them.
 
-    Adaptive execution judges partitions by their compressed size, and so underrates a key whose
+    Adaptive execution weighs partitions by their compressed size, and so underrates a key whose
     rows are mostly copies of each other. Facts that were aggregated first have no such copies.
     """
     return lookup_join(facts, lookup, on, how, hot_keys(facts, lookup, on))

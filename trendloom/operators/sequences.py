@@ -7,7 +7,7 @@ is ever seen next to those of the key's other buckets.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import floor_to
@@ -102,12 +102,7 @@ def as_of_join(
     none. Both sides are reduced to distinct instants first, and no probe meets more than one event.
     """
     moment = F.col(time)
-    instants = (
-        events.select(*keys, time, event_id, F.lit(False).alias("is_probed"))
-        .unionByName(probes.select(*keys, time, F.lit(True).alias("is_probed")), True)
-        .groupBy(*keys, time)
-        .agg(F.max(event_id).alias(event_id), F.bool_or("is_probed").alias("is_probed"))
-    )
+    instants = _distinct_instants(probes, events, [*keys, time], F.max(event_id).alias(event_id))
     # Buckets are one tolerance wide, so an event can serve only its own bucket and the next.
     is_event, own = F.col(event_id).isNotNull(), floor_to(moment, tolerance)
     reach = F.when(is_event, F.array(own, own + tolerance)).otherwise(F.array(own))
@@ -136,12 +131,8 @@ def count_following(
     Running totals give the answer, so probes and events are never paired.
     """
     moment, count = F.col(time), F.col("count")
-    instants = (
-        events.select(*keys, time, F.lit(False).alias("is_probe"))
-        .unionByName(probes.select(*keys, time, F.lit(True).alias("is_probe")))
-        .groupBy(*keys, time)
-        .agg(F.count_if(~F.col("is_probe")).alias("count"), F.bool_or("is_probe").alias("is_probed"))
-    )
+    events_then = F.count_if(~F.col("is_probe")).alias("count")
+    instants = _distinct_instants(probes, events, [*keys, time], events_then)
 
     # Buckets are one horizon wide. A probe's range is the rest of its own bucket, and the next
     # bucket up to the range's end, where the probe is entered a second time as an end mark.
@@ -181,5 +172,15 @@ def count_following(
     return salted_join(probes, answers, [*keys, time])
 
 
-def _rows_before(window):
+def _distinct_instants(
+    probes: DataFrame, events: DataFrame, instant: list[str], measure: Column
+) -> DataFrame:
+    """One row per key and time of either side, with ``is_probed`` and a measure of its events."""
+    both = events.withColumn("is_probe", F.lit(False)).unionByName(
+        probes.select(*instant, F.lit(True).alias("is_probe")), allowMissingColumns=True
+    )
+    return both.groupBy(*instant).agg(measure, F.bool_or("is_probe").alias("is_probed"))
+
+
+def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -46,7 +46,8 @@ def start_time() -> Column:
 
 def plays(events: DataFrame) -> DataFrame:
     """The song starts that have a user and a time, with their ``start_time``. Repeats stay."""
-    return events.where(is_song_start() & has_user_and_time()).withColumn("start_time", start_time())
+    starts = events.where(is_song_start() & has_user_and_time())
+    return starts.withColumn("start_time", start_time())
 
 
 def song_ids(catalog: DataFrame, mode: str = "truncate") -> DataFrame:
@@ -89,11 +90,11 @@ def session_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     An event needs only one of the two; without both, its ``playid`` is null.
     """
     placeable = F.col("ts").isNotNull() | F.col("sessionid").isNotNull()
-    session_and_time = F.concat(*[F.col(name).cast("string") for name in ("sessionid", "start_time")])
+    session_and_time = [F.col(name).cast("string") for name in ("sessionid", "start_time")]
     return (
         match_songs(events.where(is_song_start() & placeable), catalog)
         .withColumn("start_time", start_time())
-        .withColumn("playid", F.md5(session_and_time))
+        .withColumn("playid", F.md5(F.concat(*session_and_time)))
         .withColumnRenamed("useragent", "user_agent")
         .select(*SONGPLAYS.columns)
     )

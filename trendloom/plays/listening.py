@@ -86,15 +86,15 @@ def match_outcomes(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "duration_differs": records.select("artist", "song"),
         "unknown_song": records.select("artist"),
     }
-    judged = _in_each_mode(requests)
+    looked_up = _in_each_mode(requests)
     is_incomplete = F.col("artist").isNull() | F.col("song").isNull() | F.col("length").isNull()
     outcome = F.when(is_incomplete, "incomplete")
     for name, keys in known.items():
         flagged = keys.distinct().withColumn(name, F.lit(True))
-        judged = lookup_join(judged, flagged, keys.columns, "left")
+        looked_up = lookup_join(looked_up, flagged, keys.columns, "left")
         outcome = outcome.when(F.col(name), name)
     outcome = outcome.otherwise("unknown_artist").alias("outcome")
-    return judged.groupBy("mode", outcome).agg(F.sum("plays").alias("plays"))
+    return looked_up.groupBy("mode", outcome).agg(F.sum("plays").alias("plays"))
 
 
 def _in_each_mode(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH requests AS (
     SELECT artist, song, length, unnest(['truncate', 'round']) AS mode,
            unnest([whole_length, CASE WHEN whole_length IS NOT NULL THEN round(length) END]) AS whole
     FROM {{plays}}
@@ -15,6 +15,6 @@ WITH judged AS (
                     THEN 'duration_differs'
                 WHEN EXISTS (SELECT 1 FROM records WHERE artist_name = artist) THEN 'unknown_song'
                 ELSE 'unknown_artist' END AS outcome
-    FROM judged
+    FROM requests
 )
 SELECT mode, outcome, count(*) AS plays FROM outcomes GROUP BY ALL

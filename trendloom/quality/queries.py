@@ -49,4 +49,5 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of each archived news and posts file."""
     lines = read_table(spark, data_dir, "csv_lines")
-    return infer_column_types(lines.where("startswith(path, 'news/') OR startswith(path, 'posts/')"))
+    comma_separated = lines["path"].startswith("news/") | lines["path"].startswith("posts/")
+    return infer_column_types(lines.where(comma_separated))

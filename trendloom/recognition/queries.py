@@ -42,6 +42,6 @@ def extract_entities_custom_model(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def recogniser_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge, label by label, whether the cheap gazetteer could replace the costly model."""
+    """Show, label by label, whether the cheap gazetteer could replace the costly model."""
     tagged = read_table(spark, data_dir, "tagged_titles")
     return agreement_by_label(tagged, listed_names(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendloom.session import unique_name
+from trendloom.sources import files
 
 # A file whose records span lines cannot be split, so each is kept small enough for one task.
 ROWS_PER_FILE = 1_000_000
@@ -46,11 +47,17 @@ def write_csv(
     rows: DataFrame,
     folder: str,
     quote: str = '"',
-    mode: str = "overwrite",
+    overwrite: bool = False,
     single_file: bool = False,
 ) -> None:
-    """Write ``rows`` as CSV in parallel or, for a small extract, as a ``single_file``."""
-    writer = (rows.repartition(1) if single_file else rows).write.mode(mode)
+    """Write ``rows`` as CSV in parallel or, for a small extract, as a ``single_file``.
+
+    An existing folder is an error, unless it holds an earlier export and ``overwrite`` is set.
+    """
+    writer = (rows.repartition(1) if single_file else rows).write
+    if overwrite:
+        files.require_replaceable(rows.sparkSession, folder)
+        writer = writer.mode("overwrite")
     writer.options(
         **_dialect(quote, "\n"),
         nullValue="",

@@ -1,7 +1,12 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+# What a Spark write leaves in its folder: part files, partitions, and hidden markers.
+WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|[_.]")
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,6 +30,13 @@ def require_complete(spark: SparkSession, folder: str) -> None:
         raise FileNotFoundError(f"{folder} is missing or incomplete; run the stage that writes it")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite a folder that holds anything but the output of an earlier write."""
+    for name in list_names(spark, folder):
+        if not WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{folder} holds {name}, which is not an earlier output")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, folder)

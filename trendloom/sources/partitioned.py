@@ -71,6 +71,8 @@ class PartitionedDataset:
 
     def write(self, rows: DataFrame, overwrite: bool = False, regroup: bool = True) -> None:
         """Create the dataset. An existing one is an error, unless told to ``overwrite`` it."""
+        if overwrite:
+            files.require_replaceable(self.spark, self.path)
         mode = "overwrite" if overwrite else "errorifexists"
         write_partitioned(rows, self.path, self.partition_by, mode, regroup=regroup)
 
@@ -88,5 +90,5 @@ class PartitionedDataset:
                 rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
 
     def _folder(self, partition: tuple[int, ...]) -> str:
-        levels = [f"{name}={value:d}" for name, value in zip(self.partition_by, partition, strict=True)]
-        return "/".join([self.path, *levels])
+        levels = zip(self.partition_by, partition, strict=True)
+        return "/".join([self.path, *[f"{name}={value:d}" for name, value in levels]])

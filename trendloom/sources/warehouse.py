@@ -147,7 +147,7 @@ class Warehouse:
         """
         table, overwrite = self.table(name), _replaces(mode)
         refused = F.col("reason").isNotNull()
-        judged = (
+        checked = (
             records.withColumn("reason", F.coalesce("reason", table.broken_rule()))
             .withColumns({origin: F.when(refused, F.col(origin)) for origin in ("file", "line")})
             .select(*table.columns, "file", "line", "reason")
@@ -155,13 +155,13 @@ class Warehouse:
         )
         try:
             # Rejects go first: that parses all input before the table's old rows are touched.
-            rejects = judged.where(refused).select("file", "line", "reason")
+            rejects = checked.where(refused).select("file", "line", "reason")
             rejects.write.insertInto(self._create_rejects(name), overwrite)
-            accepted = judged.where(~refused).select(*table.columns)
+            accepted = checked.where(~refused).select(*table.columns)
             accepted.write.insertInto(self.create(name), overwrite)
             return rejects.count()
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     def append_once(self, name: str, batch: int, rows: DataFrame) -> None:
         """Add ``rows`` to a batched table, unless this batch number was loaded before.

@@ -94,7 +94,7 @@ class TrendingWindows(StreamJob):
         self.counts.write(batch, updated)
 
     def read(self, size: int = 5) -> DataFrame:
-        """Each window's leading entities. A filter on ``window_start`` reaches the stored counts."""
+        """The ``size`` most mentioned entities of each window."""
         counts = self.counts.read().groupBy(*self.KEY).agg(F.max("mentions").alias("mentions"))
         top = top_per_group(counts, ["window_start"], [F.desc("mentions"), *ENTITY], size)
         return top.select("window_start", "rank", "window_end", *ENTITY, "mentions")

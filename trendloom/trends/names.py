@@ -10,6 +10,9 @@ from trendloom.operators.joins import lookup_join
 from trendloom.operators.lineage import materialise
 from trendloom.operators.ranking import most_frequent
 from trendloom.recognition.mentions import ENTITY, count_mentions
+from trendloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The position in an edit key that stands for "a character was dropped somewhere".
 ANYWHERE = 0
@@ -32,17 +35,16 @@ def label_conflicts(mentions: DataFrame) -> DataFrame:
 
 def alias_key(text: Column) -> Column:
     """A name without differences of composition, case and spacing, ``the`` and ``'s``."""
-
-    @F.arrow_udf("string")
-    def compose_and_lower(names: pa.Array) -> pa.Array:
-        lowered = [name and unicodedata.normalize("NFC", name).lower() for name in names.to_pylist()]
-        return pa.array(lowered, pa.string())
-
     # Spark has no Unicode normalisation, which only names beyond ASCII need.
     beyond_ascii = F.when(F.length(text) != F.octet_length(text), text)
-    lowered = F.coalesce(compose_and_lower(beyond_ascii), F.lower(text))
-    spaced = F.trim(F.regexp_replace(lowered, r"[ \t\n\r ]+", " "))
-    return F.regexp_replace(spaced, r"\Athe |['’]s\z", "")
+    lowered = F.coalesce(F.arrow_udf(_compose_and_lower, "string")(beyond_ascii), F.lower(text))
+    spaced = F.trim(F.regexp_replace(lowered, r"[ \t\n\r\xA0]+", " "))
+    return F.regexp_replace(spaced, r"\Athe |['\x{2019}]s\z", "")
+
+
+def _compose_and_lower(names: pa.Array) -> pa.Array:
+    lowered = [name and unicodedata.normalize("NFC", name).lower() for name in names.to_pylist()]
+    return pa.array(lowered, pa.string())
 
 
 def merge_aliases(mentions: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ def spelling_corrections(mentions: DataFrame, min_length: int = 6, min_ratio: in
     sought = names.withColumn("position", F.explode(F.sequence(F.lit(ANYWHERE), F.length(text))))
     return (
         lookup_join(sought.select("*", shortened), corrections, key)
-        .where((F.col("corrected_mentions") >= min_ratio * count) & (F.col("corrected_text") != text))
+        .where(F.col("corrected_mentions") >= min_ratio * count)
+        .where(F.col("corrected_text") != text)
         .groupBy(*ENTITY, "mentions")
         .agg(
             most_frequent("corrected_text", "corrected_mentions").alias("corrected_text"),

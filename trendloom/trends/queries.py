@@ -80,7 +80,8 @@ def mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comoving_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find entities whose attention moved together over the 52 full weeks of 2016."""
-    return comoving_pairs(_dated(spark, data_dir), datetime.date.fromisocalendar(DEFAULT_YEAR, 1, 1))
+    first_monday = datetime.date.fromisocalendar(DEFAULT_YEAR, 1, 1)
+    return comoving_pairs(_dated(spark, data_dir), first_monday)
 
 
 def entity_context_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _year_span(year: int) -> tuple[datetime.date, datetime.date]:
 def daily_series(
     mentions: DataFrame, year: int, min_mentions: int = 20, average_days: int = 7
 ) -> DataFrame:
-    """A row for every day of ``year`` per frequent entity, with moving average and running total."""
+    """Every day of ``year`` for each frequent entity, with moving average and running total."""
     first, last = _year_span(year)
     frequent = (
         count_mentions(mentions.where(F.col("date").between(first, last)), "date")
