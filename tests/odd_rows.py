@@ -193,6 +193,7 @@ BY_TABLE = {
             '5,1,stray"quote,5',
             '6,1,"closed"early,5',
             "7,1",
+            "7,1,carriage\rreturn,5\r",
             "8,1,extra,5,field",
         ),
         *archived("posts/blank_header.csv", "", "1,2,three,4"),

@@ -31,10 +31,12 @@ def test_train_then_run_the_titles_job_and_refresh_a_day(spark, tmp_path):
 def test_stage_both_sources_then_append_an_hour(spark, tmp_path):
     target = [str(tmp_path), unique_name("test")]
     event = f'{{"page":"NextSong","ts":{T0},"userid":1,"song":"Edge","artist":"Odds","length":2.5}}'
-    events, songs = land(tmp_path / "a", event), land(tmp_path / "b", "1;A1;Odds;;;;S1;Edge;2.1;0")
+    events = land(tmp_path / "events", event)
+    songs = land(tmp_path / "songs", "1;A1;Odds;;;;S1;Edge;2.1;0\r\n")
 
     main(["stage", *target, "staging_events", events])
     dialect = ["--type=csv", "--delimiter=;", "--header-lines=0"]
     main(["stage", *target, "staging_songs", songs, *dialect])
     main(["append", *target, "1", "--start=2016-01-15T17:00", "--end=2016-01-15T18:00"])
     assert rows_of(spark.table(f"{target[1]}.songplays").select("songid", "batch")) == [("S1", 1)]
+    assert rows_of(spark.table(f"{target[1]}.staging_songs").select("year")) == [(0,)]

@@ -110,7 +110,7 @@ def test_count_following(spark, probes, events):
 def test_pairs_of_long_and_repeated_lists(spark):
     lists = [[], [1], [1, 2], [1, 2], list(range(33)), list(range(34)), list(range(70)), None]
     rows = frame(spark, [(items,) for items in lists], "items array<int>")
-    pairs = explode_pairs(spread_lists(rows, "items", F.count("*").alias("copies")), "items")
+    pairs = explode_pairs(spread_lists(rows, "items", [], F.count("*").alias("copies")), "items")
     counted = {(a, b): copies for a, b, copies in pairs.groupBy("a", "b").sum("copies").collect()}
     assert counted == Counter(pair for items in lists for pair in combinations(items or [], 2))
 

@@ -1,5 +1,6 @@
 """Partitioned datasets, batch tables and warehouse tables."""
 
+import os
 from dataclasses import replace
 from unittest import mock
 
@@ -84,6 +85,12 @@ def test_unknown_tables_modes_and_schema_names_are_refused(spark, tmp_path):
         Warehouse(spark, "a`b", str(tmp_path), [PEOPLE])
 
 
+def test_a_relative_location_is_not_taken_as_inside_the_catalog(spark, tmp_path):
+    warehouse = Warehouse(spark, unique_name("test"), os.path.relpath(tmp_path), [PEOPLE])
+    warehouse.load("people", people(spark, (1, "a")))
+    assert list(tmp_path.glob("people/*.parquet"))
+
+
 def test_a_new_catalog_finds_the_finished_batches_again(spark, tmp_path):
     def opened() -> Warehouse:
         return Warehouse(spark, unique_name("test"), str(tmp_path), [replace(PEOPLE, batched=True)])

@@ -46,8 +46,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         csv_files.read_by_name(spark, str(tmp_path), ["extra"])
 
 
-def test_bad_values_become_null_under_a_declared_schema(spark, tmp_path):
-    (tmp_path / "posts.csv").write_text(",other name\na,1\nb,many\n")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_bad_values_become_null_under_a_declared_schema(spark, tmp_path, line_end):
+    (tmp_path / "posts.csv").write_text(",other name\na,1\nb,many\n", newline=line_end)
     read = csv_files.read_by_position(spark, str(tmp_path), "label string, comments int")
     assert rows_of(read) == [("a", 1), ("b", None)]
 

@@ -4,33 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import lookup_join
+from trendloom.operators.lineage import materialise
 from trendloom.operators.pairs import STRIP_LENGTH, explode_pairs, spread_lists
 from trendloom.recognition.mentions import ENTITY, names_in
 
 
-def entity_sets(tagged: DataFrame) -> DataFrame:
-    """The titles with ``entities``: their distinct names in ascending order, maybe null."""
-    return tagged.withColumn("entities", F.sort_array(F.array_distinct(names_in()))).drop("ner")
+def with_entities(tagged: DataFrame, at_least: int) -> DataFrame:
+    """The titles with ``at_least`` so many ``entities``: distinct names, in ascending order."""
+    entities = F.sort_array(F.array_distinct(names_in()))
+    # As a generated column the list is computed once; a plain one would be copied into filters.
+    return (
+        tagged.where(F.size("ner") >= at_least)
+        .withColumn("entities", F.explode(F.array(entities)))
+        .where(F.size("entities") >= at_least)
+        .drop("ner")
+    )
+
+
+def distinct_sets(tagged: DataFrame) -> DataFrame:
+    """A stored table of the distinct sets of ``entities``, with ``titles`` and a ``set_id``."""
+    sets = with_entities(tagged, 1).groupBy("entities").agg(F.count("*").alias("titles"))
+    return materialise(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def title_counts(sets: DataFrame) -> DataFrame:
-    """The number of ``titles`` that name each ``entity``."""
-    entity = F.explode_outer("entities").alias("entity")
-    return sets.select(entity).dropna().groupBy("entity").agg(F.count("*").alias("titles"))
+    """For each ``entity``, the total ``titles`` of the sets that hold it."""
+    members = sets.select(F.explode("entities").alias("entity"), "titles")
+    return members.groupBy("entity").agg(F.sum("titles").alias("titles"))
 
 
-def shorten_long_lists(sets: DataFrame, min_titles: int) -> DataFrame:
-    """Take entities with fewer than ``min_titles`` titles out of the long lists.
+def shorten_long_lists(sets: DataFrame, keep: DataFrame) -> DataFrame:
+    """Take out of the long lists of distinct ``sets`` each ``entity`` that is not in ``keep``.
 
-    Such an entity cannot share that many titles with another, so its pairs would be wasted work.
-    Short lists are cheaper to expand as they are than to shuffle.
+    This saves listing pairs that are known to lead nowhere. Short lists are cheaper to expand as
+    they are than to shuffle.
     """
     is_long = F.size("entities") > STRIP_LENGTH
     others = [name for name in sets.columns if name != "entities"]
-    frequent = title_counts(sets).where(F.col("titles") >= min_titles)
     listed = sets.where(is_long).select(*others, F.explode("entities").alias("entity"))
     shortened = (
-        lookup_join(listed, frequent, ["entity"], "left_semi")
+        lookup_join(listed, keep, ["entity"], "left_semi")
         .groupBy(*others)
         .agg(F.sort_array(F.collect_list("entity")).alias("entities"))
     )
@@ -38,20 +51,20 @@ def shorten_long_lists(sets: DataFrame, min_titles: int) -> DataFrame:
 
 
 def entity_links(sets: DataFrame) -> DataFrame:
-    """``(a, b, weight)``: each two entities that share titles, ``a`` first, and how many."""
-    lists = spread_lists(sets.select("entities"), "entities", F.count("*").alias("titles"))
+    """``(a, b, weight)``: each two entities of one set, ``a`` first, and their total ``titles``."""
+    lists = spread_lists(sets, "entities", [], F.sum("titles").alias("titles"))
     return explode_pairs(lists, "entities").groupBy("a", "b").agg(F.sum("titles").alias("weight"))
 
 
 def cooccurrence(tagged: DataFrame, min_together: int = 2) -> DataFrame:
     """Pairs that share ``min_together`` titles, with ``lift``: how much more than by chance."""
-    sets = entity_sets(tagged.select("tag_id", "ner"))
-    counts = title_counts(sets).where(F.col("titles") >= min_together)
-    named_titles = sets.select(F.count_if(F.size("entities") > 0)).scalar()
-    pairs = entity_links(shorten_long_lists(sets, min_together))
+    sets = distinct_sets(tagged)
+    frequent = title_counts(sets).where(F.col("titles") >= min_together)
+    pairs = entity_links(shorten_long_lists(sets, frequent))
     pairs = pairs.withColumnRenamed("weight", "together").where(F.col("together") >= min_together)
     for side in "ab":
-        pairs = lookup_join(pairs, counts.toDF(side, f"titles_{side}"), [side])
+        pairs = lookup_join(pairs, frequent.toDF(side, f"titles_{side}"), [side])
+    named_titles = sets.select(F.sum("titles")).scalar()
     lift = F.col("together") / F.col("titles_a") * named_titles / F.col("titles_b")
     names = [F.col(side)[part].alias(f"{part}_{side}") for side in "ab" for part in ENTITY]
     return pairs.select(*names, "together", "titles_a", "titles_b", lift.alias("lift"))

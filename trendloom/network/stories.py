@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import floor_to
 from trendloom.functions.times import epoch_micros, from_epoch_micros, in_micros
-from trendloom.network.links import entity_sets, shorten_long_lists
+from trendloom.network.links import shorten_long_lists, title_counts, with_entities
 from trendloom.operators.components import connected_components
 from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.operators.lineage import materialise
@@ -26,10 +26,8 @@ def thread_stories(
     entities in common are chained along time, and stories are the components of those chains.
     """
     gap = in_micros(max_gap)
-    titles = (
-        entity_sets(tagged.where(F.col("published").isNotNull()))
-        .where(F.size("entities") > 1)
-        .select("tag_id", "entities", epoch_micros(F.col("published")).alias("micros"))
+    titles = with_entities(tagged.where(F.col("published").isNotNull()), 2).select(
+        "tag_id", "entities", epoch_micros(F.col("published")).alias("micros")
     )
     measures = [F.min("tag_id").alias("episode"), F.count("*").alias("titles")]
     episodes = materialise(bucket_spans(titles, ["entities"], "micros", gap, *measures))
@@ -50,13 +48,13 @@ def thread_stories(
 
 def _episode_links(episodes: DataFrame, gap: int) -> DataFrame:
     """``(a, b)``: each episode, and the least episode of each chain that it is part of."""
-    lists = shorten_long_lists(episodes.drop("titles"), min_titles=2)
-    pairs = explode_pairs(spread_lists(lists, "entities", F.count("*")), "entities")
+    recurring = title_counts(episodes.withColumn("titles", F.lit(1))).where(F.col("titles") > 1)
+    bounds = [F.min("first").alias("first"), F.max("last").alias("last")]
+    lists = shorten_long_lists(episodes, recurring)
+    strips = spread_lists(lists, "entities", ["episode", "bucket"], *bounds)
+    pairs = explode_pairs(strips, "entities")
     spans = pairs.groupBy("a", "b", "bucket").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min("episode").alias("least"),
-        F.count("*").alias("episodes"),
+        *bounds, F.min("episode").alias("least"), F.count("*").alias("episodes")
     )
     chain = Window.partitionBy("a", "b", "chain")
     anchors = (

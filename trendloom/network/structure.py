@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.network.links import entity_links, entity_sets, title_counts
+from trendloom.network.links import distinct_sets, entity_links, title_counts, with_entities
 from trendloom.operators.graphs import Graph, communities, page_rank
 from trendloom.operators.joins import lookup_join
 from trendloom.operators.lineage import materialise
@@ -12,7 +12,8 @@ from trendloom.operators.traversal import hop_distances
 
 def entity_graph(tagged: DataFrame) -> Graph:
     """The entities that share a title with another, linked by the number of such titles."""
-    return Graph.from_links(entity_links(entity_sets(tagged)))
+    sets = with_entities(tagged, 2).withColumn("titles", F.lit(1))
+    return Graph.from_links(entity_links(sets))
 
 
 def influence(graph: Graph) -> DataFrame:
@@ -31,10 +32,10 @@ def community_members(graph: Graph) -> DataFrame:
 
 def hops_from_most_covered(tagged: DataFrame) -> DataFrame:
     """Every entity's distance from the one in most titles, and its next step towards that one."""
-    sets = entity_sets(tagged)
+    sets = distinct_sets(tagged)
     entities = materialise(title_counts(sets).withColumnRenamed("entity", "node"))
     origin = entities.orderBy(F.desc("titles"), "node").limit(1).select("node")
-    groups = sets.where(F.size("entities") > 1).select(F.col("entities").alias("members"))
+    groups = sets.where(F.size("entities") > 1).select("set_id", "entities")
     return entities.join(hop_distances(groups, origin), "node", "left").select(
         "node.*", "hops", F.col("via.text").alias("via_text"), F.col("via.label").alias("via_label")
     )

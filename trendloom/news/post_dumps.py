@@ -10,14 +10,17 @@ COLUMNS = ("row_label", "num_comments", "title", "created_utc")
 
 
 def read_post_dumps(
-    spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()
+    spark: SparkSession,
+    folder: str,
+    dialect: CsvDialect = CsvDialect(),
+    line_end: str | None = None,
 ) -> DataFrame:
     """One post per non-empty line, by position, with bad values as null.
 
     ``damaged`` marks a line that breaks the dialect, lacks or has extra fields, or holds
     something other than a plain integer where a number belongs.
     """
-    lines = read_lines(spark, folder, dialect.header_lines).where(F.col("line") != "")
+    lines = read_lines(spark, folder, dialect.header_lines, line_end).where(F.col("line") != "")
     texts = lines.select(dialect.split(F.col("line")).alias("fields")).select(
         F.array_size("fields").eqNullSafe(len(COLUMNS)).alias("has_all_fields"),
         *[dialect.value(F.get("fields", place)).alias(name) for place, name in enumerate(COLUMNS)],

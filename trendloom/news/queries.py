@@ -28,7 +28,7 @@ from trendloom.recognition.mentions import count_mentions
 from trendloom.recognition.queries import listed_names
 from trendloom.session import work_folder
 from trendloom.sources import csv_files
-from trendloom.sources.archive import restore_files
+from trendloom.sources.archive import LINE_END, restore_files
 from trendloom.sources.partitioned import BY_MONTH
 from trendloom.sources.tables import read_table
 from trendloom.sources.warehouse import Warehouse
@@ -218,7 +218,7 @@ def scan_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived post dumps and read them, flagging damaged lines."""
     folder = work_folder(spark, "posts")
     restore_files(read_table(spark, data_dir, "csv_lines"), "posts/", folder, header_lines=1)
-    return read_post_dumps(spark, folder)
+    return read_post_dumps(spark, folder, line_end=LINE_END)
 
 
 def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Pairs among the few elements of one row's list, such as the names in one title."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,15 +9,15 @@ from pyspark.sql import functions as F
 STRIP_LENGTH = 32
 
 
-def spread_lists(rows: DataFrame, items: str, *measures: Column) -> DataFrame:
-    """Merge equal rows into their ``measures``, and cut long lists into strips, in one shuffle.
+def spread_lists(rows: DataFrame, items: str, by: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate rows by their list and ``by``, cutting long lists into strips in the same shuffle.
 
     However often a list is repeated, :func:`explode_pairs` then expands it once, and the strips of
     a long list are expanded by different tasks.
     """
     starts = F.sequence(F.lit(1), F.size(items) - 1, F.lit(STRIP_LENGTH))
     strips = rows.where(F.size(items) > 1).withColumn("strip", F.explode(starts))
-    return strips.groupBy(*strips.columns).agg(*measures)
+    return strips.groupBy(items, "strip", *by).agg(*measures)
 
 
 def explode_pairs(strips: DataFrame, items: str) -> DataFrame:

@@ -6,23 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import lookup_join
-from trendloom.operators.lineage import materialise, materialise_with_totals
+from trendloom.operators.lineage import materialise
 
 
 def hop_distances(groups: DataFrame, origin: DataFrame) -> DataFrame:
     """``(node, hops, via)`` for all that can be reached from the ``node`` rows of ``origin``.
 
-    Each row of ``groups`` lists ``members``. ``via`` is the least linked node one hop nearer. The
-    search steps from nodes to groups and back, so members are never paired up. A group is used up
-    once it is reached, so every level works on less data than the one before.
+    Each row of ``groups`` is an id and a list of members. ``via`` is the least linked node one hop
+    nearer. The search steps from nodes to groups and back, so members are never paired up. A group
+    is used up once it is reached, so every level works on less data than the one before.
     """
-    waiting = materialise(groups.distinct().withColumn("group", F.monotonically_increasing_id()))
-    frontier, levels = origin, []
+    waiting, frontier, levels = groups.toDF("group", "members"), origin, []
     while True:
-        visited, totals = materialise_with_totals(_visit(waiting, frontier), reached=F.count("via"))
+        visited = materialise(_visit(waiting, frontier))
         found = visited.dropna(subset="via").select(F.explode("members").alias("node"), "via")
         levels.append(found.withColumn("hops", F.lit(len(levels) + 1)))
-        if not totals["reached"]:
+        if found.isEmpty():
             break
         waiting, frontier = visited.where(F.col("via").isNull()), found.select("node").distinct()
     reached = reduce(DataFrame.unionByName, levels).groupBy("node", "hops")

@@ -14,7 +14,7 @@ from trendloom.plays import dimensions, facts, incremental, listening, tables
 from trendloom.plays.staging import stage_files
 from trendloom.plays.users import CurrentUsers, level_history
 from trendloom.session import work_folder
-from trendloom.sources.archive import restore_files
+from trendloom.sources.archive import LINE_END, restore_files
 from trendloom.sources.json_records import write_paths_file
 from trendloom.sources.lines import CsvDialect
 from trendloom.sources.tables import read_table
@@ -55,7 +55,7 @@ def _stage_json(
 ) -> DataFrame:
     folder, warehouse = work_folder(spark, "landing"), Warehouse.fresh(spark, tables.PLAYS_TABLES)
     restore_files(read_table(spark, data_dir, "json_lines"), prefix, folder)
-    stage_files(warehouse, name, folder, paths_file=paths_file)
+    stage_files(warehouse, name, folder, paths_file=paths_file, line_end=LINE_END)
     return warehouse.read(name)
 
 
@@ -87,8 +87,9 @@ def stage_songs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, warehouse = work_folder(spark, "landing"), Warehouse.fresh(spark, tables.PLAYS_TABLES)
     archive = read_table(spark, data_dir, "csv_lines")
     restore_files(archive, "songs/", folder, CATALOG_DIALECT.header_lines)
-    stage_files(warehouse, "staging_songs", folder, "csv", dialect=CATALOG_DIALECT)
-    return warehouse.read("staging_songs")
+    name = tables.STAGING_SONGS.name
+    stage_files(warehouse, name, folder, "csv", dialect=CATALOG_DIALECT, line_end=LINE_END)
+    return warehouse.read(name)
 
 
 def load_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

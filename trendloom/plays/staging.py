@@ -18,7 +18,7 @@ def stage_files(
     file_type: str = "json",
     paths_file: str | None = None,
     dialect: CsvDialect = CsvDialect(),
-    line_end: str = "\n",
+    line_end: str | None = None,
 ) -> int:
     """Replace a table's rows by the records of all files under ``folder``, at any depth.
 

@@ -7,6 +7,9 @@ from trendloom.sources.partitioned import parallel_file_creation
 
 LINES_PER_FILE = 500_000
 
+# Read restored files with this line end alone: a carriage return in them is part of its line.
+LINE_END = "\n"
+
 
 def restore_files(
     archive: DataFrame,
@@ -38,5 +41,5 @@ def restore_files(
             .sortWithinPartitions("path", "piece", "line_no")
             .select("path", "piece", "line")
             .write.partitionBy("path", "piece")
-            .text(folder)
+            .text(folder, lineSep=LINE_END)
         )

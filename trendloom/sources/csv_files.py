@@ -1,7 +1,8 @@
 """CSV files with a header that carry any text without loss.
 
 Null is an empty field and empty text is a pair of quotes, so no text can be mistaken for a null
-marker. Quotes inside a field are doubled, and fields may span lines.
+marker. Quotes inside a field are doubled, and fields may span lines. Each file may end its lines
+in its own way.
 """
 
 import csv
@@ -19,20 +20,19 @@ from trendloom.sources import files
 ROWS_PER_FILE = 1_000_000
 
 
-def _dialect(quote: str, line_end: str) -> dict[str, str | bool]:
+def _dialect(quote: str) -> dict[str, str | bool]:
     return {
         "header": True,
         "quote": quote,
         "escape": quote,
-        "lineSep": line_end,
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
 
 
-def _reader(spark: SparkSession, quote: str, line_end: str) -> DataFrameReader:
+def _reader(spark: SparkSession, quote: str) -> DataFrameReader:
     return spark.read.options(
-        **_dialect(quote, line_end),
+        **_dialect(quote),
         multiLine=True,
         # Any field equal to this becomes null, even a quoted one. With a value that no file
         # holds, only unquoted empty fields are null.
@@ -59,7 +59,8 @@ def write_csv(
         files.require_replaceable(rows.sparkSession, folder)
         writer = writer.mode("overwrite")
     writer.options(
-        **_dialect(quote, "\n"),
+        **_dialect(quote),
+        lineSep="\n",
         nullValue="",
         emptyValue=quote * 2,
         maxRecordsPerFile=0 if single_file else ROWS_PER_FILE,
@@ -67,21 +68,15 @@ def write_csv(
 
 
 def read_by_position(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    quote: str = '"',
-    line_end: str = "\n",
+    spark: SparkSession, folder: str, schema: StructType | str, quote: str = '"'
 ) -> DataFrame:
     """Read CSV into a declared schema, ignoring the header's names. Bad values become null."""
-    return _reader(spark, quote, line_end).schema(schema).csv(folder)
+    return _reader(spark, quote).schema(schema).csv(folder)
 
 
-def read_inferred(
-    spark: SparkSession, folder: str, quote: str = '"', line_end: str = "\n"
-) -> DataFrame:
+def read_inferred(spark: SparkSession, folder: str, quote: str = '"') -> DataFrame:
     """Read CSV of an unknown layout, at the cost of an extra pass to infer its types."""
-    return _reader(spark, quote, line_end).csv(folder, inferSchema=True, enforceSchema=False)
+    return _reader(spark, quote).csv(folder, inferSchema=True, enforceSchema=False)
 
 
 def read_by_name(
@@ -101,8 +96,9 @@ def read_by_name(
 
 
 def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files under each distinct first line. This collects no more than a file listing does."""
     headers = (
-        spark.read.text(folder, lineSep="\n")
+        spark.read.text(folder)
         .where(F.col("_metadata.file_block_start") == 0)
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path")
@@ -124,6 +120,5 @@ def _read_layout(
     if missing:
         raise ValueError(f"{paths[0]} lacks the columns {missing}")
     schema = ", ".join(f"field_{place} string" for place in range(len(names)))
-    line_end = "\r\n" if header.endswith("\r") else "\n"
-    fields = _reader(spark, quote, line_end).schema(schema).csv(paths)
+    fields = _reader(spark, quote).schema(schema).csv(paths)
     return fields.select(*[F.col(f"field_{names.index(name)}").alias(name) for name in columns])

@@ -52,9 +52,12 @@ class CsvDialect:
 
 
 def read_lines(
-    spark: SparkSession, folder: str, header_lines: int = 0, line_end: str = "\n"
+    spark: SparkSession, folder: str, header_lines: int = 0, line_end: str | None = None
 ) -> DataFrame:
-    """``(file, line)`` for all files under ``folder``, at any depth, without their headers."""
+    """``(file, line)`` for all files under ``folder``, at any depth, without their headers.
+
+    Lines end in LF, CRLF or CR, unless ``line_end`` allows only one of those.
+    """
     text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
     columns = [F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")]
     if not header_lines:

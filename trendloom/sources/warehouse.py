@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.session import unique_name, work_folder
+from trendloom.sources import files
 from trendloom.sources.batches import BatchTable
 
 REJECTS = "file string, line string, reason string"
@@ -25,6 +26,11 @@ class Field:
     required: bool = False
     width: int | None = None
 
+    @property
+    def declaration(self) -> str:
+        data_type = f"varchar({self.width})" if self.width else self.data_type
+        return f"`{self.name}` {data_type}{' NOT NULL' if self.required else ''}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -90,10 +96,10 @@ class Warehouse:
             raise ValueError(f"{schema!r} is not a valid schema name")
         self.spark = spark
         self.schema = schema
-        self.location = location
+        self.location = files.make_folder(spark, location)
         self.tables = {table.name: table for table in tables}
         self._created: set[str] = set()
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {{path}}", path=location)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {{path}}", path=self.location)
 
     @classmethod
     def fresh(cls, spark: SparkSession, tables: Iterable[Table]) -> "Warehouse":
@@ -109,7 +115,8 @@ class Warehouse:
     def create(self, name: str) -> str:
         """Create a table with its declared types if it is absent, and return its full name."""
         table = self.table(name)
-        return self._create(name, table.schema, table.batched)
+        columns = ", ".join(field.declaration for field in table.fields)
+        return self._create(name, columns, table.batched)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -210,7 +217,7 @@ class Warehouse:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {full_name} ({columns}) "
                 f"USING parquet {partitioning} LOCATION {{path}}",
-                path=f"{self.location}/{name}",
+                path=files.make_folder(self.spark, f"{self.location}/{name}"),
             )
             if batched:
                 self._register(full_name, self._batches(name).batches())
