@@ -1,5 +1,7 @@
 """One Spark session and a few input folders, shared by all tests."""
 
+import sys
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, Phase, settings
@@ -23,13 +25,16 @@ settings.load_profile("spark")
 
 # Tiny jobs end before the JVM's optimising compiler would pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+if sys.platform == "linux":
+    # Hadoop starts a process for each local file that it creates.
+    QUICK_JVM += " -Djdk.lang.Process.launchMechanism=VFORK -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a time zone with daylight saving, which no result may depend on."""
     session = local_session(
-        4,
+        3,
         {
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",

@@ -24,7 +24,7 @@ def assert_maps(spark, function, expected: dict, data_type="string") -> None:
 
 
 def test_lenient_int_cuts_numbers_and_nulls_junk(spark):
-    numeric = {"3.0": 3, "3.7": 3, "-3.7": -3, " 07\t": 7, "1e2": 100, "2147483647.9": 2**31 - 1}
+    numeric = {"3.0": 3, "-3.7": -3, " \v07\t\f\r\n": 7, "1e2": 100, "2147483647.9": 2**31 - 1}
     junk = dict.fromkeys(["2147483648", "1e999999999", "n/a", "NaN", "3f", "", ".", None])
     assert_maps(spark, numbers.lenient_int, {**numeric, **junk, "1e-999999999": 0})
 

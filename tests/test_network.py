@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import component_roots, link_weights, tagged_rows
-from tests.support import rows_of, sample_tables
+from tests.support import rows_of, sample_tables, write_tables
 from trendloom.network import queries
 from trendloom.operators import graphs
 
@@ -90,3 +90,10 @@ def test_communities_on_odd_rows(spark, odd_tables):
 
 def test_communities_have_high_modularity(spark):
     assert check_communities(spark, sample_tables("sf0.01")) > 0.6
+
+
+def test_a_hub_in_a_third_of_the_titles_does_not_swallow_the_communities(spark, tmp_path):
+    rows = tagged_rows(sample_tables("sf0.01"))
+    for row in rows[::3]:
+        row["ner"] = [*(row["ner"] or []), {"text": "Hub", "label": "PERSON"}]
+    assert check_communities(spark, write_tables(tmp_path, tagged_titles=rows)) > 0.4

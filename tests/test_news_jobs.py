@@ -12,6 +12,7 @@ from trendloom.news import incremental, stages, star
 from trendloom.news.mentions import find_mentions, read_mentions, refresh_day, retag, to_stored
 from trendloom.news.titles import counts_by_date
 from trendloom.plans.news_warehouse import run_news_warehouse
+from trendloom.quality.integrity import foreign_key_audit
 from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.models import model_recogniser
 from trendloom.session import unique_name
@@ -65,7 +66,7 @@ def test_a_failed_run_stops_and_can_be_resumed_or_repeated(spark, root, tmp_path
 
     for start_at in ("recognise", "load", None):
         warehouse = run_news_warehouse(spark, root, schema, recogniser, start_at=start_at)
-        report = star.daily_entity_report({name: warehouse.read(name) for name in warehouse.tables})
+        report = star.daily_entity_report(warehouse.read_all())
         assert rows_of(report) == [(FIRST, "Vel", "GPE", 3, 2, 1)]
         assert rows_of(warehouse.rejects("fact_news").select("reason")) == [("date_id is null",)]
     with pytest.raises(ValueError, match="Unknown stage"):
@@ -128,6 +129,19 @@ def test_computed_ids_equal_looked_up_ids_without_a_shuffle(spark):
     assert rows_of(tables["dim_title"].select("title")) == [("ab",), (None,)]
 
 
+def test_the_audit_finds_missing_doubled_and_idle_dimension_rows(spark):
+    rows = [("a", FIRST, "Vel", "GPE"), ("b", None, "Vel", "GPE"), ("c", SECOND, "Idle", "GPE")]
+    tables = star.build_star(frame(spark, rows, MENTIONS))
+    tables["fact_news"] = star.build_star(frame(spark, rows[:2], MENTIONS))["fact_news"]
+    tables["dim_title"] = tables["dim_title"].where("title = 'a'")
+    tables["dim_ner"] = tables["dim_ner"].union(tables["dim_ner"])
+    assert rows_of(foreign_key_audit(tables)) == [
+        ("dim_date", 1, 1, 0, 0, 1),
+        ("dim_ner", 0, 0, 0, 2, 1),
+        ("dim_title", 1, 0, 1, 0, 0),
+    ]
+
+
 def test_a_merge_keeps_stored_ids_and_survives_a_stop_before_the_fact(spark, monkeypatch):
     warehouse = Warehouse.fresh(spark, incremental.GROWING_STAR_TABLES)
     legacy = frame(spark, [("legacy-7", "Vel", "GPE", "Vel")], incremental.DIM_NER.schema)

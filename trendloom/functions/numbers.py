@@ -9,8 +9,6 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 PLAIN_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
 JSON_NUMBER = rf"{PLAIN_NUMBER}(?:[eE][+-]?[0-9]++)?"
 
-ASCII_WHITE_SPACE = " \t\n\v\f\r"
-
 
 def written_as(text: Column, syntax: str) -> Column:
     """Whether the whole text matches the pattern ``syntax``."""
@@ -37,7 +35,7 @@ def parse_truncated(text: Column, data_type: str, syntax: str = DECIMAL_NUMBER)
 
 def lenient_int(value: Column) -> Column:
     """A value of any type, such as ``' 07'`` or ``3.7``, cut to a 32-bit integer, or null."""
-    return parse_truncated(F.btrim(value.cast("string"), F.lit(ASCII_WHITE_SPACE)), "int")
+    return parse_truncated(value.cast("string"), "int", rf"\s*+{DECIMAL_NUMBER}\s*+")
 
 
 def whole_number(value: Column, mode: str = "truncate") -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import lookup_join
-from trendloom.operators.lineage import materialise
+from trendloom.operators.lineage import compute_once, materialise
 from trendloom.operators.pairs import STRIP_LENGTH, explode_pairs, spread_lists
 from trendloom.recognition.mentions import ENTITY, names_in
 
@@ -12,13 +12,8 @@ from trendloom.recognition.mentions import ENTITY, names_in
 def with_entities(tagged: DataFrame, at_least: int) -> DataFrame:
     """The titles with ``at_least`` so many ``entities``: distinct names, in ascending order."""
     entities = F.sort_array(F.array_distinct(names_in()))
-    # As a generated column the list is computed once; a plain one would be copied into filters.
-    return (
-        tagged.where(F.size("ner") >= at_least)
-        .withColumn("entities", F.explode(F.array(entities)))
-        .where(F.size("entities") >= at_least)
-        .drop("ner")
-    )
+    titles = compute_once(tagged.where(F.size("ner") >= at_least), entities=entities)
+    return titles.where(F.size("entities") >= at_least).drop("ner")
 
 
 def distinct_sets(tagged: DataFrame) -> DataFrame:

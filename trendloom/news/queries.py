@@ -172,7 +172,8 @@ def fact_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_star(_tagged_mentions(spark, data_dir))["fact_news"]
 
 
-def _export_tagged_star(spark: SparkSession, data_dir: str) -> str:
+def export_tagged_star(spark: SparkSession, data_dir: str) -> str:
+    """Export the star of the tagged archive under a fresh root, and return that root."""
     root = work_folder(spark, "news")
     stages.export_stage(_tagged_mentions(spark, data_dir), root)
     return root
@@ -180,7 +181,7 @@ def _export_tagged_star(spark: SparkSession, data_dir: str) -> str:
 
 def build_news_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star of the tagged archive, and read each fact back with its dimension rows."""
-    root = _export_tagged_star(spark, data_dir)
+    root = export_tagged_star(spark, data_dir)
     exported = {table.name: stages.read_export(spark, root, table) for table in star.STAR_TABLES}
     joined = star.join_star(exported, "dim_date", "dim_ner", "dim_title")
     return joined.select(*star.FACT_KEYS, "title", "date", "text", "label")
@@ -190,7 +191,7 @@ def load_news_warehouse(
     spark: SparkSession, data_dir: str, modes: tuple[str, ...] = ("replace", "append", "replace")
 ) -> DataFrame:
     """Load the exported star once in each of ``modes``, and report what every load left."""
-    root = _export_tagged_star(spark, data_dir)
+    root = export_tagged_star(spark, data_dir)
     warehouse = Warehouse.fresh(spark, star.STAR_TABLES)
     reports = []
     for load_no, mode in enumerate(modes, start=1):

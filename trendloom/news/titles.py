@@ -1,6 +1,7 @@
 """Cleaning sources of dated titles and merging them into one dataset."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import datetime
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +16,9 @@ from trendloom.functions.times import (
     date_parts,
     from_epoch_seconds,
     parse_zoned_time,
+    seconds_since_epoch,
 )
+from trendloom.operators.lineage import compute_once
 
 DATE_PARTS = ("year", "month", "day")
 DEFAULT_YEAR = 2016
@@ -29,7 +32,8 @@ class TitleSource:
     """Rows of any layout, and how to get a date and a title out of them.
 
     ``date_columns`` names the raw columns behind the integer ``parts`` (year, month and day).
-    ``wanted`` is an optional further test that a row must pass.
+    ``wanted`` is a further test that a row must pass. ``may_be_in`` gives, for a year, a test on
+    the raw columns with which the scan can skip other years.
     """
 
     name: str
@@ -38,6 +42,7 @@ class TitleSource:
     date_columns: Sequence[str]
     parts: Mapping[str, Column]
     wanted: Column | bool = True
+    may_be_in: Callable[[int], Column] | None = None
 
 
 def news_source(news: DataFrame) -> TitleSource:
@@ -55,7 +60,12 @@ def social_source(posts: DataFrame, comments_above: int = COMMENTS_ABOVE) -> Tit
     """Well-discussed posts, dated by their epoch seconds in UTC."""
     parts = date_parts(from_epoch_seconds(F.col("created_utc")))
     discussed = is_discussed(comments_above)
-    return TitleSource("social", posts, "title", ["created_utc"], parts, discussed)
+    return TitleSource("social", posts, "title", ["created_utc"], parts, discussed, _posted_in)
+
+
+def _posted_in(year: int) -> Column:
+    first, last = datetime.datetime(year, 1, 1), datetime.datetime(year, 12, 31, 23, 59, 59)
+    return F.col("created_utc").between(seconds_since_epoch(first), seconds_since_epoch(last))
 
 
 def article_source(articles: DataFrame) -> TitleSource:
@@ -70,9 +80,12 @@ def clean_source(source: TitleSource, year: int = DEFAULT_YEAR) -> DataFrame:
     Titles are left as they are, and impossible dates such as 30 February stay.
     """
     title = F.col(source.title_column)
+    rows = source.rows.where(is_filled(title) & source.wanted)
+    if source.may_be_in:
+        rows = rows.where(source.may_be_in(year))
     return (
-        source.rows.where(is_filled(title) & source.wanted)
-        .select(*[source.parts[part].alias(part) for part in DATE_PARTS], title.alias("title"))
+        compute_once(rows, **source.parts)
+        .select(*DATE_PARTS, title.alias("title"))
         .where(F.col("year") == year)
         .dropna(subset=["month", "day"])
     )

@@ -1,5 +1,6 @@
 """Centrality and communities in a weighted, undirected graph."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from trendloom.operators.joins import lookup_join
 from trendloom.operators.lineage import materialise, materialise_with_totals
 
 # Up to this many nodes, a few numbers for each fit a broadcast and the edges need no shuffle.
-MAX_BROADCAST_NODES = 2_000_000
+MAX_BROADCAST_NODES = 1_000_000
 
 ITERATIONS_PER_CUT = 5
 
@@ -74,26 +75,21 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
     return scores.drop("strength")
 
 
-def communities(graph: Graph, min_gain: float = 0.1, max_sweeps: int = 10) -> DataFrame:
+def communities(graph: Graph, resolutions: Sequence[float] = (3, 3, 1, 1, 1)) -> DataFrame:
     """``(node, community)``: groups of high modularity, found by moving nodes between them.
 
-    All nodes move at once, each to the neighbouring community that raises modularity most. They
-    may only move to a heavier community, which keeps neighbours from swapping places for ever.
-    Each sweep also measures the one before it, and the search ends once that raised modularity by
-    less than the fraction ``min_gain``.
+    In each sweep all nodes move at once, to the neighbouring community that raises modularity
+    most. They may only move to a heavier one, which keeps neighbours from swapping places for
+    ever. There is one sweep per resolution; 1 is plain modularity. The higher ones at the start
+    let small groups form before a hub's community can swallow their members.
     """
     members = graph.nodes.select("node", "strength", F.col("node").alias("community"))
-    modularity = -1.0
-    for _ in range(max_sweeps if graph.node_count else 0):
-        members, totals = materialise_with_totals(_sweep(graph, members), before=F.sum("share"))
-        if totals["before"] - modularity <= min_gain * abs(modularity):
-            break
-        modularity = totals["before"]
+    for resolution in resolutions:
+        members = materialise(_sweep(graph, members, resolution))
     return members.select("node", "community")
 
 
-def _sweep(graph: Graph, members: DataFrame) -> DataFrame:
-    """Move every node once. ``share`` is its part of the modularity before the move."""
+def _sweep(graph: Graph, members: DataFrame, resolution: float) -> DataFrame:
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     placed = lookup_join(members, volumes, ["community"])
     places = placed.select("node", "community", "volume")
@@ -107,15 +103,11 @@ def _sweep(graph: Graph, members: DataFrame) -> DataFrame:
     homes = placed.select("node", "strength", F.struct("volume", "community").alias("home"))
     place, strength, volume = F.struct("volume", "community"), F.col("strength"), F.col("volume")
     at_home = place == F.col("home")
-    chance = strength / graph.total_strength
-    gain = F.col("weight") - chance * F.when(at_home, volume - strength).otherwise(volume)
-    share = F.when(at_home, (F.col("weight") - chance * volume) / graph.total_strength)
+    pull = resolution * strength / graph.total_strength
+    gain = F.col("weight") - pull * F.when(at_home, volume - strength).otherwise(volume)
     return (
         graph.attach(ties, homes)
         .where(place >= F.col("home"))
         .groupBy("node", "strength")
-        .agg(
-            F.max_by("community", F.struct(gain, at_home, "community")).alias("community"),
-            F.sum(share).alias("share"),
-        )
+        .agg(F.max_by("community", F.struct(gain, at_home, "community")).alias("community"))
     )

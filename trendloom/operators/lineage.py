@@ -1,6 +1,7 @@
 """Control over where a plan is cut and how widely it runs."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trendloom.session import work_folder
 
@@ -23,6 +24,18 @@ def materialise_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataF
     return stored, dict(zip(totals, stored.agg(*totals.values()).collect()[0]))
 
 
+def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """Add costly columns such that filters on them do not repeat the work.
+
+    Spark copies a plain column's expression into every filter that it pushes down. It cannot do
+    that with the output of a generator.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    generated = rows.withColumn("computed", F.explode(F.array(values)))
+    fields = {name: F.col("computed")[name] for name in columns}
+    return generated.withColumns(fields).drop("computed")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of few file blocks among all cores, ahead of costly per-row work.
 

@@ -16,7 +16,7 @@ def news_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole titles job from CSV, and report each day's entities from the loaded star."""
     root = land_sources(spark, data_dir)
     warehouse = run_news_warehouse(spark, root, unique_name("news"), listed_names(spark, data_dir))
-    return daily_entity_report({name: warehouse.read(name) for name in warehouse.tables})
+    return daily_entity_report(warehouse.read_all())
 
 
 def plays_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.news import star
+from trendloom.news import stages, star
+from trendloom.news.queries import export_tagged_star
 from trendloom.news.titles import DEFAULT_YEAR
 from trendloom.plays import dimensions, facts
 from trendloom.plays.tables import ARTISTS, SONGPLAYS, SONGS, USERS
 from trendloom.quality.arrivals import late_arrivals
 from trendloom.quality.csv_types import infer_column_types
+from trendloom.quality.integrity import foreign_key_audit
 from trendloom.quality.keys import key_audit, null_key_report
 from trendloom.sources.tables import read_table
+from trendloom.sources.warehouse import Warehouse
 
 
 def quality_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +44,13 @@ def declared_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_audit(tables).drop("null_keys")
 
 
+def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tagged archive's star and check that each fact id finds one dimension row."""
+    warehouse = Warehouse.fresh(spark, star.STAR_TABLES)
+    stages.load_stage(warehouse, export_tagged_star(spark, data_dir))
+    return foreign_key_audit(warehouse.read_all())
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day and source how many titles a 07:00 daily run would miss."""
     return late_arrivals(read_table(spark, data_dir, "tagged_titles"), DEFAULT_YEAR)

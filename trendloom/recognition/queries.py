@@ -7,6 +7,7 @@ from trendloom.operators.lineage import spread
 from trendloom.recognition import Recogniser
 from trendloom.recognition.agreement import agreement_by_label
 from trendloom.recognition.articles import article_entities
+from trendloom.recognition.candidates import unlisted_names
 from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.models import capitalised_phrases, model_recogniser
 from trendloom.sources.tables import read_table
@@ -45,3 +46,9 @@ def recogniser_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, label by label, whether the cheap gazetteer could replace the costly model."""
     tagged = read_table(spark, data_dir, "tagged_titles")
     return agreement_by_label(tagged, listed_names(spark, data_dir))
+
+
+def gazetteer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the recurring names that the costly model finds and the gazetteer still lacks."""
+    tagged = read_table(spark, data_dir, "tagged_titles")
+    return unlisted_names(tagged, read_table(spark, data_dir, "gazetteer"))

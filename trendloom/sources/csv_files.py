@@ -60,6 +60,7 @@ def write_csv(
         writer = writer.mode("overwrite")
     writer.options(
         **_dialect(quote),
+        **files.MARK_COMPLETE,
         lineSep="\n",
         nullValue="",
         emptyValue=quote * 2,

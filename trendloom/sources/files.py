@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Write options that keep the marker behind :func:`is_complete`, which some clusters turn off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # What a Spark write leaves in its folder: part files, partitions, and hidden markers.
 WRITTEN_BY_SPARK = re.compile(r"part-|\w+=|[_.]")
 

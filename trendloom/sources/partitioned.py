@@ -40,7 +40,7 @@ def write_partitioned(
             (rows.hint("rebalance", *partition_by) if regroup else rows)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-            .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+            .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **files.MARK_COMPLETE)
             .partitionBy(*partition_by)
             .parquet(path)
         )

@@ -88,7 +88,7 @@ def _replaces(mode: str) -> bool:
 class Warehouse:
     """A set of declared tables in the catalog schema ``schema``, stored under ``location``.
 
-    The schema and each table are created on first use.
+    The schema is created if it is absent, and so is each table when it is first used.
     """
 
     def __init__(self, spark: SparkSession, schema: str, location: str, tables: Iterable[Table]):
@@ -122,6 +122,10 @@ class Warehouse:
         """The rows of a table."""
         return self.spark.table(self.create(name))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """The rows of every table, by name."""
+        return {name: self.read(name) for name in self.tables}
+
     def rejects(self, name: str) -> DataFrame:
         """The rows that :meth:`load_accepted` set aside, with their file and the reason."""
         return self.spark.table(self._create_rejects(name))

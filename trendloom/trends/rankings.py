@@ -17,8 +17,12 @@ def monthly_counts(mentions: DataFrame) -> DataFrame:
 
 def monthly_top(mentions: DataFrame, size: int = 10) -> DataFrame:
     """Each month's most mentioned entities, named as in the star, with their share of the month."""
-    dated = mentions.where(F.col("date").isNotNull())
-    counts = monthly_counts(dated.withColumn("text", clean_entity_text(F.col("text"))))
+    counts = (
+        monthly_counts(mentions)
+        .where(F.col("month").isNotNull())
+        .groupBy("month", clean_entity_text(F.col("text")).alias("text"), "label")
+        .agg(F.sum("mentions").alias("mentions"))
+    )
     totals = counts.groupBy("month").agg(F.sum("mentions").alias("total"))
     top = top_per_group(counts, ["month"], [F.desc("mentions"), *ENTITY], size)
     share = (F.col("mentions") / F.col("total")).alias("share")
