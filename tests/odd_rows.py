@@ -143,6 +143,8 @@ BY_TABLE = {
             tagged(-12 - step, "Bo", "Cy", published=SKIPPED_HOUR + hours(later), source="social")
             for step, later in enumerate([-0.001, 0, 24, 24.000001, 72, 72.000001, 120.000001, 169])
         ],
+        tagged(-28, "Bo", "Cy", published=datetime.datetime(1, 1, 8)),
+        tagged(-29, "Bo", "Cy", published=datetime.datetime(1969, 12, 31, 23, 59, 59, 999_999)),
         *[tagged(-30 - copy, *[f"Guest {n}" for n in range(70 + copy)]) for copy in range(3)],
         *[tagged(-40 - step, f"Link {step}", f"Link {step + 1}") for step in range(3)],
     ],

@@ -1,5 +1,7 @@
 """Streaming jobs under late rows and under a stop between writing a batch and recording it."""
 
+import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from trendloom.sources.tables import read_table
 from trendloom.streaming.echoes import HeadlineEchoes
 from trendloom.streaming.entities import EntityAlerts, EntityTable, PostMentions, TrendingWindows
 from trendloom.streaming.feeds import read_feed, replay, split_by_arrival
+from trendloom.streaming.job import MAX_SPANS, touched_spans
 from trendloom.streaming.plays import ListeningSpells, LiveSongplays
 
 MINUTE = 60_000
@@ -77,7 +80,15 @@ def test_a_late_play_joins_two_spells_and_an_earlier_one_moves_the_start(spark,
 def test_an_alert_comes_once_and_in_the_batch_that_triggers_it(spark, tmp_path):
     job, alerts = EntityAlerts(spark, str(tmp_path)), []
     for batch in range(3):
-        title = tagged(batch, "Bo", "Bo", received=NOON + hours(1_000 * batch))
+        received = NOON + hours(1_000 * batch)
+        title = tagged(batch, "Bo", "Bo", published=datetime.datetime.min, received=received)
         job.process(job.prepare(frame(spark, [title], "tagged_titles")), batch)
         alerts.append(rows_of(job.read().select("tag_id")))
     assert alerts == [[], [(1,)], [(1,)]]
+
+
+def test_one_very_late_row_gets_a_span_of_its_own(spark):
+    times = [(time,) for time in [-5_000, *range(1_000, 1_200)]]
+    spans = touched_spans(frame(spark, times, "time bigint"), F.col("time"), day_length=10)
+    assert spans[0] == (-5_000, -5_000) and len(spans) == MAX_SPANS
+    assert [(time,) for first, last in spans for time in range(first, last + 1)] == times

@@ -1,6 +1,6 @@
 """Clusters of entities whose years have the same shape, whatever their size."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from trendloom.operators.lineage import materialise
 from trendloom.recognition.mentions import ENTITY
 
 MONTHS = range(1, 13)
+SEEDS = range(1, 21)
 
 
 def year_shapes(mentions: DataFrame, year: int, min_mentions: int = 5) -> DataFrame:
@@ -24,7 +25,7 @@ def year_shapes(mentions: DataFrame, year: int, min_mentions: int = 5) -> DataFr
     )
 
 
-def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
+def cluster_shapes(shapes: DataFrame, clusters: int = 6) -> DataFrame:
     """Add a k-means ``cluster``, from 0, and the ``distance`` to the mean shape of its members."""
     shapes = materialise(shapes)
     few = sorted(row.shape for row in shapes.select("shape").distinct().take(clusters + 1))
@@ -33,12 +34,7 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 1) -> DataF
         return shapes.withColumns({"cluster": own_cluster.cast("int"), "distance": F.lit(0.0)})
 
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    learner = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=0.005)
-    model = learner.setSeed(seed).fit(points)
-    while len(model.clusterCenters()) < clusters or 0 in model.summary.clusterSizes:
-        seed += 1
-        model = learner.setSeed(seed).fit(points)
-    assigned = model.transform(points).drop("features")
+    assigned = _fit(points, clusters).transform(points).drop("features")
     mean_shape = F.array(*[F.avg(F.element_at("shape", month)) for month in MONTHS])
     centres = assigned.groupBy("cluster").agg(mean_shape.alias("centre"))
     squares = F.zip_with("shape", "centre", lambda own, mean: F.pow(own - mean, 2))
@@ -46,3 +42,13 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 6, seed: int = 1) -> DataF
     # There is one centre per cluster, so the broadcast is a handful of rows.
     placed = assigned.join(F.broadcast(centres), "cluster")
     return placed.select(*assigned.columns, distance.alias("distance"))
+
+
+def _fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """Run k-means, starting again from another seed if a cluster ends up empty."""
+    learner = KMeans(k=clusters, predictionCol="cluster", maxIter=50, tol=0.005)
+    for seed in SEEDS:
+        model = learner.setSeed(seed).fit(points)
+        if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"No start gave {clusters} clusters that all have members")

@@ -57,12 +57,11 @@ def hourly_report(warehouse: Warehouse) -> DataFrame:
 class RepairableSongplays:
     """A plays fact whose unmatched plays can be matched to catalogue records that come later.
 
-    It is partitioned by ``matched_in``: 'catalog', 'late' or 'none'. A delivery reads only the
-    plays that are still unmatched and writes their new state; matched rows are never rewritten.
+    It is partitioned by ``matched_in``: 'catalog', 'late' or 'none'. Unmatched plays keep the song
+    that they name. A delivery reads only those and writes their new state; matched rows are never
+    rewritten.
     """
 
-    MATCH_COLUMNS = ("song", "artist", "length")
-
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{SONGPLAYS.schema}, song string, artist string, length double, matched_in string"
         self._stored = BatchTable(spark, path, schema, partition_by=["matched_in"])
@@ -89,6 +88,11 @@ class RepairableSongplays:
         return current.select(*SONGPLAYS.columns, "matched_in")
 
     def _write(self, batch: int, rows: DataFrame, origin: str) -> None:
-        matched_in = F.when(F.col("is_matched"), origin).otherwise("none").alias("matched_in")
-        rows = rows.withColumn("length", F.col("length").cast("double"))
-        self._stored.write(batch, rows.select(*SONGPLAYS.columns, *self.MATCH_COLUMNS, matched_in))
+        is_matched = F.col("is_matched")
+        stored = rows.select(
+            *SONGPLAYS.columns,
+            *[F.when(~is_matched, F.col(name)).alias(name) for name in ("song", "artist")],
+            F.when(~is_matched, F.col("length").cast("double")).alias("length"),
+            F.when(is_matched, origin).otherwise("none").alias("matched_in"),
+        )
+        self._stored.write(batch, stored)

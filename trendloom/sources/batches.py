@@ -48,8 +48,8 @@ class BatchTable:
         Ask to ``regroup`` them if each task would otherwise write to many partitions.
         """
         if not self.has(batch):
-            folder = self._folder(batch)
-            write_partitioned(rows, folder, self.partition_by, "overwrite", regroup=regroup)
+            folder, groups = self._folder(batch), self.partition_by if regroup else ()
+            write_partitioned(rows, folder, self.partition_by, "overwrite", regroup_by=groups)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` one, with their ``batch``."""

@@ -28,16 +28,16 @@ def write_partitioned(
     partition_by: Sequence[str],
     mode: str,
     dynamic: bool = False,
-    regroup: bool = True,
+    regroup_by: Sequence[str] = (),
 ) -> None:
-    """Write well-sized files: one for a small partition, and many in parallel for a hot one.
+    """Write a folder per partition. A ``dynamic`` overwrite replaces only those in ``rows``.
 
-    A ``dynamic`` overwrite replaces only the partitions that occur in ``rows``. There is no need
-    to ``regroup`` rows by a shuffle if each task already holds only a few partitions.
+    Regrouping gives well-sized files: one for a small group, and many in parallel for a hot one.
+    Its shuffle can be saved if each task already holds only a few partitions.
     """
-    with parallel_file_creation(rows.sparkSession) if regroup else nullcontext():
+    with parallel_file_creation(rows.sparkSession) if regroup_by else nullcontext():
         (
-            (rows.hint("rebalance", *partition_by) if regroup else rows)
+            (rows.hint("rebalance", *regroup_by) if regroup_by else rows)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
             .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **files.MARK_COMPLETE)
@@ -46,6 +46,11 @@ def write_partitioned(
         )
 
 
+def _finest_date_parts(rows: DataFrame) -> list[str]:
+    """Days share a write out more evenly than months do, also where the folders are months."""
+    return [part for part in BY_DAY if part in rows.columns]
+
+
 @dataclass(frozen=True)
 class PartitionedDataset:
     """A dataset partitioned by integer date parts; filters on those skip whole folders."""
@@ -70,11 +75,15 @@ class PartitionedDataset:
         return F.concat_ws("/", *self.partition_by).isin(folders)
 
     def write(self, rows: DataFrame, overwrite: bool = False, regroup: bool = True) -> None:
-        """Create the dataset. An existing one is an error, unless told to ``overwrite`` it."""
+        """Create the dataset. An existing one is an error, unless told to ``overwrite`` it.
+
+        There is no need to ``regroup`` rows that come straight from another such dataset.
+        """
         if overwrite:
             files.require_replaceable(self.spark, self.path)
         mode = "overwrite" if overwrite else "errorifexists"
-        write_partitioned(rows, self.path, self.partition_by, mode, regroup=regroup)
+        groups = _finest_date_parts(rows) if regroup else ()
+        write_partitioned(rows, self.path, self.partition_by, mode, regroup_by=groups)
 
     def replace(self, partitions: Iterable[tuple[int, ...]], rows: DataFrame) -> None:
         """Make ``rows`` the content of these partitions and leave all others untouched.
@@ -84,7 +93,10 @@ class PartitionedDataset:
         """
         folders = [self._folder(partition) for partition in partitions]
         old_files = {folder: set(files.list_names(self.spark, folder)) for folder in folders}
-        write_partitioned(rows, self.path, self.partition_by, "overwrite", dynamic=True)
+        groups = _finest_date_parts(rows)
+        write_partitioned(
+            rows, self.path, self.partition_by, "overwrite", dynamic=True, regroup_by=groups
+        )
         for folder, names in old_files.items():
             if names and names == set(files.list_names(self.spark, folder)):
                 rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.keys import surrogate_key
 from trendloom.functions.logic import any_of
-from trendloom.functions.numbers import floor_to
 from trendloom.functions.text import is_filled
 from trendloom.functions.times import DAY, epoch_micros, from_epoch_micros, in_micros
 from trendloom.operators.joins import salted_join
@@ -49,7 +48,7 @@ class HeadlineEchoes(StreamJob):
         self.sightings.write(batch, rows)
         arrived = self.sightings.read_batch(batch)
         micros = F.col("micros")
-        spans = touched_spans(arrived, "micros", floor_to(micros, in_micros(DAY)))
+        spans = touched_spans(arrived, micros, in_micros(DAY))
 
         def near_batch(before: int, after: int) -> Column:
             return any_of(micros.between(first - before, last + after) for first, last in spans)

@@ -25,7 +25,9 @@ STATE_ON_DISK = {
 
 
 def _on_dates_of(rows: DataFrame, date: str) -> Column:
-    return any_of(F.col(date).between(*span) for span in touched_spans(rows, date, date))
+    spans = touched_spans(rows, F.unix_date(date), day_length=1)
+    bounds = [[F.date_from_unix_date(F.lit(day)) for day in span] for span in spans]
+    return any_of(F.col(date).between(first, last) for first, last in bounds)
 
 
 class PostMentions(StreamJob):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trendloom.functions.numbers import floor_to
 from trendloom.sources.batches import BatchTable
 
 MAX_SPANS = 8
@@ -55,14 +56,15 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.root}/{name}", schema, partition_by)
 
 
-def touched_spans(rows: DataFrame, time: str, day: Column | str) -> list[tuple]:
-    """A few ``(first, last)`` ranges that cover every ``time`` in a micro-batch.
+def touched_spans(rows: DataFrame, time: Column, day_length: int) -> list[tuple[int, int]]:
+    """A few ``(first, last)`` ranges that cover every integer ``time`` in a micro-batch.
 
     As a filter on a stored table they let Parquet statistics skip the unrelated history, which
     works for integers and dates but not for zoneless timestamps. The ranges are cut at the widest
     gaps between days, so that one very late row does not bring in everything since.
     """
-    days = sorted(row[1:] for row in rows.groupBy(day).agg(F.min(time), F.max(time)).collect())
+    by_day = rows.groupBy(floor_to(time, day_length)).agg(F.min(time), F.max(time))
+    days = sorted(row[1:] for row in by_day.collect())
     widest_first = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
     cuts = sorted({0, *widest_first[: MAX_SPANS - 1], len(days)})
     return [(days[start][0], days[end - 1][1]) for start, end in pairwise(cuts)]

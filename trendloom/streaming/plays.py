@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.keys import row_digest
 from trendloom.functions.logic import any_of
-from trendloom.functions.numbers import floor_to
 from trendloom.functions.times import DAY, from_epoch_millis, in_millis
 from trendloom.operators.sequences import bucket_spans, chain_spans
 from trendloom.plays import facts
@@ -17,7 +16,7 @@ from trendloom.streaming.job import StreamJob, touched_spans
 
 
 def _spans_of(events: DataFrame) -> list[tuple]:
-    return touched_spans(events, "ts", floor_to(F.col("ts"), in_millis(DAY)))
+    return touched_spans(events, F.col("ts"), in_millis(DAY))
 
 
 def _unseen(rows: DataFrame, earlier: DataFrame, spans: list[tuple], key: list[str]) -> DataFrame:
@@ -35,13 +34,11 @@ class LiveSongplays(StreamJob):
         self.fact = self._table("songplays", f"{SONGPLAYS.schema}, ts bigint, event binary")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        identified = events.withColumn("event", row_digest(events))
-        return identified.where(facts.is_song_start() & facts.has_user_and_time()).select(
-            "event", *facts.EVENT_COLUMNS
-        )
+        return events.where(facts.is_song_start() & facts.has_user_and_time())
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        unseen = _unseen(rows, self.fact.read(before=batch), _spans_of(rows), ["event"])
+        events = rows.select(row_digest(rows).alias("event"), *facts.EVENT_COLUMNS)
+        unseen = _unseen(events, self.fact.read(before=batch), _spans_of(rows), ["event"])
         matched = facts.matched_plays(unseen, self.catalog)
         self.fact.write(batch, matched.select(*SONGPLAYS.columns, "ts", "event"))
 
