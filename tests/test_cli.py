@@ -23,9 +23,10 @@ def test_train_then_run_the_titles_job_and_refresh_a_day(spark, tmp_path):
     main(["train", f"{root}/tagged", f"{root}/model"])
     main(["news", root, schema, "--tagger", f"{root}/model"])
     assert rows_of(spark.table(f"{schema}.dim_ner").select("text")) == [("Ada",), ("Bo",)]
+    (tmp_path / "landing" / "news" / "late").write_text("title,year,month,day\nAda,2016,1,1\n")
     main(["refresh", root, "2016-01-01", "5", "--gazetteer", f"{root}/gazetteer"])
     refreshed = stages.mentions_dataset(spark, root).read()
-    assert rows_of(refreshed.select("ner.text", "run_no")) == [("Ada", 5)]
+    assert rows_of(refreshed.select("ner.text", "run_no")) == [("Ada", 5)] * 2
 
 
 def test_stage_both_sources_then_append_an_hour(spark, tmp_path):
@@ -40,3 +41,9 @@ def test_stage_both_sources_then_append_an_hour(spark, tmp_path):
     main(["append", *target, "1", "--start=2016-01-15T17:00", "--end=2016-01-15T18:00"])
     assert rows_of(spark.table(f"{target[1]}.songplays").select("songid", "batch")) == [("S1", 1)]
     assert rows_of(spark.table(f"{target[1]}.staging_songs").select("year")) == [(0,)]
+
+
+def test_save_a_ready_made_report(spark, odd_tables, tmp_path):
+    main(["report", "title_source_audit", odd_tables, "--output", str(tmp_path / "audit")])
+    saved = spark.read.parquet(str(tmp_path / "audit"))
+    assert rows_of(saved.select("source")) == [("news",), ("social",), ("total",)]

@@ -1,27 +1,14 @@
 """Every exact query gives the same rows as its plain SQL statement, odd rows included."""
 
-import inspect
-from importlib import import_module
-from pathlib import Path
-
 import pytest
 
 from tests.support import assert_same_rows, run_sql
-from trendloom.plain_sql import statement
-
-PACKAGES = ("recognition", "news", "plays", "quality", "trends", "network", "streaming", "plans")
-
+from trendloom.catalogue import all_queries
+from trendloom.plain_sql import statement, statement_files
 
-def queries_with_sql() -> list:
-    modules = [import_module(f"trendloom.{package}.queries") for package in PACKAGES]
-    return [
-        query
-        for module in modules
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if (Path(module.__file__).parent / "sql" / f"{name}.sql").exists()
-    ]
+QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("query", queries_with_sql(), ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, odd_tables, query):
-    assert_same_rows(query(spark, odd_tables), run_sql(statement(query.__name__), odd_tables))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_files()])
+def test_query_matches_its_sql(spark, odd_tables, name):
+    assert_same_rows(QUERIES[name](spark, odd_tables), run_sql(statement(name), odd_tables))

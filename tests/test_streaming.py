@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.odd_rows import NOON, T0, hours, play, tagged
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from trendloom.functions.times import epoch_micros
+from trendloom.inputs import listed_names
 from trendloom.plain_sql import statement
-from trendloom.recognition.queries import listed_names
 from trendloom.sources.tables import read_table
 from trendloom.streaming.echoes import HeadlineEchoes
 from trendloom.streaming.entities import EntityAlerts, EntityTable, PostMentions, TrendingWindows

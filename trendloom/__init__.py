@@ -1,7 +1,7 @@
 """Trendloom: entity trends and star-schema warehouses on Apache Spark.
 
-Every sub-package keeps its logic in ``DataFrame -> DataFrame`` functions. Its ``queries``
-module wires those to a folder of input tables as ready-to-run ``(spark, data_dir)`` jobs.
+The logic is in ``DataFrame -> DataFrame`` functions. The ``queries`` module of a sub-package
+wires those to a folder of input tables as ready-to-run ``(spark, data_dir)`` jobs.
 """
 
 __version__ = "0.1.0"

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from trendloom.catalogue import all_queries
 from trendloom.learning.tagger import load_tagger, train_tagger
 from trendloom.news import stages
-from trendloom.news.mentions import refresh_day
 from trendloom.news.titles import COMMENTS_ABOVE, DEFAULT_YEAR
 from trendloom.plans.news_warehouse import run_news_warehouse
 from trendloom.plans.plays_warehouse import run_plays_warehouse
@@ -49,10 +49,9 @@ def news(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace one day in ROOT/mentions from that day in ROOT/titles."""
-    titles = stages.titles_dataset(spark, args.root).read()
-    dataset = stages.mentions_dataset(spark, args.root)
-    refresh_day(dataset, titles, _recogniser(spark, args), args.date, args.run_no)
+    """Redo one day of ROOT/titles and ROOT/mentions from the landed files, late rows included."""
+    recogniser = _recogniser(spark, args)
+    stages.daily_stage(spark, args.root, recogniser, args.date, args.run_no, args.comments_above)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,6 +79,15 @@ def append(spark: SparkSession, args: argparse.Namespace) -> None:
     append_period(warehouse, events, catalog, args.run_no, args.start, args.end)
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made job over a folder of input tables, and show or save its result."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The arguments of all sub-commands."""
     parser = argparse.ArgumentParser(prog="trendloom", description=__doc__)
@@ -105,6 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = command(refresh, "root", recognises=True)
     options.add_argument("date", type=datetime.date.fromisoformat)
     options.add_argument("run_no", type=int)
+    options.add_argument("--comments-above", type=int, default=COMMENTS_ABOVE)
 
     command(train, "tagged", "model")
 
@@ -124,6 +133,11 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("run_no", type=int)
     options.add_argument("--start", type=datetime.datetime.fromisoformat, help="UTC, included")
     options.add_argument("--end", type=datetime.datetime.fromisoformat, help="UTC, excluded")
+
+    options = command(report)
+    options.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    options.add_argument("data_dir")
+    options.add_argument("--output", help="a new folder for the result, as Parquet")
     return parser
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import seconds_since_epoch, time_literal
+from trendloom.inputs import listed_names, merged_titles, tagged_titles
 from trendloom.learning.forecast import forecast_weeks
 from trendloom.learning.recommender import recommend
 from trendloom.learning.shapes import cluster_shapes, year_shapes
@@ -16,11 +17,9 @@ from trendloom.learning.tagger import load_tagger, train_tagger
 from trendloom.learning.title_scores import fit_discussion_scorer, fit_prefilter
 from trendloom.learning.topics import monthly_topics
 from trendloom.news.mentions import MENTION_COLUMNS, find_mentions
-from trendloom.news.queries import merged_titles
 from trendloom.news.titles import DEFAULT_YEAR, is_discussed
 from trendloom.plays.facts import plays
 from trendloom.recognition.mentions import ENTITY, dated_mentions, explode_mentions
-from trendloom.recognition.queries import listed_names
 from trendloom.session import work_folder
 from trendloom.sources.tables import read_table
 
@@ -29,13 +28,9 @@ PLAYS_CUTOFF = datetime.datetime(2016, 2, 1)
 FORECAST_FROM = datetime.date(2016, 12, 5)
 
 
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tagged_titles")
-
-
 def _earlier_and_later(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The tagged titles before the cut-off, and the later ones without their tags."""
-    tagged = _tagged(spark, data_dir).dropna(subset=["title", "ner", "published"])
+    tagged = tagged_titles(spark, data_dir).dropna(subset=["title", "ner", "published"])
     is_earlier = F.col("published") < time_literal(TITLES_CUTOFF)
     return tagged.where(is_earlier), tagged.where(~is_earlier).select("tag_id", "title")
 
@@ -58,7 +53,7 @@ def extract_entities_pretrained_model(
     """
     if model_path is None:
         model_path = work_folder(spark, "tagger")
-        train_tagger(_tagged(spark, data_dir), model_path)
+        train_tagger(tagged_titles(spark, data_dir), model_path)
     titles = merged_titles(spark, data_dir)
     return find_mentions(titles, load_tagger(spark, model_path)).select(*MENTION_COLUMNS)
 
@@ -80,12 +75,12 @@ def predict_discussed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each established entity's mentions for four weeks, next to what happened."""
-    return forecast_weeks(dated_mentions(_tagged(spark, data_dir)), FORECAST_FROM)
+    return forecast_weeks(dated_mentions(tagged_titles(spark, data_dir)), FORECAST_FROM)
 
 
 def cluster_trend_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group entities by the shape of their year, such as rising, fading or seasonal."""
-    mentions = dated_mentions(_tagged(spark, data_dir))
+    mentions = dated_mentions(tagged_titles(spark, data_dir))
     return cluster_shapes(year_shapes(mentions, DEFAULT_YEAR))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.recognition import ARROW_MATCHES, MATCHES, Recogniser, no_matches
-from trendloom.recognition.mentions import names_in
+from trendloom.recognition.mentions import name_tags
 from trendloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,7 +38,7 @@ LOWER, UPPER, MIXED, DIGITS, MARK = range(1, 6)
 def train_tagger(tagged: DataFrame, path: str) -> None:
     """Learn from titles and their ``ner`` lists, and save the model as a new table at ``path``."""
     examples = tagged.dropna(subset=["title", "ner"]).select(
-        _tokens(F.col("title")).alias("tokens"), names_in().alias("names")
+        _tokens(F.col("title")).alias("tokens"), name_tags().alias("names")
     )
     counts = examples.mapInArrow(_count_features, "token_class string, feature bigint, n bigint")
     counts.groupBy("token_class", "feature").agg(F.sum("n").alias("n")).write.parquet(path)

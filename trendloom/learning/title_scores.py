@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendloom.news.titles import is_discussed
 from trendloom.operators.lineage import materialise_with_totals
-from trendloom.recognition.mentions import names_in
+from trendloom.recognition.mentions import name_tags
 
 FEATURES = 2**15
 WORD = r"[\p{L}\p{M}\p{N}]++|\S"
@@ -69,7 +69,7 @@ def fit_prefilter(tagged: DataFrame, recall: float = 0.98) -> Scorer:
     The model learns from four fifths of the tagged titles. The other fifth shows how it scores
     titles that are new to it, and sets the threshold that keeps ``recall`` of those with a name.
     """
-    has_name = F.size(names_in()) > 0
+    has_name = F.size(name_tags()) > 0
     calibrates = F.pmod(F.xxhash64("title"), F.lit(5)) == 0
     scorer = fit_scorer(tagged.where(~calibrates), has_name, penalty=1.0)
     named = scorer(tagged.where(calibrates & has_name).select("title").distinct())

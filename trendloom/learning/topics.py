@@ -19,7 +19,7 @@ from trendloom.operators.joins import lookup_join
 from trendloom.operators.lineage import materialise, materialise_with_totals
 from trendloom.operators.ranking import top_per_group
 from trendloom.recognition import Recogniser
-from trendloom.recognition.mentions import names_in
+from trendloom.recognition.mentions import name_tags
 from trendloom.trends.context import MIN_WORD_LENGTH
 
 # The topic of titles that have no word of any theme.
@@ -73,7 +73,7 @@ def _documents(titles: DataFrame, recogniser: Recogniser) -> DataFrame:
         F.monotonically_increasing_id().alias("document"),
         "month",
         "copies",
-        F.array_distinct(names_in()["text"]).alias("entities"),
+        F.array_distinct(name_tags()["text"]).alias("entities"),
         F.array_except(words(F.col("title"), MIN_WORD_LENGTH), name_words).alias("words"),
     )
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from trendloom.operators.joins import lookup_join
 from trendloom.operators.lineage import compute_once, materialise
 from trendloom.operators.pairs import STRIP_LENGTH, explode_pairs, spread_lists
-from trendloom.recognition.mentions import ENTITY, names_in
+from trendloom.recognition.mentions import ENTITY, name_tags
 
 
 def with_entities(tagged: DataFrame, at_least: int) -> DataFrame:
     """The titles with ``at_least`` so many ``entities``: distinct names, in ascending order."""
-    entities = F.sort_array(F.array_distinct(names_in()))
+    entities = F.sort_array(F.array_distinct(name_tags()))
     titles = compute_once(tagged.where(F.size("ner") >= at_least), entities=entities)
     return titles.where(F.size("entities") >= at_least).drop("ner")
 

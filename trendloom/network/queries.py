@@ -2,36 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendloom.inputs import tagged_titles
 from trendloom.network import structure
 from trendloom.network.links import cooccurrence
 from trendloom.network.stories import thread_stories
-from trendloom.sources.tables import read_table
-
-
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tagged_titles")
 
 
 def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of entities named in the same titles, and how much more often than by chance."""
-    return cooccurrence(_tagged(spark, data_dir))
+    return cooccurrence(tagged_titles(spark, data_dir))
 
 
 def entity_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank entities by how central they are among the names that appear together."""
-    return structure.influence(structure.entity_graph(_tagged(spark, data_dir)))
+    return structure.influence(structure.entity_graph(tagged_titles(spark, data_dir)))
 
 
 def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the entities into groups that are mostly mentioned with each other."""
-    return structure.community_members(structure.entity_graph(_tagged(spark, data_dir)))
+    return structure.community_members(structure.entity_graph(tagged_titles(spark, data_dir)))
 
 
 def entity_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many shared titles separate each entity from the most covered one."""
-    return structure.hops_from_most_covered(_tagged(spark, data_dir))
+    return structure.hops_from_most_covered(tagged_titles(spark, data_dir))
 
 
 def story_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain titles that name the same entities close in time into running stories."""
-    return thread_stories(_tagged(spark, data_dir))
+    return thread_stories(tagged_titles(spark, data_dir))

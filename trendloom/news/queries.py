@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.text import contains_any
 from trendloom.functions.times import time_literal
+from trendloom.inputs import (
+    export_tagged_star,
+    land_sources,
+    listed_names,
+    merged_titles,
+    news_and_posts,
+    tagged_titles,
+)
 from trendloom.news import incremental, stages, star, titles
 from trendloom.news.mentions import (
     MENTION_COLUMNS,
@@ -25,7 +33,6 @@ from trendloom.operators.lineage import materialise
 from trendloom.quality.keys import load_report
 from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.mentions import count_mentions
-from trendloom.recognition.queries import listed_names
 from trendloom.session import work_folder
 from trendloom.sources import csv_files
 from trendloom.sources.archive import LINE_END, restore_files
@@ -37,32 +44,6 @@ from trendloom.sources.warehouse import Warehouse
 KEYWORDS = ("ballot", "campaign", "treaty", "summit", "merger", "verdict")
 
 
-def news_and_posts(spark: SparkSession, data_dir: str) -> list[titles.TitleSource]:
-    """The two standard sources of titles."""
-    return [
-        titles.news_source(read_table(spark, data_dir, "news_articles")),
-        titles.social_source(read_table(spark, data_dir, "social_posts")),
-    ]
-
-
-def merged_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged titles, straight from the tables with nothing stored in between."""
-    return titles.merge_sources(news_and_posts(spark, data_dir))
-
-
-def listed_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gazetteer's mentions in :func:`merged_titles`."""
-    return find_mentions(merged_titles(spark, data_dir), listed_names(spark, data_dir))
-
-
-def land_sources(spark: SparkSession, data_dir: str) -> str:
-    """Deliver the news and the posts as CSV files under a fresh root, and return that root."""
-    root = work_folder(spark, "news")
-    news, posts = (read_table(spark, data_dir, name) for name in ("news_articles", "social_posts"))
-    stages.deliver_sources(news, posts, root)
-    return root
-
-
 def clean_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the year's complete headlines, with their date parts as integers."""
     return titles.clean_source(titles.news_source(read_table(spark, data_dir, "news_articles")))
@@ -149,7 +130,7 @@ def retag_after_gazetteer_update(
 
 
 def _tagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.tagged_mentions(read_table(spark, data_dir, "tagged_titles"))
+    return star.tagged_mentions(tagged_titles(spark, data_dir))
 
 
 def dim_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +153,6 @@ def fact_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_star(_tagged_mentions(spark, data_dir))["fact_news"]
 
 
-def export_tagged_star(spark: SparkSession, data_dir: str) -> str:
-    """Export the star of the tagged archive under a fresh root, and return that root."""
-    root = work_folder(spark, "news")
-    stages.export_stage(_tagged_mentions(spark, data_dir), root)
-    return root
-
-
 def build_news_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star of the tagged archive, and read each fact back with its dimension rows."""
     root = export_tagged_star(spark, data_dir)
@@ -202,7 +176,7 @@ def load_news_warehouse(
 
 def incremental_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a star from three batches of received titles, retrying one, and list its entities."""
-    tagged = read_table(spark, data_dir, "tagged_titles")
+    tagged = tagged_titles(spark, data_dir)
     batch_of_row = (
         F.when(F.col("received") < time_literal(datetime.date(2016, 7, 1)), 1)
         .when(F.col("received") < time_literal(datetime.date(2016, 12, 1)), 2)

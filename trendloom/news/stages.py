@@ -1,16 +1,17 @@
-"""The four stages of the titles job. They share only the files under one root folder::
+"""The stages of the titles job. They share only the files under one root folder::
 
     landing/news, landing/posts    CSV deliveries with a header
     titles, mentions               Parquet, partitioned by year, month and day
     exports/<table>                the star as CSV with a header and backtick quoting
 """
 
+import datetime
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.news.mentions import find_mentions, to_stored
+from trendloom.news.mentions import find_mentions, refresh_day, to_stored
 from trendloom.news.star import STAR_TABLES, build_star
 from trendloom.news.titles import (
     COMMENTS_ABOVE,
@@ -57,6 +58,13 @@ def deliver_sources(news: DataFrame, posts: DataFrame, root: str) -> None:
     )
 
 
+def landed_titles(spark: SparkSession, root: str, year: int, comments_above: int) -> DataFrame:
+    """The merged titles of the landed files: news by column name and posts by position."""
+    news = csv_files.read_by_name(spark, f"{root}/landing/news", [*DATE_PARTS, "title"])
+    posts = csv_files.read_by_position(spark, f"{root}/landing/posts", SCHEMAS["social_posts"])
+    return merge_sources([news_source(news), social_source(posts, comments_above)], year)
+
+
 def merge_stage(
     spark: SparkSession,
     root: str,
@@ -65,10 +73,7 @@ def merge_stage(
     overwrite: bool = False,
 ) -> None:
     """Clean and merge the landed sources. Existing titles are replaced only on request."""
-    news = csv_files.read_by_name(spark, f"{root}/landing/news", [*DATE_PARTS, "title"])
-    posts = csv_files.read_by_position(spark, f"{root}/landing/posts", SCHEMAS["social_posts"])
-    titles = merge_sources([news_source(news), social_source(posts, comments_above)], year)
-    titles_dataset(spark, root).write(titles, overwrite)
+    titles_dataset(spark, root).write(landed_titles(spark, root, year, comments_above), overwrite)
 
 
 def recognise_stage(
@@ -88,6 +93,21 @@ def recognise_stage(
     mentions_dataset(spark, root).write(mentions, overwrite=True, regroup=cap is not None)
 
 
+def daily_stage(
+    spark: SparkSession,
+    root: str,
+    recogniser: Recogniser,
+    run_date: datetime.date,
+    run_no: int,
+    comments_above: int = COMMENTS_ABOVE,
+) -> None:
+    """Merge and recognise one day of the landed files, replacing that day in both datasets."""
+    titles, day = titles_dataset(spark, root), [(run_date.year, run_date.month, run_date.day)]
+    landed = landed_titles(spark, root, run_date.year, comments_above)
+    titles.replace(day, landed.where(titles.lies_in(day)))
+    refresh_day(mentions_dataset(spark, root), titles.read(), recogniser, run_date, run_no)
+
+
 def export_table(rows: DataFrame, folder: str, single_file: bool = False) -> None:
     """Write a table in the warehouse's CSV dialect, replacing an earlier export."""
     csv_files.write_csv(rows, folder, EXPORT_QUOTE, overwrite=True, single_file=single_file)

@@ -5,6 +5,7 @@ compare every query with its statement. ``{{name}}`` in a statement stands for `
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 INCLUDE = re.compile(r"\{\{(\w+)\}\}")
@@ -15,8 +16,12 @@ def expand(sql: str) -> str:
     return INCLUDE.sub(lambda include: f"(\n{statement(include[1])})", sql)
 
 
+@cache
+def statement_files() -> dict[str, Path]:
+    """The file of each statement, by name."""
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The self-contained statement called ``name``, over views named like the input tables."""
-    for path in Path(__file__).parent.glob(f"*/sql/{name}.sql"):
-        return expand(path.read_text(encoding="utf-8"))
-    raise KeyError(f"No SQL statement is called {name!r}")
+    return expand(statement_files()[name].read_text(encoding="utf-8"))

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.news.queries import land_sources
+from trendloom.inputs import land_sources, listed_names, log_and_catalog
 from trendloom.news.star import daily_entity_report
 from trendloom.plans import plays_warehouse
 from trendloom.plans.news_warehouse import run_news_warehouse
-from trendloom.plays.queries import log_and_catalog
 from trendloom.quality.keys import load_report
-from trendloom.recognition.queries import listed_names
 from trendloom.session import unique_name, work_folder
 
 

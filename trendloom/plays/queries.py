@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import seconds_since_epoch
+from trendloom.inputs import log_and_catalog
 from trendloom.plays import dimensions, facts, incremental, listening, tables
 from trendloom.plays.staging import stage_files
 from trendloom.plays.users import CurrentUsers, level_history
@@ -45,11 +46,6 @@ APP_EVENT_PATHS = (
 CATALOG_DIALECT = CsvDialect(delimiter="|", quote="'", header_lines=2)
 
 
-def log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The event log and the song catalogue."""
-    return read_table(spark, data_dir, "play_log"), read_table(spark, data_dir, "song_catalog")
-
-
 def _stage_json(
     spark: SparkSession, data_dir: str, prefix: str, name: str, paths_file: str | None = None
 ) -> DataFrame:

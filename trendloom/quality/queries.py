@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendloom.inputs import export_tagged_star, tagged_titles
 from trendloom.news import stages, star
-from trendloom.news.queries import export_tagged_star
 from trendloom.news.titles import DEFAULT_YEAR
 from trendloom.plays import dimensions, facts
 from trendloom.plays.tables import ARTISTS, SONGPLAYS, SONGS, USERS
@@ -34,7 +34,7 @@ def declared_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far both facts and two dimensions break their declared primary keys."""
     events = read_table(spark, data_dir, "play_log")
     catalog = read_table(spark, data_dir, "song_catalog")
-    mentions = star.tagged_mentions(read_table(spark, data_dir, "tagged_titles"))
+    mentions = star.tagged_mentions(tagged_titles(spark, data_dir))
     tables = {
         "songplays": (facts.songplays(events, catalog), SONGPLAYS.key),
         "users": (dimensions.users(events), USERS.key),
@@ -53,7 +53,7 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day and source how many titles a 07:00 daily run would miss."""
-    return late_arrivals(read_table(spark, data_dir, "tagged_titles"), DEFAULT_YEAR)
+    return late_arrivals(tagged_titles(spark, data_dir), DEFAULT_YEAR)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:

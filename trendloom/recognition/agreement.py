@@ -1,32 +1,28 @@
 """Scoring a recogniser against the tags of a trusted model."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.recognition import Recogniser
-from trendloom.recognition.mentions import ENTITY
+from trendloom.recognition.mentions import ENTITY, texts_and_labels
 
 
 def agreement_by_label(tagged: DataFrame, recogniser: Recogniser) -> DataFrame:
     """Precision, recall and F1 per label, taking the stored ``ner`` as the truth.
 
     Within a title, an entity agrees as often as both sides have it. No label is left out.
+    Titles are compared where they lie, so only the totals per label are shuffled.
     """
-    titles = tagged.dropna(subset=["title", "ner"]).select(
-        "tag_id", "title", F.col("ner").alias("tags")
-    )
-    matches = F.arrays_zip(F.col("ner.text").alias("text"), F.col("ner.label").alias("label"))
-    both_sides = recogniser(titles, "title").select(
-        "tag_id",
-        F.size("tags").alias("tag_count"),
-        F.posexplode(F.concat("tags", matches)).alias("place", "entity"),
-    )
-    is_tag = F.col("place") < F.col("tag_count")
+    titles = tagged.dropna(subset=["title", "ner"]).select("title", F.col("ner").alias("tags"))
+    both_sides = recogniser(titles, "title").select("tags", texts_and_labels().alias("matches"))
+
+    def times_in(entities: str) -> Column:
+        return F.size(entities) - F.size(F.array_remove(entities, F.col("entity")))
+
     per_title = (
-        both_sides.select("tag_id", "entity.*", is_tag.alias("is_tag"))
+        both_sides.withColumn("entity", F.explode(F.array_union("tags", "matches")))
+        .select("entity.*", times_in("tags").alias("tagged"), times_in("matches").alias("found"))
         .dropna(subset=list(ENTITY))
-        .groupBy("tag_id", *ENTITY)
-        .agg(F.count_if("is_tag").alias("tagged"), F.count_if(~F.col("is_tag")).alias("found"))
     )
     totals = per_title.groupBy("label").agg(
         F.sum("tagged").alias("tagged"),

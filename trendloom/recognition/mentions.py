@@ -17,9 +17,14 @@ def is_name(tag: Column, excluded: Collection[str] = NUMERIC_LABELS) -> Column:
     return tag["text"].isNotNull() & tag["label"].isNotNull() & ~tag["label"].isin(*excluded)
 
 
-def names_in(ner: str = "ner") -> Column:
-    """The elements of an entity list that are names, in order and with repeats."""
-    return F.filter(ner, lambda tag: is_name(tag))
+def name_tags() -> Column:
+    """The elements of ``ner`` that are names, in order and with repeats."""
+    return F.filter("ner", lambda tag: is_name(tag))
+
+
+def texts_and_labels() -> Column:
+    """The elements of ``ner`` without any further fields, such as their offsets."""
+    return F.arrays_zip(*[F.col("ner")[field].alias(field) for field in ENTITY])
 
 
 def explode_mentions(tagged: DataFrame, excluded: Collection[str] = NUMERIC_LABELS) -> DataFrame:
@@ -35,8 +40,7 @@ def explode_mentions(tagged: DataFrame, excluded: Collection[str] = NUMERIC_LABE
 
 def explode_entities(tagged: DataFrame) -> DataFrame:
     """Like :func:`explode_mentions`, but a name that one row repeats counts once."""
-    names = F.arrays_zip(F.col("ner.text").alias("text"), F.col("ner.label").alias("label"))
-    return explode_mentions(tagged.withColumn("ner", F.array_distinct(names)))
+    return explode_mentions(tagged.withColumn("ner", F.array_distinct(texts_and_labels())))
 
 
 def dated_mentions(tagged: DataFrame) -> DataFrame:

@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.inputs import listed_names, tagged_titles
 from trendloom.operators.lineage import spread
-from trendloom.recognition import Recogniser
 from trendloom.recognition.agreement import agreement_by_label
 from trendloom.recognition.articles import article_entities
 from trendloom.recognition.candidates import unlisted_names
-from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.models import capitalised_phrases, model_recogniser
 from trendloom.sources.tables import read_table
 
 
-def listed_names(spark: SparkSession, data_dir: str) -> Recogniser:
-    """The recogniser for the folder's gazetteer."""
-    return gazetteer_recogniser(read_table(spark, data_dir, "gazetteer"))
-
-
 def extract_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the gazetteer phrases in each news title, left to right, with their labels."""
     titles = read_table(spark, data_dir, "news_articles").select("title")
@@ -44,11 +38,11 @@ def extract_entities_custom_model(spark: SparkSession, data_dir: str) -> DataFra
 
 def recogniser_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, label by label, whether the cheap gazetteer could replace the costly model."""
-    tagged = read_table(spark, data_dir, "tagged_titles")
+    tagged = tagged_titles(spark, data_dir)
     return agreement_by_label(tagged, listed_names(spark, data_dir))
 
 
 def gazetteer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the recurring names that the costly model finds and the gazetteer still lacks."""
-    tagged = read_table(spark, data_dir, "tagged_titles")
+    tagged = tagged_titles(spark, data_dir)
     return unlisted_names(tagged, read_table(spark, data_dir, "gazetteer"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendloom.inputs import tagged_titles
 from trendloom.recognition.mentions import dated_mentions
 from trendloom.session import work_folder
 from trendloom.sketches.distinct import active_listeners, daily_summaries, estimate_periods
@@ -11,7 +12,7 @@ from trendloom.sources.tables import read_table
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one summary per day, then estimate distinct entities and titles from those alone."""
-    summaries = daily_summaries(dated_mentions(read_table(spark, data_dir, "tagged_titles")))
+    summaries = daily_summaries(dated_mentions(tagged_titles(spark, data_dir)))
     path = work_folder(spark, "daily_summaries")
     summaries.write.parquet(path)
     return estimate_periods(spark.read.schema(summaries.schema).parquet(path))
@@ -19,7 +20,7 @@ def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the entities with 1% or more of a month's mentions without counting every rare name."""
-    return heavy_entities(dated_mentions(read_table(spark, data_dir, "tagged_titles")))
+    return heavy_entities(dated_mentions(tagged_titles(spark, data_dir)))
 
 
 def approx_comment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

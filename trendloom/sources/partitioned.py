@@ -91,6 +91,9 @@ class PartitionedDataset:
         New files are moved in only once they are all written. A listed partition that gets no
         rows is emptied.
         """
+        if not files.exists(self.spark, self.path):
+            self.write(rows)
+            return
         folders = [self._folder(partition) for partition in partitions]
         old_files = {folder: set(files.list_names(self.spark, folder)) for folder in folders}
         groups = _finest_date_parts(rows)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import epoch_micros
-from trendloom.recognition.queries import listed_names
+from trendloom.inputs import listed_names
 from trendloom.session import work_folder
 from trendloom.sources.tables import read_table
 from trendloom.streaming.echoes import HeadlineEchoes

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.times import month_name, month_start
-from trendloom.recognition.mentions import ENTITY, explode_mentions, names_in
+from trendloom.recognition.mentions import ENTITY, explode_mentions, name_tags
 
 ALL = "(all)"
 CELL = ("period", "label", "source")
@@ -29,7 +29,7 @@ def _count_titles(titles: DataFrame) -> DataFrame:
     label = F.col("label")
     own_mentions = F.size(F.filter("labels", lambda other: (other == label) | (label == ALL)))
     monthly = (
-        titles.withColumn("labels", names_in()["label"])
+        titles.withColumn("labels", name_tags()["label"])
         .withColumn("label", F.explode(F.array_union("labels", F.lit([ALL]))))
         .withColumn("own", own_mentions)
         .groupBy("month", "source", "label")

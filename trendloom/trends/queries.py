@@ -4,10 +4,9 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.news.queries import listed_mentions
+from trendloom.inputs import listed_mentions, listed_names, tagged_titles
 from trendloom.news.titles import DEFAULT_YEAR
 from trendloom.recognition.mentions import dated_mentions, explode_mentions
-from trendloom.recognition.queries import listed_names
 from trendloom.sources.tables import read_table
 from trendloom.trends import channels, names, rankings, series
 from trendloom.trends.comovement import comoving_pairs
@@ -15,12 +14,8 @@ from trendloom.trends.context import typical_words
 from trendloom.trends.cube import build_cube
 
 
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tagged_titles")
-
-
 def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dated_mentions(_tagged(spark, data_dir))
+    return dated_mentions(tagged_titles(spark, data_dir))
 
 
 def monthly_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +70,7 @@ def entity_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count mentions, titles and entities by period, label and source, with all subtotals."""
-    return build_cube(_tagged(spark, data_dir))
+    return build_cube(tagged_titles(spark, data_dir))
 
 
 def comoving_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,22 +81,22 @@ def comoving_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_context_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each entity is in the news for: the five words most typical of its titles."""
-    return typical_words(_tagged(spark, data_dir))
+    return typical_words(tagged_titles(spark, data_dir))
 
 
 def entity_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find names that the model labels inconsistently, and settle each on its majority label."""
-    return names.label_conflicts(explode_mentions(_tagged(spark, data_dir)))
+    return names.label_conflicts(explode_mentions(tagged_titles(spark, data_dir)))
 
 
 def entity_alias_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map spellings that differ in case, spacing, article or possessive to one canonical name."""
-    return names.merge_aliases(explode_mentions(_tagged(spark, data_dir)))
+    return names.merge_aliases(explode_mentions(tagged_titles(spark, data_dir)))
 
 
 def entity_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link rare misspellings to the much more common name that is one typing error away."""
-    return names.spelling_corrections(explode_mentions(_tagged(spark, data_dir)))
+    return names.spelling_corrections(explode_mentions(tagged_titles(spark, data_dir)))
 
 
 def news_vs_social_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +117,4 @@ def entity_comment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posts_after_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each social mention the latest news title about the same entity."""
-    return channels.latest_news_before_posts(_tagged(spark, data_dir))
+    return channels.latest_news_before_posts(tagged_titles(spark, data_dir))
