@@ -1,5 +1,8 @@
 """The gazetteer's two ways of matching, and models that a caller supplies."""
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 from tests.support import frame, physical_plan, rows_of
 from trendloom.recognition.gazetteer import MAX_BROADCAST_BYTES, gazetteer_recogniser
 from trendloom.recognition.mentions import explode_mentions
-from trendloom.recognition.models import model_recogniser
+from trendloom.recognition.models import model_recogniser, spacy_model
 
 ALPHABET = "ab .\n\U0001d400"
 ENTRY = st.tuples(st.text(ALPHABET, max_size=4), st.sampled_from(["GPE", "ORG"]))
@@ -67,3 +70,14 @@ def test_a_model_is_loaded_once_per_task_and_never_sees_null(spark):
     expected = [("a", "A", "ORG")] * 3 + [("bb", "BB", "ORG")] * 6
     assert rows_of(explode_mentions(tagged)) == expected
     assert loads.value == 1
+
+
+def test_the_spacy_adapter_with_a_stand_in_and_without_the_package(monkeypatch):
+    def load(name):
+        return lambda text: SimpleNamespace(ents=[SimpleNamespace(text=text, label_=name)])
+
+    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load=load))
+    assert spacy_model("GPE")()("Vel") == [("Vel", "GPE")]
+    monkeypatch.setitem(sys.modules, "spacy", None)
+    with pytest.raises(RuntimeError, match="Install spaCy"):
+        spacy_model("any")()

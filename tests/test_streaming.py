@@ -68,6 +68,25 @@ def test_scattered_rows_and_a_crash_change_nothing(
     assert_same_rows(new_job().read(), run_sql(statement(sql), odd_tables))
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    folder, job = str(tmp_path / "feed"), EntityTable(spark, str(tmp_path))
+
+    def deliver(*titles):
+        frame(spark, titles, "tagged_titles").coalesce(1).write.mode("append").parquet(folder)
+
+    deliver(tagged(1, "Bo"))
+    deliver(tagged(2, "Bo", published=None))
+    query = job.start(read_feed(spark, folder, "tagged_titles", 1), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(tagged(3, "Bo", published=NOON - hours(5)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.entities.batches() == [0, 1, 2]
+    assert rows_of(job.read().drop("id")) == [("Bo", "PERSON", NOON - hours(5), NOON, 3)]
+
+
 def test_a_late_play_joins_two_spells_and_an_earlier_one_moves_the_start(spark, tmp_path):
     job, sizes = ListeningSpells(spark, str(tmp_path)), []
     for batch, minutes in enumerate([(0, 60, 200), (30, 60), (-30,), (200,)]):

@@ -10,9 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 from trendloom.sources.tables import SCHEMAS
 
 
-def read_feed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A stream of the files that arrive in ``folder``, with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the files that arrive in ``folder``, with the declared schema of ``table``.
+
+    With ``files_per_batch``, a backlog is worked off oldest first in batches of that size.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def split_by_arrival(rows: DataFrame, arrival: Column, parts: int) -> list[DataFrame]:
