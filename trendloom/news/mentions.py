@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.news.titles import DATE_PARTS, title_date
+from trendloom.operators.ranking import first_rows
 from trendloom.recognition import Recogniser
 from trendloom.recognition.gazetteer import gazetteer_recogniser, labelled_phrases
 from trendloom.recognition.mentions import ENTITY, NUMERIC_LABELS, explode_mentions
@@ -34,7 +35,7 @@ def find_mentions(
         titles = titles.where(of_interest)
     titles = titles.withColumn("title", F.trim("title"))
     if cap is not None:
-        first = titles.orderBy(*DATE_PARTS, "title").limit(cap)
+        first = first_rows(titles, [*DATE_PARTS, "title"], cap)
         titles = first.repartition(max(1, cap // CAPPED_TITLES_PER_TASK))
     return explode_mentions(recogniser(titles, "title").withColumn("date", title_date()), excluded)
 

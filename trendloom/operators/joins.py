@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.session import shuffle_partitions
+
 # A key is hot if it holds one in so many rows, so there are never more hot keys than this.
 MAX_HOT_KEYS = 200
 
@@ -31,7 +33,7 @@ def lookup_join(
         raise ValueError(f"A lookup is an inner or left join, not {how!r}")
     fact_bucket = lookup_bucket = F.hash(*on)
     if hot:
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(facts.sparkSession)
         is_hot, all_salts = F.hash(*on).isin(*hot), F.sequence(F.lit(0), F.lit(salts - 1))
         # The task's number also separates exact copies, and a retried task gets the same one.
         fact_bucket = F.when(is_hot, F.spark_partition_id() % salts).otherwise(fact_bucket)
@@ -69,4 +71,5 @@ def salted_join(
 def _fits_broadcast(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
+    # The margin is for the column that the join adds.
+    return 2 * estimate <= settings.autoBroadcastJoinThreshold()

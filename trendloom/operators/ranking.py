@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendloom.session import shuffle_partitions
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -17,6 +19,17 @@ def top_per_group(
     return rows.withColumn("rank", place).where(F.col("rank") <= k)
 
 
+def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The first ``count`` rows in ``order``.
+
+    The last step merges ``count`` rows from every task, so the tasks of a huge scan are first
+    combined to about as many as can run at once.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.coalesce(tasks).orderBy(*order).limit(count)
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate to the ``value`` with the greatest ``count``, the smallest one on a tie."""
     return F.min(F.struct(-F.col(count), F.col(value)))[value]

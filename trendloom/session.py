@@ -51,6 +51,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unique_name(purpose: str) -> str:
     """A name that no other run uses, valid both as a folder and as a SQL identifier."""
     return f"{purpose}_{uuid.uuid4().hex[:16]}"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.operators.ranking import first_rows
 from trendloom.session import unique_name, work_folder
 from trendloom.sources import files
 from trendloom.sources.batches import BatchTable
@@ -147,7 +148,7 @@ class Warehouse:
         rows = table.conform(rows)
         table.check(rows)
         if limit is not None:
-            rows = rows.orderBy(*dict.fromkeys([*order_by, *table.columns])).limit(limit)
+            rows = first_rows(rows, list(dict.fromkeys([*order_by, *table.columns])), limit)
         rows.write.insertInto(self.create(name), overwrite)
 
     def load_accepted(self, name: str, records: DataFrame, mode: str = "replace") -> int:
