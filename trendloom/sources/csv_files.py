@@ -120,6 +120,9 @@ def _read_layout(
     missing = [column for column in columns if column not in names]
     if missing:
         raise ValueError(f"{paths[0]} lacks the columns {missing}")
-    schema = ", ".join(f"field_{place} string" for place in range(len(names)))
-    fields = _reader(spark, quote).schema(schema).csv(paths)
-    return fields.select(*[F.col(f"field_{names.index(name)}").alias(name) for name in columns])
+    # The other columns get names of ours, as theirs may be empty or repeated.
+    wanted = {names.index(column): column for column in columns}
+    schema = StructType()
+    for place in range(len(names)):
+        schema.add(wanted.get(place, f"unused_{place}"), "string")
+    return _reader(spark, quote).schema(schema).csv(paths).select(*columns)
