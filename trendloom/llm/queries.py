@@ -1,15 +1,22 @@
 """Ready-made corpus jobs: each operator with production settings, over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.llm.crf import ChainCrf
+from trendloom.llm.decontamination import find_contamination
 from trendloom.llm.encoding import ID_TYPE
 from trendloom.llm.exact_dedup import exact_duplicates
+from trendloom.llm.html_extraction import extract_main_text, train_labeller
 from trendloom.llm.packing import pack_documents
+from trendloom.llm.secret_scan import RANDOM, RULES, label_samples, scan_secrets, train_model
 from trendloom.llm.sharding import write_shards
+from trendloom.llm.simhash import near_duplicates
 from trendloom.llm.tables import read_table
 from trendloom.llm.token_counts import count_tokens
 from trendloom.llm.token_files import read_token_files, write_token_files
+from trendloom.llm.toxic_cues import label_spans
+from trendloom.llm.toxicity import THRESHOLD, score_toxicity, train_tagger
 from trendloom.operators.lineage import spread
 from trendloom.session import work_folder
 
@@ -23,6 +30,23 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and those by commas."""
+    each = F.transform(spans, lambda span: F.concat_ws(":", *[span[name] for name in fields]))
+    return F.array_join(each, ",")
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are never learned from."""
+    return F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4, F.lit(2))
+
+
+def toxicity_tagger(spark: SparkSession, data_dir: str) -> ChainCrf:
+    """The tagger that the folder's labelled documents train, less those that are held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_tagger(label_spans(read_table(spark, data_dir, "documents"), labels))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -34,6 +58,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, the verdict at 0.3, and the offending spans."""
+    scored = score_toxicity(_texts(spark, data_dir), toxicity_tagger(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        _listed(F.col("spans"), "start", "end").alias("spans"),
+    )
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; from those, each one's place, length and checksum."""
     folder = work_folder(spark, "tokens")
@@ -67,3 +103,47 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
     )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(spread(pages), train_labeller(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest for the fixed rules, and all spans."""
+    documents = read_table(spark, data_dir, "documents")
+    found = scan_secrets(documents, train_model(label_samples(documents)))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+    by_rule = F.filter("spans", lambda span: span["kind"] != RANDOM)
+    return found.select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in RULES],
+        F.sha2(_listed(by_rule, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the smallest id in its group of near copies."""
+    groups = near_duplicates(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words, and which items, it shares with the benchmark."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        _listed(F.col("passages"), "start", "end").alias("passages"),
+    )

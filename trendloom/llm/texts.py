@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
 
@@ -40,7 +41,9 @@ def even_ranges(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 def text_function(
-    start: Callable[[], Callable[..., pa.Array]], result_type: str, slice_bytes: int = SLICE_BYTES
+    start: Callable[[], Callable[..., pa.Array]],
+    result_type: DataType | str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
     """A column function over a text column without nulls, and any further columns.
 
