@@ -23,14 +23,22 @@ def parse_integer(text: Column, data_type: str) -> Column:
 def parse_truncated(text: Column, data_type: str, syntax: str = DECIMAL_NUMBER) -> Column:
     """A number written in ``syntax``, cut toward zero; null for other text or an overflow.
 
-    The digits never pass through a double, so 64-bit ids stay exact.
+    The digits are cut as text and never rounded, so the result is exact however many there are.
     """
-    magnitude = F.abs(text.try_cast("double"))
-    unusual = F.when(magnitude < 1, 0).when(magnitude < 1e19, text.try_cast("decimal(38,19)"))
-    whole = F.when(
-        written_as(text, PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint")
-    ).when(written_as(text, syntax), unusual.try_cast("bigint"))
-    return whole.try_cast(data_type)
+    whole = F.when(written_as(text, PLAIN_NUMBER), F.substring_index(text, ".", 1))
+    whole = whole.when(written_as(text, syntax), _whole_part(text))
+    return whole.try_cast("bigint").try_cast(data_type)
+
+
+def _whole_part(number: Column) -> Column:
+    """The sign and the digits before the point, once the exponent has moved it."""
+    sign = F.regexp_extract(number, r"\A\s*+(-?)", 1)
+    digits = F.regexp_replace(number, r"\A[^1-9eE]++|[eE].*+|[.\s]", "")
+    decimals = F.length(F.regexp_extract(number, r"\.([0-9]*+)", 1))
+    exponent = F.zeroifnull(F.regexp_extract(number, r"[eE]([+-]?[0-9]++)", 1).try_cast("double"))
+    # Twenty digits overflow every integer type, so there is no need to write out more.
+    places = F.least(F.greatest(F.length(digits) - decimals + exponent, F.lit(0)), F.lit(20))
+    return F.concat(sign, F.lit("0"), F.rpad(digits, places.cast("int"), "0"))
 
 
 def lenient_int(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Values picked out of JSON lines by path, parsing each line once."""
+"""Values picked out of JSON lines by path, with numbers exactly as they are written."""
 
 import json
 import re
@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
+from trendloom.functions.numbers import JSON_NUMBER
 from trendloom.session import unique_name
 from trendloom.sources import files
 
@@ -20,6 +21,11 @@ STRICT_JSON = {
 # A path's top-level key, as ``.key`` or ``['key']``, and the steps that follow it.
 JSON_PATH = re.compile(r"""\$(?:\.([^.\[]+)|\[['"](.+?)['"]\])(.*)""")
 
+# Everything up to the next number or null outside a string, and then that value.
+UP_TO_BARE_VALUE = (
+    rf'\G((?:[^"0-9n-]++|"(?:[^"\\]++|\\.)*+")*+)({JSON_NUMBER}|null)(?=\s*+[,\]}}])'
+)
+
 
 def read_paths_file(spark: SparkSession, path: str) -> list[str]:
     """The paths in a file of the form ``{"jsonpaths": ["$.track.title", "$.http[0]"]}``."""
@@ -35,26 +41,36 @@ def pick_values(lines: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Add a text column for each path, and ``is_record``: whether ``line`` is one JSON object.
 
     Keys are matched by exact case. A path that leads nowhere, or to null, gives null. Strings
-    come unescaped, and other values as JSON text.
+    come unescaped, and other values as compact JSON text in which numbers keep their characters.
     """
     steps = {name: _split_path(path) for name, path in paths.items()}
-    keys = list(dict.fromkeys(key for key, _ in steps.values()))
-    nested = {key for key, rest in steps.values() if rest}
+    keys = list(dict.fromkeys(key for key, rest in steps.values() if not rest))
+
+    # Spark's parsers would turn numbers into doubles, so they get through as marked strings.
+    bare_mark, end_mark = unique_name("b"), unique_name("end")
+    marked = F.regexp_replace("line", UP_TO_BARE_VALUE, f'$1"{bare_mark}$2"')
+
+    def unmarked(value: Column) -> Column:
+        return (
+            F.when(value == f"{bare_mark}null", None)
+            .when(value.startswith(bare_mark), F.substr(value, F.lit(len(bare_mark) + 1)))
+            .when(value.contains(bare_mark), F.regexp_replace(value, f'"{bare_mark}([^"]*)"', "$1"))
+            .otherwise(value)
+        )
 
     # Spark ignores whatever follows the first JSON value. Inside an array, the line is followed
     # directly by the end mark only if it is exactly one value.
-    end_mark = unique_name("end")
-    wrapped = F.concat(F.lit('{"values":['), "line", F.lit(f',{{"{end_mark}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"values":['), "marked", F.lit(f',{{"{end_mark}":""}}]}}'))
     record, by_position = StructType(), StructType()
     for place, key in enumerate([*keys, end_mark]):
-        data_type = VariantType() if key in nested else StringType()
-        record.add(key, data_type)
-        by_position.add(f"key_{place}", data_type)
+        record.add(key, StringType())
+        by_position.add(f"key_{place}", StringType())
     schema = StructType().add("values", ArrayType(record)).add("malformed", StringType())
 
     def value_at(key: str, rest: str) -> Column:
-        value = F.get("values", 0)[f"key_{keys.index(key)}"]
-        return F.try_variant_get(value, f"${rest}", "string") if key in nested else value
+        if rest:
+            return F.get_json_object("marked", f"$['{key}']" + rest.replace('"', "'"))
+        return F.get("values", 0)[f"key_{keys.index(key)}"]
 
     is_record = (
         F.col("parsed.malformed").isNull()
@@ -63,10 +79,12 @@ def pick_values(lines: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     )
     # Fields are renamed by position because Spark would look their names up without case.
     return (
-        lines.withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON))
+        lines.withColumn("marked", marked)
+        .withColumn("parsed", F.from_json(wrapped, schema, STRICT_JSON))
         .withColumn("values", F.col("parsed.values").cast(ArrayType(by_position)))
         .withColumns({"is_record": is_record, **{name: value_at(*steps[name]) for name in steps}})
-        .drop("parsed", "values")
+        .withColumns({name: unmarked(F.col(name)) for name in steps})
+        .drop("marked", "parsed", "values")
     )
 
 
