@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import lookup_join
-from trendloom.operators.lineage import materialise
+from trendloom.operators.lineage import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves, and nodes without a link, get no row.
     """
     ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
-    edges = materialise(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    steps = Scratch(links.sparkSession)
+    edges = steps.store(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
     while not _are_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)))
+        edges = steps.store(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

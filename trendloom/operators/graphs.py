@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.operators.joins import lookup_join
-from trendloom.operators.lineage import materialise, materialise_with_totals
+from trendloom.operators.lineage import Scratch, materialise, materialise_with_totals
 
 # Up to this many nodes, a few numbers for each fit a broadcast and the edges need no shuffle.
 MAX_BROADCAST_NODES = 1_000_000
@@ -61,6 +61,7 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
     even_share = 1 / max(graph.node_count, 1)
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
     scores = graph.nodes.select("node", "strength", F.lit(even_share).alias("score"))
+    steps = Scratch(scores.sparkSession)
     for iteration in range(1, iterations + 1):
         scores = (
             graph.attach(graph.edges, scores)
@@ -71,21 +72,24 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
             )
         )
         if iteration % ITERATIONS_PER_CUT == 0:
-            scores = materialise(scores)
+            scores = steps.store(scores)
     return scores.drop("strength")
 
 
-def communities(graph: Graph, resolutions: Sequence[float] = (3, 3, 1, 1, 1)) -> DataFrame:
+def communities(graph: Graph, opening_resolutions: Sequence[float] = (3, 3)) -> DataFrame:
     """``(node, community)``: groups of high modularity, found by moving nodes between them.
 
     In each sweep all nodes move at once, to the neighbouring community that raises modularity
-    most. They may only move to a heavier one, which keeps neighbours from swapping places for
-    ever. There is one sweep per resolution; 1 is plain modularity. The higher ones at the start
-    let small groups form before a hub's community can swallow their members.
+    most. They may only move to a heavier one, so the heaviest community that a sweep changes only
+    grows, and the sweeps must come to rest. They go on until no node moves. The higher resolutions
+    of the first sweeps let small groups form before a hub's community can swallow their members.
     """
     members = graph.nodes.select("node", "strength", F.col("node").alias("community"))
-    for resolution in resolutions:
-        members = materialise(_sweep(graph, members, resolution))
+    steps = Scratch(members.sparkSession)
+    for resolution in (*opening_resolutions, 1):
+        members = steps.store(_sweep(graph, members, resolution))
+    while not members.where("has_moved").isEmpty():
+        members = steps.store(_sweep(graph, members, 1))
     return members.select("node", "community")
 
 
@@ -105,9 +109,10 @@ def _sweep(graph: Graph, members: DataFrame, resolution: float) -> DataFrame:
     at_home = place == F.col("home")
     pull = resolution * strength / graph.total_strength
     gain = F.col("weight") - pull * F.when(at_home, volume - strength).otherwise(volume)
+    best = F.max(F.struct(gain, at_home.alias("at_home"), "community"))
     return (
         graph.attach(ties, homes)
         .where(place >= F.col("home"))
         .groupBy("node", "strength")
-        .agg(F.max_by("community", F.struct(gain, at_home, "community")).alias("community"))
+        .agg(best["community"].alias("community"), (~best["at_home"]).alias("has_moved"))
     )

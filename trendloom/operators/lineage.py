@@ -1,6 +1,9 @@
 """Control over where a plan is cut and how widely it runs."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.session import work_folder
@@ -24,6 +27,51 @@ def materialise_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataF
     return stored, dict(zip(totals, stored.agg(*totals.values()).collect()[0]))
 
 
+class Scratch:
+    """Holds one stored result at a time, for the steps of an iteration or of a load.
+
+    It removes only the folders that it has made itself. As a context manager it also removes the
+    last one, so nothing read from it may be used afterwards.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Like :func:`materialise`; once that is done, the result stored before is released."""
+        folder = work_folder(self._spark, "step")
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        self._release()
+        self._folder = folder
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._release()
+
+    def _release(self) -> None:
+        if self._folder:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._folder = None
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Store ``rows`` and number them 0, 1, 2, ... in their order, without a task that sees all.
+
+    Only one count per partition is collected.
+    """
+    stored = materialise(rows.withColumn(name, F.monotonically_increasing_id()))
+    partition, place = F.shiftright(name, 33).cast("int"), F.col(name) % 2**33
+    counts = dict(stored.groupBy(partition).count().collect())
+    sizes = [counts.get(number, 0) for number in range(max(counts, default=0))]
+    offsets = F.split(F.lit(",".join(map(str, accumulate(sizes, initial=0)))), ",")
+    return stored.withColumn(name, offsets.cast("array<bigint>")[partition] + place)
+
+
 def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add costly columns such that filters on them do not repeat the work.
 
