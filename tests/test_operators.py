@@ -121,3 +121,10 @@ def test_components_of_long_chains_hubs_and_loops(spark):
     links = [*chain, *scattered, *[(-1, -spoke) for spoke in range(1, 50)], (5_000, 5_000)]
     found = dict(connected_components(frame(spark, links, "a bigint, b bigint")).collect())
     assert found == {node: root for node, root in component_roots(links).items() if node != root}
+
+
+def test_a_burst_of_one_key_is_cut_into_many_buckets(spark):
+    rows = spark.range(86_400).select(F.lit("hot").alias("key"), "id", F.lit(1).alias("total"))
+    running = sequences.running_values(rows, ["key"], "id", 72 * 3_600, {"total": F.sum})
+    assert running.where("total != id + 1").isEmpty()
+    assert running.groupBy("bucket").count().agg(F.max("count")).first()[0] < 300

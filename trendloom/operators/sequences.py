@@ -5,13 +5,20 @@ into buckets instead: rows are sorted only within a key's bucket, and only one s
 is ever seen next to those of the key's other buckets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import floor_to
 from trendloom.operators.joins import salted_join
+from trendloom.operators.lineage import materialise
+
+# The span that a lookup reaches over is cut into so many buckets.
+BUCKETS_PER_REACH = 1024
+
+# By column name, an aggregate such as ``F.sum`` that can also combine its own results.
+Running = Mapping[str, Callable[[str], Column]]
 
 
 def value_runs(
@@ -101,23 +108,14 @@ def as_of_join(
     The event's ``event_id``, the greatest on a tie, and its ``event_time`` are null if there is
     none. Both sides are reduced to distinct instants first, and no probe meets more than one event.
     """
-    moment = F.col(time)
+    moment, event_time = F.col(time), F.col("event_time")
     instants = _distinct_instants(probes, events, [*keys, time], F.max(event_id).alias(event_id))
-    # Buckets are one tolerance wide, so an event can serve only its own bucket and the next.
-    is_event, own = F.col(event_id).isNotNull(), floor_to(moment, tolerance)
-    reach = F.when(is_event, F.array(own, own + tolerance)).otherwise(F.array(own))
-    so_far = Window.partitionBy(*keys, "bucket").orderBy(time)
+    event = F.when(F.col(event_id).isNotNull(), F.struct(moment.alias("event_time"), event_id))
     answers = (
-        instants.withColumn("bucket", F.explode(reach))
-        .withColumns(
-            {
-                "event_time": F.max(F.when(is_event, moment)).over(so_far),
-                event_id: F.last(event_id, ignorenulls=True).over(so_far),
-            }
-        )
-        .where(F.col("is_probed") & (F.col("bucket") == own))
-        .where(moment - F.col("event_time") <= tolerance)
-        .select(*keys, time, event_id, "event_time")
+        running_values(instants.withColumn("event", event), keys, time, tolerance, {"event": F.max})
+        .where("is_probed")
+        .select(*keys, time, f"event.{event_id}", "event.event_time")
+        .where(moment - event_time <= tolerance)
     )
     return salted_join(probes, answers, [*keys, time], "left")
 
@@ -134,44 +132,60 @@ def count_following(
     events_then = F.count_if(~F.col("is_probe")).alias("count")
     instants = _distinct_instants(probes, events, [*keys, time], events_then)
 
-    # Buckets are one horizon wide. A probe's range is the rest of its own bucket, and the next
-    # bucket up to the range's end, where the probe is entered a second time as an end mark.
+    # A probe is entered a second time at the end of its range, as a mark without events.
     roles = F.when(F.col("is_probed"), F.lit([False, True])).otherwise(F.lit([False]))
     is_end = F.col("is_end")
+    event_time = F.when(~is_end & (count > 0), moment)
     marks = instants.withColumn("is_end", F.explode(roles)).withColumns(
         {
             "position": F.when(is_end, moment + horizon).otherwise(moment),
-            "count": F.when(is_end, 0).otherwise(count),
+            "total": F.when(is_end, 0).otherwise(count),
+            "latest": event_time,
+            "next": event_time,
         }
     )
-    in_bucket = Window.partitionBy(*keys, "bucket")
-    event_time = F.when(count > 0, moment)
-
-    def in_range(measure: Column) -> Column:
-        up_to_end = measure.over(in_bucket.orderBy("position"))
-        from_start = measure.over(in_bucket.orderBy(F.desc("position")))
-        return F.when(is_end, up_to_end).otherwise(from_start)
-
+    so_far, from_here = {"total": F.sum, "latest": F.max}, {"next": F.min}
+    total = F.col("total")
     answers = (
-        marks.withColumn("bucket", floor_to(F.col("position"), horizon))
-        .withColumns(
-            {
-                "events": in_range(F.sum(count)),
-                "first_event": in_range(F.min(event_time)),
-                "last_event": in_range(F.max(event_time)),
-            }
-        )
-        .where(F.col("is_probed") & (F.col("events") > 0))
+        running_values(marks, keys, "position", horizon, so_far, from_here)
+        .where("is_probed")
         .groupBy(*keys, time)
         .agg(
-            F.sum("events").alias("events"),
-            F.min("first_event").alias("first_event"),
-            F.max("last_event").alias("last_event"),
+            F.sum(F.when(is_end, total).otherwise(count - total)).alias("events"),
+            F.min("next").alias("first_event"),
+            F.max("latest").alias("last_event"),
         )
+        .where(F.col("events") > 0)
     )
     return salted_join(probes, answers, [*keys, time])
 
 
+def running_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reach: int,
+    so_far: Running,
+    from_here: Running | None = None,
+) -> DataFrame:
+    """Replace columns by their aggregates over the key's rows up to, or from, each row's time.
+
+    Each narrow bucket gets one more row, without a time, that sums up all the buckets before and
+    after it. ``rows`` is read twice, and must have no null times.
+    """
+    directions = [(so_far, F.asc_nulls_first), (from_here or {}, F.desc_nulls_first)]
+    measures = [(name, f, order) for running, order in directions for name, f in running.items()]
+    bucketed = rows.withColumn("bucket", floor_to(F.col(time), reach // BUCKETS_PER_REACH + 2))
+    of_key, in_bucket = Window.partitionBy(*keys), Window.partitionBy(*keys, "bucket")
+    summaries = bucketed.groupBy(*keys, "bucket").agg(*[f(n).alias(n) for n, f, _ in measures])
+    carried = {n: f(n).over(_rows_before(of_key.orderBy(by("bucket")))) for n, f, by in measures}
+    return (
+        bucketed.unionByName(summaries.withColumns(carried), allowMissingColumns=True)
+        .withColumns({n: f(n).over(in_bucket.orderBy(by(time))) for n, f, by in measures})
+        .where(F.col(time).isNotNull())
+    )
+
+
 def _distinct_instants(
     probes: DataFrame, events: DataFrame, instant: list[str], measure: Column
 ) -> DataFrame:
@@ -179,7 +193,8 @@ def _distinct_instants(
     both = events.withColumn("is_probe", F.lit(False)).unionByName(
         probes.select(*instant, F.lit(True).alias("is_probe")), allowMissingColumns=True
     )
-    return both.groupBy(*instant).agg(measure, F.bool_or("is_probe").alias("is_probed"))
+    timed = both.where(F.col(instant[-1]).isNotNull()).groupBy(*instant)
+    return materialise(timed.agg(measure, F.bool_or("is_probe").alias("is_probed")))
 
 
 def _rows_before(window: WindowSpec) -> WindowSpec:
