@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.support import frame, physical_plan, rows_of
 from trendloom.recognition.gazetteer import MAX_BROADCAST_BYTES, gazetteer_recogniser
 from trendloom.recognition.mentions import explode_mentions
-from trendloom.recognition.models import model_recogniser, spacy_model
+from trendloom.recognition.models import model_recogniser, once_per_text, spacy_model
 
 ALPHABET = "ab .\n\U0001d400"
 ENTRY = st.tuples(st.text(ALPHABET, max_size=4), st.sampled_from(["GPE", "ORG"]))
@@ -42,6 +42,7 @@ def scan(text: str, entries: list[tuple[str, str]]) -> list[tuple]:
 )
 @example([("Port Vel", "GPE"), ("Vel", "GPE"), ("Vel Courier", "ORG")], ["Port Vel Courier"] * 2)
 @example([], ["anything", None])
+@example([("Vel", "GPE")], ["Vel\u0870", "Vel\U00031350", "\u0870Vel", "Vel_", "Vel\u00b2"])
 def test_gazetteer_matches_like_a_plain_scan(spark, max_broadcast_bytes, entries, texts):
     recogniser = gazetteer_recogniser(frame(spark, entries, "gazetteer"), max_broadcast_bytes)
     texts = [*texts, None]
@@ -81,3 +82,18 @@ def test_the_spacy_adapter_with_a_stand_in_and_without_the_package(monkeypatch):
     monkeypatch.setitem(sys.modules, "spacy", None)
     with pytest.raises(RuntimeError, match="Install spaCy"):
         spacy_model("any")()
+
+
+def test_a_costly_model_can_run_once_per_distinct_text(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def model(text):
+        calls.add(1)
+        return [(text, "ORG")]
+
+    texts = frame(spark, [("a",), ("b",), (None,)] * 6, "body string").repartition(6)
+    tagged = once_per_text(model_recogniser(lambda: model))(texts, "body")
+    assert rows_of(tagged.select("body", "ner.text")) == sorted(
+        [("a", ["a"]), ("b", ["b"]), (None, [])] * 6, key=repr
+    )
+    assert calls.value == 2

@@ -8,6 +8,8 @@ A gazetteer of moderate size is broadcast and texts are matched where they lie,
 One of any size can be matched by a join, with the same result.
 """
 
+import re
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +26,9 @@ ship_with_tasks(__name__)
 # Bytes of phrases and labels up to which the automaton stays near 100 MB per Python worker.
 MAX_BROADCAST_BYTES = 3_000_000
 
-# A token is a run of letters and digits, or any other single character.
-TOKEN = r"(?s)[\p{L}\p{N}]++|."
+# A token is a run of letters and digits, or any other single character. Both matchers take those
+# from Python, where this class is ``str.isalnum``; Java may know another version of Unicode.
+TOKEN = re.compile(r"[^\W_]++|.", re.DOTALL)
 
 
 def labelled_phrases(gazetteer: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def _match_by_join(rows: DataFrame, column: str, phrases: DataFrame) -> DataFram
     """Match each distinct text once by joining its token n-grams to the phrases."""
     keyed = rows.withColumn("text_id", surrogate_key(F.col(column)))
     texts = keyed.select("text_id", F.col(column).alias("content")).dropna().distinct()
-    sizes = phrases.select(F.regexp_count("phrase", F.lit(TOKEN))).distinct().collect()
+    sizes = phrases.select(F.size(_tokens("phrase"))).distinct().collect()
     spans = _whole_word_spans(texts, sorted(size for (size,) in sizes))
     candidate = F.struct("start", (-F.length("phrase")).alias("shortness"), "phrase", "label")
     found = (
@@ -99,14 +102,24 @@ def _match_by_join(rows: DataFrame, column: str, phrases: DataFrame) -> DataFram
     return tagged.withColumn("ner", F.coalesce("ner", no_matches()))
 
 
+def _tokens(column: str) -> Column:
+    @F.arrow_udf("array<struct<token: string, is_word: boolean>>")
+    def split(texts: pa.Array) -> pa.Array:
+        lists = [[(t, t.isalnum()) for t in TOKEN.findall(text)] for text in texts.to_pylist()]
+        return pa.array(lists, pa.list_(pa.struct({"token": pa.string(), "is_word": pa.bool_()})))
+
+    return split(column)
+
+
 def _whole_word_spans(texts: DataFrame, sizes: list[int]) -> DataFrame:
     """Every run of so many tokens that touches no other word, as ``phrase`` and ``start``."""
     in_text = Window.partitionBy("text_id").orderBy("place")
     ahead = in_text.rowsBetween(0, max(sizes))
-    tokens = texts.select(
-        "text_id",
-        F.posexplode(F.regexp_extract_all("content", F.lit(TOKEN), 0)).alias("place", "token"),
-    ).withColumn("is_word", F.col("token").rlike(r"\A[\p{L}\p{N}]"))
+    tokens = (
+        texts.withColumn("tokens", _tokens("content"))
+        .select("text_id", F.posexplode_outer("tokens").alias("place", "token"))
+        .select("text_id", "place", "token.*")
+    )
     starts = tokens.select(
         "text_id",
         (F.sum(F.length("token")).over(in_text) - F.length("token")).cast("int").alias("start"),

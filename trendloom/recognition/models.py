@@ -4,8 +4,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.functions.keys import row_digest
+from trendloom.operators.joins import salted_join
+from trendloom.operators.lineage import materialise
 from trendloom.recognition import Recogniser
 
 Model = Callable[[str], Iterable[tuple[str, str]]]
@@ -36,6 +40,18 @@ def model_recogniser(load_model: ModelLoader) -> Recogniser:
     return lambda rows, column: rows.withColumn("ner", apply_model(column))
 
 
+def once_per_text(recogniser: Recogniser) -> Recogniser:
+    """Run a costly recogniser once per distinct text of the whole input, at the price of a join."""
+
+    def recognise(rows: DataFrame, column: str) -> DataFrame:
+        texts = rows.select(column)
+        text_id = row_digest(texts).alias("text_id")
+        found = materialise(recogniser(texts.distinct(), column).select(text_id, "ner"))
+        return salted_join(rows.drop("ner").select("*", text_id), found, ["text_id"]).drop("text_id")
+
+    return recognise
+
+
 def capitalised_phrases() -> ModelLoader:
     """A baseline model for any cased script: runs of capitalised words, one space apart.
 
