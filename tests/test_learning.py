@@ -1,5 +1,6 @@
 """Learned jobs: accuracy on held-out rows, and the rules that their output must keep."""
 
+import datetime
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -8,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import tagged_rows
-from tests.odd_rows import play
+from tests.odd_rows import play, tagged
 from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_tables
-from trendloom.learning import queries, recommender
+from trendloom.learning import forecast, queries, recommender
+from trendloom.learning.factors import strongest_factors
 from trendloom.learning.forecast import forecast_weeks
 from trendloom.learning.shapes import cluster_shapes
+from trendloom.learning.tagger import train_tagger
 from trendloom.learning.topics import monthly_topics
 from trendloom.plain_sql import statement
 from trendloom.recognition.gazetteer import gazetteer_recogniser
@@ -139,7 +142,7 @@ def test_topics_recover_planted_themes(spark):
         assert len({name[:-1].lower() for name in row.top_words + row.leading_entities}) == 1
 
 
-def test_every_dated_title_has_one_topic(spark, odd_tables):
+def test_every_title_has_one_topic(spark, odd_tables):
     totals = queries.title_topics(spark, odd_tables).groupBy("month").sum("titles", "share")
     expected = run_sql(statement("monthly_title_totals"), odd_tables)
     assert_same_rows(totals.toDF("month", "titles", "share"), expected)
@@ -175,7 +178,46 @@ def test_heavy_listeners_get_the_same_ranking_as_any_other(spark, monkeypatch):
     heard = {user: {f"artist {number}" for number in range(user)} for user in (1, 2, 15, 27, 30)}
     rows = [play(1, user, artist=artist) for user, own in heard.items() for artist in [*own, None]]
     plays = frame(spark, rows, "play_log")
-    with_long_shortlist = rows_of(recommender.recommend(plays, groups=1))
-    monkeypatch.setattr(recommender, "SHORTLIST_LENGTH", 12)
-    assert rows_of(recommender.recommend(plays, groups=1)) == with_long_shortlist
-    check_recommendations(with_long_shortlist, heard)
+    with_long_blocks = rows_of(recommender.recommend(plays, groups=1))
+    monkeypatch.setattr(recommender, "RANKS_PER_BLOCK", 7)
+    assert rows_of(recommender.recommend(plays, groups=1)) == with_long_blocks
+    check_recommendations(with_long_blocks, heard)
+
+
+def test_a_listener_gets_only_the_candidates_that_can_be_needed(spark):
+    listeners = frame(spark, [(1, 0, 12), (2, 0, 950)], "userid int, taste int, ranks_needed bigint")
+    ranking = spark.range(5_000).selectExpr("0 AS taste", "id AS place", "id AS artist", "-id AS score")
+    offered = recommender.candidates(listeners, ranking).groupBy("userid")
+    assert rows_of(offered.agg(F.count("*"), F.max("artist"))) == [(1, 12, 11), (2, 950, 949)]
+
+
+def test_keys_with_one_hash_get_factors_of_their_own(spark):
+    keys = spark.range(400_000).select(F.xxhash64("id").alias("id"))
+    by_hash = keys.groupBy(F.hash("id")).agg(F.collect_list("id").alias("keys"))
+    first, second = by_hash.where(F.size("keys") == 2).first().keys
+    cells = frame(spark, [(first, "a", 9.0), (second, "b", 1.0)], "key bigint, item string, n double")
+    found = strongest_factors(cells, rank=2, iterations=3, penalty=0.1)
+    assert found.select("factor", "loading").distinct().count() == 2
+
+
+def test_a_three_year_history_is_used_whole(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "HALF_LIVES_IN_WEEKS", (10_000,))
+    dates = [queries.FORECAST_FROM - datetime.timedelta(weeks=back) for back in range(66, 157)]
+    rows = [("Vel", "GPE", date) for date in dates * 2]
+    mentions = frame(spark, rows, "text string, label string, date date")
+    assert rows_of(forecast_weeks(mentions, queries.FORECAST_FROM).select("forecast")) == [(2.0,)] * 4
+
+
+def test_the_thirtieth_of_february_counts_in_its_month(spark):
+    rows = [(2016, 2, 30, "Vel wins"), (2016, 2, 1, "Vel loses"), (2016, 13, 1, "Vel rests")]
+    titles = frame(spark, rows, "year int, month int, day int, title string")
+    found = monthly_topics(titles, gazetteer_recogniser(frame(spark, [("Vel", "GPE")], "gazetteer")))
+    expected = [(None, 1, ["Vel"]), (datetime.date(2016, 2, 1), 2, ["Vel"])]
+    assert rows_of(found.select("month", "titles", "leading_entities")) == expected
+
+
+def test_too_many_labels_are_refused_before_training(spark, tmp_path):
+    titles = frame(spark, [tagged(1, ("Vel", "GPE"), "Bo")], "tagged_titles")
+    with pytest.raises(ValueError, match="2 labels"):
+        train_tagger(titles, str(tmp_path / "model"), max_labels=1)
+    assert not (tmp_path / "model").exists()

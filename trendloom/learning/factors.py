@@ -4,6 +4,9 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.operators.joins import lookup_join
+from trendloom.operators.lineage import numbered
+
 # ALS exchanges factors between all pairs of blocks, so it runs best on few, large ones.
 MIN_CELLS_PER_BLOCK = 10_000
 MAX_CELLS_PER_BLOCK = 10_000_000
@@ -15,12 +18,15 @@ def strongest_factors(
     """Factorise stored ``(row, column, value)`` cells by implicit-feedback ALS.
 
     Gives each distinct row key with its strongest ``factor`` and its ``loading`` on it. ALS needs
-    32-bit ids, so keys are hashed; the rare ones whose hashes collide share one result.
+    32-bit ids, so the keys are numbered consecutively; it refuses more keys than fit.
     """
     row, column, value = cells.columns
     keys, size = cells.select(row).distinct(), cells.count()
     if not size:
         return keys.withColumns({"factor": F.lit(0), "loading": F.lit(0.0)})
+    users = numbered(keys.orderBy(row), "user")
+    items = numbered(cells.select(column).distinct().orderBy(column), "item")
+    ratings = lookup_join(lookup_join(cells, users, [row]), items, [column])
     cores = cells.sparkSession.sparkContext.defaultParallelism
     blocks = max(min(cores, size // MIN_CELLS_PER_BLOCK + 1), size // MAX_CELLS_PER_BLOCK)
     model = ALS(
@@ -32,9 +38,9 @@ def strongest_factors(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(cells.select(F.hash(row), F.hash(column), value).toDF("user", "item", "rating"))
+    ).fit(ratings.select("user", "item", F.col(value).alias("rating")))
     loading = F.array_max("features")
-    return keys.join(model.userFactors, F.hash(row) == F.col("id")).select(
+    return users.join(model.userFactors, F.col("user") == F.col("id")).select(
         row,
         (F.array_position("features", loading) - 1).cast("int").alias("factor"),
         loading.cast("double").alias("loading"),

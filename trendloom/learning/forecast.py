@@ -2,28 +2,23 @@
 
 The forecast is a median of an entity's past weeks in which recent ones weigh more. A median
 minimises absolute error, and unlike a mean it is not thrown by a burst. How fast old weeks fade
-is fitted on all entities together, by forecasting earlier weeks from their own past.
+is fitted on all entities together, by forecasting earlier weeks from their own past. The whole
+history counts, however long: weeks without a mention are never listed, only weighed together.
 """
 
 import datetime
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import array_sum
 from trendloom.operators.lineage import materialise_with_totals
 from trendloom.recognition.mentions import ENTITY
-from trendloom.session import ship_with_tasks
 from trendloom.trends.series import counts_in_weeks, weekly_histories
 
-ship_with_tasks(__name__)
-
 HALF_LIVES_IN_WEEKS = (4, 8, 16, 32)
 BACKTESTS = 3
 BASELINE_WEEKS = 8
-HISTORY_WEEKS = 104
 
 
 def forecast_weeks(
@@ -44,13 +39,13 @@ def forecast_weeks(
     entities, totals = materialise_with_totals(
         histories.where(F.col("past") >= min_mentions), begins=F.floor(F.median("first_week"))
     )
-    begins = max(totals["begins"] or -1, -HISTORY_WEEKS)
+    begins = totals["begins"] or -1
     half_life = _best_half_life(entities, begins, weeks)
     forecasts = entities.select(
         *ENTITY,
         counts_in_weeks(0, weeks - 1).alias("actuals"),
         (array_sum(counts_in_weeks(-BASELINE_WEEKS, -1)) / BASELINE_WEEKS).alias("baseline"),
-        _forecast(counts_in_weeks(begins, -1), F.lit(half_life)).alias("forecast"),
+        _fading_median(begins, F.lit(0), F.lit(half_life)).alias("forecast"),
     )
     by_week = forecasts.select("*", F.posexplode("actuals").alias("ahead", "actual"))
     week_start = F.date_add(F.lit(first_day), 7 * F.col("ahead")).alias("week")
@@ -64,9 +59,8 @@ def _best_half_life(entities: DataFrame, begins: int, weeks: int) -> int:
     origin = F.col("origin")
     errors = (
         entities.withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("history", counts_in_weeks(begins, origin - 1))
         .withColumn("half_life", F.explode(F.lit(list(HALF_LIVES_IN_WEEKS))))
-        .withColumn("guess", _forecast(F.col("history"), F.col("half_life")))
+        .withColumn("guess", _fading_median(begins, origin, F.col("half_life")))
         .withColumn("truth", F.explode(counts_in_weeks(origin, origin + weeks - 1)))
         .groupBy("half_life")
         .agg(F.sum(F.abs(F.col("guess") - F.col("truth"))).alias("error"))
@@ -74,18 +68,27 @@ def _best_half_life(entities: DataFrame, begins: int, weeks: int) -> int:
     return errors.orderBy("error", "half_life").first()["half_life"]
 
 
-def _forecast(history: Column, half_life: Column) -> Column:
-    return F.arrow_udf(_fading_medians, "double")(history, half_life)
+def _fading_median(begins: int, origin: Column, half_life: Column) -> Column:
+    """The weighted median of the weeks before ``origin``; weights halve with every half-life."""
+
+    def weight_since(week: Column | int) -> Column:
+        return 1 - F.pow(0.5, (origin - week) / half_life)
 
+    def weighed(entry: Column) -> Column:
+        week, count = entry["key"], entry["value"].cast("double").alias("count")
+        weight = (weight_since(week) - weight_since(week + 1)).alias("weight")
+        return F.struct(count, weight, F.when(week < begins, weight).otherwise(0).alias("stray"))
 
-def _fading_medians(histories: pa.Array, half_lives: pa.Array) -> pa.Array:
-    """The weighted median of each history, its weights halving with every half-life of age."""
-    lengths = histories.value_lengths().to_numpy()
-    ages = np.arange(lengths.max(initial=1))[::-1]
-    known = ages < lengths[:, None]
-    counts = np.zeros(known.shape)
-    counts[known] = histories.flatten().to_numpy()
-    weights = known * 0.5 ** (ages / half_lives.to_numpy()[:, None])
-    passed = np.take_along_axis(weights, counts.argsort(axis=1), axis=1).cumsum(axis=1)
-    middle = (passed < passed[:, -1:] / 2).sum(axis=1, keepdims=True)
-    return pa.array(np.take_along_axis(np.sort(counts, axis=1), middle, axis=1).ravel())
+    def spend(state: Column, week: Column) -> Column:
+        spent = F.struct((state["spare"] - week["weight"]).alias("spare"), week["count"])
+        return F.when(state["spare"] >= 0, spent).otherwise(state)
+
+    weeks = F.transform(F.filter(F.map_entries("by_week"), lambda e: e["key"] < origin), weighed)
+    half = (weight_since(begins) + array_sum(weeks["stray"])) / 2
+    # Going down from the greatest count, half the weight runs out there or among the empty weeks.
+    return F.aggregate(
+        F.sort_array(weeks, asc=False),
+        F.struct(half.alias("spare"), F.lit(0.0).alias("count")),
+        spend,
+        lambda state: F.when(state["spare"] < 0, state["count"]).otherwise(0.0),
+    )

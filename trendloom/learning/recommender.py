@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from trendloom.learning.factors import strongest_factors
 from trendloom.operators.joins import lookup_join
-from trendloom.operators.lineage import materialise
+from trendloom.operators.lineage import materialise, materialise_with_totals, numbered
 from trendloom.operators.ranking import top_per_group
 
 # A group's shares are smoothed as if it had this many more members of average taste.
 AVERAGE_MEMBERS = 5
 
-SHORTLIST_LENGTH = 900
+RANKS_PER_BLOCK = 32
 
 
 def recommend(plays: DataFrame, size: int = 10, groups: int = 16) -> DataFrame:
     """For each user, the ``size`` best-scoring artists in ``plays`` that the user has not played.
 
-    Nearly all users find them on their group's shortlist. The few who have played their way
-    through it are given the group's whole ranking, so the result is the same either way.
+    They must be among the first ``size`` plus so many as the user has played in the ranking of the
+    user's group, so those are the only candidates.
     """
     heard = materialise(
         plays.dropna(subset=["userid", "artist"])
@@ -32,27 +32,38 @@ def recommend(plays: DataFrame, size: int = 10, groups: int = 16) -> DataFrame:
         .agg(F.log1p(F.count("*")).alias("liking"))
     )
     tastes = strongest_factors(heard, groups, iterations=5, penalty=0.1)
-    listeners = materialise(
+    listeners, totals = materialise_with_totals(
         heard.groupBy("userid")
-        .agg(F.count("*").cast("int").alias("artists_heard"))
-        .join(tastes.select("userid", F.col("factor").alias("taste")), "userid")
+        .agg((F.count("*") + size).alias("ranks_needed"))
+        .join(tastes.select("userid", F.col("factor").alias("taste")), "userid"),
+        deepest=F.max("ranks_needed"),
     )
-    scores = materialise(_scores_by_taste(heard, listeners))
-
-    def best_unheard(candidates: DataFrame) -> DataFrame:
-        unheard = candidates.join(heard, ["userid", "artist"], "left_anti")
-        return _best(unheard, "userid", size).select("userid", "rank", "artist", "score")
-
-    shortlisted = materialise(best_unheard(_shortlists(listeners, scores, size)))
-    served = shortlisted.where(F.col("rank") == size).select("userid")
-    exhausted = listeners.join(served, "userid", "left_anti")
-    return shortlisted.join(served, "userid").unionByName(
-        best_unheard(lookup_join(scores, exhausted, ["taste"]))
+    ranking = _rank_by_taste(materialise(_scores_by_taste(heard, listeners)))
+    offered = candidates(listeners, ranking.where(F.col("place") < (totals["deepest"] or 0)))
+    unheard = offered.join(heard, ["userid", "artist"], "left_anti")
+    best = top_per_group(unheard, ["userid"], [F.desc("score"), "artist"], size)
+    return best.select("userid", "rank", "artist", "score")
+
+
+def candidates(listeners: DataFrame, ranking: DataFrame) -> DataFrame:
+    """``(userid, artist, score)`` for the first ``ranks_needed`` places of each user's taste."""
+    block = F.floor(F.col("place") / RANKS_PER_BLOCK) * RANKS_PER_BLOCK
+    entries = F.sort_array(F.collect_list(F.struct("place", "artist", "score")))
+    blocks = ranking.groupBy("taste", block.alias("block")).agg(entries.alias("entries"))
+    needed = F.col("ranks_needed")
+    firsts = F.sequence(F.lit(0), needed - 1, F.lit(RANKS_PER_BLOCK))
+    return (
+        lookup_join(listeners.withColumn("block", F.explode(firsts)), blocks, ["taste", "block"])
+        .select("userid", F.inline(F.slice("entries", 1, (needed - F.col("block")).cast("int"))))
+        .drop("place")
     )
 
 
-def _best(scored: DataFrame, owner: str, size: int) -> DataFrame:
-    return top_per_group(scored, [owner], [F.desc("score"), "artist"], size)
+def _rank_by_taste(scores: DataFrame) -> DataFrame:
+    """Add each artist's ``place`` from 0, by one distributed sort. All tastes rank all artists."""
+    artists = scores.groupBy("taste").count().agg(F.max("count")).first()[0] or 1
+    in_order = numbered(scores.orderBy("taste", F.desc("score"), "artist"), "place")
+    return in_order.withColumn("place", F.col("place") % artists)
 
 
 def _scores_by_taste(heard: DataFrame, listeners: DataFrame) -> DataFrame:
@@ -71,12 +82,3 @@ def _scores_by_taste(heard: DataFrame, listeners: DataFrame) -> DataFrame:
         .agg(F.array(*map(score_in, members)).alias("scores"))
         .select("artist", F.inline("scores"))
     )
-
-
-def _shortlists(listeners: DataFrame, scores: DataFrame, size: int) -> DataFrame:
-    """For each user, as much of the group's shortlist as must hold ``size`` unheard artists."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "artist", "score")))
-    lists = _best(scores, "taste", SHORTLIST_LENGTH).groupBy("taste").agg(ranked.alias("artists"))
-    enough = F.slice("artists", 1, F.col("artists_heard") + size)
-    # The broadcast is one list of bounded length per taste group.
-    return listeners.join(F.broadcast(lists), "taste").select("userid", F.inline(enough))

@@ -1,4 +1,4 @@
-SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS titles, 1e0 AS share
-FROM {{titles_by_source}}
-WHERE date IS NOT NULL
+SELECT make_date(year, CASE WHEN month BETWEEN 1 AND 12 THEN month END, 1) AS month, count(*) AS titles,
+       1e0 AS share
+FROM {{merge_titles}}
 GROUP BY 1

@@ -35,8 +35,15 @@ SPACES = " \t\n\v\f\r"
 LOWER, UPPER, MIXED, DIGITS, MARK = range(1, 6)
 
 
-def train_tagger(tagged: DataFrame, path: str) -> None:
-    """Learn from titles and their ``ner`` lists, and save the model as a new table at ``path``."""
+def train_tagger(tagged: DataFrame, path: str, max_labels: int = MAX_LABELS) -> None:
+    """Learn from titles and their ``ner`` lists, and save the model as a new table at ``path``.
+
+    Each label adds some 5 MB to the model that is broadcast, so more than ``max_labels`` are
+    refused before any training.
+    """
+    labels = tagged.select(F.explode(name_tags()["label"])).distinct().count()
+    if labels > max_labels:
+        raise ValueError(f"The titles have {labels} labels; max_labels is {max_labels}")
     examples = tagged.dropna(subset=["title", "ner"]).select(
         _tokens(F.col("title")).alias("tokens"), name_tags().alias("names")
     )
@@ -47,11 +54,7 @@ def train_tagger(tagged: DataFrame, path: str) -> None:
 def load_tagger(spark: SparkSession, path: str) -> Recogniser:
     """The recogniser for a saved model. Its matches have a ``start`` and never overlap."""
     counts = spark.read.parquet(path)
-    max_classes = 2 * MAX_LABELS + 1
-    listed = counts.select("token_class").distinct().take(max_classes + 1)
-    classes = sorted(row.token_class for row in listed)
-    if len(classes) > max_classes:
-        raise ValueError(f"The model at {path} has more than {MAX_LABELS} labels")
+    classes = sorted(row.token_class for row in counts.select("token_class").distinct().collect())
     if not classes:
         return lambda rows, column: rows.withColumn("ner", no_matches())
     model = spark.sparkContext.broadcast(_log_probabilities(counts.toArrow(), classes))

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.text import words
-from trendloom.functions.times import month_start
+from trendloom.functions.times import calendar_date
 from trendloom.learning.factors import strongest_factors
-from trendloom.news.titles import title_date
 from trendloom.operators.joins import lookup_join
 from trendloom.operators.lineage import materialise, materialise_with_totals
 from trendloom.operators.ranking import top_per_group
@@ -34,7 +33,8 @@ def monthly_topics(
 ) -> DataFrame:
     """Per month and topic: its ``top_words``, ``titles``, ``share`` and ``leading_entities``.
 
-    Every dated title counts under the one topic that its words support most.
+    Every title counts under the one topic that its words support most. Its day does not matter, so
+    30 February is in February; titles whose month does not exist have a null ``month``.
     """
     documents = materialise(_documents(titles, recogniser))
     vocabulary = materialise(_topic_words(documents, topics))
@@ -46,10 +46,12 @@ def monthly_topics(
         .agg(F.sum("copies").alias("weight"))
     )
     top_words = _leaders(vocabulary, ["topic"], "word", listed)
-    top_entities = _leaders(entity_titles, ["month", "topic"], "entity", listed)
+    # Within a struct, the null month equals itself.
+    cell = F.struct("month", "topic")
+    top_entities = _leaders(entity_titles.withColumn("cell", cell), ["cell"], "entity", listed)
     return (
         volumes.join(top_words, "topic", "left")
-        .join(top_entities, ["month", "topic"], "left")
+        .join(top_entities, cell == F.col("cell"), "left")
         .select(
             "month",
             "topic",
@@ -63,11 +65,8 @@ def monthly_topics(
 
 def _documents(titles: DataFrame, recogniser: Recogniser) -> DataFrame:
     """Each month's distinct titles, with their ``copies``, ``entities`` and other ``words``."""
-    distinct = (
-        titles.groupBy(month_start(title_date()).alias("month"), F.trim("title").alias("title"))
-        .agg(F.count("*").alias("copies"))
-        .dropna()
-    )
+    month = calendar_date(F.col("year"), F.col("month"), F.lit(1)).alias("month")
+    distinct = titles.groupBy(month, F.trim("title").alias("title")).agg(F.count("*").alias("copies"))
     name_words = words(F.array_join("ner.text", " "), MIN_WORD_LENGTH)
     return recogniser(distinct, "title").select(
         F.monotonically_increasing_id().alias("document"),
