@@ -1,22 +1,23 @@
 """Labels and spellings that split one name's trend over several entities."""
 
 import unicodedata
+from itertools import accumulate
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from trendloom.functions.numbers import floor_to
 from trendloom.operators.joins import lookup_join
-from trendloom.operators.lineage import materialise
+from trendloom.operators.lineage import materialise, numbered
 from trendloom.operators.ranking import most_frequent
 from trendloom.recognition.mentions import ENTITY, count_mentions
 from trendloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The position in an edit key that stands for "a character was dropped somewhere".
-ANYWHERE = 0
-
 
 def label_conflicts(mentions: DataFrame) -> DataFrame:
     """The texts that are mentioned under several labels, each with its majority label."""
@@ -62,41 +63,83 @@ def merge_aliases(mentions: DataFrame) -> DataFrame:
 def spelling_corrections(mentions: DataFrame, min_length: int = 6, min_ratio: int = 5) -> DataFrame:
     """Link names to the most mentioned one that is a single edit away and far more common.
 
-    Two names are one edit apart exactly if they share an edit key: a position, and what is left
-    of the name without the character there. Only the best name under each key can win, so the
-    keys are reduced to that one before the join and no candidate pairs are ever listed.
+    Two names are one edit apart exactly if they share an edit key: what stands before and after one
+    of their characters or gaps. Keys are pairs of hashes and names travel as numbers, so the cost
+    is linear in a name's length. Only the best name under each key can win, so the keys are reduced
+    to that one before the join, and only each name's winner is checked against its text.
     """
-    text, count = F.col("text"), F.col("mentions")
-    names = count_mentions(mentions.where(F.length(text) >= min_length))
-    position = F.col("position")
-    before = F.substr(text, F.lit(1), position - 1)
-    shortened = F.concat(before, F.substr(text, position + 1)).alias("rest")
-
-    # The misspelling has a wrong character here, has an extra one here, or lacks one.
-    offered = F.array(
-        F.struct(position, shortened),
-        F.struct(position, text.alias("rest")),
-        F.struct(F.lit(ANYWHERE).alias("position"), shortened),
+    counts = materialise(count_mentions(mentions.where(F.length("text") >= min_length)))
+    names = numbered(counts.orderBy(F.desc("mentions"), *ENTITY), "number")
+
+    def edit_keys(rows: DataFrame) -> DataFrame:
+        keys = F.arrow_udf(_edit_keys, "array<struct<before: bigint, after: bigint>>")("text")
+        return rows.withColumn("keys", keys).select("number", "label", F.inline_outer("keys"))
+
+    key, best = ["label", "before", "after"], F.min("number").alias("best")
+    offered = edit_keys(names.where(F.col("mentions") >= min_ratio)).groupBy(*key).agg(best)
+    matched = lookup_join(edit_keys(names), offered, key).where(F.col("best") != F.col("number"))
+    winners = matched.groupBy("number").agg(F.min("best").alias("best"))
+    corrections = names.select("number", "text", "mentions")
+    corrections = corrections.toDF("best", "corrected_text", "corrected_mentions")
+    return (
+        lookup_join(names.join(winners, "number"), corrections, ["best"])
+        .where(F.col("corrected_mentions") >= min_ratio * F.col("mentions"))
+        .where(F.arrow_udf(_one_edit_apart, "boolean")("text", "corrected_text"))
+        .select(*ENTITY, "mentions", "corrected_text", "corrected_mentions")
     )
-    key = ["label", "position", "rest"]
-    corrections = (
-        names.where(count >= min_ratio)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .select(text, "label", count, F.inline(offered))
-        .groupBy(*key)
-        .agg(
-            most_frequent("text", "mentions").alias("corrected_text"),
-            F.max(count).alias("corrected_mentions"),
+
+
+def _edit_keys(names: pa.Array) -> pa.Array:
+    def running_hashes(text: str) -> list[int]:
+        return [*accumulate(text, lambda seed, c: xxh64_intdigest(c.encode(), seed) >> 1, initial=0)]
+
+    keys = []
+    for name in names.to_pylist():
+        before, after = running_hashes(name), running_hashes(name[::-1])[::-1]
+        keys.append([*zip(before, after), *zip(before, after[1:])])
+    return pa.array(keys, pa.list_(pa.struct({"before": pa.int64(), "after": pa.int64()})))
+
+
+def _one_edit_apart(names: pa.Array, others: pa.Array) -> pa.Array:
+    """Spark's ``levenshtein`` takes quadratic time, even with a threshold."""
+
+    def is_close(a: str, b: str) -> bool:
+        head, tail = len(commonprefix([a, b])), len(commonprefix([a[::-1], b[::-1]]))
+        return a != b and min(head + tail, len(a), len(b)) >= max(len(a), len(b)) - 1
+
+    return pa.array(map(is_close, names.to_pylist(), others.to_pylist()), pa.bool_())
+
+
+def resolve_surnames(mentions: DataFrame, days_back: int = 30) -> DataFrame:
+    """Credit each day's mentions of a bare surname to the fitting full name most in the news.
+
+    A full name fits if it ends in a space and the surname, and is a candidate if it was mentioned
+    on that ``date`` or up to ``days_back`` before. Both sides are counted per day first and meet in
+    buckets of days, so even a common surname joins few rows under any one key.
+    """
+    people = mentions.where((F.col("label") == "PERSON") & (F.col("text") != ""))
+    daily = materialise(count_mentions(people, "date"))
+    daily = daily.withColumn("surname", F.substring_index("text", " ", -1))
+    is_full, width = F.col("text").contains(" "), days_back + 1
+    bucket = floor_to(F.unix_date("date"), width)
+
+    surnames = daily.where(~is_full).select("surname", "date", "mentions")
+    asking = surnames.select("surname", "date", F.explode(F.array(bucket - width, bucket)))
+    full_names = daily.where(is_full).select("surname", "text", "date", "mentions", bucket)
+    best = (
+        lookup_join(
+            full_names.toDF("surname", "full_name", "seen", "support", "bucket"),
+            asking.toDF("surname", "date", "bucket"),
+            ["surname", "bucket"],
         )
-    )
-    sought = names.withColumn("position", F.explode(F.sequence(F.lit(ANYWHERE), F.length(text))))
-    return (
-        lookup_join(sought.select("*", shortened), corrections, key)
-        .where(F.col("corrected_mentions") >= min_ratio * count)
-        .where(F.col("corrected_text") != text)
-        .groupBy(*ENTITY, "mentions")
+        .where(F.datediff("date", "seen").between(0, days_back))
+        .groupBy("surname", "date", "full_name")
+        .agg(F.sum("support").alias("support"))
+        .groupBy("surname", "date")
         .agg(
-            most_frequent("corrected_text", "corrected_mentions").alias("corrected_text"),
-            F.max("corrected_mentions").alias("corrected_mentions"),
+            F.count("*").alias("candidates"),
+            most_frequent("full_name", "support").alias("full_name"),
+            F.max("support").alias("support"),
         )
     )
+    return surnames.join(best, ["surname", "date"], "left").fillna(0, ["candidates", "support"])

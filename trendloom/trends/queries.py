@@ -94,6 +94,11 @@ def entity_alias_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.merge_aliases(explode_mentions(tagged_titles(spark, data_dir)))
 
 
+def resolve_surnames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each day's bare surnames to the fitting full name most mentioned in the last month."""
+    return names.resolve_surnames(_dated(spark, data_dir))
+
+
 def entity_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link rare misspellings to the much more common name that is one typing error away."""
     return names.spelling_corrections(explode_mentions(tagged_titles(spark, data_dir)))
