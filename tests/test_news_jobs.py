@@ -1,22 +1,24 @@
 """The titles job: its stages, reruns and incremental updates. All titles are made up."""
 
 import datetime
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.odd_rows import NEW_YEAR
 from tests.support import frame, physical_plan, rows_of
-from trendloom.news import incremental, stages, star
+from trendloom.news import history, incremental, landing, stages, star
 from trendloom.news.mentions import find_mentions, read_mentions, refresh_day, retag, to_stored
-from trendloom.news.titles import counts_by_date
+from trendloom.news.titles import counts_by_date, social_source, titles_of_day
 from trendloom.plans.news_warehouse import run_news_warehouse
 from trendloom.quality.integrity import foreign_key_audit
 from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.models import model_recogniser
-from trendloom.session import unique_name
-from trendloom.sources.warehouse import Warehouse
+from trendloom.session import scoped_settings, unique_name
+from trendloom.sources.warehouse import Database, Warehouse
 
 TITLES = "year int, month int, day int, title string"
 MENTIONS = "title string, date date, text string, label string"
@@ -39,7 +41,7 @@ def root(spark, tmp_path):
         [("0", 11, "Vel", NEW_YEAR), ("1", 10, "Quiet", NEW_YEAR), ("2", 5, "Older", NEW_YEAR - 1)],
         "social_posts",
     )
-    stages.deliver_sources(news, posts, str(tmp_path))
+    landing.deliver_sources(news, posts, str(tmp_path))
     return str(tmp_path)
 
 
@@ -156,3 +158,105 @@ def test_a_merge_keeps_stored_ids_and_survives_a_stop_before_the_fact(spark, mon
     expected = [("Oster", False, 1, 1), ("Vel", True, 0, 1)]
     assert rows_of(report.select("text", "id", "first_batch", "mentions")) == expected
     assert rows_of(warehouse.read("mentions_set_aside").select("raw_text")) == [("Lost",)]
+
+
+def land(root, **files: str) -> None:
+    """Write deliveries named like ``news_a``, which becomes ``landing/news/a [1].csv``."""
+    for name, content in files.items():
+        source, file = name.split("_")
+        (root / "landing" / source).mkdir(parents=True, exist_ok=True)
+        (root / "landing" / source / f"{file} [1].csv").write_text(content)
+
+
+def test_an_unclosed_quote_costs_one_reported_line_and_one_file_has_many_readers(spark, tmp_path):
+    # The broken lines and headers are made up for the test.
+    good = [f"Title {number},1,1,2016\n" for number in range(1_000)]
+    land(
+        tmp_path,
+        news_a="".join(["title,day,month,year\n", good[0], '"Unclosed,1,1,2016\n', *good[1:]]),
+        news_b="year,month,day,title,year\n2016,1,1,Twice,2016\n",
+        posts_a=f',a,b,c\n0,11,"Cut\n\n1,11,"A ""post""",{NEW_YEAR}\n2,1,Quiet,{NEW_YEAR}\n',
+    )
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        unstored = landing.landed_records(spark, str(tmp_path), 2016, 10)
+        readers = unstored.where("title LIKE 'Title%'").select(F.spark_partition_id()).distinct()
+        assert readers.count() >= 9
+        records = stages.merge_stage(spark, str(tmp_path))
+    outcomes = dict(records.groupBy("outcome").count().collect())
+    assert outcomes == {"kept": 1_001, "dropped": 1, "malformed": 3}
+    assert stages.titles_dataset(spark, str(tmp_path)).read().count() == 1_001
+    assert sorted(row.line for row in spark.read.parquet(str(tmp_path / "malformed")).collect()) == [
+        '"Unclosed,1,1,2016',
+        '0,11,"Cut',
+        "2016,1,1,Twice,2016",
+    ]
+
+
+def test_a_daily_run_rereads_only_new_files_and_those_with_its_day(spark, tmp_path):
+    header, recogniser = "year,month,day,title\n", gazetteer_recogniser(gazetteer(spark, "Vel"))
+    land(tmp_path, news_a=f"{header}2016,1,1,Vel\n", news_b=f"{header}2016,1,2,Vel\n", posts_a="h\n")
+    stages.daily_stage(spark, str(tmp_path), recogniser, FIRST, 1)
+    land(tmp_path, news_b=f"{header}2016,1,1,Vel unread\n", news_c=f"{header}2016,1,1,Vel late\n")
+    stages.daily_stage(spark, str(tmp_path), recogniser, FIRST, 2)
+    stored = read_mentions(stages.mentions_dataset(spark, str(tmp_path)))
+    assert rows_of(stored.select("title", "run_no")) == [("Vel late", 2), ("Vel", 2)]
+
+
+def test_the_day_of_posts_reaches_the_scan(spark, tmp_path):
+    posts = [("0", 11, "In", NEW_YEAR + 86_399), ("1", 11, "Out", NEW_YEAR + 86_400)]
+    frame(spark, posts, "social_posts").write.parquet(str(tmp_path / "posts"))
+    titles = titles_of_day([social_source(spark.read.parquet(str(tmp_path / "posts")))], FIRST)
+    with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert f"LessThanOrEqual(created_utc,{NEW_YEAR + 86_399})" in physical_plan(titles)
+    assert rows_of(titles.select("title")) == [("In",)]
+
+
+def test_retagging_recognises_only_touched_titles_and_can_be_repeated(spark, tmp_path):
+    titles = frame(spark, [(2016, 1, 1, text) for text in ("Port Vel", " Port Vel", "Vel")], TITLES)
+    old, new, seen = gazetteer(spark, "Vel"), gazetteer(spark, "Vel", "Port Vel"), []
+
+    def counting(rows, column):
+        seen.append(rows_of(rows.select(column)))
+        return gazetteer_recogniser(new)(rows, column)
+
+    dataset = stages.mentions_dataset(spark, str(tmp_path))
+    dataset.write(to_stored(find_mentions(titles, gazetteer_recogniser(old))))
+    for _ in range(2):
+        retag(dataset, titles, old, new, run_no=1, recogniser=counting)
+    assert seen == [[("Port Vel",)] * 2] * 2
+    stored = rows_of(read_mentions(dataset).select("text", "run_no"))
+    assert stored == [("Port Vel", 1), ("Port Vel", 1), ("Vel", 0)]
+
+
+def test_the_whole_run_passes_its_options_on(spark, root, tmp_path):
+    schema, recogniser = unique_name("test"), gazetteer_recogniser(gazetteer(spark, "Vel"))
+    run_news_warehouse(spark, root, schema, recogniser, single_file=True)
+    assert len(list(tmp_path.glob("exports/fact_news/*.csv"))) == 1
+    database = Database("jdbc:example:", "reports")
+    with mock.patch.object(DataFrameWriter, "jdbc") as jdbc:
+        options = {"start_at": "load", "mode": "append", "database": database}
+        warehouse = run_news_warehouse(spark, root, schema, recogniser, **options)
+    assert warehouse.read("fact_news").count() == 6
+    copied = [call.args[1:3] for call in jdbc.call_args_list]
+    assert copied == [(f"reports.{table.name}", "overwrite") for table in star.STAR_TABLES]
+    run_news_warehouse(spark, root, schema, recogniser, start_at="recognise", excluded=["GPE"])
+    assert warehouse.read("fact_news").count() == 0
+
+
+def test_an_archive_run_that_stops_between_tables_is_finished_by_the_next(spark, monkeypatch):
+    warehouse = Warehouse.fresh(spark, history.ARCHIVED_STAR_TABLES)
+    rows = [("old", FIRST, "Vel", "GPE")] * 2 + [("new", SECOND, "Vel", "GPE")]
+    for name, table in star.build_star(frame(spark, rows, MENTIONS)).items():
+        warehouse.load(name, table)
+
+    def load_all_but_the_fact(name, rows):
+        assert name != "fact_news", "stopped for the test"
+        Warehouse.load(warehouse, name, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(AssertionError, match="stopped"):
+        patched.setattr(warehouse, "load", load_all_but_the_fact)
+        history.archive_history(warehouse, SECOND)
+    history.archive_history(warehouse, SECOND)
+    assert rows_of(warehouse.read("fact_monthly").drop("ner_id")) == [(FIRST, 2)]
+    assert rows_of(warehouse.read("dim_title").select("title")) == [("new",)]
+    assert warehouse.read("fact_news").count() == 1

@@ -1,12 +1,14 @@
 """The plays job: staging, the gate, reruns and incremental updates. All records are made up."""
 
 import datetime
+import json
 
 import pytest
 
 from tests.odd_rows import T0, play, record
 from tests.support import frame, rows_of
 from trendloom.plans import plays_warehouse
+from trendloom.plans.plays_deliveries import load_new_files
 from trendloom.plays import dimensions, facts, tables
 from trendloom.plays.incremental import RepairableSongplays, append_period
 from trendloom.plays.staging import stage_files
@@ -112,3 +114,43 @@ def test_an_interrupted_upsert_leaves_the_last_version_readable(spark, tmp_path)
     users.upsert(newer)
     users.upsert(log(spark, play(7)))
     assert rows_of(users.read().select("level", "last_ts")) == [(None, 9)]
+
+
+def test_a_catch_up_adds_late_plays_in_a_loaded_second_once(spark):
+    warehouse = Warehouse.fresh(spark, [tables.BATCHED_SONGPLAYS])
+    two_matches = catalog(spark, record(), record(song_id="S2"))
+    append_period(warehouse, log(spark, play(T0, 1), play(T0, 1)), two_matches, 0, None, None)
+    later = log(spark, play(T0, 1), play(T0, 1), play(T0, 1), play(T0, 2))
+    for run_no in (1, 2):
+        append_period(warehouse, later, catalog(spark, record()), run_no, None, None)
+    loaded = rows_of(warehouse.read("songplays").select("batch", "userid"))
+    assert loaded == [(0, 1)] * 4 + [(1, 1), (1, 2)]
+
+
+def test_calendar_parts_are_integers_with_sunday_as_zero(spark):
+    sunday = 1_451_779_200_000
+    events = log(spark, *[play(sunday + day * 24 * HOUR) for day in range(7)])
+    parts = dimensions.calendar_parts(facts.songplays(events, catalog(spark)))
+    expected = [(day, 3 + day, 1 if day else 53, 2016) for day in range(7)]
+    assert rows_of(parts.select("weekday", "day", "week", "year")) == expected
+
+
+def test_the_whole_run_can_append(spark, tmp_path):
+    root, schema = str(tmp_path), unique_name("test")
+    plays_warehouse.deliver_sources(log(spark, play(T0)), catalog(spark, record()), root)
+    plays_warehouse.run_plays_warehouse(spark, root, schema)
+    warehouse = plays_warehouse.run_plays_warehouse(spark, root, schema, "fact", mode="append")
+    assert [warehouse.read(name).count() for name in ("songplays", "users", "time")] == [2, 2, 2]
+
+
+def test_a_stopped_delivery_run_is_finished_before_new_files_are_loaded(spark, tmp_path, monkeypatch):
+    root, schema, events = str(tmp_path), unique_name("test"), tmp_path / "landing" / "events"
+    events.mkdir(parents=True)
+    (events / "first 100%.json").write_text(json.dumps(play(T0)) + "\n{cut off\n")
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(dimensions, "calendar_parts", None)
+        load_new_files(spark, root, schema)
+    (events / "second.json").write_text(json.dumps(play(T0)) + "\n")
+    warehouse = load_new_files(spark, root, schema)
+    names = ("loaded_files", "staging_events_rejects", "songplays", "users", "time")
+    assert [warehouse.read(name).count() for name in names] == [2, 1, 2, 1, 2]

@@ -7,12 +7,14 @@ from unittest import mock
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from trendloom.operators.lineage import Scratch, numbered
 from trendloom.session import unique_name
 from trendloom.sources.batches import BatchTable, current_rows
-from trendloom.sources.partitioned import BY_MONTH, PartitionedDataset
-from trendloom.sources.warehouse import ConstraintError, Field, Table, Warehouse
+from trendloom.sources.partitioned import BY_MONTH, PartitionedDataset, regrouped
+from trendloom.sources.warehouse import ConstraintError, Database, Field, Table, Warehouse
 
 PEOPLE = Table("people", (Field("id", "int", required=True), Field("name", width=3)), key=("id",))
 MONTHLY = "title string, year int, month int"
@@ -102,8 +104,48 @@ def test_a_new_catalog_finds_the_finished_batches_again(spark, tmp_path):
     assert rows_of(opened().read("people")) == [(1, "a", 1), (2, "a", 2)]
 
 
-def test_a_copy_to_an_outside_database_names_its_schema_and_mode(spark):
+def test_a_copy_to_an_outside_database_names_its_schema_mode_and_declared_types(spark):
     warehouse = Warehouse.fresh(spark, [PEOPLE])
-    with mock.patch.object(DataFrameWriter, "jdbc") as jdbc:
-        warehouse.copy_to_jdbc("people", "jdbc:example:", "reports", "append")
-    jdbc.assert_called_once_with("jdbc:example:", "reports.people", mode="append", properties={})
+    warehouse.load("people", people(spark, (1, None)))
+    with mock.patch.object(DataFrameWriter, "jdbc", autospec=True) as jdbc:
+        warehouse.copy_to_jdbc("people", Database("jdbc:example:", "reports"), "append")
+    writer, *arguments = jdbc.call_args.args
+    options = {"truncate": "true", "createTableColumnTypes": "`name` varchar(3)"}
+    assert arguments == ["jdbc:example:", "reports.people", "append", options]
+    assert [field.nullable for field in writer._df.schema] == [False, True]
+    assert rows_of(writer._df) == [(1, None)]
+
+
+def test_a_failed_parse_leaves_the_old_rows_readable(spark):
+    warehouse = Warehouse.fresh(spark, [PEOPLE])
+    warehouse.load("people", people(spark, (1, "old")))
+    rows = frame(spark, [(2, "new")], "id int, name string, file string, line string")
+    with pytest.raises(Exception, match="unreadable"):
+        failing = F.raise_error("unreadable").cast("string")
+        warehouse.load_accepted("people", rows.withColumn("reason", failing))
+    assert rows_of(warehouse.read("people")) == [(1, "old")]
+
+
+def test_a_day_of_exact_copies_is_written_by_many_tasks(spark):
+    day = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 7 + 1).alias("day")
+    dealt = regrouped(spark.range(0, 30_000, 1, 12).select(day, F.lit("copy")), ["day"])
+    loads = rows_of(dealt.select("day", F.spark_partition_id().alias("task")).groupBy("day", "task").count())
+    assert sum(count for *_, count in loads) == 30_000 and max(n for *_, n in loads) <= 10_000
+    assert [day for day, *_ in loads if day] == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_scratch_space_releases_each_step_after_the_next_is_stored(spark):
+    def is_stored(rows) -> bool:
+        return os.path.exists(rows.inputFiles()[0].removeprefix("file://"))
+
+    with Scratch(spark) as scratch:
+        first = scratch.store(spark.range(3))
+        second = scratch.store(first.where("id > 0"))
+        assert not is_stored(first) and second.count() == 2
+    assert not is_stored(second)
+
+
+def test_rows_are_numbered_consecutively_across_uneven_partitions(spark):
+    rows = numbered(spark.range(0, 100, 1, 10).where("id < 7 OR id > 41"), "number")
+    expected = [*range(7), *range(42, 100)]
+    assert dict(rows.collect()) == {value: number for number, value in enumerate(expected)}

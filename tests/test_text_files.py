@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.odd_rows import AWKWARD_TITLES, archived
 from tests.support import frame, rows_of
+from trendloom.functions.numbers import lenient_int, parse_truncated
+from trendloom.plays.staging import json_records
+from trendloom.plays.tables import STAGING_EVENTS
 from trendloom.session import scoped_settings
 from trendloom.sources import csv_files
 from trendloom.sources.archive import restore_files
@@ -41,7 +44,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "first.csv").write_text('year,title\n2016,"two\nlines"\n')
     (tmp_path / "second +1.csv").write_bytes(b"title,extra,year\r\nswapped,x,2015\r\n")
     read = csv_files.read_by_name(spark, str(tmp_path), ["year", "title"])
-    assert rows_of(read) == [("2015", "swapped"), ("2016", "two\nlines")]
+    assert rows_of(read.drop("file")) == [("2015", "swapped"), ("2016", "two\nlines")]
     with pytest.raises(ValueError, match="extra"):
         csv_files.read_by_name(spark, str(tmp_path), ["extra"])
 
@@ -119,3 +122,64 @@ def test_json_paths_match_by_exact_case(spark):
     assert rows_of(pick_values(line, paths).select(*paths)) == [("3", "2", "x", None)]
     with pytest.raises(ValueError, match="not a JSON path"):
         pick_values(line, {"id": "id"})
+
+
+def test_json_numbers_keep_their_own_characters(spark):
+    whole_parts = {
+        "9007199254740993.0": 9007199254740993,
+        "123456789012345678.9": 123456789012345678,
+        "218.99999999999999999": 218,
+        "999999999999999999.5": 999999999999999999,
+        "2.1899999999999999999999e2": 218,
+        "12345678.5": 12345678,
+        "1.50": 1,
+        "-0": 0,
+        "1e999": None,
+    }
+    lines = [(f'{{"userid":{number},"song": {number} }}',) for number in whole_parts]
+    staged = json_records(frame(spark, lines, "line string"), STAGING_EVENTS)
+    assert dict(staged.select("song", "userid").collect()) == whole_parts
+
+
+def test_nested_values_keep_their_numbers_and_key_order(spark):
+    line = (
+        '{"track":{"title":"a 1.0","x":1,"x":2,"n":1.0,"o":{"z":1.50,"a":[null,1e2]}},'
+        '"http":[null,"null"],"text":"{\\"a\\":1}"}'
+    )
+    expected = {
+        "$.track.title": "a 1.0",
+        "$.track.n": "1.0",
+        "$.track.o": '{"z":1.50,"a":[null,1e2]}',
+        "$.http[0]": None,
+        "$.http[1]": "null",
+        "$.text": '{"a":1}',
+        "$.text.a": None,
+    }
+    paths = {f"value_{place}": path for place, path in enumerate(expected)}
+    picked = pick_values(frame(spark, [(line,)], "line string"), paths)
+    assert rows_of(picked.select("is_record", *paths)) == [(True, *expected.values())]
+
+
+def test_long_fractions_are_cut_and_never_rounded(spark):
+    expected = {
+        "+218.99999999999999999999": 218,
+        " 3.99999999999999999999": 3,
+        "-.39999999999999999999999E+1": -3,
+        "0.000000000000000000000000000000000000000012e42": 12,
+        "0e999999999999999999999": 0,
+        "7e-999999999999999999999": 0,
+        "7e999999999999999999999": None,
+        "0012.": 12,
+    }
+    texts = frame(spark, [(text,) for text in expected], "text string")
+    assert dict(texts.select("text", lenient_int(F.col("text"))).collect()) == expected
+    largest = parse_truncated(F.lit("+9223372036854775807.99999999999999999999"), "bigint")
+    assert texts.select(largest).first()[0] == 2**63 - 1
+
+
+def test_inference_splits_a_large_file_of_one_line_records(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("n,name\n" + "".join(f"{n},x\n" for n in range(2_000)))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = csv_files.read_inferred(spark, str(tmp_path))
+        assert rows.dtypes == [("n", "int"), ("name", "string")] and rows.count() == 2_000
+        assert rows.select(F.spark_partition_id()).distinct().count() > 5

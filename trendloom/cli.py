@@ -2,25 +2,30 @@
 
 import argparse
 import datetime
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from trendloom.catalogue import all_queries
-from trendloom.learning.tagger import load_tagger, train_tagger
+from trendloom.learning.tagger import MAX_LABELS, load_tagger, train_tagger
 from trendloom.news import stages
+from trendloom.news.history import ARCHIVED_STAR_TABLES, archive_history
 from trendloom.news.titles import COMMENTS_ABOVE, DEFAULT_YEAR
 from trendloom.plans.news_warehouse import run_news_warehouse
+from trendloom.plans.plays_deliveries import load_new_files
 from trendloom.plans.plays_warehouse import run_plays_warehouse
 from trendloom.plays.incremental import append_period
 from trendloom.plays.staging import stage_files
 from trendloom.plays.tables import BATCHED_SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from trendloom.recognition import Recogniser
 from trendloom.recognition.gazetteer import gazetteer_recogniser
-from trendloom.recognition.models import model_recogniser, spacy_model
+from trendloom.recognition.mentions import NUMERIC_LABELS
+from trendloom.recognition.models import model_recogniser, once_per_text, spacy_model
+from trendloom.sources.files import read_text
 from trendloom.sources.lines import CsvDialect
-from trendloom.sources.warehouse import Warehouse
+from trendloom.sources.warehouse import Database, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +37,14 @@ def _recogniser(spark: SparkSession, args: argparse.Namespace) -> Recogniser:
         return gazetteer_recogniser(spark.read.parquet(args.gazetteer))
     if args.tagger:
         return load_tagger(spark, args.tagger)
-    return model_recogniser(spacy_model(args.spacy_model))
+    return once_per_text(model_recogniser(spacy_model(args.spacy_model)))
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database | None:
+    if not args.jdbc_url:
+        return None
+    properties = json.loads(read_text(spark, args.jdbc_properties)) if args.jdbc_properties else {}
+    return Database(args.jdbc_url, args.jdbc_schema or args.schema, properties)
 
 
 def _scheduled_warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -42,26 +54,48 @@ def _scheduled_warehouse(spark: SparkSession, args: argparse.Namespace) -> Wareh
 
 def news(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the CSV files in ROOT/landing/news and ROOT/landing/posts into a loaded star."""
-    recogniser = _recogniser(spark, args)
     run_news_warehouse(
-        spark, args.root, args.schema, recogniser, args.year, args.comments_above, args.start_at
+        spark,
+        args.root,
+        args.schema,
+        _recogniser(spark, args),
+        args.year,
+        args.comments_above,
+        args.start_at,
+        args.excluded,
+        args.single_file,
+        args.mode,
+        _database(spark, args),
     )
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the facts of the star in ROOT/warehouse before a date into monthly counts."""
+    warehouse = Warehouse(spark, args.schema, f"{args.root}/warehouse", ARCHIVED_STAR_TABLES)
+    archive_history(warehouse, args.cutoff)
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Redo one day of ROOT/titles and ROOT/mentions from the landed files, late rows included."""
     recogniser = _recogniser(spark, args)
-    stages.daily_stage(spark, args.root, recogniser, args.date, args.run_no, args.comments_above)
+    stages.daily_stage(
+        spark, args.root, recogniser, args.date, args.run_no, args.comments_above, args.excluded
+    )
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a tagger on a Parquet table of titles with their ner lists, and save it."""
-    train_tagger(spark.read.parquet(args.tagged), args.model)
+    train_tagger(spark.read.parquet(args.tagged), args.model, args.max_labels)
 
 
 def plays(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn the JSON files in ROOT/landing/events and ROOT/landing/songs into a checked star."""
-    run_plays_warehouse(spark, args.root, args.schema, args.start_at)
+    run_plays_warehouse(spark, args.root, args.schema, args.start_at, args.mode)
+
+
+def deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extend the plays star by the JSON files in ROOT/landing that no earlier run has loaded."""
+    load_new_files(spark, args.root, args.schema)
 
 
 def stage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,22 +137,37 @@ def build_parser() -> argparse.ArgumentParser:
             choice.add_argument("--gazetteer", help="Parquet table of phrase and label")
             choice.add_argument("--tagger", help="folder of a model saved by the train command")
             choice.add_argument("--spacy-model", help="name of an installed spaCy model")
+            options.add_argument(
+                "--excluded", nargs="*", default=NUMERIC_LABELS, help="labels to leave out"
+            )
         return options
 
     options = command(news, "root", "schema", recognises=True)
     options.add_argument("--year", type=int, default=DEFAULT_YEAR)
     options.add_argument("--comments-above", type=int, default=COMMENTS_ABOVE)
-    options.add_argument("--start-at", help="resume at merge, recognise, export or load")
+    options.add_argument("--start-at", help="resume at merge, recognise, export, load or publish")
+    options.add_argument("--single-file", action="store_true", help="one CSV file per export")
+    options.add_argument("--mode", default="replace", choices=["replace", "append"])
+    options.add_argument("--jdbc-url", help="also publish the star to this database")
+    options.add_argument("--jdbc-schema", help="its schema; by default SCHEMA")
+    options.add_argument("--jdbc-properties", help="JSON file of its driver, user and password")
+
+    options = command(archive, "root", "schema")
+    options.add_argument("cutoff", type=datetime.date.fromisoformat)
 
     options = command(refresh, "root", recognises=True)
     options.add_argument("date", type=datetime.date.fromisoformat)
     options.add_argument("run_no", type=int)
     options.add_argument("--comments-above", type=int, default=COMMENTS_ABOVE)
 
-    command(train, "tagged", "model")
+    options = command(train, "tagged", "model")
+    options.add_argument("--max-labels", type=int, default=MAX_LABELS, help="5 MB of model each")
 
     options = command(plays, "root", "schema")
     options.add_argument("--start-at", help="resume at staging, fact, dimensions or check")
+    options.add_argument("--mode", default="replace", choices=["replace", "append"])
+
+    command(deliveries, "root", "schema")
 
     options = command(stage, "root", "schema")
     options.add_argument("table", choices=[STAGING_EVENTS.name, STAGING_SONGS.name])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendloom.news import stages, star, titles
+from trendloom.news import landing, stages, star, titles
 from trendloom.news.mentions import find_mentions
 from trendloom.recognition import Recogniser
 from trendloom.recognition.gazetteer import gazetteer_recogniser
@@ -47,7 +47,7 @@ def land_sources(spark: SparkSession, data_dir: str) -> str:
     """Deliver the news and the posts as CSV files under a fresh root, and return that root."""
     root = work_folder(spark, "news")
     news, posts = (read_table(spark, data_dir, name) for name in ("news_articles", "social_posts"))
-    stages.deliver_sources(news, posts, root)
+    landing.deliver_sources(news, posts, root)
     return root
 
 

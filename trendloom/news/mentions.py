@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.news.titles import DATE_PARTS, title_date
+from trendloom.operators.joins import salted_join
+from trendloom.operators.lineage import Scratch
 from trendloom.operators.ranking import first_rows
 from trendloom.recognition import Recogniser
 from trendloom.recognition.gazetteer import gazetteer_recogniser, labelled_phrases
@@ -72,7 +74,8 @@ def refresh_day(
         raise ValueError("A daily refresh needs a dataset that is partitioned by day")
     day = [(run_date.year, run_date.month, run_date.day)]
     mentions = find_mentions(titles, recogniser, excluded, of_interest=dataset.lies_in(day))
-    dataset.replace(day, to_stored(mentions, run_no))
+    with Scratch(dataset.spark) as scratch:
+        dataset.replace(day, scratch.store(to_stored(mentions, run_no)))
 
 
 def daily_report(dataset: PartitionedDataset) -> DataFrame:
@@ -95,12 +98,14 @@ def retag(
     new_gazetteer: DataFrame,
     run_no: int,
     excluded: Collection[str] = NUMERIC_LABELS,
+    recogniser: Recogniser | None = None,
 ) -> None:
     """Bring mentions that were found with an old gazetteer up to date with a new one.
 
     A title's mentions can change only if it holds a phrase that was added, removed or relabelled.
-    Only the partitions with such a title are redone. They are redone from the titles alone, so an
-    interrupted update is repaired by running it again.
+    One search for just those phrases finds such titles. Only they reach the ``recogniser``, by
+    default that of the new gazetteer, and their mentions take the place of their old ones within
+    their partitions. Running the update again changes nothing.
     """
     old = labelled_phrases(old_gazetteer).withColumnRenamed("label", "old_label")
     changed = (
@@ -109,12 +114,16 @@ def retag(
         .where(~F.col("label").eqNullSafe(F.col("old_label")))
         .select("phrase", F.coalesce("label", "old_label").alias("label"))
     )
-    touched = find_mentions(titles, gazetteer_recogniser(changed), excluded=())
-    stale = [tuple(row) for row in touched.select(*dataset.partition_by).distinct().collect()]
-    if stale:
-        recogniser = gazetteer_recogniser(new_gazetteer)
-        mentions = find_mentions(titles, recogniser, excluded, of_interest=dataset.lies_in(stale))
-        dataset.replace(stale, to_stored(mentions, run_no))
+    trimmed = titles.select(*DATE_PARTS, F.trim("title").alias("title"))
+    searched = gazetteer_recogniser(changed)(trimmed, "title")
+    with Scratch(dataset.spark) as scratch:
+        touched = scratch.store(searched.where(F.size("ner") > 0).drop("ner"))
+        stale = [tuple(row) for row in touched.select(*dataset.partition_by).distinct().collect()]
+        if stale:
+            stored = dataset.read().where(dataset.lies_in(stale))
+            spared = salted_join(stored, touched.select("title").distinct(), ["title"], "left_anti")
+            found = find_mentions(touched, recogniser or gazetteer_recogniser(new_gazetteer), excluded)
+            dataset.replace(stale, scratch.store(spared.unionByName(to_stored(found, run_no))))
 
 
 def changed_counts(before: DataFrame, after: DataFrame) -> DataFrame:

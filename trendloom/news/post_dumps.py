@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import parse_integer
-from trendloom.sources.lines import CsvDialect, read_lines
+from trendloom.sources.lines import CsvDialect, Paths, read_lines
 
 COLUMNS = ("row_label", "num_comments", "title", "created_utc")
 
 
 def read_post_dumps(
     spark: SparkSession,
-    folder: str,
+    paths: Paths,
     dialect: CsvDialect = CsvDialect(),
     line_end: str | None = None,
 ) -> DataFrame:
-    """One post per non-empty line, by position, with bad values as null.
+    """One post per non-empty ``line`` of a ``file``, by position, with bad values as null.
 
-    ``damaged`` marks a line that breaks the dialect, lacks or has extra fields, or holds
-    something other than a plain integer where a number belongs.
+    A line ``is_malformed`` if it breaks the dialect. It is ``damaged`` if so, or if it lacks or has
+    extra fields, or holds something other than a plain integer where a number belongs.
     """
-    lines = read_lines(spark, folder, dialect.header_lines, line_end).where(F.col("line") != "")
-    texts = lines.select(dialect.split(F.col("line")).alias("fields")).select(
+    lines = read_lines(spark, paths, dialect.header_lines, line_end).where(F.col("line") != "")
+    texts = lines.withColumn("fields", dialect.split(F.col("line"))).select(
+        "file",
+        "line",
+        F.col("fields").isNull().alias("is_malformed"),
         F.array_size("fields").eqNullSafe(len(COLUMNS)).alias("has_all_fields"),
         *[dialect.value(F.get("fields", place)).alias(name) for place, name in enumerate(COLUMNS)],
     )

@@ -19,7 +19,7 @@ from trendloom.inputs import (
     news_and_posts,
     tagged_titles,
 )
-from trendloom.news import incremental, stages, star, titles
+from trendloom.news import history, incremental, landing, stages, star, titles
 from trendloom.news.mentions import (
     MENTION_COLUMNS,
     changed_counts,
@@ -35,7 +35,7 @@ from trendloom.recognition.gazetteer import gazetteer_recogniser
 from trendloom.recognition.mentions import count_mentions
 from trendloom.session import work_folder
 from trendloom.sources import csv_files
-from trendloom.sources.archive import LINE_END, restore_files
+from trendloom.sources.archive import LINE_END, archived_path, restore_files
 from trendloom.sources.partitioned import BY_MONTH
 from trendloom.sources.tables import read_table
 from trendloom.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the merged titles over as CSV, and read them with no schema but the inferred one."""
     folder = work_folder(spark, "extract")
     csv_files.write_csv(merged_titles(spark, data_dir), folder)
-    return csv_files.read_inferred(spark, folder)
+    return csv_files.read_inferred(spark, folder, multi_line=True)
 
 
 def merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +68,16 @@ def merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.titles_dataset(spark, root).read().select(*titles.DATE_PARTS, "title")
 
 
+def ingest_landed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archived, dirty CSV deliveries into the titles dataset; account for every line."""
+    root, archive = work_folder(spark, "news"), read_table(spark, data_dir, "csv_lines")
+    for prefix, folder in (("news/", landing.NEWS), ("posts/", landing.POSTS)):
+        restore_files(archive, prefix, f"{root}/{folder}", header_lines=1)
+    records = stages.merge_stage(spark, root, line_end=LINE_END)
+    path = archived_path(F.col("file")).alias("path")
+    return records.select(path, "outcome", *landing.TITLE_COLUMNS, "line")
+
+
 def merge_further_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge articles, which have a layout of their own, in with the news and the posts."""
     articles = titles.article_source(read_table(spark, data_dir, "article_bodies"))
@@ -123,10 +133,10 @@ def retag_after_gazetteer_update(
     gazetteer = read_table(spark, data_dir, "gazetteer")
     older = gazetteer.where(F.col("added_on").isNull() | (F.col("added_on") < updated_from))
     dataset = stages.mentions_dataset(spark, work_folder(spark, "news"), BY_MONTH)
-    dataset.write(to_stored(find_mentions(merged, gazetteer_recogniser(older))))
-    before = materialise(count_mentions(read_mentions(dataset)))
+    before = materialise(find_mentions(merged, gazetteer_recogniser(older)))
+    dataset.write(to_stored(before))
     retag(dataset, merged, older, gazetteer, run_no=1)
-    return changed_counts(before, count_mentions(read_mentions(dataset)))
+    return changed_counts(count_mentions(before), count_mentions(read_mentions(dataset)))
 
 
 def _tagged_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +184,31 @@ def load_news_warehouse(
     return reduce(DataFrame.unionByName, reports)
 
 
+def archive_star_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star and archive it at two cutoffs, the second twice; report each run's tables."""
+    warehouse = Warehouse.fresh(spark, history.ARCHIVED_STAR_TABLES)
+    stages.load_stage(warehouse, export_tagged_star(spark, data_dir))
+    measures = {"fact_news": F.count("*"), "fact_monthly": F.zeroifnull(F.sum("mentions"))}
+
+    def report(run_no: int) -> DataFrame:
+        sizes = [
+            rows.agg(
+                F.lit(run_no).alias("run_no"),
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                measures.get(name, F.lit(None).cast("bigint")).alias("mentions"),
+            )
+            for name, rows in warehouse.read_all().items()
+        ]
+        return materialise(reduce(DataFrame.unionByName, sizes))
+
+    reports = [report(0)]
+    for run_no, (month, day) in enumerate([(3, 15), (7, 1), (7, 1)], start=1):
+        history.archive_history(warehouse, datetime.date(2016, month, day))
+        reports.append(report(run_no))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def incremental_star_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a star from three batches of received titles, retrying one, and list its entities."""
     tagged = tagged_titles(spark, data_dir)
@@ -193,7 +228,7 @@ def scan_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived post dumps and read them, flagging damaged lines."""
     folder = work_folder(spark, "posts")
     restore_files(read_table(spark, data_dir, "csv_lines"), "posts/", folder, header_lines=1)
-    return read_post_dumps(spark, folder, line_end=LINE_END)
+    return read_post_dumps(spark, folder, line_end=LINE_END).drop("file", "line", "is_malformed")
 
 
 def export_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

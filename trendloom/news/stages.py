@@ -2,6 +2,8 @@
 
     landing/news, landing/posts    CSV deliveries with a header
     titles, mentions               Parquet, partitioned by year, month and day
+    malformed                      Parquet: the lines that the last merge could not read
+    landing_index                  Parquet: what the daily runs have found in each landed file
     exports/<table>                the star as CSV with a header and backtick quoting
 """
 
@@ -11,27 +13,23 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.news.landing import kept_titles, landed_records, malformed_lines
 from trendloom.news.mentions import find_mentions, refresh_day, to_stored
 from trendloom.news.star import STAR_TABLES, build_star
-from trendloom.news.titles import (
-    COMMENTS_ABOVE,
-    DATE_PARTS,
-    DEFAULT_YEAR,
-    merge_sources,
-    news_source,
-    social_source,
-)
+from trendloom.news.titles import COMMENTS_ABOVE, DATE_PARTS, DEFAULT_YEAR
+from trendloom.operators.lineage import Scratch, materialise
 from trendloom.recognition import Recogniser
 from trendloom.recognition.mentions import NUMERIC_LABELS
 from trendloom.session import map_concurrently
 from trendloom.sources import csv_files, files
+from trendloom.sources.batches import BatchTable
 from trendloom.sources.partitioned import BY_DAY, PartitionedDataset
-from trendloom.sources.tables import SCHEMAS
-from trendloom.sources.warehouse import Table, Warehouse
+from trendloom.sources.warehouse import Database, Table, Warehouse
 
 EXPORT_QUOTE = "`"
 
 TITLES = "source string, title string, year int, month int, day int"
+LANDING_INDEX = "file string, line string, year int, month int, day int, count bigint"
 MENTIONS = (
     "title string, date date, ner struct<text: string, label: string>, run_no int, "
     "year int, month int, day int"
@@ -50,30 +48,23 @@ def mentions_dataset(
     return PartitionedDataset(spark, f"{root}/mentions", MENTIONS, partition_by)
 
 
-def deliver_sources(news: DataFrame, posts: DataFrame, root: str) -> None:
-    """Land two tables as the CSV files that :func:`merge_stage` reads."""
-    deliveries = {f"{root}/landing/news": news, f"{root}/landing/posts": posts}
-    map_concurrently(
-        news.sparkSession, lambda path: csv_files.write_csv(deliveries[path], path), deliveries
-    )
-
-
-def landed_titles(spark: SparkSession, root: str, year: int, comments_above: int) -> DataFrame:
-    """The merged titles of the landed files: news by column name and posts by position."""
-    news = csv_files.read_by_name(spark, f"{root}/landing/news", [*DATE_PARTS, "title"])
-    posts = csv_files.read_by_position(spark, f"{root}/landing/posts", SCHEMAS["social_posts"])
-    return merge_sources([news_source(news), social_source(posts, comments_above)], year)
-
-
 def merge_stage(
     spark: SparkSession,
     root: str,
     year: int = DEFAULT_YEAR,
     comments_above: int = COMMENTS_ABOVE,
     overwrite: bool = False,
-) -> None:
-    """Clean and merge the landed sources. Existing titles are replaced only on request."""
-    titles_dataset(spark, root).write(landed_titles(spark, root, year, comments_above), overwrite)
+    line_end: str | None = None,
+) -> DataFrame:
+    """Clean and merge the landed sources, and return what became of each of their records.
+
+    The files are parsed once. Existing titles are replaced only on request.
+    """
+    records = materialise(landed_records(spark, root, year, comments_above, line_end=line_end))
+    titles_dataset(spark, root).write(kept_titles(records), overwrite)
+    files.require_replaceable(spark, f"{root}/malformed")
+    malformed_lines(records).write.mode("overwrite").parquet(f"{root}/malformed")
+    return records
 
 
 def recognise_stage(
@@ -90,6 +81,8 @@ def recognise_stage(
     """
     titles = titles_dataset(spark, root).read_complete()
     mentions = to_stored(find_mentions(titles, recogniser, excluded, of_interest, cap))
+    if cap is not None:
+        mentions = materialise(mentions)
     mentions_dataset(spark, root).write(mentions, overwrite=True, regroup=cap is not None)
 
 
@@ -100,12 +93,24 @@ def daily_stage(
     run_date: datetime.date,
     run_no: int,
     comments_above: int = COMMENTS_ABOVE,
+    excluded: Collection[str] = NUMERIC_LABELS,
 ) -> None:
-    """Merge and recognise one day of the landed files, replacing that day in both datasets."""
+    """Merge and recognise one day of the landed files, replacing that day in both datasets.
+
+    It reads only the files that are new, or that an earlier run found to hold titles of this day,
+    so a landed file must not change. The index that records this also keeps the malformed lines.
+    """
     titles, day = titles_dataset(spark, root), [(run_date.year, run_date.month, run_date.day)]
-    landed = landed_titles(spark, root, run_date.year, comments_above)
-    titles.replace(day, landed.where(titles.lies_in(day)))
-    refresh_day(mentions_dataset(spark, root), titles.read(), recogniser, run_date, run_no)
+    folder = f"{root}/landing_index/{run_date.year}_above_{comments_above}"
+    index = BatchTable(spark, folder, LANDING_INDEX)
+    known = index.read().groupBy("file").agg(F.bool_or(titles.lies_in(day)).alias("has_day"))
+    skip = {row.file for row in known.collect() if not row.has_day}
+    with Scratch(spark) as scratch:
+        records = scratch.store(landed_records(spark, root, run_date.year, comments_above, skip))
+        titles.replace(day, kept_titles(records).where(titles.lies_in(day)))
+        contents = records.groupBy("file", "line", *DATE_PARTS).count()
+        index.write(index.next_batch(), contents.join(known, "file", "left_anti"))
+    refresh_day(mentions_dataset(spark, root), titles.read(), recogniser, run_date, run_no, excluded)
 
 
 def export_table(rows: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -149,3 +154,12 @@ def load_stage(warehouse: Warehouse, root: str, mode: str = "replace") -> dict[s
         warehouse.spark, lambda name: load_export(warehouse, root, name, mode), names
     )
     return dict(zip(names, rejected))
+
+
+def publish_stage(warehouse: Warehouse, database: Database) -> None:
+    """Make an outside database's four tables equal to the warehouse's, dimensions first.
+
+    It always replaces their rows, so a stopped copy is repaired by running it again.
+    """
+    for table in STAR_TABLES:
+        warehouse.copy_to_jdbc(table.name, database)

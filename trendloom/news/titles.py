@@ -2,7 +2,7 @@
 
 import datetime
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,8 +32,8 @@ class TitleSource:
     """Rows of any layout, and how to get a date and a title out of them.
 
     ``date_columns`` names the raw columns behind the integer ``parts`` (year, month and day).
-    ``wanted`` is a further test that a row must pass. ``may_be_in`` gives, for a year, a test on
-    the raw columns with which the scan can skip other years.
+    ``wanted`` is a further test that a row must pass. ``may_be_in`` gives, for a first and a last
+    day, a test on the raw columns with which the scan can skip other days.
     """
 
     name: str
@@ -42,7 +42,7 @@ class TitleSource:
     date_columns: Sequence[str]
     parts: Mapping[str, Column]
     wanted: Column | bool = True
-    may_be_in: Callable[[int], Column] | None = None
+    may_be_in: Callable[[datetime.date, datetime.date], Column] | None = None
 
 
 def news_source(news: DataFrame) -> TitleSource:
@@ -63,8 +63,9 @@ def social_source(posts: DataFrame, comments_above: int = COMMENTS_ABOVE) -> Tit
     return TitleSource("social", posts, "title", ["created_utc"], parts, discussed, _posted_in)
 
 
-def _posted_in(year: int) -> Column:
-    first, last = datetime.datetime(year, 1, 1), datetime.datetime(year, 12, 31, 23, 59, 59)
+def _posted_in(first_day: datetime.date, last_day: datetime.date) -> Column:
+    first = datetime.datetime.combine(first_day, datetime.time.min)
+    last = datetime.datetime.combine(last_day, datetime.time.max)
     return F.col("created_utc").between(seconds_since_epoch(first), seconds_since_epoch(last))
 
 
@@ -82,7 +83,7 @@ def clean_source(source: TitleSource, year: int = DEFAULT_YEAR) -> DataFrame:
     title = F.col(source.title_column)
     rows = source.rows.where(is_filled(title) & source.wanted)
     if source.may_be_in:
-        rows = rows.where(source.may_be_in(year))
+        rows = rows.where(source.may_be_in(datetime.date(year, 1, 1), datetime.date(year, 12, 31)))
     return (
         compute_once(rows, **source.parts)
         .select(*DATE_PARTS, title.alias("title"))
@@ -91,6 +92,13 @@ def clean_source(source: TitleSource, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
+def judge_rows(source: TitleSource, year: int = DEFAULT_YEAR) -> DataFrame:
+    """All rows with integer date parts, and ``is_kept``: whether :func:`clean_source` keeps it."""
+    is_dated = (F.col("year") == year) & F.col("month").isNotNull() & F.col("day").isNotNull()
+    is_kept = is_filled(F.col(source.title_column)) & source.wanted & is_dated
+    return compute_once(source.rows, **source.parts).withColumn("is_kept", is_kept.eqNullSafe(True))
+
+
 def merge_sources(sources: Iterable[TitleSource], year: int = DEFAULT_YEAR) -> DataFrame:
     """The cleaned titles of any number of sources, each with its ``source``. Repeats stay."""
     cleaned = [
@@ -100,6 +108,18 @@ def merge_sources(sources: Iterable[TitleSource], year: int = DEFAULT_YEAR) -> D
     return reduce(DataFrame.unionByName, cleaned)
 
 
+def titles_of_day(sources: Iterable[TitleSource], day: datetime.date) -> DataFrame:
+    """One day of :func:`merge_sources`. Sources that can do so skip the other days in the scan."""
+    narrowed = [
+        replace(source, rows=source.rows.where(source.may_be_in(day, day)))
+        if source.may_be_in
+        else source
+        for source in sources
+    ]
+    is_that_day = (F.col("month") == day.month) & (F.col("day") == day.day)
+    return merge_sources(narrowed, day.year).where(is_that_day)
+
+
 def audit_sources(sources: Iterable[TitleSource], year: int = DEFAULT_YEAR) -> DataFrame:
     """How many rows survive each cleaning step, per source and in ``total``, from one scan."""
     counts = reduce(DataFrame.unionByName, [_count_survivors(source, year) for source in sources])

@@ -1,5 +1,7 @@
 """The whole titles job: two CSV sources become a loaded star schema of entity mentions."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from trendloom.news import stages
@@ -8,7 +10,8 @@ from trendloom.news.star import STAR_TABLES
 from trendloom.news.titles import COMMENTS_ABOVE, DEFAULT_YEAR
 from trendloom.plans.stages import run_in_order
 from trendloom.recognition import Recogniser
-from trendloom.sources.warehouse import Warehouse
+from trendloom.recognition.mentions import NUMERIC_LABELS
+from trendloom.sources.warehouse import Database, Warehouse
 
 
 def run_news_warehouse(
@@ -19,18 +22,31 @@ def run_news_warehouse(
     year: int = DEFAULT_YEAR,
     comments_above: int = COMMENTS_ABOVE,
     start_at: str | None = None,
+    excluded: Collection[str] = NUMERIC_LABELS,
+    single_file: bool = False,
+    mode: str = "replace",
+    database: Database | None = None,
 ) -> Warehouse:
     """Run the stages merge, recognise, export and load on the deliveries in ``root/landing``.
 
     The tables are created in the catalog schema ``schema`` and stored in ``root/warehouse``.
+    Mentions with an ``excluded`` label are left out, and each export can be a ``single_file``. In
+    the ``mode`` 'append' the load keeps the tables' rows, so every run of it adds the exports once
+    more. Given a ``database``, a last stage called publish copies the tables there.
     """
     warehouse = Warehouse(spark, schema, f"{root}/warehouse", STAR_TABLES)
-    mentions = stages.mentions_dataset(spark, root)
+
+    def export() -> None:
+        mentions = stages.mentions_dataset(spark, root).read_complete()
+        stages.export_stage(from_stored(mentions), root, single_file)
+
     steps = {
         "merge": lambda: stages.merge_stage(spark, root, year, comments_above, overwrite=True),
-        "recognise": lambda: stages.recognise_stage(spark, root, recogniser),
-        "export": lambda: stages.export_stage(from_stored(mentions.read_complete()), root),
-        "load": lambda: stages.load_stage(warehouse, root),
+        "recognise": lambda: stages.recognise_stage(spark, root, recogniser, excluded),
+        "export": export,
+        "load": lambda: stages.load_stage(warehouse, root, mode),
     }
+    if database:
+        steps["publish"] = lambda: stages.publish_stage(warehouse, database)
     run_in_order(steps, start_at)
     return warehouse

@@ -23,19 +23,20 @@ def deliver_sources(events: DataFrame, catalog: DataFrame, root: str) -> None:
 
 
 def run_plays_warehouse(
-    spark: SparkSession, root: str, schema: str, start_at: str | None = None
+    spark: SparkSession, root: str, schema: str, start_at: str | None = None, mode: str = "replace"
 ) -> Warehouse:
     """Run the stages staging, fact, dimensions and check on the deliveries in ``root/landing``.
 
     The tables are created in the catalog schema ``schema`` and stored in ``root/warehouse``. The
-    check raises ``QualityError`` if artists, songs or users has a null key.
+    check raises ``QualityError`` if artists, songs or users has a null key. Staging always replaces
+    its rows; in the ``mode`` 'append' the fact and the dimensions keep theirs.
     """
     warehouse = Warehouse(spark, schema, f"{root}/warehouse", PLAYS_TABLES)
     steps = {
         "staging": lambda: _stage(warehouse, root),
-        "fact": lambda: _load_fact(warehouse),
-        "dimensions": lambda: _load_dimensions(warehouse),
-        "check": lambda: _check(warehouse),
+        "fact": lambda: _load_fact(warehouse, mode),
+        "dimensions": lambda: _load_dimensions(warehouse, mode),
+        "check": lambda: check_keys(warehouse),
     }
     run_in_order(steps, start_at)
     return warehouse
@@ -48,12 +49,12 @@ def _stage(warehouse: Warehouse, root: str) -> None:
     map_concurrently(warehouse.spark, stage, LANDING)
 
 
-def _load_fact(warehouse: Warehouse) -> None:
+def _load_fact(warehouse: Warehouse, mode: str) -> None:
     events, catalog = warehouse.read("staging_events"), warehouse.read("staging_songs")
-    warehouse.load("songplays", facts.songplays(events, catalog))
+    warehouse.load("songplays", facts.songplays(events, catalog), mode)
 
 
-def _load_dimensions(warehouse: Warehouse) -> None:
+def _load_dimensions(warehouse: Warehouse, mode: str) -> None:
     catalog = warehouse.read("staging_songs")
     rows = {
         "users": dimensions.users(warehouse.read("staging_events")),
@@ -61,10 +62,16 @@ def _load_dimensions(warehouse: Warehouse) -> None:
         "artists": dimensions.artists(catalog),
         "time": dimensions.calendar_parts(warehouse.read("songplays")),
     }
-    map_concurrently(warehouse.spark, lambda name: warehouse.load(name, rows[name]), rows)
 
+    def load(name: str) -> None:
+        # The time table is made from the whole fact, earlier rows included.
+        warehouse.load(name, rows[name], "replace" if name == "time" else mode)
 
-def _check(warehouse: Warehouse) -> None:
+    map_concurrently(warehouse.spark, load, rows)
+
+
+def check_keys(warehouse: Warehouse) -> None:
+    """Raise ``QualityError`` if artists, songs or users has a null key."""
     require_no_null_keys(
         {table.name: (warehouse.read(table.name), table.key) for table in (ARTISTS, SONGS, USERS)}
     )

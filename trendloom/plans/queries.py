@@ -1,13 +1,21 @@
 """Ready-to-run warehouse runs over a folder of input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from trendloom.inputs import land_sources, listed_names, log_and_catalog
 from trendloom.news.star import daily_entity_report
+from trendloom.operators.lineage import materialise
 from trendloom.plans import plays_warehouse
 from trendloom.plans.news_warehouse import run_news_warehouse
-from trendloom.quality.keys import load_report
+from trendloom.plans.plays_deliveries import LOADED_FILES, load_new_files
+from trendloom.plays.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from trendloom.quality.keys import key_audit, load_report
 from trendloom.session import unique_name, work_folder
+from trendloom.sources.archive import archived_path, restore_files
+from trendloom.sources.tables import read_table
 
 
 def news_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +32,34 @@ def plays_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = plays_warehouse.run_plays_warehouse(spark, root, unique_name("plays"))
     rejected = {name: warehouse.rejects(name).count() for name in plays_warehouse.LANDING}
     return load_report(warehouse, rejected)
+
+
+def plays_delivery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived event files over four runs, January's late; report what each run added."""
+    root, schema = work_folder(spark, "plays"), unique_name("plays")
+    events, songs = (f"{root}/{folder}" for folder in plays_warehouse.LANDING.values())
+    read_table(spark, data_dir, "song_catalog").write.json(songs)
+    archive, path = read_table(spark, data_dir, "json_lines"), F.col("path")
+    lands_in = F.when(path < "plays/2016/01", 1).when(path >= "plays/2016/02", 2).otherwise(3)
+
+    states = []
+    for run_no in (1, 2, 3, 4):
+        restore_files(archive.where(lands_in == run_no), "plays/", f"{events}/{run_no}")
+        warehouse = load_new_files(spark, root, schema)
+        loaded = warehouse.read(LOADED_FILES.name).where("staging_table = 'staging_events'")
+        file_count = loaded.select(archived_path(F.col("file"))).distinct().count()
+        star = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
+        sizes = key_audit({table.name: (warehouse.read(table.name), table.key) for table in star})
+        run = {"run_no": F.lit(run_no), "files": F.lit(file_count).cast("bigint")}
+        states.append(materialise(sizes.withColumns(run)))
+
+    by_run = Window.partitionBy("table_name").orderBy("run_no")
+    added, new_files = (F.col(n) - F.lag(n, 1, 0).over(by_run) for n in ("row_count", "files"))
+    return reduce(DataFrame.unionByName, states).select(
+        "run_no",
+        "table_name",
+        added.alias("added"),
+        "row_count",
+        "distinct_keys",
+        new_files.alias("new_files"),
+    )

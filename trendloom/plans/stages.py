@@ -9,8 +9,8 @@ logger = logging.getLogger(__name__)
 def run_in_order(stages: Mapping[str, Callable[[], object]], start_at: str | None = None) -> None:
     """Run the named stages, from ``start_at`` if given. A failure stops the later ones.
 
-    Every stage replaces its own output, so a stopped run can go on from the stage that failed, or
-    from any earlier one, without losing or doubling rows.
+    Where every stage replaces its own output, a stopped run can go on from the stage that failed,
+    or from any earlier one, without losing or doubling rows.
     """
     names = list(stages)
     if start_at is not None and start_at not in names:

@@ -5,13 +5,17 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.functions.keys import row_digest
 from trendloom.functions.times import LAST_SECOND, seconds_since_epoch
-from trendloom.operators.joins import lookup_join
 from trendloom.plays import facts
 from trendloom.plays.tables import BATCHED_SONGPLAYS, SONGPLAYS
+from trendloom.session import shuffle_partitions
 from trendloom.sources.batches import BatchTable
 from trendloom.sources.warehouse import Warehouse
 
+# Copies of one event are written out in lots of this size, by different tasks.
+COPIES_PER_LOT = 100_000
+
 
 def append_period(
     warehouse: Warehouse,
@@ -23,22 +27,40 @@ def append_period(
 ) -> None:
     """Append the plays from ``start`` up to ``end`` to ``BATCHED_SONGPLAYS``. None is open-ended.
 
-    A run is stored whole or not at all, and retrying a finished one does nothing. Seconds that
-    another run has loaded are skipped, so periods that overlap double nothing either.
+    A run is stored whole or not at all, and retrying a finished one does nothing. Periods may
+    overlap: of each event, only the copies beyond those that other runs have loaded are added. A
+    catch-up over a loaded period thus adds exactly the plays that came late.
     """
     if warehouse.has_batch(BATCHED_SONGPLAYS.name, run_no):
         return
     first = 0 if start is None else seconds_since_epoch(start)
     last = LAST_SECOND if end is None else seconds_since_epoch(end) - 1
     in_period = F.col("ts").between(first * 1000, last * 1000 + 999)
-    rows = facts.matched_plays(events.where(in_period), catalog)
+    played = facts.plays(events.where(in_period)).select(*facts.EVENT_COLUMNS)
+    played = played.withColumn("event", row_digest(played))
     loaded = warehouse.read(BATCHED_SONGPLAYS.name).where(in_period)
     if not loaded.isEmpty():
-        loaded_seconds = loaded.select("start_time").distinct()
-        rows = lookup_join(rows, loaded_seconds, ["start_time"], "left_anti")
+        played = _surplus(played, loaded)
+    rows = facts.matched_plays(played.withColumn("copy", F.monotonically_increasing_id()), catalog)
     warehouse.append_once(BATCHED_SONGPLAYS.name, run_no, rows.select(*BATCHED_SONGPLAYS.columns))
 
 
+def _surplus(played: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The copies of each event that the fact lacks, however many songs a loaded one matched."""
+    known = loaded.groupBy("event").agg(F.count_distinct("batch", "copy").alias("loaded"))
+    first, last = F.zeroifnull("loaded") + 1, F.col("count")
+    lots = (
+        played.groupBy(*played.columns)
+        .count()
+        .join(known, "event", "left")
+        .where(first <= last)
+        .withColumn("lot", F.explode(F.sequence(first, last, F.lit(COPIES_PER_LOT))))
+        .repartition(shuffle_partitions(played.sparkSession), "event", "lot")
+    )
+    copies = F.sequence("lot", F.least(last, F.col("lot") + COPIES_PER_LOT - 1))
+    return lots.withColumn("copy", F.explode(copies)).select(*played.columns)
+
+
 def hourly_report(warehouse: Warehouse) -> DataFrame:
     """Fact rows and distinct play ids per clock hour, with the last run that added to the hour."""
     start = F.col("start_time")

@@ -116,6 +116,11 @@ def load_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("time")
 
 
+def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar parts of every fact row as integers, with the true day of the week."""
+    return dimensions.calendar_parts(facts.songplays(*log_and_catalog(spark, data_dir)))
+
+
 def songplays_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the variant fact that keeps anonymous plays, keyed by session and time."""
     return facts.session_songplays(*log_and_catalog(spark, data_dir))

@@ -71,8 +71,16 @@ SONGPLAYS = Table(
 
 # The same fact for scheduled runs, which each add a partition of their own. It also keeps the
 # event's ``ts``, because Spark skips Parquet data by integers but not by zoneless timestamps.
+# ``event`` is the event's digest, and ``copy`` tells the repeats of one event within a run apart.
 BATCHED_SONGPLAYS = replace(
-    SONGPLAYS, fields=(*SONGPLAYS.fields, Field("ts", "bigint")), batched=True
+    SONGPLAYS,
+    fields=(
+        *SONGPLAYS.fields,
+        Field("ts", "bigint"),
+        Field("event", "binary"),
+        Field("copy", "bigint"),
+    ),
+    batched=True,
 )
 
 USERS = Table(

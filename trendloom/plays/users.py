@@ -15,33 +15,31 @@ from trendloom.sources.batches import BatchTable
 class CurrentUsers:
     """A stored table with one row per user, holding the values of that user's latest play.
 
-    Each merge writes a new version, which readers see only when it is complete.
+    Each merge adds a batch with just its own users, which readers see only when it is complete.
     """
 
     # What decides between two plays of a user: the greater time, then the greater values.
     PRECEDENCE = ("last_ts", "level", "first_name", "last_name", "gender")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = BatchTable(spark, path, f"{USERS.schema}, last_ts bigint")
+        self._changes = BatchTable(spark, path, f"{USERS.schema}, last_ts bigint")
 
     def read(self) -> DataFrame:
         """The table as the last finished merge left it."""
-        return self._versions.read_batch(self._versions.next_batch() - 1)
+        return self._latest(self._changes.read())
 
     def upsert(self, events: DataFrame) -> None:
         """Insert new users, and update known ones from newer plays only.
 
         Batches may therefore come in any order, and more than once.
         """
-        stored = self.read()
         seen = plays(events).select("userid", "firstname", "lastname", "gender", "level", "ts")
-        latest = (
-            stored.unionByName(seen.toDF(*stored.columns))
-            .groupBy("userid")
-            .agg(F.max(F.struct(*self.PRECEDENCE)).alias("latest"))
-            .select("userid", "latest.*")
-        )
-        self._versions.write(self._versions.next_batch(), latest)
+        latest = self._latest(seen.toDF(*USERS.columns, "last_ts"))
+        self._changes.write(self._changes.next_batch(), latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("userid").agg(F.max(F.struct(*self.PRECEDENCE)).alias("latest"))
+        return latest.select("userid", "latest.*").select(*USERS.columns, "last_ts")
 
 
 def level_history(events: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Restore landed files from an archive table of ``(path, line_no, line)`` rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.sources.partitioned import parallel_file_creation
@@ -11,6 +11,15 @@ LINES_PER_FILE = 500_000
 LINE_END = "\n"
 
 
+def archived_path(file: Column) -> Column:
+    """The ``path`` in the archive of a restored file, from the address that a scan gives it."""
+    path = F.regexp_extract(file, r"/path=([^/]*)/piece=", 1)
+    # It was escaped once to become a folder's name, and again in the address.
+    for _ in range(2):
+        path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return path
+
+
 def restore_files(
     archive: DataFrame,
     prefix: str,

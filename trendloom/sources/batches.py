@@ -42,14 +42,10 @@ class BatchTable:
         """The number after that of the last finished batch; 0 for an empty table."""
         return max(self.batches(), default=-1) + 1
 
-    def write(self, batch: int, rows: DataFrame, regroup: bool = False) -> None:
-        """Store ``rows`` as this batch, unless it is there already.
-
-        Ask to ``regroup`` them if each task would otherwise write to many partitions.
-        """
+    def write(self, batch: int, rows: DataFrame) -> None:
+        """Store ``rows`` as this batch, unless it is there already."""
         if not self.has(batch):
-            folder, groups = self._folder(batch), self.partition_by if regroup else ()
-            write_partitioned(rows, folder, self.partition_by, "overwrite", regroup_by=groups)
+            write_partitioned(rows, self._folder(batch), self.partition_by, "overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` one, with their ``batch``."""
@@ -69,8 +65,13 @@ class BatchTable:
         return f"{self.path}/batch={batch}"
 
 
-def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Read batches of inserted and updated rows as a table: each key's latest row wins."""
-    values = [name for name in changes.columns if name not in (*keys, "batch")]
+def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of batches of inserted and updated rows, each key's latest row, still with its ``batch``."""
+    values = [name for name in changes.columns if name not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
     return latest.select(*keys, "latest.*")
+
+
+def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Read batches of inserted and updated rows as a table: each key's latest row wins."""
+    return latest_changes(changes, keys).drop("batch")

@@ -3,6 +3,9 @@
 Null is an empty field and empty text is a pair of quotes, so no text can be mistaken for a null
 marker. Quotes inside a field are doubled, and fields may span lines. Each file may end its lines
 in its own way.
+
+These readers trust the quoting and give each file one task, which suits what :func:`write_csv`
+writes. Files from elsewhere may be huge or damaged; read those with ``sources.lines``.
 """
 
 import csv
@@ -15,10 +18,13 @@ from pyspark.sql.types import StructType
 
 from trendloom.session import unique_name
 from trendloom.sources import files
+from trendloom.sources.lines import Paths
 
 # A file whose records span lines cannot be split, so each is kept small enough for one task.
 ROWS_PER_FILE = 1_000_000
 
+MAX_HEADER_LENGTH = 10_000
+
 
 def _dialect(quote: str) -> dict[str, str | bool]:
     return {
@@ -69,52 +75,54 @@ def write_csv(
 
 
 def read_by_position(
-    spark: SparkSession, folder: str, schema: StructType | str, quote: str = '"'
+    spark: SparkSession, paths: Paths, schema: StructType | str, quote: str = '"'
 ) -> DataFrame:
     """Read CSV into a declared schema, ignoring the header's names. Bad values become null."""
-    return _reader(spark, quote).schema(schema).csv(folder)
+    return _reader(spark, quote).schema(schema).csv(paths)
+
 
+def read_inferred(
+    spark: SparkSession, folder: str, quote: str = '"', multi_line: bool = False
+) -> DataFrame:
+    """Read CSV of an unknown layout, at the cost of an extra pass to infer its types.
 
-def read_inferred(spark: SparkSession, folder: str, quote: str = '"') -> DataFrame:
-    """Read CSV of an unknown layout, at the cost of an extra pass to infer its types."""
-    return _reader(spark, quote).csv(folder, inferSchema=True, enforceSchema=False)
+    Large files are split among tasks, unless their records are said to be ``multi_line``.
+    """
+    return _reader(spark, quote).csv(
+        folder, inferSchema=True, enforceSchema=False, multiLine=multi_line
+    )
 
 
 def read_by_name(
-    spark: SparkSession, folder: str, columns: Sequence[str], quote: str = '"'
+    spark: SparkSession, paths: Paths, columns: Sequence[str], quote: str = '"'
 ) -> DataFrame:
-    """Read the named columns as text, wherever each file's own header puts them.
+    """Each record's ``file`` and the named columns as text, wherever its header puts them.
 
     Spark applies one header to all the files of a scan, so files are grouped by header first.
     """
     scans = [
-        _read_layout(spark, paths, header, columns, quote)
-        for header, paths in _files_by_header(spark, folder).items()
+        _read_layout(spark, group, header, columns, quote)
+        for header, group in _files_by_header(spark, paths).items()
     ]
-    if not scans:
-        raise ValueError(f"There is no CSV file with a header in {folder}")
-    return reduce(DataFrame.unionByName, scans)
+    return reduce(DataFrame.unionByName, scans, _read_layout(spark, [], ",".join(columns), columns))
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The files under each distinct first line. This collects no more than a file listing does."""
+def _files_by_header(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
+    """The files under each distinct first line. This collects about as much as a file listing."""
     headers = (
-        spark.read.text(folder)
+        spark.read.text(paths)
         .where(F.col("_metadata.file_block_start") == 0)
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-        .select(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "header")
+        .agg(F.min_by(F.left("value", F.lit(MAX_HEADER_LENGTH)), "place").alias("header"))
+        .groupBy("header")
+        .agg(F.collect_list("file_path"))
     )
-    groups: dict[str, list[str]] = {}
-    for path, header in headers.collect():
-        groups.setdefault(header, []).append(path)
-    # One layout is the usual case, and listing a folder is cheaper than checking each file.
-    return dict.fromkeys(groups, [folder]) if len(groups) == 1 else groups
+    return {header: [*map(files.path_of, group)] for header, group in headers.collect()}
 
 
 def _read_layout(
-    spark: SparkSession, paths: list[str], header: str, columns: Sequence[str], quote: str
+    spark: SparkSession, paths: list[str], header: str, columns: Sequence[str], quote: str = '"'
 ) -> DataFrame:
     names = next(csv.reader([header], quotechar=quote))
     missing = [column for column in columns if column not in names]
@@ -125,4 +133,5 @@ def _read_layout(
     schema = StructType()
     for place in range(len(names)):
         schema.add(wanted.get(place, f"unused_{place}"), "string")
-    return _reader(spark, quote).schema(schema).csv(paths).select(*columns)
+    rows = read_by_position(spark, paths, schema, quote)
+    return rows.select(F.col("_metadata.file_path").alias("file"), *columns)

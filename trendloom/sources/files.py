@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def list_data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that a scan of ``folder`` reads, at any depth, named as its metadata names them."""
+    if not exists(spark, folder):
+        return []
+    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    return sorted(address.replace(":///", ":/", 1) for address in listed)
+
+
+def path_of(address: str) -> str:
+    """The path with which a reader opens just this one of the :func:`list_data_files`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small settings file."""
     file_system, hadoop_path = _resolve(spark, path)

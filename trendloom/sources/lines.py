@@ -3,14 +3,20 @@
 Reading by line keeps files splittable, and a damaged line cannot swallow the ones after it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.functions.logic import all_of
 from trendloom.functions.numbers import written_as
+from trendloom.operators.joins import lookup_join
 
 MAX_BROADCAST_HEADER_LINES = 2_000_000
+MAX_BROADCAST_LAYOUTS = 200_000
+
+Paths = str | list[str]
 
 
 @dataclass(frozen=True)
@@ -52,24 +58,16 @@ class CsvDialect:
 
 
 def read_lines(
-    spark: SparkSession, folder: str, header_lines: int = 0, line_end: str | None = None
+    spark: SparkSession, paths: Paths, header_lines: int = 0, line_end: str | None = None
 ) -> DataFrame:
-    """``(file, line)`` for all files under ``folder``, at any depth, without their headers.
+    """``(file, line)`` for all files under ``paths``, at any depth, without their headers.
 
     Lines end in LF, CRLF or CR, unless ``line_end`` allows only one of those.
     """
-    text = spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
-    columns = [F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")]
+    text = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
+    lines = _placed_lines(text)
     if not header_lines:
-        return text.select(*columns)
-
-    # The lines of a file block get consecutive ids, the same in both scans of this one listing.
-    # A file's header is therefore the first few ids of its first block.
-    lines = text.select(
-        *columns,
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.monotonically_increasing_id().alias("place"),
-    )
+        return lines.select("file", "line")
     last_header = F.least(F.min("place") + header_lines - 1, F.max("place"))
     headers = (
         lines.where("in_first_block")
@@ -80,3 +78,57 @@ def read_lines(
     if len(text.inputFiles()) * header_lines <= MAX_BROADCAST_HEADER_LINES:
         headers = F.broadcast(headers)
     return lines.join(headers, "place", "left_anti").select("file", "line")
+
+
+def read_named_fields(
+    spark: SparkSession,
+    paths: Paths,
+    columns: Sequence[str],
+    dialect: CsvDialect = CsvDialect(),
+    line_end: str | None = None,
+) -> DataFrame:
+    """``file``, ``line``, ``is_malformed`` and the ``columns`` as text, for each non-empty line.
+
+    Each file's first line says where its columns are. Missing and empty fields are null. A line is
+    malformed if it breaks the dialect, or if its header does not name every column exactly once.
+    """
+    text = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
+    lines, line = _placed_lines(text), F.col("line")
+
+    def position_of(column: str) -> Column:
+        is_unique = F.size("names") == F.size(F.array_remove("names", column)) + 1
+        position = F.when(is_unique, F.array_position("names", column).cast("int") - 1)
+        return F.min_by(position, "place").alias(column)
+
+    # The plain search spares the records of the first block the parsing.
+    could_be_header = all_of(line.contains(column) for column in columns)
+    names = F.transform(dialect.split(line), lambda field: dialect.value(field))
+    layouts = (
+        lines.where("in_first_block")
+        .withColumn("names", F.when(could_be_header, names))
+        .groupBy("file")
+        .agg(F.min("place").alias("header_place"), *map(position_of, columns))
+    )
+    if len(text.inputFiles()) <= MAX_BROADCAST_LAYOUTS:
+        layouts = F.broadcast(layouts)
+    is_usable = all_of(F.col(name).isNotNull() for name in ("fields", *columns))
+    values = [dialect.value(F.get("fields", F.col(column))).alias(column) for column in columns]
+    return (
+        lookup_join(lines, layouts, ["file"])
+        .where((F.col("place") != F.col("header_place")) & (line != ""))
+        .withColumn("fields", dialect.split(line))
+        .select("file", "line", (~is_usable).alias("is_malformed"), *values)
+    )
+
+
+def _placed_lines(text: DataFrame) -> DataFrame:
+    """The lines of a file block get consecutive places, the same in all scans of one plan.
+
+    A file's header is therefore the first few places of its first block.
+    """
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("value").alias("line"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.monotonically_increasing_id().alias("place"),
+    )

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendloom.session import scoped_settings
+from trendloom.functions.logic import all_of
+from trendloom.session import scoped_settings, shuffle_partitions
 from trendloom.sources import files
 
 BY_DAY = ("year", "month", "day")
@@ -16,12 +17,35 @@ BY_MONTH = ("year", "month")
 # Repeated rows take almost no bytes, so without this a tiny file could hold hours of later work.
 MAX_ROWS_PER_FILE = 1_000_000
 
+# A group is not worth splitting into parts smaller than this.
+MIN_ROWS_PER_TASK = 1_000
+
 
 def parallel_file_creation(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep all cores busy in a write whose cost lies in its many files, not in its bytes."""
     return scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
+def regrouped(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each group together, and deal a hot group out to several tasks.
+
+    Groups are weighed by a count of their rows, because a group of copies compresses to almost no
+    bytes. That is a pass of its own over the keys, so store rows first if they are costly to make.
+    """
+    tasks, group = shuffle_partitions(rows.sparkSession), F.hash(*keys)
+    counts = rows.select(group.alias("group")).rollup("group").count()
+    # The total comes first. No more groups than tasks can exceed a task's share of it.
+    largest = dict(counts.orderBy(F.desc("count"), "group").take(tasks + 1))
+    share = max(largest.pop(None, 0) // tasks, MIN_ROWS_PER_TASK)
+    hot = {key: count // share + 1 for key, count in largest.items() if count > share}
+    if not hot:
+        return rows.hint("rebalance", *keys)
+    parts = F.try_element_at(F.map_from_arrays(F.lit([*hot]), F.lit([*hot.values()])), group)
+    # The task's number separates exact copies, and a retried task gets the same one.
+    salt = F.pmod(F.hash(*rows.columns).cast("bigint") + F.spark_partition_id(), parts)
+    return rows.repartitionById(tasks, F.pmod(group + F.zeroifnull(salt), F.lit(tasks)).cast("int"))
+
+
 def write_partitioned(
     rows: DataFrame,
     path: str,
@@ -37,7 +61,7 @@ def write_partitioned(
     """
     with parallel_file_creation(rows.sparkSession) if regroup_by else nullcontext():
         (
-            (rows.hint("rebalance", *regroup_by) if regroup_by else rows)
+            (regrouped(rows, regroup_by) if regroup_by else rows)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
             .options(maxRecordsPerFile=MAX_ROWS_PER_FILE, **files.MARK_COMPLETE)
@@ -71,8 +95,12 @@ class PartitionedDataset:
 
     def lies_in(self, partitions: Iterable[tuple[int, ...]]) -> Column:
         """Whether a row belongs to one of these partitions, each given by its values."""
+        partitions = list(partitions)
         folders = ["/".join(map(str, partition)) for partition in partitions]
-        return F.concat_ws("/", *self.partition_by).isin(folders)
+        # The tests on single columns add nothing, but only they can be pushed into a scan.
+        levels = zip(self.partition_by, zip(*partitions))
+        by_column = all_of(F.col(name).isin(*set(values)) for name, values in levels)
+        return by_column & F.concat_ws("/", *self.partition_by).isin(folders)
 
     def write(self, rows: DataFrame, overwrite: bool = False, regroup: bool = True) -> None:
         """Create the dataset. An existing one is an error, unless told to ``overwrite`` it.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.operators.lineage import Scratch
 from trendloom.operators.ranking import first_rows
 from trendloom.session import unique_name, work_folder
 from trendloom.sources import files
@@ -32,6 +33,16 @@ class Field:
         data_type = f"varchar({self.width})" if self.width else self.data_type
         return f"`{self.name}` {data_type}{' NOT NULL' if self.required else ''}"
 
+    def as_declared(self) -> Column:
+        """The stored column, which Parquet has made nullable, as NOT NULL again if required."""
+        if not self.required:
+            return F.col(self.name)
+        # The last value is never reached. It shows Spark that the result cannot be null.
+        is_time = self.data_type.startswith(("date", "time"))
+        filler = F.expr(f"{self.data_type} '1970-01-01'") if is_time else F.lit(0)
+        missing = F.raise_error(f"{self.name} is null").cast(self.data_type)
+        return F.coalesce(self.name, missing, filler.cast(self.data_type)).alias(self.name)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -79,6 +90,27 @@ class Table:
             reasons = ", ".join(sorted(row.reason for row in broken))
             raise ConstraintError(f"Rows for {self.name} were refused: {reasons}")
 
+    def sort_out(self, records: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Store parsed ``records`` apart by verdict: the table's rows, and the ``REJECTS``."""
+        refused = F.col("reason").isNotNull()
+        checked = (
+            records.withColumn("reason", F.coalesce("reason", self.broken_rule()))
+            .withColumns({origin: F.when(refused, F.col(origin)) for origin in ("file", "line")})
+            .select(*self.columns, "file", "line", "reason", refused.alias("refused"))
+        )
+        stored = scratch.store(checked, partition_by=["refused"])
+        accepted = stored.where(~F.col("refused")).select(*self.columns)
+        return accepted, stored.where("refused").select("file", "line", "reason")
+
+
+@dataclass(frozen=True)
+class Database:
+    """A schema of an outside database. ``properties`` go to its JDBC driver, and to Spark."""
+
+    url: str
+    schema: str
+    properties: Mapping[str, str] | None = None
+
 
 def _replaces(mode: str) -> bool:
     if mode not in ("replace", "append"):
@@ -155,25 +187,15 @@ class Warehouse:
         """Insert the good ``records``, set the others aside, and return how many those were.
 
         Besides the table's columns, each record has its ``file``, its ``line`` and a ``reason``
-        that is null unless its reader already found it unusable.
+        that is null unless its reader already found it unusable. The input is parsed once, into the
+        shared folder, so a failure in parsing leaves the table's old rows as they are.
         """
         table, overwrite = self.table(name), _replaces(mode)
-        refused = F.col("reason").isNotNull()
-        checked = (
-            records.withColumn("reason", F.coalesce("reason", table.broken_rule()))
-            .withColumns({origin: F.when(refused, F.col(origin)) for origin in ("file", "line")})
-            .select(*table.columns, "file", "line", "reason")
-            .persist()
-        )
-        try:
-            # Rejects go first: that parses all input before the table's old rows are touched.
-            rejects = checked.where(refused).select("file", "line", "reason")
+        with Scratch(self.spark) as scratch:
+            accepted, rejects = table.sort_out(records, scratch)
             rejects.write.insertInto(self._create_rejects(name), overwrite)
-            accepted = checked.where(~refused).select(*table.columns)
             accepted.write.insertInto(self.create(name), overwrite)
             return rejects.count()
-        finally:
-            checked.unpersist()
 
     def append_once(self, name: str, batch: int, rows: DataFrame) -> None:
         """Add ``rows`` to a batched table, unless this batch number was loaded before.
@@ -193,21 +215,20 @@ class Warehouse:
         partitions = f"SHOW PARTITIONS {self.create(name)} PARTITION (batch = {batch:d})"
         return bool(self.spark.sql(partitions).collect())
 
-    def copy_to_jdbc(
-        self,
-        name: str,
-        url: str,
-        schema: str,
-        mode: str = "replace",
-        properties: Mapping[str, str] | None = None,
-    ) -> None:
-        """Copy a table into ``schema`` of an outside database, keeping its definition there."""
-        self.read(name).write.option("truncate", True).jdbc(
-            url,
-            f"{schema}.{name}",
-            mode="overwrite" if _replaces(mode) else "append",
-            properties=dict(properties or {}),
-        )
+    def copy_to_jdbc(self, name: str, database: Database, mode: str = "replace") -> None:
+        """Copy a table to an outside database, where it is created as declared if it is absent.
+
+        Replacing empties the table there and keeps its definition. Text without a declared width
+        gets the database's type for text of any length.
+        """
+        table = self.table(name)
+        rows = self.read(name).select(*[field.as_declared() for field in table.fields])
+        widths = [f"`{field.name}` varchar({field.width})" for field in table.fields if field.width]
+        options = {"truncate": "true", **(database.properties or {})}
+        if widths:
+            options.setdefault("createTableColumnTypes", ", ".join(widths))
+        mode = "overwrite" if _replaces(mode) else "append"
+        rows.write.jdbc(database.url, f"{database.schema}.{name}", mode, options)
 
     def _batches(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.location}/{name}", self.table(name).schema)
