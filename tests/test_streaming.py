@@ -12,6 +12,7 @@ from trendloom.functions.times import epoch_micros
 from trendloom.inputs import listed_names
 from trendloom.plain_sql import statement
 from trendloom.sources.tables import read_table
+from trendloom.streaming import state
 from trendloom.streaming.echoes import HeadlineEchoes
 from trendloom.streaming.entities import EntityAlerts, EntityTable, PostMentions, TrendingWindows
 from trendloom.streaming.feeds import read_feed, replay, split_by_arrival
@@ -33,8 +34,9 @@ JOBS = [
 
 @pytest.mark.parametrize("job_class, table, sql", JOBS, ids=[job[2] for job in JOBS])
 def test_scattered_rows_and_a_crash_change_nothing(
-    spark, odd_tables, tmp_path, job_class, table, sql
+    spark, odd_tables, tmp_path, monkeypatch, job_class, table, sql
 ):
+    monkeypatch.setattr(state, "MAX_FOLDERS", 2)
     folder, rows = str(tmp_path / "feed"), read_table(spark, odd_tables, table)
 
     def new_job():
@@ -83,7 +85,7 @@ def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert job.entities.batches() == [0, 1, 2]
+    assert [batch for batch in range(5) if job.entities.has(batch)] == [0, 1, 2]
     assert rows_of(job.read().drop("id")) == [("Bo", "PERSON", NOON - hours(5), NOON, 3)]
 
 
@@ -111,3 +113,27 @@ def test_one_very_late_row_gets_a_span_of_its_own(spark):
     spans = touched_spans(frame(spark, times, "time bigint"), F.col("time"), day_length=10)
     assert spans[0] == (-5_000, -5_000) and len(spans) == MAX_SPANS
     assert [(time,) for first, last in spans for time in range(first, last + 1)] == times
+
+
+def test_a_batch_opens_few_files_and_a_stopped_compaction_is_harmless(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "MAX_FOLDERS", 3)
+    table = state.StateTable(spark, str(tmp_path), "time bigint", time="time", day_length=10)
+    for batch in range(9):
+        times = [batch, 1_000 * (batch + 1)]
+        rows, spans = frame(spark, zip(times), "time bigint"), [(time, time) for time in times]
+        table.write(batch, rows, spans)
+    assert len(table.read([(0, 69)]).inputFiles()) <= 3
+    assert rows_of(table.read([(0, 69)])) == [(batch, batch) for batch in range(9)]
+
+    (tmp_path / "_finished" / "8").unlink()
+    assert rows_of(table.read([(0, 69)])) == [(batch, batch) for batch in range(8)]
+    table.write(8, rows, spans)
+    assert table.read().count() == table.read().distinct().count() == 18
+
+
+def test_a_spell_runs_on_across_the_weeks_of_the_state(spark, tmp_path):
+    job, week_ends = ListeningSpells(spark, str(tmp_path)), 2_400 * 7 * 24 * 60 * MINUTE
+    for batch, minutes in enumerate([(-20, 40), (10,)]):
+        events = frame(spark, [play(week_ends + minute * MINUTE) for minute in minutes], "play_log")
+        job.process(job.prepare(events), batch)
+    assert rows_of(job.read().select("plays")) == [(3,)]

@@ -1,17 +1,17 @@
 """Headlines that get reposted: a live news feed matched against a live social feed."""
 
 import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.functions.keys import surrogate_key
-from trendloom.functions.logic import any_of
 from trendloom.functions.text import is_filled
 from trendloom.functions.times import DAY, epoch_micros, from_epoch_micros, in_micros
 from trendloom.operators.joins import salted_join
 from trendloom.operators.sequences import count_following
-from trendloom.sources.batches import current_rows
+from trendloom.sources.batches import current_rows, latest_changes
 from trendloom.streaming.job import StreamJob, touched_spans
 
 
@@ -25,12 +25,16 @@ class HeadlineEchoes(StreamJob):
     def __init__(self, spark: SparkSession, root: str, within: datetime.timedelta = DAY):
         super().__init__(spark, root)
         self.horizon = in_micros(within)
-        self.sightings = self._table(
-            "sightings", "tag_id bigint, is_news boolean, headline binary, micros bigint"
+        timed = {"time": "micros", "day_length": in_micros(DAY)}
+        self.sightings = self._state(
+            "sightings", "tag_id bigint, is_news boolean, headline binary, micros bigint", **timed
         )
-        self.echoes = self._table(
+        self.echoes = self._state(
             "echoes",
-            "tag_id bigint, echoes bigint, first_echo timestamp_ntz, last_echo timestamp_ntz",
+            "tag_id bigint, micros bigint, echoes bigint, first_echo timestamp_ntz, "
+            "last_echo timestamp_ntz",
+            compact=partial(latest_changes, keys=["tag_id"]),
+            **timed,
         )
 
     def prepare(self, news: DataFrame, social: DataFrame) -> DataFrame:
@@ -45,25 +49,25 @@ class HeadlineEchoes(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.sightings.write(batch, rows)
-        arrived = self.sightings.read_batch(batch)
-        micros = F.col("micros")
-        spans = touched_spans(arrived, micros, in_micros(DAY))
+        spans = touched_spans(rows, F.col("micros"), in_micros(DAY))
+        self.sightings.write(batch, rows, spans)
 
-        def near_batch(before: int, after: int) -> Column:
-            return any_of(micros.between(first - before, last + after) for first, last in spans)
+        def stored(before: int, after: int) -> DataFrame:
+            widened = [(first - before, last + after) for first, last in spans]
+            return self.sightings.read(widened, before=batch + 1)
 
-        stored = self.sightings.read(before=batch + 1).where(near_batch(self.horizon, self.horizon))
-        related = salted_join(stored, arrived.select("headline").distinct(), ["headline"])
-        news = related.where(F.col("is_news") & near_batch(self.horizon, 0))
-        posts = related.where(~F.col("is_news"))
+        arrived = stored(0, 0).where(F.col("batch") == batch).select("headline").distinct()
+        news = stored(self.horizon, 0).where(F.col("is_news"))
+        posts = stored(self.horizon, self.horizon).where(~F.col("is_news"))
+        news, posts = (salted_join(side, arrived, ["headline"]) for side in (news, posts))
         recounted = count_following(news, posts, ["headline"], "micros", self.horizon).select(
             "tag_id",
+            "micros",
             F.col("events").alias("echoes"),
             from_epoch_micros(F.col("first_event")).alias("first_echo"),
             from_epoch_micros(F.col("last_event")).alias("last_echo"),
         )
-        self.echoes.write(batch, recounted)
+        self.echoes.write(batch, recounted, [(a - self.horizon, b) for a, b in spans])
 
     def read(self) -> DataFrame:
-        return current_rows(self.echoes.read(), ["tag_id"])
+        return current_rows(self.echoes.read(), ["tag_id"]).drop("micros")

@@ -1,6 +1,8 @@
 """Live jobs over titles: mentions, trending windows, alerts and the entity table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +14,8 @@ from trendloom.operators.ranking import top_per_group
 from trendloom.recognition import Recogniser
 from trendloom.recognition.mentions import ENTITY, count_mentions, dated_mentions, explode_mentions
 from trendloom.session import scoped_settings
-from trendloom.sources.batches import current_rows
+from trendloom.sources.batches import BatchTable, current_rows, latest_changes
+from trendloom.sources.partitioned import BY_DAY, parallel_file_creation, regrouped
 from trendloom.streaming.job import StreamJob, touched_spans
 
 # Keep Spark's own state on disk, and checkpoint only what each batch changed.
@@ -24,10 +27,8 @@ STATE_ON_DISK = {
 }
 
 
-def _on_dates_of(rows: DataFrame, date: str) -> Column:
-    spans = touched_spans(rows, F.unix_date(date), day_length=1)
-    bounds = [[F.date_from_unix_date(F.lit(day)) for day in span] for span in spans]
-    return any_of(F.col(date).between(first, last) for first, last in bounds)
+def _days_of(rows: DataFrame, date: str) -> list[tuple[int, int]]:
+    return touched_spans(rows, F.unix_date(date), day_length=1)
 
 
 class PostMentions(StreamJob):
@@ -40,14 +41,15 @@ class PostMentions(StreamJob):
         self.recogniser = recogniser
         self.year = year
         schema = "title string, text string, label string, date date"
-        self.mentions = self._table("mentions", schema, partition_by=["date"])
+        self.mentions = BatchTable(spark, f"{root}/mentions", schema, partition_by=["date"])
 
     def prepare(self, posts: DataFrame) -> DataFrame:
         return clean_source(social_source(posts), self.year)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        found = find_mentions(rows, self.recogniser)
-        self.mentions.write(batch, found.select("title", "date", *ENTITY), regroup=True)
+        found = find_mentions(regrouped(rows, BY_DAY), self.recogniser)
+        with parallel_file_creation(rows.sparkSession):
+            self.mentions.write(batch, found.select("title", "date", *ENTITY))
 
     def read(self) -> DataFrame:
         return self.mentions.read().select("title", "date", *ENTITY)
@@ -64,10 +66,12 @@ class TrendingWindows(StreamJob):
         super().__init__(spark, root)
         self.length = length
         self.slide = slide
-        self.counts = self._table(
+        self.counts = self._state(
             "window_counts",
             "window_start timestamp_ntz, window_end timestamp_ntz, start_date date, "
             "text string, label string, mentions bigint",
+            time="start_date",
+            compact=partial(latest_changes, keys=self.KEY),
         )
 
     def prepare(self, tagged: DataFrame) -> DataFrame:
@@ -81,7 +85,8 @@ class TrendingWindows(StreamJob):
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        stored = self.counts.read(before=batch).where(_on_dates_of(rows, "start_date"))
+        days = _days_of(rows, "start_date")
+        stored = self.counts.read(days, before=batch)
         # Counts only grow, so the greatest one stored for a key is its current one.
         updated = (
             stored.unionByName(rows, allowMissingColumns=True)
@@ -93,7 +98,7 @@ class TrendingWindows(StreamJob):
             .where(F.col("added") > 0)
             .select(*self.KEY, (F.col("before") + F.col("added")).alias("mentions"))
         )
-        self.counts.write(batch, updated)
+        self.counts.write(batch, updated, days)
 
     def read(self, size: int = 5) -> DataFrame:
         """The ``size`` most mentioned entities of each window."""
@@ -115,24 +120,26 @@ class EntityAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, threshold: int = 3):
         super().__init__(spark, root)
         self.threshold = threshold
-        self.counted = self._table(
+        self.counted = self._state(
             "counted_mentions",
             "text string, label string, date date, tag_id bigint, received timestamp_ntz, "
             "mention_no bigint",
+            time="date",
         )
 
     def prepare(self, tagged: DataFrame) -> DataFrame:
         return dated_mentions(tagged).select(*self.KEY, "tag_id", "received")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        stored = self.counted.read(before=batch).where(_on_dates_of(rows, "date"))
+        days = _days_of(rows, "date")
+        stored = self.counted.read(days, before=batch)
         numbered = (
             top_per_group(rows, self.KEY, ["received", "tag_id"], self.threshold)
             .join(count_mentions(stored, "date"), list(self.KEY), "left")
             .withColumn("mention_no", F.coalesce("mentions", F.lit(0)) + F.col("rank"))
             .where(F.col("mention_no") <= self.threshold)
         )
-        self.counted.write(batch, numbered.drop("rank", "mentions"))
+        self.counted.write(batch, numbered.drop("rank", "mentions"), days)
 
     def read(self) -> DataFrame:
         alerts = self.counted.read().where(F.col("mention_no") == self.threshold)
@@ -149,10 +156,11 @@ class EntityTable(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.entities = self._table(
+        self.entities = self._state(
             "entities",
             "text string, label string, id string, first_seen timestamp_ntz, "
             "last_seen timestamp_ntz, mentions bigint",
+            compact=partial(latest_changes, keys=ENTITY),
         )
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,7 +1,6 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.numbers import floor_to
-from trendloom.sources.batches import BatchTable
+from trendloom.streaming.state import StateTable
 
 MAX_SPANS = 8
 
@@ -52,16 +51,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def _table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.root}/{name}", schema, partition_by)
+    def _state(self, name: str, schema: str, **options) -> StateTable:
+        return StateTable(self.spark, f"{self.root}/{name}", schema, **options)
 
 
 def touched_spans(rows: DataFrame, time: Column, day_length: int) -> list[tuple[int, int]]:
     """A few ``(first, last)`` ranges that cover every integer ``time`` in a micro-batch.
 
-    As a filter on a stored table they let Parquet statistics skip the unrelated history, which
-    works for integers and dates but not for zoneless timestamps. The ranges are cut at the widest
-    gaps between days, so that one very late row does not bring in everything since.
+    They choose the weeks of a state table, and let Parquet statistics skip rows within those. The
+    ranges are cut at the widest gaps between days, so that one very late row does not bring in
+    everything since.
     """
     by_day = rows.groupBy(floor_to(time, day_length)).agg(F.min(time), F.max(time))
     days = sorted(row[1:] for row in by_day.collect())

@@ -1,6 +1,7 @@
 """Live jobs over the event log: the plays fact and spells of listening."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,36 +12,34 @@ from trendloom.functions.times import DAY, from_epoch_millis, in_millis
 from trendloom.operators.sequences import bucket_spans, chain_spans
 from trendloom.plays import facts
 from trendloom.plays.tables import SONGPLAYS
-from trendloom.sources.batches import current_rows
+from trendloom.sources.batches import current_rows, latest_changes
 from trendloom.streaming.job import StreamJob, touched_spans
+from trendloom.streaming.state import DAYS_PER_PARTITION
 
 
 def _spans_of(events: DataFrame) -> list[tuple]:
     return touched_spans(events, F.col("ts"), in_millis(DAY))
 
 
-def _unseen(rows: DataFrame, earlier: DataFrame, spans: list[tuple], key: list[str]) -> DataFrame:
-    """One row for each ``key`` that is not in ``earlier``. Copies of a row share its ``ts``."""
-    same_times = earlier.where(any_of(F.col("ts").between(*span) for span in spans))
-    return rows.distinct().join(same_times, key, "left_anti")
-
-
 class LiveSongplays(StreamJob):
     """Appends to the plays fact, ignoring events that are delivered again, however much later."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
         self.catalog = catalog
-        self.fact = self._table("songplays", f"{SONGPLAYS.schema}, ts bigint, event binary")
+        schema = f"{SONGPLAYS.schema}, ts bigint, event binary"
+        self.fact = self._state("songplays", schema, time="ts", day_length=in_millis(DAY))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(facts.is_song_start() & facts.has_user_and_time())
 
     def process(self, rows: DataFrame, batch: int) -> None:
         events = rows.select(row_digest(rows).alias("event"), *facts.EVENT_COLUMNS)
-        unseen = _unseen(events, self.fact.read(before=batch), _spans_of(rows), ["event"])
+        # Copies of an event share its time, so the other times of the fact need not be read.
+        spans = _spans_of(rows)
+        unseen = events.distinct().join(self.fact.read(spans, before=batch), "event", "left_anti")
         matched = facts.matched_plays(unseen, self.catalog)
-        self.fact.write(batch, matched.select(*SONGPLAYS.columns, "ts", "event"))
+        self.fact.write(batch, matched.select(*SONGPLAYS.columns, "ts", "event"), spans)
 
     def read(self) -> DataFrame:
         return self.fact.read().select(*SONGPLAYS.columns)
@@ -50,7 +49,8 @@ class ListeningSpells(StreamJob):
     """Groups each user's plays into spells with no gap longer than ``max_gap``.
 
     A spell is keyed by its user and first play. A batch rewrites the spells that it extends, and
-    retires those that a late play merges into an earlier one.
+    retires those that a late play merges into an earlier one. Spells are stored cut at the ends of
+    the state's weeks, so that a batch needs no other week, and are joined up when they are read.
     """
 
     KEY = ("userid", "first")
@@ -63,9 +63,14 @@ class ListeningSpells(StreamJob):
     ):
         super().__init__(spark, root)
         self.max_gap = in_millis(max_gap)
-        self.plays = self._table("plays", "userid bigint, ts bigint")
-        self.spells = self._table(
-            "spells", "userid bigint, first bigint, last bigint, plays bigint, retired boolean"
+        day = in_millis(DAY)
+        self.plays = self._state("plays", "userid bigint, ts bigint", time="ts", day_length=day)
+        self.spells = self._state(
+            "spells",
+            "userid bigint, first bigint, last bigint, plays bigint, retired boolean",
+            time="first",
+            day_length=day,
+            compact=partial(latest_changes, keys=self.KEY),
         )
 
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -73,24 +78,28 @@ class ListeningSpells(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         spans, gap = _spans_of(rows), self.max_gap
-        unseen = _unseen(rows, self.plays.read(before=batch), spans, ["userid", "ts"])
-        self.plays.write(batch, unseen)
-        new_plays = self.plays.read_batch(batch)
-        fragments = bucket_spans(new_plays, ["userid"], "ts", gap, F.count("*").alias("plays"))
+        seen = self.plays.read(spans, before=batch)
+        self.plays.write(batch, rows.distinct().join(seen, rows.columns, "left_anti"), spans)
+        new_plays = self.plays.read(spans, before=batch + 1).where(F.col("batch") == batch)
+        weekly, count = new_plays.withColumn("week", self.plays.week()), F.count("*").alias("plays")
+        fragments = bucket_spans(weekly, ["userid", "week"], "ts", gap, count).drop("week", "bucket")
         # A spell's ``last`` never falls, so this filter cannot hide the latest row of a key.
         in_reach = any_of(
             (F.col("last") >= first - gap) & (F.col("first") <= last + gap) for first, last in spans
         )
-        carried = self._live(self.spells.read(before=batch).where(in_reach))
-        self.spells.write(batch, self._changes(carried, fragments.drop("bucket")))
+        week = DAYS_PER_PARTITION * in_millis(DAY)
+        starts = [(first - first % week, last + gap) for first, last in spans]
+        carried = self._live(self.spells.read(starts, before=batch).where(in_reach))
+        self.spells.write(batch, self._changes(carried, fragments), spans)
 
     def read(self) -> DataFrame:
-        return self._live(self.spells.read()).select(
-            "userid",
-            from_epoch_millis(F.col("first")).alias("started"),
-            from_epoch_millis(F.col("last")).alias("ended"),
-            "plays",
+        chained = chain_spans(self._live(self.spells.read()), ["userid"], self.max_gap)
+        spells = chained.groupBy("userid", "chain").agg(
+            from_epoch_millis(F.min("first")).alias("started"),
+            from_epoch_millis(F.max("last")).alias("ended"),
+            F.sum("plays").alias("plays"),
         )
+        return spells.drop("chain")
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return current_rows(changes, self.KEY).where(~F.col("retired")).drop("retired")
@@ -100,8 +109,9 @@ class ListeningSpells(StreamJob):
         pieces = carried.withColumn("is_new", F.lit(False)).unionByName(
             fragments.withColumn("is_new", F.lit(True))
         )
-        chain = Window.partitionBy("userid", "chain")
-        merged = chain_spans(pieces, ["userid"], self.max_gap).select(
+        pieces = pieces.withColumn("week", self.spells.week())
+        chain = Window.partitionBy("userid", "week", "chain")
+        merged = chain_spans(pieces, ["userid", "week"], self.max_gap).select(
             *self.KEY,
             "is_new",
             F.max("last").over(chain).alias("last"),
