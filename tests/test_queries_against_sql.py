@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, sample_tables
 from trendloom.catalogue import all_queries
 from trendloom.plain_sql import statement, statement_files
 
@@ -11,4 +11,10 @@ QUERIES = all_queries()
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_files()])
 def test_query_matches_its_sql(spark, odd_tables, name):
-    assert_same_rows(QUERIES[name](spark, odd_tables), run_sql(statement(name), odd_tables))
+    tables, expected = odd_tables, run_sql(statement(name), odd_tables)
+    if not expected.num_rows:
+        assert_same_rows(QUERIES[name](spark, tables), expected)
+        tables = sample_tables("sf0.1")
+        expected = run_sql(statement(name), tables)
+    assert expected.num_rows, "two empty results prove nothing"
+    assert_same_rows(QUERIES[name](spark, tables), expected)
