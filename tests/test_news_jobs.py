@@ -185,7 +185,8 @@ def test_an_unclosed_quote_costs_one_reported_line_and_one_file_has_many_readers
     outcomes = dict(records.groupBy("outcome").count().collect())
     assert outcomes == {"kept": 1_001, "dropped": 1, "malformed": 3}
     assert stages.titles_dataset(spark, str(tmp_path)).read().count() == 1_001
-    assert sorted(row.line for row in spark.read.parquet(str(tmp_path / "malformed")).collect()) == [
+    set_aside = spark.read.parquet(str(tmp_path / "malformed")).collect()
+    assert sorted(row.line for row in set_aside) == [
         '"Unclosed,1,1,2016',
         '0,11,"Cut',
         "2016,1,1,Twice,2016",
@@ -194,7 +195,7 @@ def test_an_unclosed_quote_costs_one_reported_line_and_one_file_has_many_readers
 
 def test_a_daily_run_rereads_only_new_files_and_those_with_its_day(spark, tmp_path):
     header, recogniser = "year,month,day,title\n", gazetteer_recogniser(gazetteer(spark, "Vel"))
-    land(tmp_path, news_a=f"{header}2016,1,1,Vel\n", news_b=f"{header}2016,1,2,Vel\n", posts_a="h\n")
+    land(tmp_path, news_a=f"{header}2016,1,1,Vel\n", news_b=f"{header}2016,1,2,Vel\n", posts_a="h")
     stages.daily_stage(spark, str(tmp_path), recogniser, FIRST, 1)
     land(tmp_path, news_b=f"{header}2016,1,1,Vel unread\n", news_c=f"{header}2016,1,1,Vel late\n")
     stages.daily_stage(spark, str(tmp_path), recogniser, FIRST, 2)

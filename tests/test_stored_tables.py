@@ -129,7 +129,8 @@ def test_a_failed_parse_leaves_the_old_rows_readable(spark):
 def test_a_day_of_exact_copies_is_written_by_many_tasks(spark):
     day = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 7 + 1).alias("day")
     dealt = regrouped(spark.range(0, 30_000, 1, 12).select(day, F.lit("copy")), ["day"])
-    loads = rows_of(dealt.select("day", F.spark_partition_id().alias("task")).groupBy("day", "task").count())
+    tasks = dealt.withColumn("task", F.spark_partition_id())
+    loads = rows_of(tasks.groupBy("day", "task").count())
     assert sum(count for *_, count in loads) == 30_000 and max(n for *_, n in loads) <= 10_000
     assert [day for day, *_ in loads if day] == [1, 2, 3, 4, 5, 6, 7]
 

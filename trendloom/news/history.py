@@ -64,7 +64,7 @@ def archive_history(warehouse: Warehouse, cutoff: datetime.date) -> None:
 def _archived(warehouse: Warehouse, cutoff: datetime.date) -> dict[str, DataFrame]:
     """What the ``CHANGED_TABLES`` are to hold. Dimensions that were appended to may repeat rows."""
     old_dates = warehouse.read("dim_date").where(F.col("date") < cutoff)
-    months = old_dates.select(F.col("id").alias("date_id"), month_start(F.col("date")).alias("month"))
+    months = old_dates.select("id", month_start(F.col("date"))).toDF("date_id", "month")
     facts = salted_join(warehouse.read("fact_news"), months.distinct(), ["date_id"], "left")
     remaining = facts.where(F.col("month").isNull()).select(*FACT_KEYS)
     monthly = (

@@ -1,8 +1,8 @@
 """Landed CSV deliveries of news and posts, with every record accounted for.
 
 As a rule each line is one record. Even a single huge file is then read by many tasks, and an
-unclosed quote costs only its own line. A delivery whose quoting can be trusted, and whose titles
-hold line breaks, says so with an empty file named ``_MULTILINE`` in its folder.
+unclosed quote costs only its own line. Files whose quoting can be trusted, and whose titles hold
+line breaks, say so by lying in a folder named ``multi_line=true``.
 """
 
 from collections.abc import Container
@@ -13,26 +13,20 @@ from pyspark.sql import functions as F
 from trendloom.news.post_dumps import read_post_dumps
 from trendloom.news.titles import DATE_PARTS, TitleSource, judge_rows, news_source, social_source
 from trendloom.session import map_concurrently
-from trendloom.sources import csv_files, files
-from trendloom.sources.lines import Paths, read_named_fields
+from trendloom.sources import csv_files
+from trendloom.sources.lines import read_named_fields
 from trendloom.sources.tables import SCHEMAS
 
 NEWS, POSTS = "landing/news", "landing/posts"
-MULTI_LINE_MARKER = "_MULTILINE"
 
 TITLE_COLUMNS = (*DATE_PARTS, "title")
 KEPT, DROPPED, MALFORMED = "kept", "dropped", "malformed"
 
 
 def deliver_sources(news: DataFrame, posts: DataFrame, root: str) -> None:
-    """Land two tables as multi-line deliveries, in files of bounded size."""
-    deliveries = {f"{root}/{NEWS}": news, f"{root}/{POSTS}": posts}
-
-    def deliver(folder: str) -> None:
-        csv_files.write_csv(deliveries[folder], folder)
-        files.write_text(news.sparkSession, f"{folder}/{MULTI_LINE_MARKER}", "")
-
-    map_concurrently(news.sparkSession, deliver, deliveries)
+    """Land two tables as the CSV files that :func:`landed_records` reads."""
+    deliveries = [(news, f"{root}/{NEWS}"), (posts, f"{root}/{POSTS}")]
+    map_concurrently(news.sparkSession, lambda one: csv_files.write_delivery(*one), deliveries)
 
 
 def landed_records(
@@ -48,24 +42,19 @@ def landed_records(
     A kept record has its date parts and ``title``, and a malformed one its ``line``. The files in
     ``skip`` are not read.
     """
+    one_line, multi_line = csv_files.list_delivery(spark, f"{root}/{NEWS}", skip)
+    news = read_named_fields(spark, one_line, TITLE_COLUMNS, line_end=line_end)
+    if multi_line:
+        trusted = csv_files.read_by_name(spark, multi_line, TITLE_COLUMNS)
+        news = news.unionByName(trusted, allowMissingColumns=True)
+
+    one_line, multi_line = csv_files.list_delivery(spark, f"{root}/{POSTS}", skip)
+    posts = read_post_dumps(spark, one_line, line_end=line_end)
+    if multi_line:
+        trusted = csv_files.read_by_position(spark, multi_line, SCHEMAS["social_posts"])
+        trusted = trusted.withColumn("file", F.col("_metadata.file_path"))
+        posts = posts.unionByName(trusted, allowMissingColumns=True)
 
-    def unskipped(folder: str) -> Paths:
-        if not skip:
-            return folder
-        return [files.path_of(f) for f in files.list_data_files(spark, folder) if f not in skip]
-
-    sound = {"line": F.lit(None).cast("string"), "is_malformed": F.lit(False)}
-    folder = f"{root}/{NEWS}"
-    if files.exists(spark, f"{folder}/{MULTI_LINE_MARKER}"):
-        news = csv_files.read_by_name(spark, unskipped(folder), TITLE_COLUMNS).withColumns(sound)
-    else:
-        news = read_named_fields(spark, unskipped(folder), TITLE_COLUMNS, line_end=line_end)
-    folder = f"{root}/{POSTS}"
-    if files.exists(spark, f"{folder}/{MULTI_LINE_MARKER}"):
-        posts = csv_files.read_by_position(spark, unskipped(folder), SCHEMAS["social_posts"])
-        posts = posts.withColumns({"file": F.col("_metadata.file_path"), **sound})
-    else:
-        posts = read_post_dumps(spark, unskipped(folder), line_end=line_end)
     return _outcomes(news_source(news), year).unionByName(
         _outcomes(social_source(posts, comments_above), year)
     )
@@ -82,7 +71,7 @@ def malformed_lines(records: DataFrame) -> DataFrame:
 
 
 def _outcomes(source: TitleSource, year: int) -> DataFrame:
-    is_malformed = F.col("is_malformed")
+    is_malformed = F.col("is_malformed").eqNullSafe(True)
     is_kept = F.col("is_kept") & ~is_malformed
     return judge_rows(source, year).select(
         F.lit(source.name).alias("source"),

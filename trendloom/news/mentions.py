@@ -122,7 +122,8 @@ def retag(
         if stale:
             stored = dataset.read().where(dataset.lies_in(stale))
             spared = salted_join(stored, touched.select("title").distinct(), ["title"], "left_anti")
-            found = find_mentions(touched, recogniser or gazetteer_recogniser(new_gazetteer), excluded)
+            recogniser = recogniser or gazetteer_recogniser(new_gazetteer)
+            found = find_mentions(touched, recogniser, excluded)
             dataset.replace(stale, scratch.store(spared.unionByName(to_stored(found, run_no))))
 
 

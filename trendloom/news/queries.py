@@ -57,8 +57,8 @@ def clean_social(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the merged titles over as CSV, and read them with no schema but the inferred one."""
     folder = work_folder(spark, "extract")
-    csv_files.write_csv(merged_titles(spark, data_dir), folder)
-    return csv_files.read_inferred(spark, folder, multi_line=True)
+    csv_files.write_delivery(merged_titles(spark, data_dir), folder)
+    return csv_files.read_inferred(spark, folder)
 
 
 def merge_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def daily_stage(
         titles.replace(day, kept_titles(records).where(titles.lies_in(day)))
         contents = records.groupBy("file", "line", *DATE_PARTS).count()
         index.write(index.next_batch(), contents.join(known, "file", "left_anti"))
-    refresh_day(mentions_dataset(spark, root), titles.read(), recogniser, run_date, run_no, excluded)
+    mentions = mentions_dataset(spark, root)
+    refresh_day(mentions, titles.read(), recogniser, run_date, run_no, excluded)
 
 
 def export_table(rows: DataFrame, folder: str, single_file: bool = False) -> None:

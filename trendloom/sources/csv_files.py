@@ -4,15 +4,15 @@ Null is an empty field and empty text is a pair of quotes, so no text can be mis
 marker. Quotes inside a field are doubled, and fields may span lines. Each file may end its lines
 in its own way.
 
-These readers trust the quoting and give each file one task, which suits what :func:`write_csv`
-writes. Files from elsewhere may be huge or damaged; read those with ``sources.lines``.
+Reading by name or position trusts the quoting and gives each file one task, which suits the bounded
+files written here. Files from elsewhere may be huge or damaged; read those with ``sources.lines``.
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,9 @@ from trendloom.sources.lines import Paths
 # A file whose records span lines cannot be split, so each is kept small enough for one task.
 ROWS_PER_FILE = 1_000_000
 
+# The folder of a delivery for files whose quoting can be trusted and whose records may span lines.
+MULTI_LINE = "multi_line=true"
+
 MAX_HEADER_LENGTH = 10_000
 
 
@@ -64,16 +67,47 @@ def write_csv(
     if overwrite:
         files.require_replaceable(rows.sparkSession, folder)
         writer = writer.mode("overwrite")
+    _save(writer, folder, quote, 0 if single_file else ROWS_PER_FILE)
+
+
+def write_delivery(rows: DataFrame, folder: str) -> None:
+    """Write a new folder of CSV in which only the files under :data:`MULTI_LINE` are unsplittable.
+
+    Those get the records with a line break in them. In all others each line is one record.
+    """
+    texts = F.concat_ws("", *[name for name, data_type in rows.dtypes if data_type == "string"])
+    spans_lines = texts.contains("\n") | texts.contains("\r")
+    _save(rows.withColumn("multi_line", spans_lines).write.partitionBy("multi_line"), folder)
+    if not any("=" in name for name in files.list_names(rows.sparkSession, folder)):
+        # Without rows there are no partitions, but a delivery should still have its header.
+        _save(rows.limit(0).write.mode("append"), folder)
+
+
+def _save(
+    writer: DataFrameWriter, folder: str, quote: str = '"', rows_per_file: int = ROWS_PER_FILE
+) -> None:
     writer.options(
         **_dialect(quote),
         **files.MARK_COMPLETE,
         lineSep="\n",
         nullValue="",
         emptyValue=quote * 2,
-        maxRecordsPerFile=0 if single_file else ROWS_PER_FILE,
+        maxRecordsPerFile=rows_per_file,
     ).csv(folder)
 
 
+def list_delivery(
+    spark: SparkSession, folder: str, skip: Container[str] = ()
+) -> tuple[list[str], list[str]]:
+    """The paths of a delivery's one-line and of its multi-line files, less those to ``skip``."""
+    one_line, multi_line = [], []
+    for address in files.list_data_files(spark, folder):
+        if address not in skip:
+            kind = multi_line if f"/{MULTI_LINE}/" in address else one_line
+            kind.append(files.path_of(address))
+    return one_line, multi_line
+
+
 def read_by_position(
     spark: SparkSession, paths: Paths, schema: StructType | str, quote: str = '"'
 ) -> DataFrame:
@@ -81,16 +115,27 @@ def read_by_position(
     return _reader(spark, quote).schema(schema).csv(paths)
 
 
-def read_inferred(
-    spark: SparkSession, folder: str, quote: str = '"', multi_line: bool = False
-) -> DataFrame:
-    """Read CSV of an unknown layout, at the cost of an extra pass to infer its types.
+def read_inferred(spark: SparkSession, folder: str, quote: str = '"') -> DataFrame:
+    """Read a delivery of an unknown layout, at the cost of an extra pass to infer its types.
 
-    Large files are split among tasks, unless their records are said to be ``multi_line``.
+    Large files are split among tasks, except those under :data:`MULTI_LINE`.
     """
-    return _reader(spark, quote).csv(
-        folder, inferSchema=True, enforceSchema=False, multiLine=multi_line
-    )
+    kinds = dict(zip((False, True), list_delivery(spark, folder)))
+    if not any(kinds.values()):
+        raise ValueError(f"There is no CSV file in {folder}")
+
+    def scans(**options) -> list[DataFrame]:
+        return [
+            _reader(spark, quote).csv(paths, enforceSchema=False, multiLine=spans, **options)
+            for spans, paths in kinds.items()
+            if paths
+        ]
+
+    # Where the two kinds of file suggest different types, text holds them both.
+    schema = StructType()
+    for fields in zip(*[scan.schema for scan in scans(inferSchema=True)]):
+        schema.add(fields[0].name, fields[0].dataType if fields[0] == fields[-1] else "string")
+    return reduce(DataFrame.union, scans(schema=schema))
 
 
 def read_by_name(
@@ -104,7 +149,9 @@ def read_by_name(
         _read_layout(spark, group, header, columns, quote)
         for header, group in _files_by_header(spark, paths).items()
     ]
-    return reduce(DataFrame.unionByName, scans, _read_layout(spark, [], ",".join(columns), columns))
+    if not scans:
+        raise ValueError(f"There is no CSV file with a header in {paths}")
+    return reduce(DataFrame.unionByName, scans)
 
 
 def _files_by_header(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
@@ -122,7 +169,7 @@ def _files_by_header(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
 
 
 def _read_layout(
-    spark: SparkSession, paths: list[str], header: str, columns: Sequence[str], quote: str = '"'
+    spark: SparkSession, paths: list[str], header: str, columns: Sequence[str], quote: str
 ) -> DataFrame:
     names = next(csv.reader([header], quotechar=quote))
     missing = [column for column in columns if column not in names]
