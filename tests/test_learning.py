@@ -185,8 +185,8 @@ def test_heavy_listeners_get_the_same_ranking_as_any_other(spark, monkeypatch):
 
 
 def test_a_listener_gets_only_the_candidates_that_can_be_needed(spark):
-    listeners = frame(spark, [(1, 0, 12), (2, 0, 950)], "userid int, taste int, ranks_needed bigint")
-    ranking = spark.range(5_000).selectExpr("0 AS taste", "id AS place", "id AS artist", "-id AS score")
+    listeners = frame(spark, [(1, 0, 12), (2, 0, 950)], "userid int, taste int, ranks_needed long")
+    ranking = spark.range(5_000).selectExpr("0 taste", "id place", "id artist", "-id score")
     offered = recommender.candidates(listeners, ranking).groupBy("userid")
     assert rows_of(offered.agg(F.count("*"), F.max("artist"))) == [(1, 12, 11), (2, 950, 949)]
 
@@ -195,7 +195,7 @@ def test_keys_with_one_hash_get_factors_of_their_own(spark):
     keys = spark.range(400_000).select(F.xxhash64("id").alias("id"))
     by_hash = keys.groupBy(F.hash("id")).agg(F.collect_list("id").alias("keys"))
     first, second = by_hash.where(F.size("keys") == 2).first().keys
-    cells = frame(spark, [(first, "a", 9.0), (second, "b", 1.0)], "key bigint, item string, n double")
+    cells = frame(spark, [(first, "a", 9.0), (second, "b", 1.0)], "key long, item string, n double")
     found = strongest_factors(cells, rank=2, iterations=3, penalty=0.1)
     assert found.select("factor", "loading").distinct().count() == 2
 
@@ -205,13 +205,15 @@ def test_a_three_year_history_is_used_whole(spark, monkeypatch):
     dates = [queries.FORECAST_FROM - datetime.timedelta(weeks=back) for back in range(66, 157)]
     rows = [("Vel", "GPE", date) for date in dates * 2]
     mentions = frame(spark, rows, "text string, label string, date date")
-    assert rows_of(forecast_weeks(mentions, queries.FORECAST_FROM).select("forecast")) == [(2.0,)] * 4
+    weeks = forecast_weeks(mentions, queries.FORECAST_FROM)
+    assert rows_of(weeks.select("forecast")) == [(2.0,)] * 4
 
 
 def test_the_thirtieth_of_february_counts_in_its_month(spark):
     rows = [(2016, 2, 30, "Vel wins"), (2016, 2, 1, "Vel loses"), (2016, 13, 1, "Vel rests")]
     titles = frame(spark, rows, "year int, month int, day int, title string")
-    found = monthly_topics(titles, gazetteer_recogniser(frame(spark, [("Vel", "GPE")], "gazetteer")))
+    names = frame(spark, [("Vel", "GPE")], "gazetteer")
+    found = monthly_topics(titles, gazetteer_recogniser(names))
     expected = [(None, 1, ["Vel"]), (datetime.date(2016, 2, 1), 2, ["Vel"])]
     assert rows_of(found.select("month", "titles", "leading_entities")) == expected
 

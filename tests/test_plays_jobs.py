@@ -143,7 +143,7 @@ def test_the_whole_run_can_append(spark, tmp_path):
     assert [warehouse.read(name).count() for name in ("songplays", "users", "time")] == [2, 2, 2]
 
 
-def test_a_stopped_delivery_run_is_finished_before_new_files_are_loaded(spark, tmp_path, monkeypatch):
+def test_a_stopped_delivery_run_is_finished_before_new_files_load(spark, tmp_path, monkeypatch):
     root, schema, events = str(tmp_path), unique_name("test"), tmp_path / "landing" / "events"
     events.mkdir(parents=True)
     (events / "first 100%.json").write_text(json.dumps(play(T0)) + "\n{cut off\n")

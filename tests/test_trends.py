@@ -57,7 +57,8 @@ def test_entities_move_together_from_five_mentions_and_a_correlation_of_point_si
     # (5, 0) and (3, 4) reach only 745 / sqrt(1275 * 1251) = 0.590.
     mentions = [("A", 0, 5), ("B", 0, 4), ("B", 7, 5), ("C", 0, 3), ("C", 14, 4), ("Rare", 0, 4)]
     correlation = pytest.approx(995 / (1275 * 2051) ** 0.5)
-    assert run(queries.comoving_entities, *mentions) == [("A", "PERSON", "B", "PERSON", correlation)]
+    found = run(queries.comoving_entities, *mentions)
+    assert found == [("A", "PERSON", "B", "PERSON", correlation)]
 
 
 def test_a_lag_needs_ten_mentions_a_side_and_ties_go_to_the_earlier_side(run):

@@ -20,13 +20,13 @@ def strongest_factors(
     Gives each distinct row key with its strongest ``factor`` and its ``loading`` on it. ALS needs
     32-bit ids, so the keys are numbered consecutively; it refuses more keys than fit.
     """
-    row, column, value = cells.columns
-    keys, size = cells.select(row).distinct(), cells.count()
+    name, cells = cells.columns[0], cells.toDF("row", "column", "rating")
+    keys, size = cells.select("row").distinct(), cells.count()
     if not size:
-        return keys.withColumns({"factor": F.lit(0), "loading": F.lit(0.0)})
-    users = numbered(keys.orderBy(row), "user")
-    items = numbered(cells.select(column).distinct().orderBy(column), "item")
-    ratings = lookup_join(lookup_join(cells, users, [row]), items, [column])
+        return keys.toDF(name).withColumns({"factor": F.lit(0), "loading": F.lit(0.0)})
+    users = numbered(keys.orderBy("row"), "user")
+    items = numbered(cells.select("column").distinct().orderBy("column"), "item")
+    ratings = lookup_join(lookup_join(cells, users, ["row"]), items, ["column"])
     cores = cells.sparkSession.sparkContext.defaultParallelism
     blocks = max(min(cores, size // MIN_CELLS_PER_BLOCK + 1), size // MAX_CELLS_PER_BLOCK)
     model = ALS(
@@ -38,10 +38,10 @@ def strongest_factors(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(ratings.select("user", "item", F.col(value).alias("rating")))
+    ).fit(ratings.select("user", "item", "rating"))
     loading = F.array_max("features")
     return users.join(model.userFactors, F.col("user") == F.col("id")).select(
-        row,
+        F.col("row").alias(name),
         (F.array_position("features", loading) - 1).cast("int").alias("factor"),
         loading.cast("double").alias("loading"),
     )

@@ -66,7 +66,8 @@ def monthly_topics(
 def _documents(titles: DataFrame, recogniser: Recogniser) -> DataFrame:
     """Each month's distinct titles, with their ``copies``, ``entities`` and other ``words``."""
     month = calendar_date(F.col("year"), F.col("month"), F.lit(1)).alias("month")
-    distinct = titles.groupBy(month, F.trim("title").alias("title")).agg(F.count("*").alias("copies"))
+    by_text = titles.groupBy(month, F.trim("title").alias("title"))
+    distinct = by_text.agg(F.count("*").alias("copies"))
     name_words = words(F.array_join("ner.text", " "), MIN_WORD_LENGTH)
     return recogniser(distinct, "title").select(
         F.monotonically_increasing_id().alias("document"),

@@ -47,7 +47,8 @@ def once_per_text(recogniser: Recogniser) -> Recogniser:
         texts = rows.select(column)
         text_id = row_digest(texts).alias("text_id")
         found = materialise(recogniser(texts.distinct(), column).select(text_id, "ner"))
-        return salted_join(rows.drop("ner").select("*", text_id), found, ["text_id"]).drop("text_id")
+        keyed = rows.drop("ner").select("*", text_id)
+        return salted_join(keyed, found, ["text_id"]).drop("text_id")
 
     return recognise
 

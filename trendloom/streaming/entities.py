@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendloom.functions.keys import surrogate_key
-from trendloom.functions.logic import any_of
 from trendloom.news.mentions import find_mentions
 from trendloom.news.titles import DEFAULT_YEAR, clean_source, social_source
 from trendloom.operators.ranking import top_per_group

@@ -82,7 +82,7 @@ class ListeningSpells(StreamJob):
         self.plays.write(batch, rows.distinct().join(seen, rows.columns, "left_anti"), spans)
         new_plays = self.plays.read(spans, before=batch + 1).where(F.col("batch") == batch)
         weekly, count = new_plays.withColumn("week", self.plays.week()), F.count("*").alias("plays")
-        fragments = bucket_spans(weekly, ["userid", "week"], "ts", gap, count).drop("week", "bucket")
+        fragments = bucket_spans(weekly, ["userid", "week"], "ts", gap, count)
         # A spell's ``last`` never falls, so this filter cannot hide the latest row of a key.
         in_reach = any_of(
             (F.col("last") >= first - gap) & (F.col("first") <= last + gap) for first, last in spans
@@ -90,7 +90,7 @@ class ListeningSpells(StreamJob):
         week = DAYS_PER_PARTITION * in_millis(DAY)
         starts = [(first - first % week, last + gap) for first, last in spans]
         carried = self._live(self.spells.read(starts, before=batch).where(in_reach))
-        self.spells.write(batch, self._changes(carried, fragments), spans)
+        self.spells.write(batch, self._changes(carried, fragments.drop("week", "bucket")), spans)
 
     def read(self) -> DataFrame:
         chained = chain_spans(self._live(self.spells.read()), ["userid"], self.max_gap)

@@ -91,7 +91,7 @@ def spelling_corrections(mentions: DataFrame, min_length: int = 6, min_ratio: in
 
 def _edit_keys(names: pa.Array) -> pa.Array:
     def running_hashes(text: str) -> list[int]:
-        return [*accumulate(text, lambda seed, c: xxh64_intdigest(c.encode(), seed) >> 1, initial=0)]
+        return [*accumulate(text, lambda h, c: xxh64_intdigest(c.encode(), h) >> 1, initial=0)]
 
     keys = []
     for name in names.to_pylist():
