@@ -2,7 +2,7 @@
 
 Such a tokenizer splits a text by a fixed pattern and never merges across the splits. Texts can
 therefore be cut into fragments at places where the pattern is sure to split, and each distinct
-fragment of a slice is worked on once. In prose that saves nine tenths of the merging.
+fragment of a slice is worked on once. In prose that saves four fifths of the merging.
 """
 
 import codecs
@@ -21,8 +21,8 @@ from trendloom.llm.texts import utf8_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 
-# Larger slices repeat more of their fragments.
-FRAGMENT_SLICE_BYTES = 40 << 20
+# Larger slices repeat more of their fragments, but need some six times their size in memory.
+FRAGMENT_SLICE_BYTES = 9 << 20
 SCAN_BYTES = 1 << 18
 
 # The character that stands for each byte in the vocabulary: itself if visible, else one from U+0100.
@@ -72,6 +72,11 @@ def broadcast_tokenizer(spark: SparkSession, path: str | None = None) -> Broadca
     return spark.sparkContext.broadcast(definition)
 
 
+def merge_pairs(model: dict) -> list[tuple[str, str]]:
+    """A model's merges by rank, whether its file writes them as ``"a b"`` or as pairs."""
+    return [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+
+
 def _can_be_fragmented(tokenizer: dict) -> bool:
     splitter, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]
     added = tokenizer["added_tokens"]

@@ -1,5 +1,6 @@
 """Token ids of whole texts, from the ``tokenizers`` library."""
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -9,15 +10,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
-
-from trendloom.llm.byte_level import FRAGMENT_SLICE_BYTES, SEPARATOR, Fragments, fragments_of, spell
+from tokenizers.models import BPE
+
+from trendloom.llm.byte_level import (
+    FRAGMENT_SLICE_BYTES,
+    SEPARATOR,
+    Fragments,
+    fragments_of,
+    merge_pairs,
+    spell,
+)
 from trendloom.llm.texts import bounds_of, even_ranges, utf8_of
 
 # Ids travel in binary columns as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
 FRAGMENTS_PER_CALL = 4096
-FRAGMENTS_PER_RESULT = 1 << 19
+FRAGMENTS_PER_RESULT = 1 << 17
 WORD_GROUP = re.compile(f"(?:[^{SEPARATOR}]+{SEPARATOR}){{1,12}}")
 
 
@@ -35,7 +44,9 @@ class FragmentEncoder:
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.whole = Tokenizer.from_str(definition)
+        self.whole, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+        # Distinct fragments would never hit the library's cache, and its memory outlives the task.
+        self.whole.model = BPE(model["vocab"], merge_pairs(model), cache_capacity=0)
         self.whole.no_truncation()
         self.whole.no_padding()
         # Splitting costs the library more than merging, and plain words need none.
@@ -78,6 +89,8 @@ def _encode_slice(
     rows: pa.RecordBatch, encoder: FragmentEncoder, end_id: int
 ) -> Iterator[EncodedRows]:
     fragments = fragments_of(rows["text"])
+    # Arrow would keep its hash table's memory, which numpy and the library cannot reuse.
+    pa.default_memory_pool().release_unused()
     # The end id is one more distinct fragment.
     runs = [*encoder.encode(fragments), (np.array([end_id], ID_TYPE), [1])]
     known_ids, known_sizes = map(np.concatenate, zip(*runs))

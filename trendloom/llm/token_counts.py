@@ -15,6 +15,7 @@ from trendloom.llm.byte_level import (
     SEPARATOR,
     broadcast_tokenizer,
     fragments_of,
+    merge_pairs,
     spell,
 )
 from trendloom.llm.texts import bounds_of, text_function, text_or_empty
@@ -74,10 +75,7 @@ class TokenCounter:
 
     def __init__(self, definition: str):
         tokenizer = json.loads(definition)
-        self.ranks = {
-            tuple(merge.split(" ") if isinstance(merge, str) else merge): rank
-            for rank, merge in enumerate(tokenizer["model"]["merges"])
-        }
+        self.ranks = {pair: rank for rank, pair in enumerate(merge_pairs(tokenizer["model"]))}
         specials = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len)
         self.specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self.splitter = ByteLevel(add_prefix_space=False)
