@@ -25,7 +25,7 @@ MAX_TOKENIZER_BYTES = 64 << 20
 FRAGMENT_SLICE_BYTES = 9 << 20
 SCAN_BYTES = 1 << 18
 
-# The character that stands for each byte in the vocabulary: itself if visible, else one from U+0100.
+# The character for each byte in the vocabulary: itself if visible, else one from U+0100 on.
 VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 INVISIBLE = [byte for byte in range(256) if byte not in VISIBLE]
 ALPHABET = "".join(
@@ -44,6 +44,9 @@ WHITE = b" \t\n\v\f\r"
 MAYBE_WHITE = WHITE + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 SENTENCE_MARKS = b".,;:!?"
 
+# A special token ends the stretch before it, which changes how white space there is split.
+SPECIAL_STARTS = b"<["
+
 
 class Fragments(NamedTuple):
     """Text ``i`` is the fragments ``distinct[index[bounds[i] : bounds[i + 1]]]``, joined.
@@ -90,6 +93,7 @@ def _can_be_fragmented(tokenizer: dict) -> bool:
         and set(ALPHABET) <= model["vocab"].keys()
         and not any(SEPARATOR in "".join(merge) for merge in model["merges"])
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(token["content"].encode()[0] in SPECIAL_STARTS for token in added)
         and len(specials.index) == len(added)
     )
 
@@ -122,7 +126,7 @@ def _cut_points(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     rules = np.zeros((256, 256), np.uint8)
     rules[list(WHITE)] = cut_before | cut_between
     rules[ord(" ")] = cut_before
-    rules[:, list(MAYBE_WHITE)] = 0
+    rules[:, list(MAYBE_WHITE + SPECIAL_STARTS)] = 0
     letters = [byte for byte in range(128) if chr(byte).isalpha()]
     rules[np.ix_(letters, list(SENTENCE_MARKS))] = cut_between
 
@@ -132,6 +136,9 @@ def _cut_points(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     for first in range(0, len(is_cut), SCAN_BYTES):
         window = data[first : first + SCAN_BYTES + 1]
         found = rules.take(window[:-1].astype(np.uint16) << 8 | window[1:])
+        # The last byte of a text has no neighbour.
+        low, high = np.searchsorted(text_bounds, [first, first + len(found)], "right")
+        found[text_bounds[low:high] - first - 1] = 0
         is_cut[first : first + len(found)] |= (found & cut_before) > 0
         is_cut[first + 1 : first + 1 + len(found)] |= (found & cut_between) > 0
         points.append((first + np.flatnonzero(is_cut[first : first + SCAN_BYTES])).astype(np.int32))
