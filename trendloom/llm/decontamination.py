@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from trendloom.llm.texts import text_function, text_or_empty
+from trendloom.llm.tables import text_or_empty
+from trendloom.llm.texts import text_function, true_runs
 from trendloom.operators.lineage import materialise, materialise_with_totals
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -139,8 +140,7 @@ class WindowMatcher:
             is_hit[passage["first_word"] :][: passage["n_words"]] = True
 
         places = [word.span() for word in re.finditer(WORD, text.decode())]
-        runs = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).tolist()
-        passages = [(a, b - a, places[a][0], places[b - 1][1]) for a, b in runs]
+        passages = [(a, b - a, places[a][0], places[b - 1][1]) for a, b in true_runs(is_hit)]
         return {
             "n_words": len(words),
             "passages": [dict(zip(PASSAGE.names, passage)) for passage in passages],

@@ -48,6 +48,7 @@ class Bucket(NamedTuple):
 
 def normalised(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null is the empty text."""
+    # A lone space is by far the commonest run, and the pattern leaves it alone.
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"\s(?:\s+|(?<! ))", " ")
 
 
@@ -64,7 +65,7 @@ def exact_duplicates(documents: DataFrame, **index_options) -> DataFrame:
 
 
 def drop_exact_duplicates(documents: DataFrame, **index_options) -> DataFrame:
-    """The rows that :func:`exact_duplicates` keeps, with all their columns, whatever their names."""
+    """The rows that :func:`exact_duplicates` keeps, with all their columns, however named."""
     entries = build_index(documents, store_rows=True, **index_options)
     return entries.where("kept").select("record.*")
 
@@ -153,7 +154,7 @@ def _send_to_owners(rows: DataFrame, buckets: DataFrame, pages: int) -> DataFram
     # The task's number also separates rows that repeat an id; a retried task has the same one.
     page = F.col("first_page") + F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages")
     placed = rows.join(F.broadcast(slots), "slot", "left").select(
-        "doc_id", "body", "record", "key", page.alias("page"), (F.col("pages") > 1).alias("overflow")
+        "doc_id", "body", "record", "key", page.alias("page"), F.expr("pages > 1 AS overflow")
     )
     owner = (F.col("page") / PAGES_PER_OWNER).cast("int")
     return placed.withColumn("owner", owner).repartitionById(

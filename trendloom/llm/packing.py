@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trendloom.llm.byte_level import broadcast_tokenizer
 from trendloom.llm.encoding import ID_TYPE, encode_batches
-from trendloom.llm.texts import text_or_empty
+from trendloom.llm.tables import text_or_empty
 from trendloom.operators.lineage import materialise_with_totals
 
 NUMBERS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]

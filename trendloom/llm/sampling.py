@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.llm.texts import text_or_empty
+from trendloom.llm.tables import text_or_empty
 from trendloom.operators.lineage import materialise
 
 MAX_SAMPLE_BYTES = 32 << 20

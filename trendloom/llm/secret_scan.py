@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.sampling import draw_ids, texts_of
 from trendloom.llm.spans import bind, match_spans
-from trendloom.llm.texts import text_or_empty
+from trendloom.llm.tables import text_or_empty
 from trendloom.operators.lineage import compute_once
 
 # The fixed rules: a value assigned to a telling name, a cloud access key id, a long hex string.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 MIN_ASSIGNED_LENGTH = 12
 RULES = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 

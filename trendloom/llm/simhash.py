@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trendloom.llm.bit_planes import BITS, close_pairs
-from trendloom.llm.texts import text_function, text_or_empty
+from trendloom.llm.tables import text_or_empty
+from trendloom.llm.texts import text_function
 from trendloom.operators.components import connected_components
 from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.operators.lineage import materialise, materialise_with_totals

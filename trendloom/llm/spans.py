@@ -38,4 +38,5 @@ def _running_totals(values: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
 
-    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, add_earlier)
+    levels = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
+    return F.aggregate(levels, values, add_earlier)

@@ -1,15 +1,20 @@
-"""The input tables of a corpus and their declared schemas."""
+"""The input tables of a corpus, which may have further columns::
 
-from pyspark.sql import DataFrame, SparkSession
+    documents   doc_id bigint, text string
+    labels      doc_id bigint, toxic int (0 or 1)
+    benchmark   item_id, text string
+    pages       page_id bigint, url string, html string
+"""
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-}
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, with any columns that it has beyond the declared ones."""
+    """Read ``<data_dir>/<name>.parquet`` with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def text_or_empty(column: str = "text") -> Column:
+    """A text column with null as the empty text and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -16,11 +16,6 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 2 << 20
 
 
-def text_or_empty(column: str = "text") -> Column:
-    """A text column with null as the empty text and bytes that are not UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, without a copy, and the bounds between the texts."""
     texts = texts.cast(pa.large_binary())
@@ -34,6 +29,11 @@ def bounds_of(sizes) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
+def true_runs(flags: np.ndarray) -> np.ndarray:
+    """A ``(first, stop)`` row for each longest run of true values."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
 def even_ranges(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Group consecutive runs into ``(first, stop)`` ranges of about ``size``; none is cut."""
     marks = np.linspace(0, bounds[-1], -(-int(bounds[-1]) // size) + 1)

@@ -18,7 +18,8 @@ from trendloom.llm.byte_level import (
     merge_pairs,
     spell,
 )
-from trendloom.llm.texts import bounds_of, text_function, text_or_empty
+from trendloom.llm.tables import text_or_empty
+from trendloom.llm.texts import bounds_of, text_function
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from trendloom.llm.byte_level import broadcast_tokenizer
 from trendloom.llm.encoding import ID_TYPE, EncodedRows, encode_batches
 from trendloom.llm.simple8b import PackedIds, pack_ids, unpack_ids
-from trendloom.llm.texts import even_ranges, text_or_empty
+from trendloom.llm.tables import text_or_empty
+from trendloom.llm.texts import even_ranges
 from trendloom.operators.lineage import materialise
 from trendloom.session import shuffle_partitions
 from trendloom.sources.files import MARK_COMPLETE, exists, make_folder, require_complete
@@ -134,7 +135,8 @@ def _encode_segment(documents: EncodedRows) -> bytes:
     values = [doc_ids.fill_null(0), doc_ids.is_null(), documents.bounds, *pack_ids(documents.ids)]
     sections = [np.asarray(value, kind) for value, kind in zip(values, SECTIONS.values())]
     header = np.array([len(section) for section in sections], "<i8")
-    return MAGIC + b"".join(part.tobytes() + bytes(-part.nbytes % 8) for part in [header, *sections])
+    padded = [part.tobytes() + bytes(-part.nbytes % 8) for part in [header, *sections]]
+    return b"".join([MAGIC, *padded])
 
 
 def _decode_segment(content: bytes, start: int) -> Iterator[pa.RecordBatch]:

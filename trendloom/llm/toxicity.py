@@ -11,7 +11,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from trendloom.llm.crf import ChainCrf, TaggedWords, fit_crf, word_features
 from trendloom.llm.sampling import MAX_SAMPLE_BYTES
-from trendloom.llm.texts import bounds_of, even_ranges, text_function, text_or_empty
+from trendloom.llm.tables import text_or_empty
+from trendloom.llm.texts import bounds_of, even_ranges, text_function, true_runs
 from trendloom.llm.words import WordSplitter
 from trendloom.operators.lineage import materialise_with_totals
 
@@ -79,8 +80,7 @@ def judge_texts(texts: Sequence[str], crf: ChainCrf, splitter: WordSplitter) ->
         top = own if len(own) <= TOP_WORDS else np.partition(own, -TOP_WORDS)[-TOP_WORDS:]
         score, spans = 1 - (1 - top).prod(), []
         if score >= THRESHOLD:
-            edges = first + np.flatnonzero(np.diff(own >= THRESHOLD, prepend=False, append=False))
-            runs = edges.reshape(-1, 2)
+            runs = first + true_runs(own >= THRESHOLD)
             spans = [(words.starts[a], ends[b - 1], marginals[a:b].max()) for a, b in runs]
         verdicts.append((score, spans))
     return verdicts

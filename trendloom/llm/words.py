@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from trendloom.llm.texts import bounds_of
+from trendloom.llm.texts import bounds_of, true_runs
 
 # 2**32 over the golden ratio: the usual multiplier for hashing integers.
 GOLDEN = np.uint32(0x9E3779B1)
@@ -49,7 +49,7 @@ class WordSplitter:
         codes = np.frombuffer(" ".join(texts).encode("utf-32-le"), "<u4")
         letters = self.letter_hashes.take(codes)
         in_word = letters != 0
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+        starts, ends = true_runs(in_word).T
         lengths = ends - starts
         firsts, letters = bounds_of(lengths)[:-1], letters[in_word]
         positions = (np.arange(len(letters)) - np.repeat(firsts, lengths)) & POSITIONS - 1
