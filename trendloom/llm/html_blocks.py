@@ -33,10 +33,11 @@ CHROME_TAGS = set(
 CONTENT_WORDS = set("article content entry main post story".split())
 COMMENT_WORDS = set("comment comments discussion replies reply responses".split())
 CHROME_WORDS = COMMENT_WORDS | set(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs complementary "
-    "consent contentinfo cookie cookies copyright dialog foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related search "
-    "share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adslot advert advertisement advertising alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header "
+    "login masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
+    "related search share side sidebar signup social sponsor sponsored subscribe tags teaser "
+    "toolbar topbar widget".split()
 )
 
 # Elements that end a block. All others are inline and leave their text in the block around them.
@@ -126,13 +127,15 @@ def _enter(parent: Path, tag: str, attributes: str) -> Path:
     marks = words & (COMMENT_WORDS if describes_layout else CHROME_WORDS) | {tag} & CHROME_TAGS
     if parent.in_article:
         marks.discard("header")
+    # Some sites put the whole page inside one form.
+    leaves_chrome = tag == "main" or (is_content and parent.tag == "form")
     return Path(
         tag=tag,
         depth=parent.depth + 1,
         bits=bits,
         in_article=parent.in_article or tag == "article",
         in_content=parent.in_content or is_content,
-        in_chrome=is_hidden or bool(marks) or (parent.in_chrome and tag != "main"),
+        in_chrome=is_hidden or bool(marks) or (parent.in_chrome and not leaves_chrome),
     )
 
 

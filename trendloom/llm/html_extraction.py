@@ -14,18 +14,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trendloom.llm.html_blocks import PATH_BITS, Block, feature_bit, leaf_blocks
-from trendloom.llm.lstm import Sequences, Weights, fit, initial_weights, logits
+from trendloom.llm.lstm import Sequences, Weights, embed, fit, initial_weights, logits
 from trendloom.llm.page_layouts import random_page
 from trendloom.llm.sampling import draw_ids, texts_of
-from trendloom.llm.texts import bounds_of, text_function, text_or_empty
+from trendloom.llm.tables import text_or_empty
+from trendloom.llm.texts import bounds_of, text_function
 from trendloom.llm.words import WordSplitter
 
 WORD_BITS = 7
 MEASURES = 9
 FEATURES = MEASURES + PATH_BITS + 2**WORD_BITS
 
+# Counted into every block, so that the hash of a lone word cannot outweigh all else.
+PADDING_WORDS = 4
+
+# A sampled page is drawn so much more often than a made layout.
+SAMPLE_WEIGHT = 3
+
 PAGES_PER_STEP = 24
 TRAINING_BLOCKS = 64
+BLOCKS_PER_EMBEDDING = 2048
 SLICE_BYTES = 1 << 20
 
 LabelledPage = tuple[Sequence[Block], Sequence[bool]]
@@ -50,7 +58,7 @@ def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
 
 
 def train_labeller(
-    pages: DataFrame, max_pages: int = 300, layouts: int = 2000, steps: int = 400, seed: int = 0
+    pages: DataFrame, max_pages: int = 300, layouts: int = 2000, steps: int = 500, seed: int = 0
 ) -> Weights:
     """Train a labeller on an unlabelled crawl, from at most ``max_pages`` of it and 32 MB.
 
@@ -66,11 +74,13 @@ def train_labeller(
         for at in range(0, len(blocks), TRAINING_BLOCKS)
     ]
     words = [word for block in chain.from_iterable(parsed) for word in block.text.split()]
+    # The invented words keep the layouts from being empty if the sample is.
     words, rng = words + [f"word{number}" for number in range(200)], Random(seed)
+    labelled = rng.sample(labelled, min(len(labelled), max_pages)) * SAMPLE_WEIGHT
     return fit_labeller(labelled + [random_page(words, rng) for _ in range(layouts)], steps, seed)
 
 
-def fit_labeller(labelled: Sequence[LabelledPage], steps: int = 400, seed: int = 0) -> Weights:
+def fit_labeller(labelled: Sequence[LabelledPage], steps: int = 500, seed: int = 0) -> Weights:
     """Fit the LSTM, some 70 kB of weights, to pages whose blocks are labelled as main or not."""
     rng, splitter = np.random.default_rng(seed), WordSplitter()
     vectors = [block_vectors(blocks, splitter).astype(np.float16) for blocks, _ in labelled]
@@ -89,8 +99,14 @@ def main_texts(pages: Sequence[str], labeller: Weights, splitter: WordSplitter)
     """The main text of each page of HTML."""
     parsed = [leaf_blocks(html) for html in pages]
     lengths = np.array([*map(len, parsed)], np.int64)
-    features = block_vectors([*chain.from_iterable(parsed)], splitter)
-    is_main = np.split(logits(labeller, Sequences(features, lengths)) > 0, bounds_of(lengths)[1:])
+    blocks = [*chain.from_iterable(parsed)]
+    # The wide vectors exist for only some blocks at a time, however many a page has.
+    embedded = [
+        embed(labeller, block_vectors(blocks[at : at + BLOCKS_PER_EMBEDDING], splitter))
+        for at in range(0, len(blocks) + 1, BLOCKS_PER_EMBEDDING)
+    ]
+    scores = logits(labeller, np.concatenate(embedded), lengths)
+    is_main = np.split(scores > 0, bounds_of(lengths)[1:])
     return ["\n".join(b.text for b in compress(*page)) for page in zip(parsed, is_main)]
 
 
@@ -99,13 +115,17 @@ def block_vectors(blocks: Sequence[Block], splitter: WordSplitter) -> np.ndarray
     words = splitter.split([block.text for block in blocks])
     counts = np.diff(words.bounds)
     cells = np.repeat(np.arange(len(blocks)) << WORD_BITS, counts) + words.buckets(WORD_BITS)
-    shares = np.bincount(cells, np.repeat(1 / counts.clip(1), counts), len(blocks) << WORD_BITS)
+    each = np.repeat(1 / (counts + PADDING_WORDS), counts)
+    shares = np.bincount(cells, each, len(blocks) << WORD_BITS)
 
     paths = b"".join(
         (block.path.bits | feature_bit(f"<{block.path.tag}")).to_bytes(PATH_BITS // 8)
         for block in blocks
     )
-    flags = [(1, b.link_share, b.path.in_article, b.path.in_content, b.path.in_chrome) for b in blocks]
+    # The first flag is the bias.
+    flags = [
+        (1, b.link_share, b.path.in_article, b.path.in_content, b.path.in_chrome) for b in blocks
+    ]
     sizes = [(len(b.text) / 40, b.path.depth / 4, b.closed, b.opened) for b in blocks]
     columns = [
         np.reshape(flags, (-1, 5)) * [1, 2, 2, 2, 4],

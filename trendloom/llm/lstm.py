@@ -29,16 +29,17 @@ class _Trace(NamedTuple):
     """What a forward pass leaves for the backward pass."""
 
     order: np.ndarray
-    embedded: np.ndarray
     steps: list[tuple]
     states: np.ndarray
 
 
-def initial_weights(inputs: int, rng: np.random.Generator, embed: int = 32, hidden: int = 16):
+def initial_weights(
+    inputs: int, rng: np.random.Generator, width: int = 32, hidden: int = 16
+) -> Weights:
     """Random weights. The gates are, in order: input, forget, output, and the new cell value."""
     weights = {
-        "embed": rng.normal(0, 0.05, (inputs, embed)),
-        "input": rng.normal(0, embed**-0.5, (2, embed, 4 * hidden)),
+        "embed": rng.normal(0, 0.05, (inputs, width)),
+        "input": rng.normal(0, width**-0.5, (2, width, 4 * hidden)),
         "recurrent": rng.normal(0, 0.5 * hidden**-0.5, (2, hidden, 4 * hidden)),
         "bias": np.tile(np.repeat([0, 1, 0, 0], hidden), (2, 1, 1)),
         "output": rng.normal(0, hidden**-0.5, (2, hidden, 1)),
@@ -46,14 +47,20 @@ def initial_weights(inputs: int, rng: np.random.Generator, embed: int = 32, hidd
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def logits(weights: Weights, sequences: Sequences) -> np.ndarray:
-    """The logit of each item, from all the items of its own sequence."""
-    return _read_out(weights, _forward(weights, sequences, keep_steps=False))
+def embed(weights: Weights, features: np.ndarray) -> np.ndarray:
+    """The short vector that the LSTM reads for each item; it depends on that item alone."""
+    return np.tanh(features @ weights["embed"])
+
+
+def logits(weights: Weights, embedded: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The logit of each embedded item, from all the items of its own sequence."""
+    return _read_out(weights, _forward(weights, embedded, lengths, keep_steps=False))
 
 
 def gradients(weights: Weights, sequences: Sequences, labels: np.ndarray) -> Weights:
     """The slopes of the mean logistic loss, by backpropagation through time."""
-    order, embedded, steps, states = trace = _forward(weights, sequences, keep_steps=True)
+    embedded = embed(weights, sequences.features)
+    order, steps, states = trace = _forward(weights, embedded, sequences.lengths, keep_steps=True)
     by_logit = ((_sigmoid(_read_out(weights, trace)) - labels) / len(labels))[:, None]
     by_state = (by_logit * weights["output"].mT)[DIRECTIONS, order]
     by_gates = np.empty((*order.shape, weights["bias"].shape[-1]), states.dtype)
@@ -85,7 +92,10 @@ def gradients(weights: Weights, sequences: Sequences, labels: np.ndarray) -> Wei
 
 
 def fit(
-    weights: Weights, batches: Iterable[tuple[Sequences, np.ndarray]], steps: int, rate: float = 0.02
+    weights: Weights,
+    batches: Iterable[tuple[Sequences, np.ndarray]],
+    steps: int,
+    rate: float = 0.02,
 ) -> Weights:
     """Train ``weights`` in place with Adam, at a rate that falls to zero over ``steps``."""
     means, squares = dict.fromkeys(weights, 0), dict.fromkeys(weights, 0)
@@ -98,13 +108,14 @@ def fit(
     return weights
 
 
-def _forward(weights: Weights, sequences: Sequences, keep_steps: bool) -> _Trace:
-    order, step_bounds = _by_step(sequences.lengths)
-    embedded = np.tanh(sequences.features @ weights["embed"])
+def _forward(
+    weights: Weights, embedded: np.ndarray, lengths: np.ndarray, keep_steps: bool
+) -> _Trace:
+    order, step_bounds = _by_step(lengths)
     inputs = embedded[order] @ weights["input"] + weights["bias"]
     hidden = inputs.shape[-1] // 4
     states, steps = np.empty((2, len(embedded), hidden), inputs.dtype), []
-    state, cell = np.zeros((2, 2, len(sequences.lengths), hidden), inputs.dtype)
+    state, cell = np.zeros((2, 2, len(lengths), hidden), inputs.dtype)
     for first, stop in pairwise(step_bounds.tolist()):
         rows = slice(first, stop)
         earlier_state, earlier_cell = state[:, : stop - first], cell[:, : stop - first]
@@ -116,7 +127,7 @@ def _forward(weights: Weights, sequences: Sequences, keep_steps: bool) -> _Trace
         state = states[DIRECTIONS, order[:, rows]] = gates[2] * squashed
         if keep_steps:
             steps.append((rows, earlier_state, earlier_cell, gates, new, squashed))
-    return _Trace(order, embedded, steps, states)
+    return _Trace(order, steps, states)
 
 
 def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

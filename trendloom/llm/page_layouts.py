@@ -29,6 +29,9 @@ PARTS = {
     "sidebar": ("aside", "sidebar widget related related-posts share social"),
 }
 
+# Names of elements that only serve the layout.
+WRAPPERS = "container wrapper page row column inner box body text content main"
+
 # Stock phrases of the parts around an article.
 NOTICES = ["We use cookies on this site. Accept our privacy policy.", "Please enable JavaScript"]
 ADVERTS = ["Advertisement", "Sponsored", "Buy now and save", "Click here for this offer"]
@@ -49,8 +52,10 @@ class _Layout:
     def __init__(self, words: Sequence[str], rng: Random):
         self.words, self.rng = words, rng
         # How often the page gives a part its own element, and otherwise a telling class.
-        self.by_tag, self.by_class = rng.choice([(1, 1), (1, 0.7), (0.5, 0.8), (0, 1), (0, 0)])
-        self.paragraph_tag = rng.choice(["p"] * 6 + ["div"])
+        styles = [(1, 1), (1, 0.6), (0, 1), (0.3, 0.6), (0, 0), (0, 0)]
+        self.by_tag, self.by_class = rng.choice(styles)
+        self.paragraph = rng.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>"] * 2 + ["{}<br><br>"])
+        self.in_table = not self.by_tag and self.chance(0.2)
 
     def page(self) -> str:
         before = self.some([self.notice, self.header, self.menu, self.advert, self.form], 0.5)
@@ -64,28 +69,36 @@ class _Layout:
         after += self.some([self.footer], 0.8) + self.some([self.notice], 0.2)
         if self.chance(0.1):
             return self.article() if self.chance(0.5) else self.body()
-        body = self.wrapped(before + self.wrapped(middle) + after)
+        if self.in_table:
+            body = f"<table><tr>{before}</tr><tr>{middle}{after}</tr></table>"
+        elif self.chance(0.07):
+            body = self.some([self.menu, self.links], 0.6) + self.body() + self.footer()
+        else:
+            body = self.wrapped(before + self.wrapped(middle) + after)
         return f"<html><body>{body}</body></html>" if self.chance(0.9) else body
 
     def article(self) -> str:
         return self.part("main" if self.chance(0.15) else "article", self.body())
 
     def body(self) -> str:
-        """A headline and the text, with any chrome within them marked as such."""
-        title = f"<h1>{MAIN}{self.text(1, 12)}</h1>" if self.chance(0.85) else ""
-        inserts = [self.advert, self.sidebar, self.form] if self.by_class == 1 else []
+        """A headline and the text. Any chrome within them tends to be marked as such."""
+        title = "<{0}>{1}</{0}>".format(self.pick("h1 h1 h1 h1 h2 div"), MAIN + self.text(1, 12))
+        inserts = [self.advert, self.sidebar, self.form] if self.by_class else []
         count = self.rng.choice([1, 1, 2, 3, 4, 6, 9, 14, 24])
-        text = "".join(self.main_block() + self.some(inserts, 0.04) for _ in range(count))
+        blocks = [self.main_block() + self.some(inserts, 0.04) for _ in range(count)]
+        if self.chance(0.15):
+            blocks.insert(count // 2, f"</section>{self.some(inserts, 0.3)}<section>")
+            blocks = ["<section>", *blocks, "</section>"]
         ending = self.some([self.comments, self.footer, self.menu], 0.15) if inserts else ""
-        return self.wrapped(title) + self.wrapped(text) + ending
+        return self.wrapped(title * self.chance(0.9)) + self.wrapped("".join(blocks)) + ending
 
     def main_block(self) -> str:
         def cells(tag: str) -> str:
             return self.repeated(lambda: f"<{tag}>{MAIN}{self.text(1, 15)}</{tag}>", 4)
 
-        if self.chance(0.75):
+        if self.chance(0.8):
             link = f" {self.link()} {self.text(1, 30)}" if self.chance(0.2) else ""
-            return f"<{self.paragraph_tag}>{MAIN}{self.text(1, 150)}{link}</{self.paragraph_tag}>"
+            return self.paragraph.format(MAIN + self.text(1, self.rng.choice([2, 150, 150])) + link)
         return self.rng.choice(
             [
                 lambda: "<{0}>{1}</{0}>".format(self.pick("h2 h3 h4 pre"), MAIN + self.text(1, 9)),
@@ -115,8 +128,15 @@ class _Layout:
         return self.part("form", self.blurb(FORMS) + controls)
 
     def sidebar(self) -> str:
-        inner = f"<h3>{self.phrase(SIDEBARS, 3)}</h3>" + self.some([self.links, self.blurb], 0.7)
-        return self.part("sidebar", inner)
+        tag = self.pick("div article" if self.by_tag else "div")
+
+        def teaser() -> str:
+            return f"<{tag}><h3>{self.link()}</h3><p>{self.text(5, 30)}</p></{tag}>"
+
+        heading = f"<h3>{self.phrase(SIDEBARS, 3)}</h3>" * self.chance(0.6)
+        if self.chance(0.3):
+            return self.part("sidebar", heading + self.repeated(teaser, 4))
+        return self.part("sidebar", heading + self.some([self.links, self.blurb], 0.7))
 
     def footer(self) -> str:
         return self.part("footer", self.some([self.links], 0.5) + self.blurb(FOOTERS))
@@ -137,11 +157,14 @@ class _Layout:
         if tag and self.chance(self.by_tag):
             return f"<{tag}>{inner}</{tag}>"
         label = self.pick(classes) if self.chance(self.by_class) else self.meaningless_name()
-        return '<{0} class="{1}">{2}</{0}>'.format(self.pick("div div div section"), label, inner)
+        is_cell = self.in_table and name != "main" and "<td" not in inner
+        tag = "td" if is_cell else self.pick("div div div section")
+        return f'<{tag} class="{label}">{inner}</{tag}>'
 
     def wrapped(self, inner: str) -> str:
         while self.chance(0.25):
-            inner = f'<div class="{self.meaningless_name()}">{inner}</div>'
+            name = self.pick(WRAPPERS) if self.chance(0.5) else self.meaningless_name()
+            inner = f'<div class="{name}">{inner}</div>'
         return inner
 
     def links(self) -> str:
@@ -153,7 +176,7 @@ class _Layout:
         return f'<a href="/">{self.text(1, 6)}</a>'
 
     def blurb(self, stock: Sequence[str] = ()) -> str:
-        text = self.phrase(stock, 80 if self.by_class else 12)
+        text = self.phrase(stock, 80 if self.by_class else 30)
         return f"<p>{text}</p>" if self.chance(0.5) else text
 
     def phrase(self, stock: Sequence[str], longest: int) -> str:
