@@ -9,29 +9,32 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.llm.crf import PREFIX_LENGTHS
 from trendloom.llm.sampling import draw_ids, is_among, texts_of
-from trendloom.llm.spans import match_spans
+from trendloom.llm.spans import bind, match_spans
 
 LETTER = r"[\p{L}\p{N}]"
 
 # Ends a cue that is a whole word.
 WORD_END = "$"
 
+# A document speaks for a cue once for each different word with it, but at most so often.
+MAX_VOTES = 3
+
 MAX_CANDIDATES = 2000
 MIN_TOXIC_PER_CLEAN = 4
 MIN_LOG_LIKELIHOOD_RATIO = 6
 EXPLAINED_SHARE = 0.5
 
-# A cue must explain so many documents, and this share of all toxic ones.
-MIN_GAIN, MIN_GAIN_SHARE = 1.5, 0.004
+# A cue must explain as much as one document, and this share of all toxic ones.
+MIN_GAIN, MIN_GAIN_SHARE = 1, 0.004
 
 
 class Candidate(NamedTuple):
-    """A possible cue, the toxic documents with it, and the number of clean ones."""
+    """A possible cue, the id behind each vote of a toxic document, and the votes of clean ones."""
 
     cue: str
     toxic_ids: Sequence[int]
@@ -60,16 +63,16 @@ def label_spans(documents: DataFrame, labels: DataFrame, max_documents: int = 60
 def choose_cues(candidates: Sequence[Candidate]) -> list[str]:
     """Take the candidate that explains most, the earliest of equals, until none explains enough."""
     ids = sorted({doc_id for candidate in candidates for doc_id in candidate.toxic_ids})
-    occurs = np.zeros((len(candidates), len(ids)))
-    for row, candidate in zip(occurs, candidates):
-        row[np.searchsorted(ids, candidate.toxic_ids)] = 1
+    votes = np.zeros((len(candidates), len(ids)))
+    for row, candidate in zip(votes, candidates):
+        np.add.at(row, np.searchsorted(ids, candidate.toxic_ids), 1)
     penalties = np.array([float(candidate.clean) for candidate in candidates])
     unexplained, cues = np.ones(len(ids)), []
     enough = max(MIN_GAIN, MIN_GAIN_SHARE * len(ids))
-    while (gains := occurs @ unexplained - penalties).max(initial=0) >= enough:
+    while (gains := votes @ unexplained - penalties).max(initial=0) >= enough:
         best = int(gains.argmax())
         cues.append(cue := candidates[best].cue)
-        unexplained *= 1 - EXPLAINED_SHARE * occurs[best]
+        unexplained *= (1 - EXPLAINED_SHARE) ** votes[best]
         nested = [other.cue.startswith(cue) or cue.startswith(other.cue) for other in candidates]
         penalties[nested] = np.inf
     return cues
@@ -78,14 +81,18 @@ def choose_cues(candidates: Sequence[Candidate]) -> list[str]:
 def _candidates(sample: DataFrame, toxic_share: float) -> list[Candidate]:
     """The best supported possible cues; of equals, the most used and then the longest first."""
     words = F.explode(F.regexp_extract_all("text", F.lit(f"{LETTER}+"), 0)).alias("word")
-    distinct_words = sample.select("id", "toxic", words).groupBy("word", "toxic")
+    uses = sample.select("id", "toxic", words)
+    distinct_words = uses.groupBy(F.lower("word").alias("word"), "toxic")
     by_word = distinct_words.agg(F.collect_set("id").alias("ids"), F.count("*").alias("uses"))
-    ended = F.concat(F.lower("word"), F.lit(WORD_END))
+    ended = F.concat("word", F.lit(WORD_END))
     cues = F.array_distinct(F.array(ended, *[F.left(ended, F.lit(n)) for n in PREFIX_LENGTHS]))
 
-    def ids_where(toxic: bool):
+    def capped(ids: Column) -> Column:
+        return F.filter(ids, lambda own, at: ~own.eqNullSafe(F.get(ids, at - MAX_VOTES)))
+
+    def ids_where(toxic: bool) -> Column:
         lists = F.collect_list(F.when(F.col("toxic") == toxic, F.col("ids")))
-        return F.array_distinct(F.flatten(lists))
+        return bind(F.sort_array(F.flatten(lists)), capped)
 
     by_cue = (
         by_word.withColumn("cue", F.explode(cues))
@@ -102,6 +109,7 @@ def _candidates(sample: DataFrame, toxic_share: float) -> list[Candidate]:
         for count, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
     telling = (toxic >= MIN_TOXIC_PER_CLEAN * clean) & (evidence >= MIN_LOG_LIKELIHOOD_RATIO)
+    recurring = F.array_min("toxic_ids") < F.array_max("toxic_ids")
     order = [clean - toxic, F.desc("uses"), -F.length("cue"), "cue"]
-    best = by_cue.where(telling).orderBy(*order).limit(MAX_CANDIDATES)
+    best = by_cue.where(telling & recurring).orderBy(*order).limit(MAX_CANDIDATES)
     return [Candidate(*row[:3]) for row in best.collect()]
