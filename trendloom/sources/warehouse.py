@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendloom.operators.lineage import Scratch
 from trendloom.operators.ranking import first_rows
-from trendloom.session import unique_name, work_folder
+from trendloom.session import map_concurrently, unique_name, work_folder
 from trendloom.sources import files
 from trendloom.sources.batches import BatchTable
 
@@ -193,9 +193,12 @@ class Warehouse:
         table, overwrite = self.table(name), _replaces(mode)
         with Scratch(self.spark) as scratch:
             accepted, rejects = table.sort_out(records, scratch)
-            rejects.write.insertInto(self._create_rejects(name), overwrite)
-            accepted.write.insertInto(self.create(name), overwrite)
-            return rejects.count()
+            actions = [
+                rejects.count,
+                lambda: rejects.write.insertInto(self._create_rejects(name), overwrite),
+                lambda: accepted.write.insertInto(self.create(name), overwrite),
+            ]
+            return map_concurrently(self.spark, lambda action: action(), actions)[0]
 
     def append_once(self, name: str, batch: int, rows: DataFrame) -> None:
         """Add ``rows`` to a batched table, unless this batch number was loaded before.
