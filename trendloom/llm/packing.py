@@ -33,7 +33,7 @@ ROWS_PER_BATCH = 1024
 TASK_SHIFT = 32
 
 # One merging task takes the leftovers of so many packing tasks, which bounds its input.
-TASKS_PER_MERGE = 64
+TASKS_PER_MERGE = 8
 
 ROOM = attrgetter("room")
 
