@@ -3,9 +3,11 @@
 import datetime
 from collections import Counter, defaultdict
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tests.brute_force import tagged_rows
@@ -191,13 +193,15 @@ def test_a_listener_gets_only_the_candidates_that_can_be_needed(spark):
     assert rows_of(offered.agg(F.count("*"), F.max("artist"))) == [(1, 12, 11), (2, 950, 949)]
 
 
-def test_keys_with_one_hash_get_factors_of_their_own(spark):
+def test_keys_with_one_hash_get_ids_of_their_own(spark):
     keys = spark.range(400_000).select(F.xxhash64("id").alias("id"))
     by_hash = keys.groupBy(F.hash("id")).agg(F.collect_list("id").alias("keys"))
     first, second = by_hash.where(F.size("keys") == 2).first().keys
-    cells = frame(spark, [(first, "a", 9.0), (second, "b", 1.0)], "key long, item string, n double")
-    found = strongest_factors(cells, rank=2, iterations=3, penalty=0.1)
-    assert found.select("factor", "loading").distinct().count() == 2
+    cells = frame(spark, [(first, second, 9.0), (second, first, 1.0)], "a long, b long, n double")
+    with mock.patch.object(ALS, "fit", autospec=True, side_effect=ALS.fit) as fit:
+        found = strongest_factors(cells, rank=2, iterations=3, penalty=0.1)
+    assert rows_of(fit.call_args.args[1].select("user", "item")) == [(0, 1), (1, 0)]
+    assert {row.a for row in found.collect()} == {first, second}
 
 
 def test_a_three_year_history_is_used_whole(spark, monkeypatch):
