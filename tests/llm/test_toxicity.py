@@ -34,7 +34,7 @@ def test_forward_backward_agrees_with_listing_all_taggings():
         np.add.at(pair_slopes, pairs, chances[:, None] / chances.sum())
         np.add.at(pair_slopes, (tags[first:stop][:-1], tags[first:stop][1:]), -1)
     by_word, by_transition = crf.gradients(TaggedWords(features, bounds, tags))
-    assert crf.marginals(features, bounds) == pytest.approx(marginals)
+    assert crf.marginals(crf.scores(features), bounds) == pytest.approx(marginals)
     assert by_word == pytest.approx(marginals - tags)
     assert by_transition == pytest.approx(pair_slopes)
 

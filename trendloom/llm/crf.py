@@ -17,6 +17,7 @@ FEATURE_BITS = 22
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 MAX_LOG_ODDS = 30
 SCAN_WIDTH = 16
+WORDS_PER_SCAN = 1 << 17
 
 
 class TaggedWords(NamedTuple):
@@ -43,13 +44,18 @@ class ChainCrf:
     bias: float = -9.0
     transitions: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
 
-    def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The probability that each word is inside a span, given its whole text."""
-        return self._forward_backward(features, bounds)[0]
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """The score of the "inside" tag for each word on its own."""
+        return self.weights.take(features).sum(axis=0, dtype=np.float64) + self.bias
+
+    def marginals(self, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The probability that each word is inside a span, given the scores of its whole text."""
+        return self._forward_backward(scores, bounds)[0]
 
     def gradients(self, tagged: TaggedWords) -> tuple[np.ndarray, np.ndarray]:
         """The negative log-likelihood's slope in each word's score and in the transitions."""
-        marginals, forward, backward = self._forward_backward(tagged.features, tagged.bounds)
+        scores = self.scores(tagged.features)
+        marginals, forward, backward = self._forward_backward(scores, tagged.bounds)
         later = np.flatnonzero(~_text_edges(tagged.bounds)[:-1])
         ones = np.ones(len(later))
         before, after = np.stack([ones, forward[later - 1]]), np.stack([ones, backward[later]])
@@ -58,8 +64,7 @@ class ChainCrf:
         seen = np.bincount(2 * tagged.inside[later - 1] + tagged.inside[later], minlength=4)
         return marginals - tagged.inside, expected - seen.reshape(2, 2)
 
-    def _forward_backward(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        scores = self.weights.take(features).sum(axis=0, dtype=np.float64) + self.bias
+    def _forward_backward(self, scores: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         own = np.exp(scores.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS))
         edges, factors = _text_edges(bounds), np.exp(self.transitions - self.transitions[0, 0])
         forward = _messages(own, edges[:-1], factors)
@@ -96,12 +101,16 @@ def _text_edges(bounds: np.ndarray) -> np.ndarray:
 
 def _messages(own: np.ndarray, is_first: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The odds of "inside" at each word, from that word and those before it in its text."""
-    enter, stay, leave = (np.where(is_first, 1.0, factors[at]) for at in ((0, 1), (1, 1), (1, 0)))
-    return _scan(np.stack([own * enter, own * stay, leave]))
+    odds, moves = np.zeros(len(own) + 1), (factors[0, 1], factors[1, 1], factors[1, 0])
+    for first in range(0, len(own), WORDS_PER_SCAN):
+        part = slice(first, first + WORDS_PER_SCAN)
+        enter, stay, leave = (np.where(is_first[part], 1.0, move) for move in moves)
+        odds[1:][part] = _scan(np.stack([own[part] * enter, own[part] * stay, leave]), odds[first])
+    return odds[1:]
 
 
-def _scan(maps: np.ndarray) -> np.ndarray:
-    """Apply the maps ``(p, q, u)`` in turn, from 0, and return every value on the way."""
+def _scan(maps: np.ndarray, start: float) -> np.ndarray:
+    """Apply the maps ``(p, q, u)`` in turn, from ``start``, and return every value on the way."""
     count = maps.shape[1]
     padded = np.pad(maps, ((0, 0), (0, -count % SCAN_WIDTH)), constant_values=1)
     p, q, u = padded.reshape(3, -1, SCAN_WIDTH).transpose(0, 2, 1).copy()
@@ -113,7 +122,7 @@ def _scan(maps: np.ndarray) -> np.ndarray:
             (p[at] * u[at - 1] + q[at] * q[at - 1]) * scale,
             (u[at - 1] + u[at] * q[at - 1]) * scale,
         )
-    entering = np.zeros(p.shape[1])
+    entering = np.full(p.shape[1], start)
     if count > SCAN_WIDTH:
-        entering[1:] = _scan(np.stack([p[-1], q[-1], u[-1]]))[:-1]
+        entering[1:] = _scan(np.stack([p[-1], q[-1], u[-1]]), start)[:-1]
     return ((p + q * entering) / (1 + u * entering)).T.ravel()[:count]

@@ -6,7 +6,6 @@ scan of a text finds them all, and no document is shuffled.
 """
 
 import math
-import re
 import string
 from collections.abc import Sequence
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trendloom.llm.tables import text_or_empty
-from trendloom.llm.texts import text_function, true_runs
+from trendloom.llm.texts import stretches, text_function, true_runs
 from trendloom.operators.lineage import materialise, materialise_with_totals
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -111,10 +110,10 @@ class WindowMatcher:
     """The automaton. It reads UTF-8 bytes, with one space before and after each word."""
 
     def __init__(self, items_by_window: dict[str, list]):
+        self.items = {_spaced(window.encode()): ids for window, ids in items_by_window.items()}
         self.automaton = ahocorasick.Automaton()
-        for window, item_ids in items_by_window.items():
-            words = window.encode().split(b" ")
-            self.automaton.add_word(_spaced(words).decode("latin-1"), (len(words), item_ids))
+        for window in self.items:
+            self.automaton.add_word(window, window)
         self.automaton.make_automaton()
 
     def scan(self, texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
@@ -124,29 +123,35 @@ class WindowMatcher:
         return pa.array(map(self._scan_text, texts.cast(pa.binary()).to_pylist(), known), FINDINGS)
 
     def _scan_text(self, text: bytes, known: dict) -> dict:
-        words = text.translate(FOLD).split()
-        spaced = _spaced(words)
-        matches = [*self.automaton.iter(spaced.decode("latin-1"))] if len(self.automaton) else []
-        if not matches:
-            return {**known, "n_words": len(words)}
-
-        spaces = np.flatnonzero(np.frombuffer(spaced, np.uint8) == ord(" "))
-        stops = np.searchsorted(spaces, [last for last, _ in matches]).tolist()
-        is_hit, item_ids = np.zeros(len(words), bool), set(known["item_ids"])
-        for stop, (_, (length, items)) in zip(stops, matches):
-            is_hit[stop - length : stop] = True
-            item_ids.update(items)
+        folded = text.translate(FOLD)
+        spaced = _spaced(folded)
+        covered, windows = np.zeros(len(spaced), bool), set()
+        for last, window in self.automaton.iter(spaced) if self.items else ():
+            covered[last + 1 - len(window) : last] = True
+            windows.add(window)
+        if not windows:
+            return {**known, "n_words": spaced.count(" ") - 1}
+
+        # A word is hit if the space before it is covered.
+        is_hit = covered[np.frombuffer(spaced.encode("latin-1"), np.uint8) == ord(" ")][:-1]
         for passage in known["passages"]:
             is_hit[passage["first_word"] :][: passage["n_words"]] = True
-
-        places = [word.span() for word in re.finditer(WORD, text.decode())]
-        passages = [(a, b - a, places[a][0], places[b - 1][1]) for a, b in true_runs(is_hit)]
+        places = _word_places(folded)
+        passages = [(a, b - a, places[a, 0], places[b - 1, 1]) for a, b in true_runs(is_hit)]
+        item_ids = set(known["item_ids"]).union(*map(self.items.get, windows))
         return {
-            "n_words": len(words),
+            "n_words": len(is_hit),
             "passages": [dict(zip(PASSAGE.names, passage)) for passage in passages],
             "item_ids": sorted(item_ids - {None}),
         }
 
 
-def _spaced(words: list[bytes]) -> bytes:
-    return b" " + b" ".join(words) + b" "
+def _spaced(folded: bytes) -> str:
+    ended = (b" ".join([*stretch.split(), b""]) for stretch in stretches(folded))
+    return b"".join([b" ", *ended]).decode("latin-1")
+
+
+def _word_places(folded: bytes) -> np.ndarray:
+    """Each word's start and end in code points, which UTF-8's continuation bytes do not add to."""
+    data = np.frombuffer(folded, np.uint8)
+    return true_runs(data[data & 0xC0 != 0x80] != ord(" "))

@@ -8,7 +8,7 @@ links, never the pairs themselves, and the forests are merged by distributed con
 """
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from trendloom.llm.bit_planes import BITS, close_pairs
 from trendloom.llm.tables import text_or_empty
-from trendloom.llm.texts import text_function
+from trendloom.llm.texts import stretches, text_function
 from trendloom.operators.components import connected_components
 from trendloom.operators.joins import lookup_join, salted_join
 from trendloom.operators.lineage import materialise, materialise_with_totals
@@ -79,8 +79,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     Words are split at ASCII white space, with A-Z lower-cased. Repeated shingles count each time,
     and a text with too few words is one shingle.
     """
-    words = text.lower().split()
-    shifted = [islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
+    words = chain.from_iterable(stretch.lower().split() for stretch in stretches(text))
+    first_shingle = list(islice(words, shingle_words))
+    copies = tee(chain(first_shingle, words), len(first_shingle))
+    shifted = [islice(copy, skip, None) for skip, copy in enumerate(copies)]
     hashes = map(xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(SEED))
     votes, shingles = np.zeros(BITS, np.int64), 0
     while len(some := np.fromiter(islice(hashes, SHINGLES_PER_STEP), "<u8")):

@@ -4,8 +4,10 @@ A task's memory then depends on the slice size and on the longest single text, n
 of its partition.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
+STRETCH_LENGTH = 1 << 18
+
+WHITE_SPACE = re.compile(rb"\s")
 
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +45,18 @@ def even_ranges(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     return pairwise(np.union1d(np.searchsorted(bounds, marks), [0, len(bounds) - 1]).tolist())
 
 
+def stretches(text: AnyStr, gap: re.Pattern = WHITE_SPACE) -> Iterator[AnyStr]:
+    """All of a text, in stretches of about :data:`STRETCH_LENGTH` that end after a ``gap``.
+
+    Words take many times the memory of their text, so a long text is split a stretch at a time.
+    """
+    first = 0
+    while found := gap.search(text, first + STRETCH_LENGTH):
+        yield text[first : found.end()]
+        first = found.end()
+    yield text[first:]
+
+
 def text_function(
     start: Callable[[], Callable[..., pa.Array]],
     result_type: DataType | str,

@@ -1,6 +1,7 @@
 """Score documents for toxicity, and point at the offending words, with a linear-chain CRF."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from itertools import cycle, islice, pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from trendloom.llm.crf import ChainCrf, TaggedWords, fit_crf, word_features
 from trendloom.llm.sampling import MAX_SAMPLE_BYTES
 from trendloom.llm.tables import text_or_empty
-from trendloom.llm.texts import bounds_of, even_ranges, text_function, true_runs
+from trendloom.llm.texts import bounds_of, even_ranges, stretches, text_function, true_runs
 from trendloom.llm.words import WordSplitter
 from trendloom.operators.lineage import materialise_with_totals
 
@@ -23,6 +24,7 @@ TOP_WORDS = 3
 
 TRAINING_BATCH_CHARACTERS = 100_000
 SCORING_SLICE_BYTES = 1 << 19
+WORD_GAP = re.compile(r"[\W_]")
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])
 VERDICT = pa.struct([("score", pa.float64()), ("spans", pa.list_(SPAN))])
@@ -71,21 +73,32 @@ def drop_toxic(documents: DataFrame, crf: ChainCrf, threshold: float = THRESHOLD
 
 def judge_texts(texts: Sequence[str], crf: ChainCrf, splitter: WordSplitter) -> list[tuple]:
     """The score and the spans of each text."""
-    words = splitter.split(texts)
-    marginals = crf.marginals(word_features(words), words.bounds)
-    ends = words.starts + words.lengths
+    scores, starts, ends = map(np.concatenate, zip(*_score_words(" ".join(texts), crf, splitter)))
+    text_starts = bounds_of([len(text) + 1 for text in texts])
+    bounds = np.searchsorted(starts, text_starts)
+    marginals = crf.marginals(scores, bounds)
     verdicts = []
-    for first, stop in pairwise(words.bounds.tolist()):
+    for shift, (first, stop) in zip(text_starts, pairwise(bounds.tolist())):
         own = marginals[first:stop]
         top = own if len(own) <= TOP_WORDS else np.partition(own, -TOP_WORDS)[-TOP_WORDS:]
         score, spans = 1 - (1 - top).prod(), []
         if score >= THRESHOLD:
             runs = first + true_runs(own >= THRESHOLD)
-            spans = [(words.starts[a], ends[b - 1], marginals[a:b].max()) for a, b in runs]
+            spans = [(starts[a] - shift, ends[b - 1] - shift, marginals[a:b].max()) for a, b in runs]
         verdicts.append((score, spans))
     return verdicts
 
 
+def _score_words(text: str, crf: ChainCrf, splitter: WordSplitter) -> Iterator[tuple]:
+    """The scores, starts and ends of the words in each stretch; their features are not kept."""
+    shift = 0
+    for stretch in stretches(text, WORD_GAP):
+        words = splitter.split([stretch])
+        starts = words.starts + shift
+        yield crf.scores(word_features(words)), starts, starts + words.lengths
+        shift += len(stretch)
+
+
 def _verdicts(documents: DataFrame, crf: ChainCrf) -> Column:
     parameters = documents.sparkSession.sparkContext.broadcast(vars(crf))
 
