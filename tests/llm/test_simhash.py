@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from tests.brute_force import component_roots
 from tests.llm.corpus import ODD_ROWS, documents, ids_and_texts
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 from trendloom.llm.bit_planes import close_pairs
 from trendloom.llm.simhash import (
     drop_near_duplicates,
@@ -21,6 +21,7 @@ from trendloom.llm.simhash import (
     link_fingerprints,
     near_duplicates,
 )
+from trendloom.session import scoped_settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -96,3 +97,11 @@ def test_exactly_one_whole_row_of_each_group_stays(spark, grouped_rows):
     kept = ids_and_texts(drop_near_duplicates(documents(spark, [row for row, *_ in grouped_rows])))
     for _, _, group in grouped_rows:
         assert [row[0] for row in kept.elements() if row in group] == [smallest_id(group)]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_of_many(spark):
+    rows = documents(spark, [(number, f"text {number % 2_990}") for number in range(3_000)])
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        kept = drop_near_duplicates(rows)
+        assert "Exchange hashpartitioning" not in physical_plan(kept)
+        assert sorted(doc_id for doc_id, _ in ids_and_texts(kept)) == list(range(2_990))

@@ -54,6 +54,7 @@ def drop_near_duplicates(
     """Exactly one row of each group of :func:`near_duplicates`, with all its columns.
 
     The smallest id stays, and null ids rank last. Rows with one id rank by a digest of their text.
+    Texts are joined only with the rows that go, so they are not shuffled while those are few.
     """
     identity = F.unhex(F.md5(F.concat(F.format_string("%s:", "doc_id"), text_or_empty())))
     rows = documents.select(identity.alias("identity"), F.struct("*").alias("record"))
@@ -61,14 +62,16 @@ def drop_near_duplicates(
         documents.select("doc_id", identity.alias("identity"), _fingerprints(shingle_words))
     )
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "identity")
-    ranked = salted_join(prints, _groups(prints, rank, radius, strip_size), ["fingerprint"], "left")
-    winners = ranked.where(F.coalesce("first.identity", "identity") == F.col("identity"))
-    winners, totals = materialise_with_totals(
-        winners.groupBy("identity").agg(F.count("*").alias("repeats")), repeats=F.max("repeats")
+    grouped = salted_join(prints, _groups(prints, rank, radius, strip_size), ["fingerprint"])
+    wins = (F.col("first.identity") == F.col("identity")).alias("wins")
+    # A winner with exact repeats goes as well, and then one of them is put back.
+    surplus, totals = materialise_with_totals(
+        grouped.groupBy("identity", wins).count().where("NOT wins OR count > 1"),
+        winners=F.count_if("wins"),
     )
-    kept = lookup_join(rows, winners.where("repeats = 1"), ["identity"], "left_semi")
-    if (totals["repeats"] or 0) > 1:
-        repeated = lookup_join(rows, winners.where("repeats > 1"), ["identity"], "left_semi")
+    kept = lookup_join(rows, surplus, ["identity"], "left_anti")
+    if totals["winners"]:
+        repeated = lookup_join(rows, surplus.where("wins"), ["identity"], "left_semi")
         kept = kept.unionByName(repeated.dropDuplicates(["identity"]))
     return kept.select("record.*")
 
