@@ -99,7 +99,11 @@ def build_index(
     buckets = spark.read.csv(f"{folder}/directory.csv", BUCKETS)
 
     slot = F.shiftright("key", key_bits - (len(directory).bit_length() - 1))
-    entries = _chain(_send_to_owners(rows.withColumn("slot", slot), buckets, pages))
+    owned = _send_to_owners(rows.withColumn("slot", slot), buckets, pages)
+    if store_rows:
+        # The owner normalises again, so that a text need not be shuffled in both forms.
+        owned = owned.withColumn("body", normalised(F.col("record.text")))
+    entries = _chain(owned)
     entries.write.parquet(f"{folder}/pages")
     return _merge_overflow(spark.read.schema(entries.schema).parquet(f"{folder}/pages"))
 
