@@ -20,7 +20,7 @@ from trendloom.llm.byte_level import (
     merge_pairs,
     spell,
 )
-from trendloom.llm.texts import bounds_of, even_ranges, utf8_of
+from trendloom.llm.texts import bounds_of, even_ranges, release_memory, utf8_of
 
 # Ids travel in binary columns as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -83,6 +83,8 @@ def encode_batches(
         encoder = encoder or FragmentEncoder(definition)
         for first, stop in even_ranges(utf8_of(batch["text"])[1], FRAGMENT_SLICE_BYTES):
             yield from _encode_slice(batch[first:stop], encoder, end_id)
+    encoder = batch = None
+    release_memory()
 
 
 def _encode_slice(

@@ -4,7 +4,10 @@ A task's memory then depends on the slice size and on the longest single text, n
 of its partition.
 """
 
+import ctypes
+import gc
 import re
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import AnyStr
@@ -57,6 +60,14 @@ def stretches(text: AnyStr, gap: re.Pattern = WHITE_SPACE) -> Iterator[AnyStr]:
     yield text[first:]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as a worker may idle through all later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_function(
     start: Callable[[], Callable[..., pa.Array]],
     result_type: DataType | str,
@@ -74,5 +85,7 @@ def text_function(
             function = function or start()
             for first, stop in even_ranges(utf8_of(columns[0])[1], slice_bytes):
                 yield function(*[column[first:stop] for column in columns])
+        function = batch = columns = None
+        release_memory()
 
     return F.arrow_udf(apply, result_type)
