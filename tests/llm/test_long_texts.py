@@ -49,6 +49,8 @@ def test_results_do_not_depend_on_where_stretches_end(operators, monkeypatch, na
 )
 def test_a_long_text_takes_a_small_multiple_of_its_size(operators, name, times_its_size):
     text = " ".join([LONG_TEXT] * 8)
+    # The first call makes imports, whose memory has nothing to do with the text.
+    operators[name](["w1 w4"])
     tracemalloc.start()
     try:
         operators[name]([text])
