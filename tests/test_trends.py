@@ -5,7 +5,7 @@ import datetime
 import pytest
 
 from tests.odd_rows import tagged
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, physical_plan, rows_of, write_tables
 from trendloom.trends import names, queries
 
 # A Monday, and the first day on which an entity can count as emerging.
@@ -93,3 +93,11 @@ def test_a_very_long_name_is_corrected_like_any_other(spark):
     rows = [(text, "ORG") for text in [*[name] * 5, *wrong, name[2:]]]
     found = names.spelling_corrections(frame(spark, rows, "text string, label string"))
     assert dict(found.select("text", "corrected_text").collect()) == dict.fromkeys(wrong, name)
+
+
+def test_neither_names_nor_their_edit_keys_are_broadcast(spark):
+    rows = [(text, "ORG") for text in [*["Velmora"] * 5, "Velmara", "Velmor", "Osterby"]]
+    found = names.spelling_corrections(frame(spark, rows, "text string, label string"))
+    expected = [(text, "ORG", 1, "Velmora", 5) for text in ("Velmara", "Velmor")]
+    assert sorted(found.collect()) == expected
+    assert "Broadcast" not in physical_plan(found)

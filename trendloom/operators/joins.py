@@ -45,6 +45,15 @@ def lookup_join(
     )
 
 
+def shuffled_lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup_join` in which neither side is broadcast, however small it seems.
+
+    Spark sizes exploded rows by the file that they came from, so it may broadcast many times what
+    its threshold allows. Nor does it add up the broadcasts that the steps of an iteration make.
+    """
+    return lookup_join(facts, lookup.hint("merge"), on)
+
+
 def hot_keys(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> list[int]:
     """The hashes of the keys to salt in a join, from one pass over the facts' key columns.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trendloom.functions.numbers import floor_to
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import lookup_join, shuffled_lookup_join
 from trendloom.operators.lineage import materialise, numbered
 from trendloom.operators.ranking import most_frequent
 from trendloom.recognition.mentions import ENTITY, count_mentions
@@ -67,6 +67,7 @@ def spelling_corrections(mentions: DataFrame, min_length: int = 6, min_ratio: in
     of their characters or gaps. Keys are pairs of hashes and names travel as numbers, so the cost
     is linear in a name's length. Only the best name under each key can win, so the keys are reduced
     to that one before the join, and only each name's winner is checked against its text.
+    The keys are many times the size of the stored names, so neither is ever broadcast.
     """
     counts = materialise(count_mentions(mentions.where(F.length("text") >= min_length)))
     names = numbered(counts.orderBy(F.desc("mentions"), *ENTITY), "number")
@@ -77,12 +78,13 @@ def spelling_corrections(mentions: DataFrame, min_length: int = 6, min_ratio: in
 
     key, best = ["label", "before", "after"], F.min("number").alias("best")
     offered = edit_keys(names.where(F.col("mentions") >= min_ratio)).groupBy(*key).agg(best)
-    matched = lookup_join(edit_keys(names), offered, key).where(F.col("best") != F.col("number"))
-    winners = matched.groupBy("number").agg(F.min("best").alias("best"))
+    matched = shuffled_lookup_join(edit_keys(names), offered, key)
+    winners = matched.where(F.col("best") != F.col("number")).groupBy("number").agg(F.min("best"))
+    misspelt = names.join(winners.toDF("number", "best").hint("merge"), "number")
     corrections = names.select("number", "text", "mentions")
     corrections = corrections.toDF("best", "corrected_text", "corrected_mentions")
     return (
-        lookup_join(names.join(winners, "number"), corrections, ["best"])
+        shuffled_lookup_join(misspelt, corrections, ["best"])
         .where(F.col("corrected_mentions") >= min_ratio * F.col("mentions"))
         .where(F.arrow_udf(_one_edit_apart, "boolean")("text", "corrected_text"))
         .select(*ENTITY, "mentions", "corrected_text", "corrected_mentions")
