@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_rows import NOON, T0, hours, play, tagged
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 from trendloom.functions.times import epoch_micros
 from trendloom.inputs import listed_names
 from trendloom.plain_sql import statement
+from trendloom.session import scoped_settings
 from trendloom.sources.tables import read_table
 from trendloom.streaming import state
 from trendloom.streaming.echoes import HeadlineEchoes
@@ -137,3 +138,31 @@ def test_a_spell_runs_on_across_the_weeks_of_the_state(spark, tmp_path):
         events = frame(spark, [play(week_ends + minute * MINUTE) for minute in minutes], "play_log")
         job.process(job.prepare(events), batch)
     assert rows_of(job.read().select("plays")) == [(3,)]
+
+
+def test_plays_are_shuffled_once_for_copies_and_once_for_songs(spark, tmp_path, monkeypatch):
+    record = {"title": "Tin", "artist_name": "Vel", "duration": 9.5, "song_id": "S1"}
+    job = LiveSongplays(spark, str(tmp_path), frame(spark, [record, record], "song_catalog"))
+    first = {**play(T0), "song": "Tin", "artist": "Vel", "length": 9.1, "status": 200}
+    second, unknown = {**first, "status": None}, {**first, "song": None}
+    writes, counts = [], []
+
+    def record_plans(owner, name, plans):
+        action = getattr(owner, name)
+
+        def recorded(rows, *args, **options):
+            plans.append(physical_plan(rows))
+            return action(rows, *args, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record_plans(state, "write_partitioned", writes)
+    record_plans(type(job.catalog), "first", counts)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for batch, events in enumerate([[first, first], [first, second, unknown, unknown]]):
+            job.process(job.prepare(frame(spark, events, "play_log")), batch)
+    assert rows_of(job.read().select("songid")) == [("S1",)] * 4 + [(None,)]
+    # The other two are of the stored keys and of the catalogue.
+    assert writes[-1].count("Exchange") == 4
+    assert "SPARK_PARTITION_ID" in writes[-1]
+    assert len(counts) == 2 and not [plan for plan in counts if "hashpartitioning" in plan]

@@ -3,12 +3,14 @@
 The functions take the raw log and catalogue or their staged copies alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.functions.numbers import whole_number
 from trendloom.functions.times import LAST_SECOND, from_epoch_seconds, whole_seconds
-from trendloom.operators.joins import salted_join
+from trendloom.operators.joins import hot_keys, lookup_join, salted_join
 from trendloom.plays.tables import SONGPLAYS
 
 # The log has no song ids. It names a song by title, artist and length in whole seconds.
@@ -61,21 +63,39 @@ def song_ids(catalog: DataFrame, mode: str = "truncate") -> DataFrame:
     )
 
 
-def match_songs(events: DataFrame, catalog: DataFrame, mode: str = "truncate") -> DataFrame:
+def _with_song_key(events: DataFrame, mode: str) -> DataFrame:
+    return events.withColumn("seconds", whole_number(F.col("length"), mode))
+
+
+def hot_songs(events: DataFrame, catalog: DataFrame, mode: str = "truncate") -> list[int]:
+    """The hashes of the songs with so many events that :func:`match_songs` should spread them."""
+    return hot_keys(_with_song_key(events, mode), song_ids(catalog, mode), SONG_KEY)
+
+
+def match_songs(
+    events: DataFrame, catalog: DataFrame, mode: str = "truncate", hot: Sequence[int] | None = None
+) -> DataFrame:
     """One row per event and catalogue record that it names, or one with null ids if there is none.
 
     ``is_matched`` tells those apart, since a record may itself lack ids. ``mode`` says how
-    lengths are made whole.
+    lengths are made whole. Finding the ``hot`` songs computes the events a second time; where that
+    is costly, pass the :func:`hot_songs` of the rows that they are made from.
     """
-    keyed = events.withColumn("seconds", whole_number(F.col("length"), mode))
+    keyed = _with_song_key(events, mode)
     records = song_ids(catalog, mode).withColumn("is_matched", F.lit(True))
-    return salted_join(keyed, records, SONG_KEY, "left").fillna(False, ["is_matched"])
+    if hot is None:
+        matched = salted_join(keyed, records, SONG_KEY, "left")
+    else:
+        matched = lookup_join(keyed, records, SONG_KEY, "left", hot)
+    return matched.fillna(False, ["is_matched"])
 
 
-def matched_plays(events: DataFrame, catalog: DataFrame, mode: str = "truncate") -> DataFrame:
+def matched_plays(
+    events: DataFrame, catalog: DataFrame, mode: str = "truncate", hot: Sequence[int] | None = None
+) -> DataFrame:
     """The rows of :func:`songplays`, still with the columns of the event and of the match."""
     playid = F.md5(F.col("start_time").cast("string"))
-    matched = match_songs(plays(events), catalog, mode)
+    matched = match_songs(plays(events), catalog, mode, hot)
     return matched.withColumn("playid", playid).withColumnRenamed("useragent", "user_agent")
 
 

@@ -22,13 +22,22 @@ def _spans_of(events: DataFrame) -> list[tuple]:
 
 
 class LiveSongplays(StreamJob):
-    """Appends to the plays fact, ignoring events that are delivered again, however much later."""
+    """Appends to the plays fact, ignoring events that are delivered again, however much later.
+
+    A play is shuffled once to meet its copies, and once more if the catalogue is too large to
+    broadcast. Of the stored plays, only the keys are read.
+    """
+
+    # The digest alone tells events apart. In order of user, the shuffled rows compress better.
+    KEY = ("userid", "event")
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame):
         super().__init__(spark, root)
         self.catalog = catalog
         schema = f"{SONGPLAYS.schema}, ts bigint, event binary"
-        self.fact = self._state("songplays", schema, time="ts", day_length=in_millis(DAY))
+        self.fact = self._state(
+            "songplays", schema, time="ts", day_length=in_millis(DAY), regroup=False
+        )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return events.where(facts.is_song_start() & facts.has_user_and_time())
@@ -36,9 +45,10 @@ class LiveSongplays(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         events = rows.select(row_digest(rows).alias("event"), *facts.EVENT_COLUMNS)
         # Copies of an event share its time, so the other times of the fact need not be read.
-        spans = _spans_of(rows)
-        unseen = events.distinct().join(self.fact.read(spans, before=batch), "event", "left_anti")
-        matched = facts.matched_plays(unseen, self.catalog)
+        spans, key = _spans_of(rows), list(self.KEY)
+        seen = self.fact.read(spans, before=batch)
+        unseen = events.dropDuplicates(key).join(seen, key, "left_anti")
+        matched = facts.matched_plays(unseen, self.catalog, hot=facts.hot_songs(rows, self.catalog))
         self.fact.write(batch, matched.select(*SONGPLAYS.columns, "ts", "event"), spans)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ its cost does not grow with the age of the stream. Nothing expires, so a row may
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,6 +42,9 @@ class StateTable:
     has :data:`MAX_FOLDERS` is compacted: the next batch writes the rows of its newest folders along
     with its own, through ``compact`` if given, under a name that covers them. Readers pass over
     covered folders and over those of an unfinished batch, so a stop loses and doubles nothing.
+
+    Rows are shuffled by week so that each week gets few files. Without ``regroup`` only a batch
+    that compacts does so; in the others, each task writes one file for each week that it holds.
     """
 
     spark: SparkSession
@@ -49,6 +53,7 @@ class StateTable:
     time: str | None = None
     day_length: int = 1
     compact: Callable[[DataFrame], DataFrame] | None = None
+    regroup: bool = True
 
     def week(self) -> Column:
         """The partition of a row. A table without a time has only one."""
@@ -86,8 +91,9 @@ class StateTable:
             by_week = F.map_from_arrays(F.lit([*firsts]), F.lit([*firsts.values()]))
             first = F.coalesce(F.try_element_at(by_week, self.week().cast("int")), first)
         names = {"week": self.week(), "batches": F.format_string(f"%s-{batch}", first)}
-        with parallel_file_creation(rows.sparkSession):
-            placed = rows.withColumns(names).hint("rebalance", "week")
+        rows, regroup = rows.withColumns(names), self.regroup or bool(due)
+        with parallel_file_creation(rows.sparkSession) if regroup else nullcontext():
+            placed = rows.hint("rebalance", "week") if regroup else rows
             write_partitioned(placed, self.path, list(names), "overwrite", dynamic=True)
         files.write_text(self.spark, f"{self.path}/_finished/{batch}", "")
 
