@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.brute_force import component_roots, link_weights, tagged_rows
-from tests.support import rows_of, sample_tables, write_tables
+from tests.support import frame, physical_plan, rows_of, sample_tables, write_tables
 from trendloom.network import queries
 from trendloom.operators import graphs
 
@@ -97,3 +97,26 @@ def test_a_hub_in_a_third_of_the_titles_does_not_swallow_the_communities(spark,
     for row in rows[::3]:
         row["ner"] = [*(row["ner"] or []), {"text": "Hub", "label": "PERSON"}]
     assert check_communities(spark, write_tables(tmp_path, tagged_titles=rows)) > 0.4
+
+
+@pytest.mark.parametrize(
+    "compute",
+    [graphs.communities, lambda graph: graphs.page_rank(graph, iterations=10)],
+    ids=["communities", "page_rank"],
+)
+def test_all_steps_together_keep_to_the_bound_on_broadcasts(spark, monkeypatch, compute):
+    links = [(a, b, 3) for group in ("abc", "def") for a, b in combinations(group, 2)]
+    graph = graphs.Graph.from_links(
+        frame(spark, [*links, ("c", "d", 1)], "a string, b string, weight bigint")
+    )
+    expected, store, plans = dict(compute(graph).collect()), graphs.Scratch.store, []
+
+    def recorded(steps, rows):
+        rows.collect()
+        plans.append(physical_plan(rows).partition("== Initial Plan ==")[0])
+        return store(steps, rows)
+
+    monkeypatch.setattr(graphs.Scratch, "store", recorded)
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 9 * graph.node_count)
+    assert dict(compute(graph).collect()) == pytest.approx(expected, rel=0, abs=1e-12)
+    assert plans and sum(plan.count("BroadcastHashJoin") for plan in plans) <= 9

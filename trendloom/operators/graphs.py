@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.operators.joins import lookup_join
+from trendloom.operators.joins import shuffled_lookup_join
 from trendloom.operators.lineage import Scratch, materialise, materialise_with_totals
 
-# Up to this many nodes, a few numbers for each fit a broadcast and the edges need no shuffle.
+# A broadcast of a few numbers per node saves a shuffle of the edges. This bounds the nodes that one
+# computation broadcasts in all its steps together.
 MAX_BROADCAST_NODES = 1_000_000
 
 ITERATIONS_PER_CUT = 5
 
+# A sweep attaches places and homes, and volumes once for each of the three uses of those.
+JOINS_PER_SWEEP = 5
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -44,16 +49,21 @@ class Graph:
             strength=F.sum("strength"),
         )
         ids = nodes.select("name", "node")
-        numbered = lookup_join(directed, ids, ["name"]).drop("name")
-        numbered = lookup_join(numbered, ids.toDF("other", "target"), ["other"])
+        numbered = shuffled_lookup_join(directed, ids, ["name"]).drop("name")
+        numbered = shuffled_lookup_join(numbered, ids.toDF("other", "target"), ["other"])
         edges = materialise(numbered.select("node", "target", "weight"))
         return cls(nodes, edges, totals["nodes"], totals["strength"] or 0)
 
-    def attach(self, rows: DataFrame, per_node: DataFrame) -> DataFrame:
-        """Join ``rows`` to a few numbers per ``node``; a hub's rows stay spread over tasks."""
-        if self.node_count <= MAX_BROADCAST_NODES:
-            return rows.join(F.broadcast(per_node), "node")
-        return lookup_join(rows, per_node, ["node"])
+    def attach(
+        self, rows: DataFrame, per_node: DataFrame, on: str = "node", joins: int = 1
+    ) -> DataFrame:
+        """Join ``rows`` to a few numbers per node id ``on``; a hub's rows stay spread over tasks.
+
+        ``joins`` counts the joins that share :data:`MAX_BROADCAST_NODES`, this one included.
+        """
+        if self.node_count * joins <= MAX_BROADCAST_NODES:
+            return rows.join(F.broadcast(per_node), on)
+        return shuffled_lookup_join(rows, per_node, [on])
 
 
 def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -64,7 +74,7 @@ def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> Data
     steps = Scratch(scores.sparkSession)
     for iteration in range(1, iterations + 1):
         scores = (
-            graph.attach(graph.edges, scores)
+            graph.attach(graph.edges, scores, joins=iterations)
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.sum("weight").alias("strength"),
@@ -85,20 +95,21 @@ def communities(graph: Graph, opening_resolutions: Sequence[float] = (3, 3)) ->
     of the first sweeps let small groups form before a hub's community can swallow their members.
     """
     members = graph.nodes.select("node", "strength", F.col("node").alias("community"))
-    steps = Scratch(members.sparkSession)
+    steps, sweeps = Scratch(members.sparkSession), count(1)
     for resolution in (*opening_resolutions, 1):
-        members = steps.store(_sweep(graph, members, resolution))
+        members = steps.store(_sweep(graph, members, resolution, next(sweeps)))
     while not members.where("has_moved").isEmpty():
-        members = steps.store(_sweep(graph, members, 1))
+        members = steps.store(_sweep(graph, members, 1, next(sweeps)))
     return members.select("node", "community")
 
 
-def _sweep(graph: Graph, members: DataFrame, resolution: float) -> DataFrame:
+def _sweep(graph: Graph, members: DataFrame, resolution: float, sweep: int) -> DataFrame:
+    joins = JOINS_PER_SWEEP * sweep
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = lookup_join(members, volumes, ["community"])
+    placed = graph.attach(members, volumes, "community", joins)
     places = placed.select("node", "community", "volume")
     ties = (
-        graph.attach(graph.edges, places)
+        graph.attach(graph.edges, places, joins=joins)
         .select(F.col("target").alias("node"), "community", "volume", "weight")
         .unionByName(places.withColumn("weight", F.lit(0)))
         .groupBy("node", "community", "volume")
@@ -111,7 +122,7 @@ def _sweep(graph: Graph, members: DataFrame, resolution: float) -> DataFrame:
     gain = F.col("weight") - pull * F.when(at_home, volume - strength).otherwise(volume)
     best = F.max(F.struct(gain, at_home.alias("at_home"), "community"))
     return (
-        graph.attach(ties, homes)
+        graph.attach(ties, homes, joins=joins)
         .where(place >= F.col("home"))
         .groupBy("node", "strength")
         .agg(best["community"].alias("community"), (~best["at_home"]).alias("has_moved"))
